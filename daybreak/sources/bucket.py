@@ -1,0 +1,27 @@
+"""The files under a folder or bucket as a table of objects, for the export checks."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from daybreak.storage import files
+
+
+def list_bucket(spark: SparkSession, root: str) -> DataFrame:
+    """One row per file: ``object_key``, its path below ``root``, and ``size_bytes``.
+
+    No file is opened. Spark skips files of zero bytes and names that start with ``_`` or ``.``.
+    """
+    return _scan(spark, root).select("object_key", F.col("length").alias("size_bytes"))
+
+
+def read_bucket(spark: SparkSession, root: str) -> DataFrame:
+    """The files of ``list_bucket``, each with its whole text as ``body``."""
+    return _scan(spark, root).select("object_key", F.col("content").cast("string").alias("body"))
+
+
+def _scan(spark: SparkSession, root: str) -> DataFrame:
+    prefix = files.join(files.qualified(spark, root), "")
+    found = spark.read.format("binaryFile").load(root, recursiveFileLookup=True)
+    return found.withColumn("object_key", F.substr("path", F.lit(len(prefix) + 1)))

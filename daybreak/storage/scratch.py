@@ -1,0 +1,49 @@
+"""Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names.
+
+No result exists only on an executor, so a job survives the loss of any of them.
+"""
+
+from __future__ import annotations
+
+import re
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from daybreak.storage import files
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute a frame now and cut its lineage, so that all later uses see the same rows."""
+    context = frame.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(_shared_folder(frame.sparkSession))
+    return frame.checkpoint()
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep a frame on the executors during a block. Its lineage rebuilds any part that is lost."""
+    frame.persist()
+    try:
+        yield frame
+    finally:
+        frame.unpersist()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """The path of a new folder that every executor can reach."""
+    return files.join(_shared_folder(spark), f"daybreak-{purpose}-{uuid.uuid4().hex}")
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if named:
+        return named
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    return tempfile.mkdtemp(prefix="daybreak-")

@@ -1,0 +1,179 @@
+"""Streams that keep features of customers and sessions current."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from daybreak.functions.funnel import STAGE_COUNTS, stage_number, stage_steps
+from daybreak.functions.numbers import ratio_or_zero
+from daybreak.functions.rows import union_all
+from daybreak.functions.times import day_label, day_start, elapsed_days, elapsed_seconds, utc_day
+from daybreak.operators.cleaning import attribute, clean, first_per_key, narrow, usable_rows
+from daybreak.operators.joins import KeySet
+from daybreak.schema import EVENTS, ORDERS, SESSIONS, SNAPSHOT_WINDOWS, ShopTable, struct_of
+from daybreak.sources import Source, read_table
+from daybreak.storage.merges import add_counts, keep_first, lowest_seq, roll_up
+from daybreak.storage.scratch import cached, materialize
+from daybreak.streaming.feeds import FeedJob
+
+
+class DailyActivity(FeedJob):
+    """Funnel counts and exact distinct products per customer and UTC day.
+
+    Args:
+        sessions: the clean sessions, which say whose an event is. Every micro-batch reads them.
+    """
+
+    feeds = (EVENTS,)
+
+    def __init__(self, sessions: DataFrame, root: str | None = None) -> None:
+        super().__init__(sessions.sparkSession, root)
+        self.sessions = sessions
+        day = {"customer_id": "long", "day": "integer"}
+        counts = dict.fromkeys(["event_count", *STAGE_COUNTS, "unique_products"], "long")
+        event = EVENTS.clean_schema(["event_id", "seq", "event_type", "product_id"], **day)
+        self.events = self.table("events", event, "event_id")
+        self.products = self.table(
+            "products", struct_of(**day, product_id="long", events="long"), *day, "product_id"
+        )
+        self.days = self.table("days", struct_of(**day, **counts), *day)
+
+    def project(self, raw: DataFrame, table: ShopTable) -> DataFrame:
+        return usable_rows(narrow(raw, table), table).withColumn("day", utc_day("event_time"))
+
+    def absorb(self, batch: DataFrame, label: str) -> None:
+        with cached(first_per_key(batch.drop("table_name"), ["event_id"], "seq")) as firsts:
+            sessions = KeySet(firsts.select("session_id").distinct()).select(self.sessions)
+            # An event without a customer is stored too, as it still outranks its later copies.
+            owned = attribute(firsts, sessions, "left").select(*self.events.schema.names)
+            self.events.merge(owned, lowest_seq, label)
+
+        weight = F.col("weight")
+        changes = self.events.changes(label).dropna(subset="customer_id")
+        product_steps = changes.dropna(subset="product_id").withColumn("events", weight)
+        add_counts(self.products, product_steps, label)
+        # A product whose count only changed is removed and added again, which cancels out.
+        day_steps = [
+            changes.withColumns({"event_count": weight, **stage_steps(weight)}),
+            self.products.changes(label).withColumn("unique_products", weight),
+        ]
+        add_counts(self.days, union_all(day_steps), label)
+
+    def current(self) -> DataFrame:
+        activity_date = F.date_from_unix_date("day").alias("activity_date")
+        return self.days.read().select("customer_id", activity_date, *self.days.values)
+
+
+class SessionProgress(FeedJob):
+    """Each session's events, length and furthest funnel stage. No gap ever closes a session."""
+
+    feeds = (EVENTS,)
+
+    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
+        super().__init__(spark, root)
+        event = EVENTS.clean_schema(["event_id", "seq", "session_id", "event_time"], stage="integer")
+        session = struct_of(
+            session_id="long",
+            event_count="long",
+            first_event="timestamp",
+            last_event="timestamp",
+            furthest_stage="integer",
+        )
+        self.events = self.table("events", event, "event_id")
+        self.sessions = self.table("sessions", session, "session_id")
+
+    def project(self, raw: DataFrame, table: ShopTable) -> DataFrame:
+        staged = usable_rows(raw, table).withColumn("stage", stage_number())
+        return staged.select(*self.events.schema.names)
+
+    def absorb(self, batch: DataFrame, label: str) -> None:
+        keep_first(self.events, batch, label)
+        measures = {
+            "event_count": ("sum", F.lit(1)),
+            "first_event": ("min", F.col("event_time")),
+            "last_event": ("max", F.col("event_time")),
+            "furthest_stage": ("max", F.col("stage")),
+        }
+        roll_up(self.sessions, self.events, measures, label)
+
+    def current(self) -> DataFrame:
+        duration = elapsed_seconds("first_event", "last_event").alias("duration_sec")
+        return self.sessions.read().select(
+            "session_id", "event_count", "first_event", "last_event", duration, "furthest_stage"
+        )
+
+
+class OrderFeatures(FeedJob):
+    """Spend and recency per customer for the next run date: the midnight after the latest order.
+
+    Totals are stored per customer and day, and the window is applied on reading. So when the run
+    date moves on, old orders leave the window without a single stored row being rewritten.
+    """
+
+    feeds = (ORDERS,)
+
+    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
+        super().__init__(spark, root)
+        order = ORDERS.clean_schema([*ORDERS.required, "seq"], day="integer")
+        day = struct_of(
+            customer_id="long", day="integer", orders="long", usd="double", latest="timestamp"
+        )
+        self.orders = self.table("orders", order, "order_id")
+        self.days = self.table("days", day, "customer_id", "day")
+
+    def project(self, raw: DataFrame, table: ShopTable) -> DataFrame:
+        return usable_rows(narrow(raw, table), table).withColumn("day", utc_day("order_time"))
+
+    def absorb(self, batch: DataFrame, label: str) -> None:
+        keep_first(self.orders, batch, label)
+        measures = {
+            "orders": ("sum", F.lit(1)),
+            "usd": ("sum", F.col("total_usd")),
+            "latest": ("max", F.col("order_time")),
+        }
+        roll_up(self.days, self.orders, measures, label)
+
+    def current(self) -> DataFrame:
+        # Orders without a customer have no stored day, but they too move the run date.
+        next_day = self.orders.read().agg(F.max("day") + 1).scalar()
+        run_day, length = F.col("run_day"), max(SNAPSHOT_WINDOWS)
+        orders, usd = (
+            F.zeroifnull(F.sum(F.when(F.col("day") >= run_day - length, F.col(name))))
+            for name in ("orders", "usd")
+        )
+        return (
+            self.days.read()
+            .withColumn("run_day", next_day)
+            .groupBy("customer_id", "run_day")
+            .agg(
+                day_label(run_day).alias("run_date"),
+                orders.alias(f"orders_cnt_{length}d"),
+                usd.alias(f"orders_sum_usd_{length}d"),
+                ratio_or_zero(usd, orders).alias(f"orders_avg_usd_{length}d"),
+                elapsed_days(F.max("latest"), day_start(run_day)).alias("days_since_last_purchase"),
+            )
+            .drop("run_day")
+        )
+
+
+def stream_daily_activity(
+    spark: SparkSession, source: Source, output: str | None = None, batches: int = 3
+) -> DataFrame:
+    """Stream events into each customer's daily funnel counts, the online side of the features."""
+    sessions = clean(narrow(read_table(spark, source, SESSIONS), SESSIONS), SESSIONS)
+    return DailyActivity(materialize(sessions), output).catch_up(source, batches)
+
+
+def stream_session_durations(
+    spark: SparkSession, source: Source, output: str | None = None, batches: int = 3
+) -> DataFrame:
+    """Stream events into a stored table of each session's length and furthest funnel stage."""
+    return SessionProgress(spark, output).catch_up(source, batches)
+
+
+def stream_order_features(
+    spark: SparkSession, source: Source, output: str | None = None, batches: int = 3
+) -> DataFrame:
+    """Stream orders into spend and recency features for the next run date."""
+    return OrderFeatures(spark, output).catch_up(source, batches)
