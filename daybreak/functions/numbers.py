@@ -8,25 +8,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, StringType
 
-_INTEGER_FORM = r"\A[+-]?[0-9]+\z"
-_DECIMAL_FORM = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
-
-
-def parse_integer(text: Column) -> Column:
-    """Read optionally signed digits that fit in 64 bits. Anything else is null."""
-    return F.when(text.rlike(_INTEGER_FORM), text.try_cast("long"))
-
-
-def parse_decimal(text: Column) -> Column:
-    """Read a finite number with optional sign, point and exponent. Anything else is null."""
-    return F.when(text.rlike(_DECIMAL_FORM), finite(text.try_cast("double")))
+# Numbers as text. Spark's own casts are more lenient: they take "NaN", "1d" or hexadecimal.
+INTEGER_FORM = "[+-]?[0-9]+"
+DECIMAL_FORM = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 
 
 def dollar_amount(value: Column, stored_as: DataType) -> Column:
     """Read an order total from text or a number. Refunds stay negative; an unusable total is 0."""
     if isinstance(stored_as, StringType):
-        return F.coalesce(parse_decimal(F.trim(value)), F.lit(0.0))
-    return F.coalesce(finite(value.cast("double")), F.lit(0.0))
+        value = F.when(F.trim(value).rlike(rf"\A{DECIMAL_FORM}\z"), value)
+    return F.coalesce(finite(value.try_cast("double")), F.lit(0.0))
 
 
 def finite(value: Column) -> Column:

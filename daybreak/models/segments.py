@@ -7,6 +7,7 @@ those levels. MLlib's estimator takes no starting groups, which is why it is not
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from daybreak.errors import ConvergenceError
 from daybreak.functions.numbers import signed_log
+from daybreak.functions.rows import record
 from daybreak.operators.statistics import ACTIVITY_LEVELS, activity_level
 from daybreak.schema import FEATURES
 from daybreak.storage.scratch import materialize
@@ -29,16 +31,15 @@ _SETTLED_SHARE = 0.002
 _SPLIT_OFFSET = 1e-3
 
 
-def standardise(snapshot: DataFrame) -> DataFrame:
-    """Replace each feature by its signed logarithm, scaled to mean 0 and deviation 1."""
-    logs = snapshot.withColumns({name: signed_log(name) for name in FEATURES})
-    moments = logs.selectExpr(*(f"array(avg({n}), stddev_pop({n}))" for n in FEATURES)).first()
-    return logs.withColumns(
-        {
-            name: (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
-            for name, (mean, deviation) in zip(FEATURES, moments)
-        }
+def with_points(snapshot: DataFrame) -> DataFrame:
+    """Add ``point``: the signed logarithm of each feature, scaled to mean 0 and deviation 1."""
+    logs = [signed_log(name) for name in FEATURES]
+    moments = snapshot.agg(*(F.array(F.avg(value), F.stddev_pop(value)) for value in logs)).first()
+    scaled = (
+        (value - mean) / deviation if deviation else F.lit(0.0)
+        for value, (mean, deviation) in zip(logs, moments)
     )
+    return snapshot.withColumn("point", F.array(*scaled))
 
 
 def find_segments(snapshot: DataFrame, count: int) -> DataFrame:
@@ -50,8 +51,8 @@ def find_segments(snapshot: DataFrame, count: int) -> DataFrame:
     if count < 1:
         raise ValueError("there must be at least one segment")
     start = activity_level() if count >= len(ACTIVITY_LEVELS) else F.lit("everyone")
-    customers = standardise(snapshot.withColumn("level", start))
-    points = materialize(customers.groupBy("level", *FEATURES).count())
+    customers = with_points(snapshot.withColumn("level", start))
+    points = materialize(customers.groupBy("level", "point").count())
 
     groups = _measure(points, F.col("level"))
     if not groups:
@@ -66,7 +67,7 @@ def find_segments(snapshot: DataFrame, count: int) -> DataFrame:
         groups = _measure(points, nearest, assignment if comparable else None)
         moved, everyone = sum(g.moved for g in groups), sum(g.customers for g in groups)
         if comparable and moved <= _SETTLED_SHARE * everyone:
-            distance = F.sqrt(F.array(*map(_squared_distance, means))[F.col("segment")])
+            distance = F.sqrt(_squared_distance(_literal(means)[F.col("segment")]))
             placed = customers.withColumn("segment", assignment)
             return placed.select("customer_id", "segment", distance.alias("distance"))
         assignment = nearest
@@ -77,8 +78,8 @@ def _measure(points: DataFrame, group: Column, previous: Column | None = None) -
     """The size, mean and mean square of each non-empty group, and the customers who moved in."""
 
     def mean_of(template: str) -> Column:
-        means = (f"sum(count * {template.format(name)}) / sum(count)" for name in FEATURES)
-        return F.expr(f"array({', '.join(means)})")
+        terms = (template.format(f"point[{place}]") for place in range(len(FEATURES)))
+        return F.array(*(F.expr(f"sum(count * {term}) / sum(count)") for term in terms))
 
     moved = F.lit(False) if previous is None else previous != F.col("group")
     groups = (
@@ -113,9 +114,17 @@ def _split_loosest(groups: list[Row]) -> list[Centre]:
 
 
 def _nearest(centres: Sequence[Centre]) -> Column:
-    choices = (F.struct(_squared_distance(c), F.lit(number)) for number, c in enumerate(centres))
-    return F.array_min(F.array(*choices))["col2"]
+    choices = F.transform(
+        _literal(centres),
+        lambda centre, number: record(distance=_squared_distance(centre), number=number),
+    )
+    return F.array_min(choices)["number"]
+
+
+def _squared_distance(centre: Column) -> Column:
+    gaps = F.zip_with("point", centre, lambda ours, theirs: ours - theirs)
+    return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
 
 
-def _squared_distance(centre: Centre) -> Column:
-    return F.expr(" + ".join(f"pow({name} - ({at!r}D), 2)" for name, at in zip(FEATURES, centre)))
+def _literal(centres: Sequence[Centre]) -> Column:
+    return F.from_json(F.lit(json.dumps(centres)), "array<array<double>>")

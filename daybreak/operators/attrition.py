@@ -14,8 +14,8 @@ from daybreak.schema import ACTIVITY_TABLES, EVENTS, SESSIONS, ShopTable, Tables
 
 
 def screen(raw: Tables, run_date: RunDate) -> Tables:
-    """The ids and times of the clean rows, each with the ``reason`` it is not prepared, or null."""
-    cleaned = {table: clean(_ids_and_time(rows, table), table) for table, rows in raw.items()}
+    """The clean rows, each with the ``reason`` why it is not prepared, or null."""
+    cleaned = {table: clean(rows, table) for table, rows in raw.items()}
     screened = {}
     for table, rows in cleaned.items():
         reason = F.when(is_future(table, run_date), "after_cutoff")
@@ -107,8 +107,3 @@ def require_no_leakage(report: DataFrame) -> None:
     )
     if failures:
         raise QualityError(f"activity at or after the run date: {', '.join(failures)}")
-
-
-def _ids_and_time(raw: DataFrame, table: ShopTable) -> DataFrame:
-    wanted = ("seq", table.key, table.time, table.parent and table.parent.key)
-    return raw.select(*(name for name in raw.columns if name in wanted))

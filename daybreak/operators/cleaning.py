@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybreak.functions.numbers import dollar_amount
@@ -34,40 +34,26 @@ def usable_rows(raw: DataFrame, table: ShopTable) -> DataFrame:
     return raw.withColumns(parsed).where(F.col(table.time).isNotNull())
 
 
-def first_per_key(
-    rows: DataFrame, key: Sequence[str], order: Column | str, **extras: Column
-) -> DataFrame:
+def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ("seq",)) -> DataFrame:
     """Keep, whole, the row of each key that is lowest by ``order``.
 
-    This is an aggregation, so the copies of a heavily repeated key collapse before the shuffle.
-    ``extras`` adds named aggregates over all the copies.
+    Spark runs a top-1 window as a ``WindowGroupLimit`` on both sides of the shuffle. So however
+    often a key is repeated, each input partition sends only one of its rows.
     """
-    values = F.struct(*(name for name in rows.columns if name not in key))
-    aggregates = {"_first": F.min_by(values, order), **extras}
-    return (
-        rows.groupBy(*key)
-        .agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
-        .select(*key, "_first.*", *extras)
-        .select(*rows.columns, *extras)
-    )
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
 def clean(raw: DataFrame, table: ShopTable) -> DataFrame:
     """One row per id: the first of its rows that has a valid time.
 
     First means lowest ``seq``. In a table without that column it means earliest, with ties broken
-    by the remaining columns, so that the outcome never depends on how the data is partitioned.
+    by the required columns, so that no feature depends on how the data is partitioned.
     """
-    others = (name for name in raw.columns if name != table.time)
-    order = "seq" if "seq" in raw.columns else F.struct(table.time, *others)
+    order = ["seq"] if "seq" in raw.columns else [table.time, *table.required]
     return first_per_key(usable_rows(raw, table), [table.key], order)
 
 
-def narrow(raw: DataFrame, table: ShopTable) -> DataFrame:
-    """Drop the columns that no feature reads, which would otherwise ride through the shuffle."""
-    return raw.select(*(name for name in raw.columns if name in ("seq", *table.required)))
-
-
 def loaded_between(raw: DataFrame, start: RunDate | None, end: RunDate | None) -> DataFrame:
     """The rows that arrived from the midnight of ``start`` to before that of ``end``."""
     if start is not None:
@@ -89,27 +75,17 @@ def attribute(
     return joined.select(*events.columns, "customer_id", "session_start")
 
 
-def prepare(
-    raw: Tables,
-    run_date: RunDate | None = None,
-    *,
-    all_columns: bool = False,
-    assume_unique: bool = False,
-) -> Tables:
+def prepare(raw: Tables, run_date: RunDate | None = None, *, assume_unique: bool = False) -> Tables:
     """Clean the given tables, attribute the events and drop activity from ``run_date`` on.
 
     Args:
         raw: any of the four tables; events need sessions beside them.
         run_date: without one, nothing is cut.
-        all_columns: also keep the columns that no feature reads.
         assume_unique: skip deduplication, the largest shuffle, for tables whose ids are enforced.
             Time filters then reach the scan.
     """
     tidy = usable_rows if assume_unique else clean
-    tables = {
-        table: tidy(rows if all_columns else narrow(rows, table), table)
-        for table, rows in raw.items()
-    }
+    tables = {table: tidy(rows, table) for table, rows in raw.items()}
     if EVENTS in tables:
         hot = hot_keys(raw[EVENTS], ["session_id"])
         tables[EVENTS] = attribute(tables[EVENTS], tables[SESSIONS], hot=hot)

@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType
+from pyspark.sql.types import DoubleType, LongType, StringType
 
 from daybreak.errors import QualityError
-from daybreak.functions.numbers import parse_decimal, parse_integer
-from daybreak.functions.rows import one_row_each, record, union_all
+from daybreak.functions.numbers import DECIMAL_FORM, INTEGER_FORM
+from daybreak.functions.rows import union_all
 from daybreak.functions.times import DATE_FORM, RunDate, as_run_date
 from daybreak.operators.joins import lookup
 from daybreak.schema import SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
@@ -21,6 +21,8 @@ from daybreak.schema import SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
 _FOLDER_PREFIX = "run_date="
 _EXPORT_KEY = rf"\A{_FOLDER_PREFIX}{DATE_FORM}/[^/]+\.csv\z"
 _HEADER = ",".join(SNAPSHOT_COLUMNS)
+_FIELD_FORMS = {LongType(): INTEGER_FORM, DoubleType(): DECIMAL_FORM, StringType(): "[^,]+"}
+_LINE_FORM = ",".join(f"(?:{_FIELD_FORMS[column.dataType]})?" for column in SNAPSHOT_SCHEMA)
 
 # What parse_exports can say about a line. The first two mean that it is accepted.
 HEADER, ROW = "header", "row"
@@ -82,29 +84,23 @@ def parse_exports(exports: DataFrame) -> DataFrame:
     """
     first = F.get("lines", 0)
     to_read = F.when(first == _HEADER, F.col("lines")).otherwise(F.array(first))
-    lines = (
-        exports.select("object_key", _folder().alias("folder"), _lines().alias("lines"))
-        .select("object_key", "folder", F.posexplode(to_read).alias("place", "line"))
-        .withColumn("fields", F.split("line", ","))
-    )
-    # A generator stops later filters from being pushed in here, which would repeat the parsing.
-    parsed = record(
-        cells=_typed_cells(F.col("fields")),
-        field_count=F.size("fields"),
-        filled_fields=F.size(F.array_remove("fields", "")),
-    )
-    filled_cells = F.expr(" + ".join(f"int(cells.{name} IS NOT NULL)" for name in SNAPSHOT_COLUMNS))
     outcome = (
         F.when(F.col("line").isNull(), "empty_file")
-        .when((F.col("place") == 0) & (F.col("line") == _HEADER), HEADER)
-        .when(F.col("place") == 0, "wrong_header")
-        .when(F.col("field_count") != len(SNAPSHOT_COLUMNS), "wrong_field_count")
-        .when(filled_cells < F.col("filled_fields"), "bad_value")
-        .otherwise(ROW)
+        .when((F.col("line_no") == 1) & (F.col("line") == _HEADER), HEADER)
+        .when(F.col("line_no") == 1, "wrong_header")
+        .when(F.size("fields") != len(SNAPSHOT_COLUMNS), "wrong_field_count")
+        .when(F.col("cells").isNotNull() & _cells_in_range(), ROW)
+        .otherwise("bad_value")
     )
     return (
-        lines.select("object_key", "folder", "place", "line", one_row_each([parsed]))
-        .withColumns({"line_no": F.col("place") + 1, "outcome": outcome})
+        exports.select("object_key", _folder().alias("folder"), _lines().alias("lines"))
+        .select("object_key", "folder", F.posexplode(to_read).alias("place", "line"))
+        # Files are of very uneven size, and parsing a line costs far more than moving it.
+        .repartition("object_key", "place")
+        .withColumns({"line_no": F.col("place") + 1, "fields": F.split("line", ",")})
+        .withColumn("cells", _typed_cells())
+        # Filters cannot be pushed through a generator, where they would repeat the parsing.
+        .withColumn("outcome", F.explode(F.array(outcome)))
         .withColumn("cells", F.when(F.col("outcome") == ROW, F.col("cells")))
         .select("object_key", "folder", "line_no", "line", "outcome", "cells.*")
     )
@@ -196,11 +192,21 @@ def _lines() -> Column:
     return F.array_remove(F.split(with_plain_ends, "\n"), "")
 
 
-def _typed_cells(fields: Column) -> Column:
-    """The fields as a struct of snapshot columns; one that is empty or does not fit is null."""
-    parsers = {LongType(): parse_integer, DoubleType(): parse_decimal}
-    cells = {}
-    for place, column in enumerate(SNAPSHOT_SCHEMA):
-        parse = parsers.get(column.dataType, lambda text: F.nullif(text, F.lit("")))
-        cells[column.name] = parse(F.get(fields, place))
-    return record(**cells)
+def _typed_cells() -> Column:
+    """The fields as a struct of snapshot columns, or null if any has the wrong form."""
+    cells = (
+        f"try_cast(nullif(get(fields, {place}), '') AS {c.dataType.simpleString()}) AS {c.name}"
+        for place, c in enumerate(SNAPSHOT_SCHEMA)
+    )
+    well_formed = F.col("line").rlike(rf"\A{_LINE_FORM}\z")
+    return F.when(well_formed, F.expr(f"struct({', '.join(cells)})"))
+
+
+def _cells_in_range() -> Column:
+    """Whether no integer overflowed to null, and no double to infinity."""
+    checks = [
+        f"(fields[{place}] = '' OR abs(double(cells.{column.name})) < double('Infinity'))"
+        for place, column in enumerate(SNAPSHOT_SCHEMA)
+        if column.dataType != StringType()
+    ]
+    return F.expr(" AND ".join(checks))

@@ -21,8 +21,9 @@ MAX_SPLITS = 100_000
 # and is joined like any other.
 MAX_HOT_KEYS = 10_000
 
-# The most keys that a KeySet broadcasts: some tens of megabytes.
+# The most keys that having_keys broadcasts: some tens of megabytes.
 MAX_BROADCAST_KEYS = 1_000_000
+_SLOTS_PER_STRETCH = 64
 
 
 def hot_keys(rows: DataFrame, on: Sequence[str], rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame:
@@ -71,31 +72,34 @@ def lookup(
     return spread.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
-class KeySet:
-    """Distinct keys to be found in tables much larger than they are.
+def having_keys(
+    rows: DataFrame,
+    keys: DataFrame,
+    spread_by: str | None = None,
+    broadcast_limit: int = MAX_BROADCAST_KEYS,
+) -> DataFrame:
+    """The rows of a large table that carry one of comparatively few keys, found without moving it.
 
-    The keys are measured once, on construction. Their range is pushed into the scan, which lets
-    Parquet skip the files and pages outside it. If they are few they are broadcast and the large
-    table is not shuffled at all; otherwise a shuffled join takes over.
-    """
+    The keys are measured at once. Their range is pushed into the scan, which lets Parquet skip the
+    files and pages outside it. If they are few enough they are then broadcast. If not, only the
+    stretches of ids that hold a key are, and just the rows in those are shuffled. Since ids
+    grow with time, a batch of new ids and a few stragglers leave most of the table where it is.
 
-    def __init__(self, keys: DataFrame, broadcast_limit: int = MAX_BROADCAST_KEYS) -> None:
-        self._keys = keys
-        self._on = keys.columns
-        extremes = (F.array(F.min(name), F.max(name)) for name in self._on)
-        self.size, *self._ranges = keys.agg(F.count("*"), *extremes).first()
-        self._few = self.size <= broadcast_limit
-
-    def select(self, rows: DataFrame, spread_by: str | None = None) -> DataFrame:
-        """The rows that carry one of the keys. Name ``spread_by`` if a key may have many rows."""
-        if self.size == 0:
-            return rows.limit(0)
-        in_range = (F.col(name).between(*bounds) for name, bounds in zip(self._on, self._ranges))
-        near = rows.where(all_of(in_range))
-        if self._few:
-            found = near.join(F.broadcast(self._keys), self._on, "left_semi")
-        elif spread_by is None:
-            found = near.join(self._keys, self._on, "left_semi")
-        else:
-            found = lookup(near, self._keys, self._on, spread_by, "left_semi")
-        return found.select(*rows.columns)
+    Args:
+        keys: distinct, with an integer id in the first column, and cheap to read again.
+        spread_by: as for ``lookup``; needed only if one key may have many rows.
+    """
+    on = keys.columns
+    count, *ranges = keys.agg(F.count("*"), *(F.array(F.min(k), F.max(k)) for k in on)).first()
+    near = rows.where(all_of(F.col(name).between(*ends) for name, ends in zip(on, ranges)))
+    if count <= broadcast_limit:
+        return near.join(F.broadcast(keys), on, "left_semi").select(*rows.columns)
+
+    # Stretches are sized so that consecutive ids fill few of the slots, whose number is fixed.
+    stretch = F.shiftright(on[0], (_SLOTS_PER_STRETCH * count // broadcast_limit).bit_length())
+    slot = F.pmod(F.xxhash64(stretch.cast("long")), F.lit(broadcast_limit))
+    occupied = keys.select(slot.alias("_slot")).distinct()
+    near = near.join(F.broadcast(occupied), slot == F.col("_slot"), "left_semi")
+    if spread_by is None:
+        return near.join(keys, on, "left_semi").select(*rows.columns)
+    return lookup(near, keys, on, spread_by, "left_semi").select(*rows.columns)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybreak.functions.numbers import nan_to_null
 from daybreak.functions.rows import one_row_each, record, union_all
+from daybreak.functions.times import day_start, elapsed_seconds, utc_day
 from daybreak.operators.cleaning import row_time
 from daybreak.operators.running import running_totals
 from daybreak.schema import FUNNEL_STAGES, ShopTable
@@ -82,6 +85,24 @@ def time_range(raw: DataFrame, table: ShopTable) -> DataFrame:
     )
 
 
+def completeness_by_wait(raw: DataFrame, table: ShopTable, waits: Sequence[int]) -> DataFrame:
+    """For each wait in hours, the rows that a run that long after their day's end would miss."""
+    day_end = day_start(utc_day(row_time(raw, table)) + 1)
+    delays = raw.select(elapsed_seconds(day_end, "loaded_at").alias("delay"))
+
+    def after(hours: int) -> Column:
+        missed = F.count_if(F.col("delay") >= hours * 3_600)
+        return record(
+            table_name=F.lit(table.name),
+            wait_hours=F.lit(hours),
+            dated_rows=F.count("delay"),
+            missed_rows=missed,
+            missed_share=F.try_divide(missed, F.count("delay")),
+        )
+
+    return _report(delays, [after(hours) for hours in waits])
+
+
 def repeated_ids(raw: DataFrame, table: ShopTable) -> DataFrame:
     """Each id with several rows: its ``copies``, their distinct ``versions`` and the row kept."""
     content = [

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from daybreak.functions.rows import no_rows, union_all
 from daybreak.functions.times import RunDate, date_labels
 from daybreak.operators import features, history, sketches, validation
-from daybreak.operators.cleaning import clean, is_future, narrow, prepare
+from daybreak.operators.cleaning import clean, is_future, prepare
 from daybreak.operators.requests import requested_dates
 from daybreak.operators.windows import TrailingWindows, in_passes, window_columns
 from daybreak.plans.defaults import SCORING_DATE
@@ -109,7 +109,7 @@ def session_durations(
 ) -> DataFrame:
     """The number of events and the length of every session, as known at the run date."""
     sessions, events = (
-        clean(narrow(rows, table), table).where(~is_future(table, run_date))
+        clean(rows, table).where(~is_future(table, run_date))
         for table, rows in read_tables(spark, source, [SESSIONS, EVENTS]).items()
     )
     return features.session_lengths(sessions.select(*SESSIONS.required), events)
@@ -174,7 +174,7 @@ def snapshot_lookup_for_orders(
     run_dates = requested_dates(read_table(spark, source, RUN_REQUESTS))
     passes = (plan_snapshots(raw, dates) for dates in in_passes(run_dates))
     snapshots = union_all([no_rows(spark, SNAPSHOT_SCHEMA), *passes])
-    orders = clean(narrow(raw[ORDERS], ORDERS), ORDERS)
+    orders = clean(raw[ORDERS], ORDERS)
     return history.with_preceding_snapshot(orders, snapshots, run_dates).select(
         "order_id", "customer_id", "order_time", "run_date", "snapshot_age_days", *columns
     )

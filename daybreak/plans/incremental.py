@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from daybreak.functions.rows import union_all
 from daybreak.functions.times import RunDate, as_run_date, date_label, day_number, utc_day
 from daybreak.operators import features
-from daybreak.operators.cleaning import first_per_key, loaded_between, narrow, prepare, usable_rows
+from daybreak.operators.cleaning import loaded_between, prepare, usable_rows
 from daybreak.operators.comparison import folder_dates
-from daybreak.operators.joins import KeySet
 from daybreak.operators.validation import sound_rows
 from daybreak.plans.defaults import SCORING_DATE, TRAINING_DATE
 from daybreak.plans.features import validated
@@ -51,11 +50,14 @@ class EventTable:
 
     def merge(self, load_id: str, raw_events: DataFrame) -> None:
         """Merge one load of raw events. A ``load_id`` that was merged before is skipped."""
-        rows = usable_rows(raw_events.select("seq", *EVENTS.required, "loaded_at"), EVENTS)
-        per_event = first_per_key(
-            rows, ["event_id"], "seq", deliveries=F.count("*"), last_loaded_at=F.max("loaded_at")
+        first = F.min_by(F.struct("seq", *EVENTS.required[1:]), "seq").alias("first")
+        per_event = (
+            usable_rows(raw_events, EVENTS)
+            .groupBy("event_id")
+            .agg(first, F.count("*").alias("deliveries"), F.max("loaded_at").alias("last_loaded_at"))
+            .select("event_id", "first.*", "deliveries", "last_loaded_at")
         )
-        self.table.merge(per_event.drop("loaded_at"), self._combined, f"load_{load_id}")
+        self.table.merge(per_event, self._combined, f"load_{load_id}")
 
     @staticmethod
     def _combined(old: Column, new: Column) -> Column:
@@ -114,8 +116,7 @@ class RollingSnapshots:
         return receipt
 
     def _absorb(self, table: ShopTable, raw: DataFrame) -> None:
-        rows = usable_rows(narrow(raw, table), table)
-        keep_first(self.state[table], rows.withColumn("day", utc_day(table.time)))
+        keep_first(self.state[table], usable_rows(raw, table).withColumn("day", utc_day(table.time)))
 
     def _rows_near(self, run_date: str) -> Tables:
         # Filters use the day number, for which Parquet keeps statistics under any session setting.
@@ -128,12 +129,13 @@ class RollingSnapshots:
         # A recent session's length depends on its older events, and a recent event's customer on
         # its older session.
         started = recent_sessions.select("session_id")
-        continued = materialize(recent_events.select("session_id").distinct().subtract(started))
-        earlier_events = events.read(KeySet(started), "event_id").where(F.col("day") < first_day)
+        earlier_events = events.covering(started).where(F.col("day") < first_day)
+        continued = recent_events.select("session_id").distinct().subtract(started)
+        other_sessions = sessions.covering(continued).where(~recent)
         return {
             CUSTOMERS: self.state[CUSTOMERS].read(),
-            SESSIONS: union_all([recent_sessions, sessions.read(KeySet(continued))]),
-            EVENTS: union_all([recent_events, materialize(earlier_events)]),
+            SESSIONS: union_all([recent_sessions, other_sessions]),
+            EVENTS: union_all([recent_events, earlier_events]),
             ORDERS: self.state[ORDERS].read(),
         }
 
@@ -160,7 +162,7 @@ def merge_event_loads(
 def upsert_latest_features(
     spark: SparkSession,
     source: Source,
-    deliveries: Sequence[RunDate] | None = None,
+    deliveries: Sequence[RunDate] = (),
     output: str | None = None,
 ) -> DataFrame:
     """Merge archived snapshots one at a time into the table of latest features, and return it.
@@ -170,7 +172,7 @@ def upsert_latest_features(
     """
     archive = read_table(spark, source, SNAPSHOT_ARCHIVE)
     latest = LatestFeatures(spark, output or scratch_folder(spark, "latest"))
-    if deliveries is None:
+    if not deliveries:
         archived = folder_dates(archive)
         deliveries = archived + archived[:1]
     for folder_date in deliveries:

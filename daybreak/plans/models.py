@@ -12,7 +12,7 @@ from daybreak.functions.times import RunDate, as_run_date, date_label, date_labe
 from daybreak.models import purchase
 from daybreak.models.purchase import HORIZON_DAYS, PurchaseModel
 from daybreak.models.segments import find_segments
-from daybreak.operators.cleaning import clean, narrow
+from daybreak.operators.cleaning import clean
 from daybreak.operators.statistics import predictive_power
 from daybreak.plans.defaults import SCORING_DATE, TRAINING_DATE
 from daybreak.plans.features import build_snapshots, feature_snapshot
@@ -28,8 +28,7 @@ def labelled_snapshots(
     """Checked snapshots with ``bought``, an order in the following week: a model's training table."""
     raw = read_tables(spark, source)
     built = build_snapshots(raw, run_dates)
-    orders = clean(narrow(raw[ORDERS], ORDERS), ORDERS)
-    return purchase.with_labels(built.rows, orders, built.run_dates)
+    return purchase.with_labels(built.rows, clean(raw[ORDERS], ORDERS), built.run_dates)
 
 
 def purchase_model_scores(

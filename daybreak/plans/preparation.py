@@ -94,7 +94,7 @@ def store_prepared(
     spark: SparkSession, raw: Tables, source: Source, run_date: RunDate, output: str | None
 ) -> Tables:
     """Write the prepared tables and read them back. The write fails on any future activity."""
-    prepared = prepare(raw, run_date, all_columns=True)
+    prepared = prepare(raw, run_date)
     guarded = {table: forbid_future(rows, table, run_date) for table, rows in prepared.items()}
     return _store(spark, guarded, source, output or scratch_folder(spark, "prepared"))
 

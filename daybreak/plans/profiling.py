@@ -30,6 +30,17 @@ def time_bounds(spark: SparkSession, source: Source) -> DataFrame:
     return _for_each_table(spark, source, profiling.time_range)
 
 
+def arrival_delays(
+    spark: SparkSession, source: Source, wait_hours: Sequence[int] = (0, 1, 6, 24, 72, 168)
+) -> DataFrame:
+    """How much of a day's activity is still missing some hours after midnight, for each feed.
+
+    It tells how long to wait before building a snapshot, and when a rerun is no longer worthwhile.
+    """
+    raw = read_tables(spark, source, ACTIVITY_TABLES)
+    return union_all(profiling.completeness_by_wait(raw[table], table, wait_hours) for table in raw)
+
+
 def duplicate_key_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     """Every repeated id, with whether its copies disagree and which of them cleaning keeps."""
     return _for_each_table(spark, source, profiling.repeated_ids)

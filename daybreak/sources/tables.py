@@ -16,6 +16,7 @@ from daybreak.schema import SHOP_TABLES, ShopTable, Table, Tables
 from daybreak.session import in_parallel
 from daybreak.sources.database import Database
 from daybreak.sources.folder import Folder
+from daybreak.storage.scratch import materialize
 
 # A folder path, a database address, PostgreSQL connection settings, or a source already opened.
 Source = str | Mapping[str, object] | Folder | Database
@@ -48,7 +49,11 @@ def read_table(spark: SparkSession, source: Source, table: Table) -> DataFrame:
     A shop table's time and amount are left for cleaning to parse, since bad values are expected
     there and have to be counted. A bad value in any other column fails the job.
     """
-    rows = load_table(spark, source, table)
+    origin = open_source(source)
+    rows = load_table(spark, origin, table)
+    if isinstance(origin, Database):
+        # A job scans a table several times and has to see the same rows each time.
+        rows = materialize(rows)
     conversions = _conversions(rows, table)
     return rows.withColumns(conversions) if conversions else rows
 

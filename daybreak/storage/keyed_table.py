@@ -22,13 +22,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from daybreak.functions.rows import no_rows, one_row_each, record, union_all
-from daybreak.operators.joins import KeySet
+from daybreak.operators.joins import having_keys
 from daybreak.schema import struct_of
 from daybreak.storage import files
 from daybreak.storage.scratch import cached
 
 ADDED, REMOVED = 1, -1
 
+# A table up to this size is simply joined; narrowing it down first would take longer than that.
+SMALL_TABLE_BYTES = 32 * 1024 * 1024
+
 # Takes the stored and the incoming values of a key as structs, the first being null for a new key,
 # and gives the struct to store, or null for no row.
 Resolver = Callable[[Column, Column], Column]
@@ -72,9 +75,20 @@ class KeyedTable:
         # Every row carries the version that added it, also when it is later listed as removed.
         self._file_schema = StructType([*schema, *struct_of(_version="long")])
 
-    def read(self, keys: KeySet | None = None, spread_by: str | None = None) -> DataFrame:
-        """The current rows; with ``keys``, which may be over any columns, only those that match."""
-        return self._current(self._live(self._commits()), keys, spread_by).drop("_version")
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._current(self._live()).drop("_version")
+
+    def find(self, keys: DataFrame) -> DataFrame:
+        """The current rows that match one of some distinct values of any of their columns."""
+        live = self._live()
+        if self._is_small(live):
+            return self.read().join(keys, keys.columns, "left_semi").select(*self.schema.names)
+        return self._current(live, keys).drop("_version")
+
+    def covering(self, keys: DataFrame) -> DataFrame:
+        """At least the rows of ``find``, for callers that go on to join by the same columns."""
+        return self.read() if self._is_small(self._live()) else self.find(keys)
 
     def has(self, label: str) -> bool:
         """Whether a merge with this label was completed."""
@@ -94,31 +108,33 @@ class KeyedTable:
             raise ValueError(f"label {label!r} may hold only letters, digits, '_', '.' and '-'")
         if label and self.has(label):
             return
-        if len(self._live(self._commits())) > self._compact_after:
+        if len(self._live()) > self._compact_after:
             self.compact()
-        live = self._live(self._commits())
+        live = self._live()
 
         given = F.struct(*(name for name in rows.columns if name not in self.key))
         incoming = rows.select(*self.key, given.alias("_new"))
-        if not live:
+        if self._is_small(live):
             self._commit_changes(incoming, self._current(live), resolve, label)
-            return
-        with cached(incoming):
-            stored = self._current(live, KeySet(incoming.select(*self.key)))
-            self._commit_changes(incoming, stored, resolve, label)
+        else:
+            with cached(incoming):
+                stored = self._current(live, incoming.select(*self.key))
+                self._commit_changes(incoming, stored, resolve, label)
 
     def compact(self) -> None:
-        """Rewrite the current rows as one folder, in key order so that lookups can skip files."""
+        """Rewrite the current rows as one folder, in key order so that searches can skip files."""
         commit = self._next_commit("whole")
-        stamp = {"_version": F.lit(commit.version), "weight": F.lit(ADDED)}
-        self._write(commit, self.read().repartitionByRange(*self.key).withColumns(stamp))
+        rows = self.read().withColumn("_version", F.lit(commit.version).cast("long"))
+        ordered = rows.repartitionByRange(*self.key).sortWithinPartitions(*self.key)
+        ordered.write.parquet(self._folder(commit, f"weight={ADDED}"))
+        self._mark(commit)
 
     def unused_folders(self) -> list[str]:
         """Folders that compaction replaced or a stopped merge left, for a retention job to expire.
 
         They are not removed here, because a reader that started earlier may still be using them.
         """
-        in_use = {"commits", *(commit.name for commit in self._live(self._commits()))}
+        in_use = {"commits", *(commit.name for commit in self._live())}
         names = files.list_names(self.spark, self.root)
         return [files.join(self.root, name) for name in names if name not in in_use]
 
@@ -140,39 +156,43 @@ class KeyedTable:
             .where(F.col("_row").isNotNull())
             .select(*self.key, "_row.*", "_version", "weight")
         )
-        self._write(commit, changes)
-
-    def _write(self, commit: _Commit, rows: DataFrame) -> None:
-        typed = rows.to(StructType([*self._file_schema, *struct_of(weight="integer")]))
+        typed = changes.to(StructType([*self._file_schema, *struct_of(weight="integer")]))
         ordered = typed.sortWithinPartitions("weight", *self.key)
-        ordered.write.partitionBy("weight").parquet(files.join(self.root, commit.name))
-        files.write_text(self.spark, files.join(self.root, "commits", commit.name), "")
+        ordered.write.partitionBy("weight").parquet(self._folder(commit))
+        self._mark(commit)
 
-    def _current(
-        self, commits: Sequence[_Commit], keys: KeySet | None = None, spread_by: str | None = None
-    ) -> DataFrame:
+    def _current(self, commits: Sequence[_Commit], keys: DataFrame | None = None) -> DataFrame:
         added, removed = self._scan(commits, ADDED), self._scan(commits, REMOVED)
         if keys is not None:
-            added = keys.select(added, spread_by)
+            added = having_keys(added, keys, None if keys.columns == self.key else self.key[0])
         current = added.join(removed, [*self.key, "_version"], "left_anti")
         return current.select(*self._file_schema.names)
 
     def _scan(self, commits: Sequence[_Commit], weight: int) -> DataFrame:
-        folders = (files.join(self.root, commit.name, f"weight={weight}") for commit in commits)
+        folders = (self._folder(commit, f"weight={weight}") for commit in commits)
         paths = [folder for folder in folders if files.exists(self.spark, folder)]
         if not paths:
             return no_rows(self.spark, self._file_schema)
         return self.spark.read.schema(self._file_schema).parquet(*paths)
 
+    def _is_small(self, commits: Sequence[_Commit]) -> bool:
+        return sum(files.size(self.spark, self._folder(c)) for c in commits) <= SMALL_TABLE_BYTES
+
+    def _folder(self, commit: _Commit, *below: str) -> str:
+        return files.join(self.root, commit.name, *below)
+
+    def _mark(self, commit: _Commit) -> None:
+        files.write_text(self.spark, files.join(self.root, "commits", commit.name), "")
+
     def _commits(self) -> list[_Commit]:
         names = files.list_names(self.spark, files.join(self.root, "commits"))
         return [_Commit.parse(name) for name in names]
 
+    def _live(self) -> list[_Commit]:
+        commits = self._commits()
+        wholes = [place for place, commit in enumerate(commits) if commit.kind == "whole"]
+        return commits[max(wholes, default=0) :]
+
     def _next_commit(self, kind: str, label: str = "") -> _Commit:
         version = max((commit.version for commit in self._commits()), default=0) + 1
         return _Commit(version, kind, uuid.uuid4().hex, label)
-
-    @staticmethod
-    def _live(commits: list[_Commit]) -> list[_Commit]:
-        wholes = [place for place, commit in enumerate(commits) if commit.kind == "whole"]
-        return commits[max(wholes, default=0) :]

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from daybreak.functions.rows import any_of, record, union_all
 from daybreak.operators.cleaning import first_per_key
-from daybreak.operators.joins import KeySet
 from daybreak.storage.keyed_table import ADDED, REMOVED, KeyedTable
 
 # How the results of an aggregate over two sets of rows combine into its result over both.
@@ -22,7 +21,7 @@ _COMBINERS: dict[str, Callable[[Column, Column], Column]] = {
 
 def keep_first(table: KeyedTable, rows: DataFrame, label: str = "") -> None:
     """Keep the row with the lowest ``seq`` of each key, whichever merge brings it."""
-    firsts = first_per_key(rows.select(*table.schema.names), table.key, "seq")
+    firsts = first_per_key(rows.select(*table.schema.names), table.key)
     table.merge(firsts, lowest_seq, label)
 
 
@@ -66,7 +65,7 @@ def roll_up(
     changes = source.changes(label).dropna(subset=table.key)
     gains = summarise(changes.where(F.col("weight") == ADDED)).withColumn("is_whole", F.lit(False))
     shrunk = changes.where(F.col("weight") == REMOVED).select(*table.key).distinct()
-    redone = summarise(source.read(KeySet(shrunk), spread_by=source.key[0]))
+    redone = summarise(source.find(shrunk))
     updates = [
         gains.join(shrunk, table.key, "left_anti"),
         shrunk.join(redone, table.key, "left").withColumn("is_whole", F.lit(True)),

@@ -9,27 +9,26 @@ from daybreak.functions.funnel import STAGE_COUNTS, stage_number, stage_steps
 from daybreak.functions.numbers import ratio_or_zero
 from daybreak.functions.rows import union_all
 from daybreak.functions.times import day_label, day_start, elapsed_days, elapsed_seconds, utc_day
-from daybreak.operators.cleaning import attribute, clean, first_per_key, narrow, usable_rows
-from daybreak.operators.joins import KeySet
+from daybreak.operators.cleaning import attribute, usable_rows
 from daybreak.schema import EVENTS, ORDERS, SESSIONS, SNAPSHOT_WINDOWS, ShopTable, struct_of
 from daybreak.sources import Source, read_table
-from daybreak.storage.merges import add_counts, keep_first, lowest_seq, roll_up
-from daybreak.storage.scratch import cached, materialize
+from daybreak.storage.merges import add_counts, keep_first, roll_up
+from daybreak.storage.scratch import cached
 from daybreak.streaming.feeds import FeedJob
 
 
 class DailyActivity(FeedJob):
     """Funnel counts and exact distinct products per customer and UTC day.
 
-    Args:
-        sessions: the clean sessions, which say whose an event is. Every micro-batch reads them.
+    An event is credited by the sessions that the job has learned of when the event arrives.
     """
 
     feeds = (EVENTS,)
 
-    def __init__(self, sessions: DataFrame, root: str | None = None) -> None:
-        super().__init__(sessions.sparkSession, root)
-        self.sessions = sessions
+    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
+        super().__init__(spark, root)
+        session = SESSIONS.clean_schema([*SESSIONS.required, "seq"])
+        self.sessions = self.table("sessions", session, "session_id")
         day = {"customer_id": "long", "day": "integer"}
         counts = dict.fromkeys(["event_count", *STAGE_COUNTS, "unique_products"], "long")
         event = EVENTS.clean_schema(["event_id", "seq", "event_type", "product_id"], **day)
@@ -39,15 +38,18 @@ class DailyActivity(FeedJob):
         )
         self.days = self.table("days", struct_of(**day, **counts), *day)
 
+    def learn_sessions(self, raw_sessions: DataFrame) -> None:
+        """Clean sessions into the stored table by which events are credited."""
+        keep_first(self.sessions, usable_rows(raw_sessions, SESSIONS))
+
     def project(self, raw: DataFrame, table: ShopTable) -> DataFrame:
-        return usable_rows(narrow(raw, table), table).withColumn("day", utc_day("event_time"))
+        return usable_rows(raw, table).select("seq", *table.required, utc_day(table.time).alias("day"))
 
     def absorb(self, batch: DataFrame, label: str) -> None:
-        with cached(first_per_key(batch.drop("table_name"), ["event_id"], "seq")) as firsts:
-            sessions = KeySet(firsts.select("session_id").distinct()).select(self.sessions)
+        with cached(batch):
+            sessions = self.sessions.covering(batch.select("session_id").distinct())
             # An event without a customer is stored too, as it still outranks its later copies.
-            owned = attribute(firsts, sessions, "left").select(*self.events.schema.names)
-            self.events.merge(owned, lowest_seq, label)
+            keep_first(self.events, attribute(batch, sessions, "left"), label)
 
         weight = F.col("weight")
         changes = self.events.changes(label).dropna(subset="customer_id")
@@ -123,7 +125,7 @@ class OrderFeatures(FeedJob):
         self.days = self.table("days", day, "customer_id", "day")
 
     def project(self, raw: DataFrame, table: ShopTable) -> DataFrame:
-        return usable_rows(narrow(raw, table), table).withColumn("day", utc_day("order_time"))
+        return usable_rows(raw, table).select("seq", *table.required, utc_day(table.time).alias("day"))
 
     def absorb(self, batch: DataFrame, label: str) -> None:
         keep_first(self.orders, batch, label)
@@ -161,8 +163,9 @@ def stream_daily_activity(
     spark: SparkSession, source: Source, output: str | None = None, batches: int = 3
 ) -> DataFrame:
     """Stream events into each customer's daily funnel counts, the online side of the features."""
-    sessions = clean(narrow(read_table(spark, source, SESSIONS), SESSIONS), SESSIONS)
-    return DailyActivity(materialize(sessions), output).catch_up(source, batches)
+    job = DailyActivity(spark, output)
+    job.learn_sessions(read_table(spark, source, SESSIONS))
+    return job.catch_up(source, batches)
 
 
 def stream_session_durations(

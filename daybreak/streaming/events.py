@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybreak.functions.rows import union_all
-from daybreak.operators.cleaning import attribute, narrow, usable_rows
-from daybreak.operators.joins import KeySet
+from daybreak.operators.cleaning import attribute, usable_rows
 from daybreak.schema import ATTRIBUTED_EVENT_SCHEMA, EVENTS, SESSIONS, ShopTable
 from daybreak.session import in_parallel
 from daybreak.sources import Source
@@ -50,7 +49,7 @@ class AttributedEvents(FeedJob):
         self.attributed = self.table("attributed", ATTRIBUTED_EVENT_SCHEMA, "event_id")
 
     def project(self, raw: DataFrame, table: ShopTable) -> DataFrame:
-        return usable_rows(narrow(raw, table), table)
+        return usable_rows(raw, table).select(*self.clean[table].schema.names)
 
     def absorb(self, batch: DataFrame, label: str) -> None:
         def newly_first(feed: ShopTable) -> DataFrame:
@@ -59,10 +58,10 @@ class AttributedEvents(FeedJob):
 
         new_sessions, new_events = in_parallel(self.spark, newly_first, self.feeds)
         # These were waiting for their session, or their session has just got a new first row.
-        claimed = self.clean[EVENTS].read(KeySet(new_sessions.select("session_id")), "event_id")
+        claimed = self.clean[EVENTS].find(new_sessions.select("session_id"))
         earlier = claimed.join(new_events, "event_id", "left_anti")
         with cached(union_all([new_events, earlier])) as affected:
-            sessions = self.clean[SESSIONS].read(KeySet(affected.select("session_id").distinct()))
+            sessions = self.clean[SESSIONS].covering(affected.select("session_id").distinct())
             rows = attribute(affected, sessions, "left")
             columns = [*ATTRIBUTED_EVENT_SCHEMA.names, "session_start"]
             self.attributed.merge(rows.select(*columns), self._if_session_known, label)

@@ -25,7 +25,7 @@ from daybreak.storage import files
 from daybreak.storage.keyed_table import KeyedTable
 from daybreak.storage.scratch import scratch_folder
 
-_FILES_PER_BATCH = 8
+_FILES_PER_BATCH = 4
 
 
 def read_feed(

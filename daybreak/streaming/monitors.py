@@ -10,8 +10,10 @@ from daybreak.functions.rows import union_all
 from daybreak.functions.times import MICROS_PER_DAY, day_label, elapsed_micros, utc_day
 from daybreak.operators.cleaning import row_time, usable_rows
 from daybreak.schema import ACTIVITY_TABLES, EVENTS, SNAPSHOT_WINDOWS, ShopTable, struct_of
+from daybreak.session import in_parallel
 from daybreak.sources import Source
 from daybreak.storage.merges import add_counts, keep_first
+from daybreak.storage.scratch import cached
 from daybreak.streaming.feeds import FeedJob
 
 
@@ -59,10 +61,10 @@ class LoadQuality(FeedJob):
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         super().__init__(spark, root)
-        first = struct_of(table_name="string", row_id="long", seq="long", day="integer")
+        first = struct_of(row_id="long", seq="long", day="integer")
         counts = ["row_count", "null_time_rows", "null_parent_rows", "repeated_rows", "late_rows"]
         report = struct_of(table_name="string", day="integer", **dict.fromkeys(counts, "long"))
-        self.firsts = self.table("firsts", first, "table_name", "row_id")
+        self.firsts = {feed.name: self.table(feed.name, first, "row_id") for feed in self.feeds}
         self.report = self.table("report", report, "table_name", "day")
 
     def project(self, raw: DataFrame, table: ShopTable) -> DataFrame:
@@ -77,13 +79,16 @@ class LoadQuality(FeedJob):
         )
 
     def absorb(self, batch: DataFrame, label: str) -> None:
-        keep_first(self.firsts, batch, label)
         # Every row counts as a repeat, except for as long as it is the first of its id.
-        steps = [
-            batch.withColumns({"row_count": F.lit(1), "repeated_rows": F.lit(1)}),
-            self.firsts.changes(label).withColumn("repeated_rows", -F.col("weight")),
-        ]
-        add_counts(self.report, union_all(steps), label)
+        def exemptions(name: str) -> DataFrame:
+            keep_first(self.firsts[name], batch.where(F.col("table_name") == name), label)
+            steps = {"table_name": F.lit(name), "repeated_rows": -F.col("weight")}
+            return self.firsts[name].changes(label).withColumns(steps)
+
+        with cached(batch):
+            arrivals = batch.withColumns({"row_count": F.lit(1), "repeated_rows": F.lit(1)})
+            steps = [arrivals, *in_parallel(self.spark, exemptions, self.firsts)]
+            add_counts(self.report, union_all(steps), label)
 
     def current(self) -> DataFrame:
         load_date = F.date_from_unix_date("day").alias("load_date")
