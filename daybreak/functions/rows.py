@@ -32,6 +32,11 @@ def one_row_each(records: Iterable[Column]) -> Column:
     return F.inline(F.array(*records))
 
 
+def report_rows(rows: DataFrame, records: Iterable[Column], by: Sequence[str] = ()) -> DataFrame:
+    """Compute structs of aggregates in one pass, and emit each as a row of its own per group."""
+    return rows.groupBy(*by).agg(F.array(*records).alias("_rows")).select(*by, F.inline("_rows"))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)

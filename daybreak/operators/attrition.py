@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybreak.errors import QualityError
-from daybreak.functions.rows import record, union_all
+from daybreak.functions.rows import record, report_rows, union_all
 from daybreak.functions.times import RunDate
 from daybreak.operators.cleaning import attribute, clean, is_future, row_time
 from daybreak.operators.joins import hot_keys
@@ -94,8 +94,7 @@ def leaks(
             passed=violations == 0,
         )
 
-    outcomes = F.array(*(outcome(stage, member) for stage, member in stages.items()))
-    return rows.agg(outcomes.alias("outcomes")).select(F.inline("outcomes"))
+    return report_rows(rows, (outcome(stage, member) for stage, member in stages.items()))
 
 
 def require_no_leakage(report: DataFrame) -> None:

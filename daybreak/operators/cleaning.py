@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybreak.functions.numbers import dollar_amount
-from daybreak.functions.times import RunDate, cutoff, utc_time
+from daybreak.functions.times import RunDate, cutoff, utc_day, utc_time
 from daybreak.operators.joins import hot_keys, lookup
 from daybreak.schema import ACTIVITY_TABLES, EVENTS, SESSIONS, ShopTable, Tables
 
@@ -34,7 +34,14 @@ def usable_rows(raw: DataFrame, table: ShopTable) -> DataFrame:
     return raw.withColumns(parsed).where(F.col(table.time).isNotNull())
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ("seq",)) -> DataFrame:
+def dated_rows(raw: DataFrame, table: ShopTable) -> DataFrame:
+    """The position and required columns of the usable rows, with the number of their ``day``."""
+    return usable_rows(raw, table).select("seq", *table.required, utc_day(table.time).alias("day"))
+
+
+def first_per_key(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str] = ("seq",)
+) -> DataFrame:
     """Keep, whole, the row of each key that is lowest by ``order``.
 
     Spark runs a top-1 window as a ``WindowGroupLimit`` on both sides of the shuffle. So however
@@ -70,7 +77,7 @@ def attribute(
 
     Events without such a session are dropped, or with ``how="left"`` get a null ``session_start``.
     """
-    owners = sessions.select("session_id", "customer_id", sessions.start_time.alias("session_start"))
+    owners = sessions.selectExpr("session_id", "customer_id", "start_time AS session_start")
     joined = lookup(events, owners, ["session_id"], "event_id", how, hot)
     return joined.select(*events.columns, "customer_id", "session_start")
 

@@ -122,6 +122,13 @@ def distinct_outcomes(parsed: DataFrame) -> DataFrame:
     return parsed.groupBy("folder", "outcome", *SNAPSHOT_COLUMNS).agg(F.count("*").alias("copies"))
 
 
+def rows_by_folder(outcomes: DataFrame) -> DataFrame:
+    """The distinct accepted rows, dated by folder; their own date is ``exported_run_date``."""
+    rows = outcomes.where(F.col("outcome") == ROW)
+    dated = rows.withColumns({"exported_run_date": F.col("run_date"), "run_date": F.col("folder")})
+    return dated.select(*SNAPSHOT_COLUMNS, "exported_run_date")
+
+
 def compaction_report(outcomes: DataFrame, stored: DataFrame) -> DataFrame:
     """Per date, what became of its files and lines, beside what the compacted store holds."""
 

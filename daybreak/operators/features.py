@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybreak.functions.funnel import conversions
@@ -51,6 +51,12 @@ WINDOW_MEASURES = (
     "orders_avg_usd",
 )
 
+# For each time by which event_block dates an event, the columns that it then needs.
+_EVENT_ROLES = {
+    "event_time": "event_type, product_id, bigint(NULL) AS timed_session",
+    "session_start": "'' AS event_type, bigint(NULL) AS product_id, session_id AS timed_session",
+}
+
 
 class Block(NamedTuple):
     """Rows with ``customer_id``, ``run_day`` and ``age``, and SQL aggregates over them by name.
@@ -125,22 +131,10 @@ def event_block(
     The mean length divides by the sessions that ``session_block`` counts, so that one without
     events adds a zero; ``lengths`` needs that block beside it.
     """
-    roles = {}
-    if funnel:
-        roles["event_time"] = ("event_type", "product_id")
-    if lengths:
-        roles["session_start"] = ("timed_session",)
-
-    def role(time: str) -> Column:
-        fields = ("event_type", "product_id", "timed_session")
-        kept = {name: F.col(name) if name in roles[time] else F.lit(None) for name in fields}
-        return record(dated_by=F.col(time), **kept)
-
-    in_roles = (
-        events.where(any_of(windows.cover(time) for time in roles))
-        .withColumnRenamed("session_id", "timed_session")
-        .select("customer_id", "event_time", one_row_each(role(time) for time in roles))
-    )
+    times = [time for time, wanted in zip(_EVENT_ROLES, (funnel, lengths)) if wanted]
+    roles = (F.expr(f"struct({time} AS dated_by, {_EVENT_ROLES[time]})") for time in times)
+    relevant = events.where(any_of(map(windows.cover, times)))
+    in_roles = relevant.select("customer_id", "event_time", one_row_each(roles))
     counts = stage_counts(windows)
     rows = (
         windows.assign(in_roles, "dated_by")
@@ -175,7 +169,7 @@ def session_block(sessions: DataFrame, windows: TrailingWindows) -> Block:
 def order_block(orders: DataFrame, windows: TrailingWindows) -> Block:
     """Count and total the orders of each window, and date the latest one, however old it is."""
     rows = (
-        windows.for_every_date(orders)
+        windows.for_every_date(orders.select("customer_id", "order_time", "total_usd"))
         .select(
             "customer_id",
             "run_day",

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybreak.functions.rows import one_row_each, record, union_all
+from daybreak.functions.rows import one_row_each, union_all
 from daybreak.functions.times import (
     MICROS_PER_DAY,
     day_label,
@@ -146,7 +146,8 @@ def with_preceding_snapshot(
     All snapshots have the same customers, so the order's time alone picks the date and an equality
     join does the rest. Without such a row, ``run_date`` and ``snapshot_age_days`` are null too.
     """
-    day, run_days = utc_day("order_time"), F.lit(list(map(day_number, run_dates))).cast("array<int>")
+    day = utc_day("order_time")
+    run_days = F.lit(list(map(day_number, run_dates))).cast("array<int>")
     newest = F.array_max(F.filter(run_days, lambda run_day: run_day <= day))
     dated = orders.withColumn("wanted_date", day_label(newest))
     found = snapshots.withColumn("wanted_date", F.col("run_date"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybreak.functions.numbers import nan_to_null
-from daybreak.functions.rows import one_row_each, record, union_all
+from daybreak.functions.rows import one_row_each, record, report_rows, union_all
 from daybreak.functions.times import day_start, elapsed_seconds, utc_day
 from daybreak.operators.cleaning import row_time
 from daybreak.operators.running import running_totals
@@ -34,7 +34,7 @@ def column_overview(raw: DataFrame, table: ShopTable) -> DataFrame:
             longest_text_bytes=F.max(size),
         )
 
-    return _report(raw, [overview(n, *column) for n, column in enumerate(raw.dtypes, start=1)])
+    return report_rows(raw, (overview(n, *column) for n, column in enumerate(raw.dtypes, start=1)))
 
 
 def column_profile(raw: DataFrame, table: ShopTable) -> DataFrame:
@@ -55,7 +55,7 @@ def column_profile(raw: DataFrame, table: ShopTable) -> DataFrame:
             duplicate_rows=repeats if name == table.key else _no_count(),
         )
 
-    return _report(raw, [profile(name) for name in table.required])
+    return report_rows(raw, map(profile, table.required))
 
 
 def table_fingerprint(raw: DataFrame, table: ShopTable) -> DataFrame:
@@ -100,7 +100,7 @@ def completeness_by_wait(raw: DataFrame, table: ShopTable, waits: Sequence[int])
             missed_share=F.try_divide(missed, F.count("delay")),
         )
 
-    return _report(delays, [after(hours) for hours in waits])
+    return report_rows(delays, map(after, waits))
 
 
 def repeated_ids(raw: DataFrame, table: ShopTable) -> DataFrame:
@@ -194,8 +194,11 @@ def first_rows(raw: DataFrame, table: ShopTable, count: int) -> DataFrame:
     shown = record(
         seq=F.col("seq"), row_id=F.col(table.key), row_text=F.to_json(F.struct("*"), as_json)
     )
+    # Finding the positions first lets the scan of the wide columns skip nearly every file.
+    last_shown = raw.select("seq").orderBy("seq").limit(count).agg(F.max("seq")).scalar()
     return (
-        raw.orderBy("seq")
+        raw.where(F.col("seq") <= last_shown)
+        .orderBy("seq")
         .limit(count)
         .agg(F.sort_array(F.collect_list(shown)).alias("rows"))
         .select(F.posexplode("rows"))
@@ -203,10 +206,6 @@ def first_rows(raw: DataFrame, table: ShopTable, count: int) -> DataFrame:
     )
 
 
-def _report(rows: DataFrame, aggregated_records: list[Column]) -> DataFrame:
-    return rows.agg(F.array(*aggregated_records).alias("report")).select(F.inline("report"))
-
-
 def _null_count(rows: DataFrame, name: str) -> Column:
     return F.count_if(nan_to_null(F.col(name), rows.schema[name].dataType).isNull())
 

@@ -41,7 +41,7 @@ def running_totals(
         .select(
             *part,
             F.lag("_slice").over(slices).alias("_continues"),
-            *(total(name).over(earlier).alias(f"_before_{name}") for name, total in aggregates.items()),
+            *(total(n).over(earlier).alias(f"_before_{n}") for n, total in aggregates.items()),
         )
         .where(F.col("_continues").isNotNull())
     )

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybreak.functions.rows import record
+from daybreak.functions.rows import record, report_rows
 from daybreak.functions.times import RunDate, day_label, day_number, utc_day
 from daybreak.operators.statistics import feature_values
 from daybreak.operators.windows import in_window
@@ -18,7 +18,11 @@ _SHOP_WIDE_BITS = 14
 _PER_CUSTOMER_BITS = 13
 
 # Quantiles are off by at most one part in this many of the rows.
-_QUANTILE_ACCURACY = 10_000
+_QUANTILE_ACCURACY = 2_500
+
+# A large table has too many partitions for one task to merge a sketch from each.
+_MERGE_GROUPS = 500
+_MAX_COUNTER_SETS = 20_000
 
 
 def key_cardinality(raw: DataFrame, table: ShopTable) -> DataFrame:
@@ -26,16 +30,23 @@ def key_cardinality(raw: DataFrame, table: ShopTable) -> DataFrame:
 
     A theta sketch keeps the smallest hashes, so repeats and row order never change its estimate.
     """
-    estimates = (
-        record(
+    partial = raw.groupBy((F.spark_partition_id() % _MERGE_GROUPS).alias("group")).agg(
+        *(
+            record(rows=F.count(name), sketch=F.theta_sketch_agg(name, _SHOP_WIDE_BITS)).alias(name)
+            for name in table.ids
+        )
+    )
+
+    def estimate(name: str) -> Column:
+        sketch = F.theta_union_agg(f"{name}.sketch", _SHOP_WIDE_BITS)
+        return record(
             table_name=F.lit(table.name),
             column_name=F.lit(name),
-            non_null_rows=F.count(name),
-            approx_distinct=F.theta_sketch_estimate(F.theta_sketch_agg(name, _SHOP_WIDE_BITS)),
+            non_null_rows=F.zeroifnull(F.sum(f"{name}.rows")),
+            approx_distinct=F.theta_sketch_estimate(sketch),
         )
-        for name in table.ids
-    )
-    return raw.agg(F.array(*estimates).alias("estimates")).select(F.inline("estimates"))
+
+    return report_rows(partial, map(estimate, table.ids))
 
 
 def products_seen(
@@ -110,7 +121,7 @@ def frequent_values(rows: DataFrame, column: str, percent: float) -> DataFrame:
         raise ValueError("percent must lie between 0.1 and 100")
     values = rows.select(F.col(column).alias("value")).dropna()
     # At half the wanted share there are at most 200 / percent candidates, and none is borderline.
-    found = values.stat.freqItems(["value"], percent / 200)
+    found = values.coalesce(_MAX_COUNTER_SETS).stat.freqItems(["value"], percent / 200)
     candidates = found.select(F.explode("value_freqItems").alias("key_value"))
     return (
         values.join(F.broadcast(candidates), F.col("value") == F.col("key_value"), "left")

@@ -39,18 +39,16 @@ def feature_values(
 
 def describe(snapshot: DataFrame, columns: Sequence[str] = ("customer_id", *FEATURES)) -> DataFrame:
     """Count, mean, sample deviation, extremes and interpolated quartiles, to two decimals."""
-    values = feature_values(snapshot, columns=columns).where(F.col("value").isNotNull())
-    moments = values.groupBy("feature").agg(
-        F.count("*").alias("value_count"),
-        F.avg("value").alias("mean_value"),
-        F.stddev_samp("value").alias("std_value"),
-    )
-    ranked = running_totals(
-        values.groupBy("feature", "value").count(), ["feature"], ["value"], ["count"]
+    value, count = F.col("value"), F.col("count")
+    counts = feature_values(snapshot, columns=columns).dropna().groupBy("feature", "value").count()
+    ranked = running_totals(counts, ["feature"], ["value"], ["count"])
+    totals = ranked.groupBy("feature").agg(
+        F.sum(count).alias("value_count"), (F.sum(value * count) / F.sum(count)).alias("mean_value")
     )
+    squares = F.sum(count * (value - F.col("mean_value")) ** 2)
 
     def value_at(position: Column) -> Column:
-        return F.min(F.when(F.col("running_count") > position, F.col("value")))
+        return F.min(F.when(F.col("running_count") > position, value))
 
     def quantile(fraction: float) -> Column:
         position = (F.col("value_count") - 1) * fraction
@@ -58,9 +56,10 @@ def describe(snapshot: DataFrame, columns: Sequence[str] = ("customer_id", *FEAT
         return lower + (upper - lower) * (position - F.floor(position))
 
     summary = (
-        ranked.join(F.broadcast(moments), "feature")
-        .groupBy(*moments.columns)
+        ranked.join(F.broadcast(totals), "feature")
+        .groupBy(*totals.columns)
         .agg(
+            F.sqrt(F.try_divide(squares, F.col("value_count") - 1)).alias("std_value"),
             F.min("value").alias("min_value"),
             *(quantile(fraction).alias(name) for name, fraction in _QUARTILES.items()),
             F.max("value").alias("max_value"),

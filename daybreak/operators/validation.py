@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from daybreak.errors import QualityError
 from daybreak.functions.numbers import finite, ratio_or_zero
-from daybreak.functions.rows import all_of, record
+from daybreak.functions.rows import all_of, record, report_rows
 from daybreak.operators.cleaning import usable_rows
 from daybreak.operators.joins import lookup
 from daybreak.schema import (
@@ -143,8 +143,8 @@ def audit_consistency(archive: DataFrame) -> DataFrame:
             violations=F.count_if(checkable & ~holds),
         )
 
-    outcomes = F.array(*(outcome(rule, *parts) for rule, parts in rules.items())).alias("outcomes")
-    return archive.groupBy("folder_date").agg(outcomes).select("folder_date", F.inline("outcomes"))
+    outcomes = (outcome(rule, *parts) for rule, parts in rules.items())
+    return report_rows(archive, outcomes, by=["folder_date"])
 
 
 def _is_labelled_right() -> Column:

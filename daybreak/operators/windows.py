@@ -54,7 +54,9 @@ class TrailingWindows:
         """Repeat each row with the ``run_day`` of every run date."""
         if len(self.run_days) == 1:
             return rows.withColumn("run_day", F.lit(self.run_days[0]))
-        return rows.withColumn("run_day", F.explode(F.lit(self.run_days)))
+        # Adaptive execution sizes a task by its input and knows nothing of this growth.
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return rows.repartition(tasks).withColumn("run_day", F.explode(F.lit(self.run_days)))
 
     def measures(self, **templates: str) -> dict[str, str]:
         """Name SQL aggregates ``<measure>_<N>d``, filling ``{in_window}`` with a FILTER clause."""

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from daybreak.errors import QualityError
 from daybreak.functions.times import RunDate
@@ -41,7 +40,8 @@ def read_snapshot_csv(
 def verify_saved_snapshots(spark: SparkSession, source: Source, strict: bool = False) -> DataFrame:
     """Check that each upload receipt's object exists, has content and holds the rows claimed.
 
-    With ``strict``, an absent object is a ``FileNotFoundError`` and other faults a ``QualityError``.
+    With ``strict``, an absent object raises ``FileNotFoundError`` and any other fault raises
+    ``QualityError``.
     """
     receipts, objects = (read_table(spark, source, t) for t in (EXPORT_RECEIPTS, EXPORT_FILES))
     report = exports.check_receipts(receipts, objects)
@@ -60,11 +60,7 @@ def compact_exports(spark: SparkSession, source: Source, output: str | None = No
     parsed = exports.parse_exports(_exports(spark, source))
     outcomes = materialize(exports.distinct_outcomes(parsed))
     store = SnapshotStore(spark, output or scratch_folder(spark, "compacted"))
-    store.write(
-        outcomes.where(F.col("outcome") == exports.ROW)
-        .withColumns({"exported_run_date": F.col("run_date"), "run_date": F.col("folder")})
-        .drop("folder", "outcome", "copies")
-    )
+    store.write(exports.rows_by_folder(outcomes), few_files=True)
 
     exported = {folder for (folder,) in outcomes.select("folder").distinct().collect()}
     stored = store.read(exported.intersection(store.dates()))

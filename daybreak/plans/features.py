@@ -52,7 +52,9 @@ def build_snapshots(raw: Tables, run_dates: Iterable[RunDate]) -> ValidSnapshots
     return validated(plan_snapshots(raw, labels), labels, raw[CUSTOMERS])
 
 
-def validated(snapshots: DataFrame, run_dates: Sequence[str], customers: DataFrame) -> ValidSnapshots:
+def validated(
+    snapshots: DataFrame, run_dates: Sequence[str], customers: DataFrame
+) -> ValidSnapshots:
     """Compute snapshots once and check them, so that the rows checked are the rows handed on."""
     rows, expected = in_parallel(
         snapshots.sparkSession,
@@ -132,7 +134,8 @@ def product_window_features(
     """Views, cart additions, their ratio and distinct customers of each recently seen product."""
     events = prepare(read_tables(spark, source, [SESSIONS, EVENTS]), run_date)[EVENTS]
     measures = ["page_view_cnt", "add_to_cart_cnt", "view_to_cart_conv", "unique_customers"]
-    return features.product_features(events, run_date).select("product_id", *window_columns(measures))
+    products = features.product_features(events, run_date)
+    return products.select("product_id", *window_columns(measures))
 
 
 def approx_unique_products(

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybreak.functions.rows import union_all
-from daybreak.functions.times import RunDate, as_run_date, date_label, day_number, utc_day
+from daybreak.functions.times import RunDate, as_run_date, date_label, day_number
 from daybreak.operators import features
-from daybreak.operators.cleaning import loaded_between, prepare, usable_rows
+from daybreak.operators.cleaning import dated_rows, loaded_between, prepare, usable_rows
 from daybreak.operators.comparison import folder_dates
 from daybreak.operators.validation import sound_rows
 from daybreak.plans.defaults import SCORING_DATE, TRAINING_DATE
@@ -33,8 +33,8 @@ from daybreak.sources import Source, read_table, read_tables
 from daybreak.storage import files
 from daybreak.storage.keyed_table import KeyedTable
 from daybreak.storage.merges import keep_first, lowest_seq
-from daybreak.storage.scratch import materialize, scratch_folder
-from daybreak.storage.snapshots import Receipt, SnapshotStore
+from daybreak.storage.scratch import scratch_folder
+from daybreak.storage.snapshots import SnapshotStore, ValidSnapshots
 
 # A load is named by the period in which its rows arrived: "START..END", either side may be open.
 _MONTHLY_LOADS = (f"..{TRAINING_DATE}", f"{TRAINING_DATE}..{SCORING_DATE}", f"{SCORING_DATE}..")
@@ -50,11 +50,14 @@ class EventTable:
 
     def merge(self, load_id: str, raw_events: DataFrame) -> None:
         """Merge one load of raw events. A ``load_id`` that was merged before is skipped."""
-        first = F.min_by(F.struct("seq", *EVENTS.required[1:]), "seq").alias("first")
         per_event = (
             usable_rows(raw_events, EVENTS)
             .groupBy("event_id")
-            .agg(first, F.count("*").alias("deliveries"), F.max("loaded_at").alias("last_loaded_at"))
+            .agg(
+                F.min_by(F.struct("seq", *EVENTS.required[1:]), "seq").alias("first"),
+                F.count("*").alias("deliveries"),
+                F.max("loaded_at").alias("last_loaded_at"),
+            )
             .select("event_id", "first.*", "deliveries", "last_loaded_at")
         )
         self.table.merge(per_event, self._combined, f"load_{load_id}")
@@ -73,7 +76,7 @@ class LatestFeatures:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         # A delivery replaces nearly every row, so few of them may pile up.
-        self.table = KeyedTable(spark, root, SNAPSHOT_SCHEMA, ["customer_id"], compact_after=4)
+        self.table = KeyedTable(spark, root, SNAPSHOT_SCHEMA, ["customer_id"], max_folders=4)
 
     def deliver(self, archive: DataFrame, folder_date: RunDate) -> None:
         """Merge one date of an archive. A row replaces a stored one only if its date is later."""
@@ -95,28 +98,26 @@ class RollingSnapshots:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
-        self.store = SnapshotStore(spark, files.join(root, "snapshots"))
         self.state = {
             table: KeyedTable(
                 spark,
-                files.join(root, "state", table.name),
+                files.join(root, table.name),
                 table.clean_schema([*table.required, "seq"], day="integer"),
                 [table.key],
             )
             for table in SHOP_TABLES
         }
 
-    def advance(self, new_rows: Tables, run_date: RunDate) -> Receipt:
-        """Take in raw rows and publish a date. Rows that were taken in before change nothing."""
+    def advance(self, new_rows: Tables, run_date: RunDate) -> ValidSnapshots:
+        """Take in raw rows and build a date. Rows that were taken in before change nothing."""
         label = date_label(run_date)
         in_parallel(self.spark, lambda table: self._absorb(table, new_rows[table]), new_rows)
         needed = self._rows_near(label)
         snapshot = features.snapshots(prepare(needed, label, assume_unique=True), [label])
-        (receipt,) = self.store.publish(validated(snapshot, [label], needed[CUSTOMERS]))
-        return receipt
+        return validated(snapshot, [label], needed[CUSTOMERS])
 
     def _absorb(self, table: ShopTable, raw: DataFrame) -> None:
-        keep_first(self.state[table], usable_rows(raw, table).withColumn("day", utc_day(table.time)))
+        keep_first(self.state[table], dated_rows(raw, table))
 
     def _rows_near(self, run_date: str) -> Tables:
         # Filters use the day number, for which Parquet keeps statistics under any session setting.
@@ -154,7 +155,9 @@ def merge_event_loads(
     raw = read_table(spark, source, EVENTS)
     events = EventTable(spark, output or scratch_folder(spark, "events"))
     for period in loads:
-        start, end = period.split("..")
+        start, dots, end = period.partition("..")
+        if not dots:
+            raise ValueError(f"load {period!r} is not written START..END")
         events.merge(period, loaded_between(raw, start or None, end or None))
     return events.table.read()
 
@@ -185,17 +188,22 @@ def incremental_snapshot(
 ) -> DataFrame:
     """Publish a date from saved state and the rows that arrived since the last published date.
 
-    An empty ``output`` is first started with the day before, from the rows that had arrived by then.
+    A new ``output`` first gets the day before, from the rows that had arrived by then. The state
+    lies under ``state`` and the published dates under ``snapshots``.
     """
     label, raw = date_label(run_date), read_tables(spark, source)
-    rolling = RollingSnapshots(spark, output or scratch_folder(spark, "rolling"))
+    root = output or scratch_folder(spark, "rolling")
+    rolling = RollingSnapshots(spark, files.join(root, "state"))
+    store = SnapshotStore(spark, files.join(root, "snapshots"))
 
     def arrivals(start: RunDate | None, end: RunDate | None) -> Tables:
         return {table: loaded_between(rows, start, end) for table, rows in raw.items()}
 
-    previous = max((day for day in rolling.store.receipts() if day < label), default=None)
+    previous = max((day for day in store.receipts() if day < label), default=None)
     if previous is None:
         previous = as_run_date(run_date) - timedelta(days=1)
-        rolling.advance(arrivals(None, previous), previous)
-    rolling.advance(arrivals(previous, None), label)
-    return rolling.store.read([label])
+        first = rolling.advance(arrivals(None, previous), previous)
+        if first.customers:
+            store.publish(first)
+    store.publish(rolling.advance(arrivals(previous, None), label))
+    return store.read([label])

@@ -25,7 +25,7 @@ from daybreak.storage.scratch import scratch_folder
 def labelled_snapshots(
     spark: SparkSession, source: Source, run_dates: Iterable[RunDate] = (TRAINING_DATE,)
 ) -> DataFrame:
-    """Checked snapshots with ``bought``, an order in the following week: a model's training table."""
+    """The training table: checked snapshots with ``bought``, an order in the following week."""
     raw = read_tables(spark, source)
     built = build_snapshots(raw, run_dates)
     return purchase.with_labels(built.rows, clean(raw[ORDERS], ORDERS), built.run_dates)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from daybreak.errors import SourceError
 from daybreak.functions.rows import union_all
@@ -106,7 +105,7 @@ def rejected_source_rows(
     rejected = attrition.rejected_rows(read_tables(spark, source), run_date)
     stored = _store(spark, rejected, source, output or scratch_folder(spark, "rejected"))
     return union_all(
-        rows.select(F.lit(table.name).alias("table_name"), "seq", rows[table.key].alias("row_id"), "reason")
+        rows.selectExpr(f"'{table.name}' AS table_name", "seq", f"{table.key} AS row_id", "reason")
         for table, rows in stored.items()
     )
 

@@ -1,6 +1,8 @@
 WITH fates AS ${row_fates},
 staged AS (
-    SELECT table_name, 'clean' AS stage, row_time FROM fates WHERE reason IS DISTINCT FROM 'duplicate'
+    SELECT table_name, 'clean' AS stage, row_time
+    FROM fates
+    WHERE reason IS DISTINCT FROM 'duplicate'
     UNION ALL
     SELECT table_name, 'prepared', row_time FROM fates WHERE reason IS NULL
 )

@@ -15,7 +15,10 @@ data_lines AS (
 ),
 kept AS (
     SELECT folder, count(*) AS written, sum(orders_sum_usd_30d) AS usd
-    FROM (SELECT DISTINCT object_key[10:19] AS folder, * EXCLUDE (object_key) FROM ${read_snapshot_csv})
+    FROM (
+        SELECT DISTINCT object_key[10:19] AS folder, * EXCLUDE (object_key)
+        FROM ${read_snapshot_csv}
+    )
     GROUP BY ALL
 )
 SELECT folder AS run_date, files_accepted, files_refused,

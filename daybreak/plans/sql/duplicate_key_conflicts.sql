@@ -3,11 +3,13 @@ WITH raw AS (
            [signup_date, nickname] AS content
     FROM ${parsed_customers}
     UNION ALL
-    SELECT 'shop_sessions', session_id, seq, start_time, [customer_id::TEXT, start_time::TEXT, device]
+    SELECT 'shop_sessions', session_id, seq, start_time,
+           [customer_id::TEXT, start_time::TEXT, device]
     FROM shop_sessions
     UNION ALL
     SELECT 'shop_events', event_id, seq, event_time,
-           [session_id::TEXT, event_time::TEXT, event_type, product_id::TEXT, qty::TEXT, payment, referrer]
+           [session_id::TEXT, event_time::TEXT, event_type, product_id::TEXT,
+            qty::TEXT, payment, referrer]
     FROM shop_events
     UNION ALL
     SELECT 'shop_orders', order_id, seq, order_time,

@@ -12,7 +12,9 @@ SELECT object_key,
                WHEN regexp_matches(expected[place], '_(conv|sec|usd)_') THEN
                    regexp_full_match(field, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
                    AND isfinite(try_cast(field AS DOUBLE)) IS TRUE
-               ELSE regexp_full_match(field, '[+-]?[0-9]+') AND try_cast(field AS BIGINT) IS NOT NULL
+               ELSE
+                   regexp_full_match(field, '[+-]?[0-9]+')
+                   AND try_cast(field AS BIGINT) IS NOT NULL
            END
            FOR field, place IN fields
        ]) AS accepted

@@ -17,6 +17,8 @@ WITH rules AS (
            END AS view_to_cart
     FROM snapshot_archive
 )
-SELECT folder_date, rule_name, count(holds) AS rows_checked, count(*) FILTER (NOT holds) AS violations
+SELECT folder_date, rule_name,
+       count(holds) AS rows_checked,
+       count(*) FILTER (NOT holds) AS violations
 FROM rules UNPIVOT INCLUDE NULLS (holds FOR rule_name IN (COLUMNS(* EXCLUDE (folder_date))))
 GROUP BY ALL

@@ -18,6 +18,7 @@ WITH as_text AS (
 )
 SELECT *,
        column_name IN (
-           'signup_date', 'nickname', 'device', 'event_type', 'payment', 'referrer', 'total_usd', 'note'
+           'signup_date', 'nickname', 'device', 'event_type',
+           'payment', 'referrer', 'total_usd', 'note'
        ) AS is_text
 FROM as_text

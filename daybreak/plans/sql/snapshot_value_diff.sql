@@ -18,7 +18,10 @@ cells AS (
     SELECT folder_date, customer_id, column_name,
            max(x) FILTER (archived AND NOT isnan(x)) AS a,
            max(x) FILTER (NOT archived AND NOT isnan(x)) AS b
-    FROM (UNPIVOT sides ON * EXCLUDE (folder_date, customer_id, archived) INTO NAME column_name VALUE x)
+    FROM (
+        UNPIVOT sides ON * EXCLUDE (folder_date, customer_id, archived)
+        INTO NAME column_name VALUE x
+    )
     GROUP BY ALL
 )
 SELECT folder_date, customer_id, 'row_count' AS column_name,

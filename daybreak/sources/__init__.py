@@ -3,12 +3,20 @@
 from daybreak.sources.bucket import list_bucket, read_bucket
 from daybreak.sources.database import Database
 from daybreak.sources.folder import Folder
-from daybreak.sources.tables import Source, load_table, open_source, read_table, read_tables
+from daybreak.sources.tables import (
+    Source,
+    conform,
+    load_table,
+    open_source,
+    read_table,
+    read_tables,
+)
 
 __all__ = [
     "Database",
     "Folder",
     "Source",
+    "conform",
     "list_bucket",
     "load_table",
     "open_source",

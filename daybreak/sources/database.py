@@ -39,17 +39,22 @@ class Database:
 
     @classmethod
     def from_settings(
-        cls, host: str, dbname: str, port: int | str = _POSTGRES_PORT, **properties: object
+        cls,
+        host: str,
+        dbname: str,
+        port: int | str = _POSTGRES_PORT,
+        schema: str = "public",
+        **properties: object,
     ) -> Database:
         """Connect to PostgreSQL with separate settings; further ones become properties."""
         if ":" in host:
             host = f"[{host}]"
         given = {name: str(value) for name, value in properties.items() if value is not None}
-        return cls(f"jdbc:postgresql://{host}:{port}/{dbname}", given)
+        return cls(f"jdbc:postgresql://{host}:{port}/{dbname}", given, schema)
 
     @classmethod
     def from_address(cls, address: str) -> Database:
-        """Connect with a JDBC address or ``postgresql://user:password@host:port/dbname``."""
+        """Connect by JDBC address or ``postgresql://user:password@host:port/db?schema=name``."""
         if address.startswith("jdbc:"):
             return cls(address)
         parts = urlsplit(address)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType, TimestampType
 
@@ -44,18 +44,11 @@ def load_table(spark: SparkSession, source: Source, table: Table) -> DataFrame:
 
 
 def read_table(spark: SparkSession, source: Source, table: Table) -> DataFrame:
-    """Read a table with its declared types. Columns that are not declared come along as they are.
-
-    A shop table's time and amount are left for cleaning to parse, since bad values are expected
-    there and have to be counted. A bad value in any other column fails the job.
-    """
+    """Read a table with its declared types."""
     origin = open_source(source)
-    rows = load_table(spark, origin, table)
-    if isinstance(origin, Database):
-        # A job scans a table several times and has to see the same rows each time.
-        rows = materialize(rows)
-    conversions = _conversions(rows, table)
-    return rows.withColumns(conversions) if conversions else rows
+    rows = conform(load_table(spark, origin, table), table)
+    # A job scans a table several times and has to see the same rows each time.
+    return materialize(rows) if isinstance(origin, Database) else rows
 
 
 def read_tables(
@@ -66,7 +59,12 @@ def read_tables(
     return dict(zip(tables, frames))
 
 
-def _conversions(rows: DataFrame, table: Table) -> dict[str, Column]:
+def conform(rows: DataFrame, table: Table) -> DataFrame:
+    """Bring a table's columns to their declared types; undeclared ones come along as they are.
+
+    A shop table's time and amount are left for cleaning to parse, since bad values are expected
+    there and have to be counted.
+    """
     parsed_later = (table.time, table.amount) if isinstance(table, ShopTable) else ()
     conversions = {}
     for field in rows.schema:
@@ -80,4 +78,4 @@ def _conversions(rows: DataFrame, table: Table) -> dict[str, Column]:
             conversions[field.name] = utc_time(F.col(field.name), stored)
         else:
             conversions[field.name] = nan_to_null(F.col(field.name), stored).cast(declared)
-    return conversions
+    return rows.withColumns(conversions) if conversions else rows

@@ -3,7 +3,7 @@
 Rewriting a table of all events for each load or micro-batch would cost more than everything else
 together. So a merge writes only the rows it adds and the rows it replaces, to a folder of its own,
 and then creates an empty marker file. Readers see only folders with a marker, so a merge that
-stops on the way leaves the table as it was. Now and then the folders are compacted into one.
+stops on the way leaves the table as it was. Now and then the newest folders are compacted into one.
 
     <root>/commits/<name>
     <root>/<name>/weight=1/     rows added
@@ -38,26 +38,34 @@ Resolver = Callable[[Column, Column], Column]
 
 
 class _Commit(NamedTuple):
+    """A folder that stands for the versions from ``since`` to ``version``."""
+
     version: int
-    kind: str
+    since: int
     token: str
     label: str
 
     @classmethod
     def parse(cls, name: str) -> _Commit:
-        version, kind, token, label = name.split("-", 3)
-        return cls(int(version), kind, token, label)
+        version, since, token, label = name.split("-", 3)
+        return cls(int(version), int(since), token, label)
+
+    @classmethod
+    def after(cls, earlier: Sequence[_Commit], label: str = "") -> _Commit:
+        version = earlier[-1].version + 1 if earlier else 1
+        return cls(version, version, uuid.uuid4().hex, label)
 
     @property
     def name(self) -> str:
-        return f"{self.version:010d}-{self.kind}-{self.token}-{self.label}"
+        return f"{self.version:010d}-{self.since}-{self.token}-{self.label}"
 
 
 class KeyedTable:
     """A stored table whose ``key`` columns are unique and never null. One writer at a time.
 
     Args:
-        compact_after: how many merges may pile up before they are rewritten as one folder.
+        key: the first of these columns must be an integer.
+        max_folders: how many folders may pile up before a merge first compacts them.
     """
 
     def __init__(
@@ -66,29 +74,30 @@ class KeyedTable:
         root: str,
         schema: StructType,
         key: Sequence[str],
-        compact_after: int = 50,
+        max_folders: int = 24,
     ) -> None:
         self.spark, self.root, self.schema = spark, root, schema
         self.key = list(key)
         self.values = [name for name in schema.names if name not in key]
-        self._compact_after = compact_after
+        self._max_folders = max_folders
         # Every row carries the version that added it, also when it is later listed as removed.
         self._file_schema = StructType([*schema, *struct_of(_version="long")])
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._current(self._live()).drop("_version")
+        return self._net(self._live()).drop("_version")
 
     def find(self, keys: DataFrame) -> DataFrame:
         """The current rows that match one of some distinct values of any of their columns."""
         live = self._live()
         if self._is_small(live):
-            return self.read().join(keys, keys.columns, "left_semi").select(*self.schema.names)
-        return self._current(live, keys).drop("_version")
+            return self._net(live).join(keys, keys.columns, "left_semi").select(*self.schema.names)
+        return self._net(live, keys=keys).drop("_version")
 
     def covering(self, keys: DataFrame) -> DataFrame:
         """At least the rows of ``find``, for callers that go on to join by the same columns."""
-        return self.read() if self._is_small(self._live()) else self.find(keys)
+        live = self._live()
+        return self._net(live, keys=None if self._is_small(live) else keys).drop("_version")
 
     def has(self, label: str) -> bool:
         """Whether a merge with this label was completed."""
@@ -108,40 +117,32 @@ class KeyedTable:
             raise ValueError(f"label {label!r} may hold only letters, digits, '_', '.' and '-'")
         if label and self.has(label):
             return
-        if len(self._live()) > self._compact_after:
-            self.compact()
         live = self._live()
+        if len(live) > self._max_folders:
+            live = self._compact(live)
 
         given = F.struct(*(name for name in rows.columns if name not in self.key))
-        incoming = rows.select(*self.key, given.alias("_new"))
+        incoming, commit = rows.select(*self.key, given.alias("_new")), _Commit.after(live, label)
         if self._is_small(live):
-            self._commit_changes(incoming, self._current(live), resolve, label)
+            self._write_changes(commit, incoming, self._net(live), resolve)
         else:
             with cached(incoming):
-                stored = self._current(live, incoming.select(*self.key))
-                self._commit_changes(incoming, stored, resolve, label)
-
-    def compact(self) -> None:
-        """Rewrite the current rows as one folder, in key order so that searches can skip files."""
-        commit = self._next_commit("whole")
-        rows = self.read().withColumn("_version", F.lit(commit.version).cast("long"))
-        ordered = rows.repartitionByRange(*self.key).sortWithinPartitions(*self.key)
-        ordered.write.parquet(self._folder(commit, f"weight={ADDED}"))
+                stored = self._net(live, keys=incoming.select(*self.key))
+                self._write_changes(commit, incoming, stored, resolve)
         self._mark(commit)
 
     def unused_folders(self) -> list[str]:
-        """Folders that compaction replaced or a stopped merge left, for a retention job to expire.
+        """Folders that compaction replaced or that have no marker, for a retention job to expire.
 
-        They are not removed here, because a reader that started earlier may still be using them.
+        They are not removed here, because a running reader or merge may still be using them.
         """
         in_use = {"commits", *(commit.name for commit in self._live())}
         names = files.list_names(self.spark, self.root)
         return [files.join(self.root, name) for name in names if name not in in_use]
 
-    def _commit_changes(
-        self, incoming: DataFrame, stored: DataFrame, resolve: Resolver, label: str
+    def _write_changes(
+        self, commit: _Commit, incoming: DataFrame, stored: DataFrame, resolve: Resolver
     ) -> None:
-        commit = self._next_commit("merge", label)
         old, new = F.col("_old"), F.col("_new")
         stored = stored.select(*self.key, "_version", F.struct(*self.values).alias("_old"))
         effects = (
@@ -153,33 +154,55 @@ class KeyedTable:
             .withColumn("_new", resolve(old, new))
             .where(~new.eqNullSafe(old))
             .select(*self.key, one_row_each(effects))
-            .where(F.col("_row").isNotNull())
+            .where("_row IS NOT NULL")
             .select(*self.key, "_row.*", "_version", "weight")
+            .to(StructType([*self._file_schema, *struct_of(weight="integer")]))
         )
-        typed = changes.to(StructType([*self._file_schema, *struct_of(weight="integer")]))
-        ordered = typed.sortWithinPartitions("weight", *self.key)
+        ordered = changes.sortWithinPartitions("weight", *self.key)
         ordered.write.partitionBy("weight").parquet(self._folder(commit))
+
+    def _compact(self, live: list[_Commit]) -> list[_Commit]:
+        """Rewrite the newest folders as one, in key order so that searches can skip files.
+
+        An older folder is included only if the newer ones together are at least as large. So the
+        bulk of the table is rewritten only each time that the table has doubled.
+        """
+        sizes, start = [self._size(commit) for commit in live], len(live) - 2
+        while start > 0 and sizes[start - 1] <= sum(sizes[start:]):
+            start -= 1
+        commit = _Commit.after(live)._replace(since=live[start].since)
+        for weight in (ADDED, REMOVED) if start else (ADDED,):
+            rows = self._net(live[start:], weight).repartitionByRange(*self.key)
+            rows.sortWithinPartitions(*self.key).write.parquet(self._folder(commit, weight))
         self._mark(commit)
+        return [*live[:start], commit]
 
-    def _current(self, commits: Sequence[_Commit], keys: DataFrame | None = None) -> DataFrame:
-        added, removed = self._scan(commits, ADDED), self._scan(commits, REMOVED)
+    def _net(
+        self, commits: Sequence[_Commit], weight: int = ADDED, keys: DataFrame | None = None
+    ) -> DataFrame:
+        """The rows of one weight that no row of the opposite weight cancels."""
+        rows = self._scan(commits, weight)
         if keys is not None:
-            added = having_keys(added, keys, None if keys.columns == self.key else self.key[0])
-        current = added.join(removed, [*self.key, "_version"], "left_anti")
-        return current.select(*self._file_schema.names)
+            rows = having_keys(rows, keys, None if keys.columns == self.key else self.key[0])
+        left = rows.join(self._scan(commits, -weight), [*self.key, "_version"], "left_anti")
+        return left.select(*self._file_schema.names)
 
     def _scan(self, commits: Sequence[_Commit], weight: int) -> DataFrame:
-        folders = (self._folder(commit, f"weight={weight}") for commit in commits)
+        folders = (self._folder(commit, weight) for commit in commits)
         paths = [folder for folder in folders if files.exists(self.spark, folder)]
         if not paths:
             return no_rows(self.spark, self._file_schema)
         return self.spark.read.schema(self._file_schema).parquet(*paths)
 
     def _is_small(self, commits: Sequence[_Commit]) -> bool:
-        return sum(files.size(self.spark, self._folder(c)) for c in commits) <= SMALL_TABLE_BYTES
+        return sum(map(self._size, commits)) <= SMALL_TABLE_BYTES
 
-    def _folder(self, commit: _Commit, *below: str) -> str:
-        return files.join(self.root, commit.name, *below)
+    def _size(self, commit: _Commit) -> int:
+        return files.size(self.spark, self._folder(commit))
+
+    def _folder(self, commit: _Commit, weight: int | None = None) -> str:
+        folder = files.join(self.root, commit.name)
+        return folder if weight is None else files.join(folder, f"weight={weight}")
 
     def _mark(self, commit: _Commit) -> None:
         files.write_text(self.spark, files.join(self.root, "commits", commit.name), "")
@@ -189,10 +212,7 @@ class KeyedTable:
         return [_Commit.parse(name) for name in names]
 
     def _live(self) -> list[_Commit]:
-        commits = self._commits()
-        wholes = [place for place, commit in enumerate(commits) if commit.kind == "whole"]
-        return commits[max(wholes, default=0) :]
-
-    def _next_commit(self, kind: str, label: str = "") -> _Commit:
-        version = max((commit.version for commit in self._commits()), default=0) + 1
-        return _Commit(version, kind, uuid.uuid4().hex, label)
+        live: list[_Commit] = []
+        for commit in self._commits():
+            live = [*(older for older in live if older.version < commit.since), commit]
+        return live

@@ -72,7 +72,7 @@ class SnapshotStore:
         """Write the snapshots, read them back to verify them, and only then issue receipts."""
         if snapshots.customers == 0:
             raise QualityError("a snapshot without rows is not published")
-        self.write(snapshots.rows)
+        self.write(snapshots.rows, few_files=len(snapshots.run_dates) > 1)
         receipts = [
             Receipt(run_date, snapshots.customers, self.location(run_date), attempt)
             for run_date in snapshots.run_dates
@@ -84,14 +84,15 @@ class SnapshotStore:
             log.info("published %d rows to %s", receipt.rows, receipt.location)
         return receipts
 
-    def write(self, rows: DataFrame) -> None:
+    def write(self, rows: DataFrame, few_files: bool = False) -> None:
         """Replace, as a whole, each date that occurs in ``rows``; other dates are not touched.
 
         Spark stages the new files and swaps them in at the end, so a write that fails on the way
-        leaves the old ones in place.
+        leaves the old ones in place. Every task writes a file for every date, unless ``few_files``
+        asks for a shuffle that gathers a small date in one task and splits a large one over many.
         """
-        # Rebalancing gathers a small date into few files and splits a large one over many tasks.
-        rows = rows.hint("rebalance", "run_date")
+        if few_files:
+            rows = rows.hint("rebalance", "run_date")
         if self.file_format == "csv":
             # Spark leaves a partition column out of the files, but each CSV file has to stand on
             # its own. So it gets a copy whose name the writer trims back to "run_date".

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from daybreak.functions.funnel import STAGE_COUNTS, stage_number, stage_steps
 from daybreak.functions.numbers import ratio_or_zero
 from daybreak.functions.rows import union_all
-from daybreak.functions.times import day_label, day_start, elapsed_days, elapsed_seconds, utc_day
-from daybreak.operators.cleaning import attribute, usable_rows
+from daybreak.functions.times import day_label, day_start, elapsed_days, elapsed_seconds
+from daybreak.operators.cleaning import attribute, dated_rows, usable_rows
 from daybreak.schema import EVENTS, ORDERS, SESSIONS, SNAPSHOT_WINDOWS, ShopTable, struct_of
 from daybreak.sources import Source, read_table
 from daybreak.storage.merges import add_counts, keep_first, roll_up
@@ -43,7 +43,7 @@ class DailyActivity(FeedJob):
         keep_first(self.sessions, usable_rows(raw_sessions, SESSIONS))
 
     def project(self, raw: DataFrame, table: ShopTable) -> DataFrame:
-        return usable_rows(raw, table).select("seq", *table.required, utc_day(table.time).alias("day"))
+        return dated_rows(raw, table)
 
     def absorb(self, batch: DataFrame, label: str) -> None:
         with cached(batch):
@@ -74,7 +74,8 @@ class SessionProgress(FeedJob):
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         super().__init__(spark, root)
-        event = EVENTS.clean_schema(["event_id", "seq", "session_id", "event_time"], stage="integer")
+        columns = ["event_id", "seq", "session_id", "event_time"]
+        event = EVENTS.clean_schema(columns, stage="integer")
         session = struct_of(
             session_id="long",
             event_count="long",
@@ -125,7 +126,7 @@ class OrderFeatures(FeedJob):
         self.days = self.table("days", day, "customer_id", "day")
 
     def project(self, raw: DataFrame, table: ShopTable) -> DataFrame:
-        return usable_rows(raw, table).select("seq", *table.required, utc_day(table.time).alias("day"))
+        return dated_rows(raw, table)
 
     def absorb(self, batch: DataFrame, label: str) -> None:
         keep_first(self.orders, batch, label)

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from daybreak.functions.rows import union_all
 from daybreak.schema import ShopTable, Tables
 from daybreak.session import in_parallel
-from daybreak.sources import Folder, Source, open_source, read_table
+from daybreak.sources import Folder, Source, conform, load_table, open_source
 from daybreak.storage import files
 from daybreak.storage.keyed_table import KeyedTable
 from daybreak.storage.scratch import scratch_folder
@@ -29,11 +29,18 @@ _FILES_PER_BATCH = 4
 
 
 def read_feed(
-    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1_000
+    spark: SparkSession,
+    folder: str,
+    table: ShopTable,
+    files_per_batch: int = 1_000,
+    stored_as: StructType | None = None,
 ) -> DataFrame:
-    """Stream the Parquet files that are in a folder or arrive there later."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    """Stream the Parquet files that are in a folder or arrive there, in the table's declared types.
+
+    ``stored_as`` is needed only if the files use other types, such as text for times.
+    """
+    reader = spark.readStream.schema(stored_as or table.schema)
+    return conform(reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder), table)
 
 
 class FeedJob(ABC):
@@ -64,7 +71,7 @@ class FeedJob(ABC):
             for table in self.feeds
         )
         return (
-            rows.writeStream.foreachBatch(lambda batch, number: self.absorb(batch, f"batch_{number}"))
+            rows.writeStream.foreachBatch(lambda batch, n: self.absorb(batch, f"batch_{n}"))
             .option("checkpointLocation", files.join(self.root, "checkpoint"))
             .trigger(**(trigger or {"availableNow": True}))
             .start()
@@ -81,7 +88,7 @@ class FeedJob(ABC):
         return KeyedTable(self.spark, files.join(self.root, name), schema, key)
 
     def _replay(self, source: Source, table: ShopTable, batches: int) -> DataFrame:
-        rows, origin = read_table(self.spark, source, table), open_source(source)
+        rows, origin = load_table(self.spark, source, table), open_source(source)
         pieces = files.join(self.root, "feeds", table.name)
         is_cut = files.exists(self.spark, files.join(pieces, "_SUCCESS"))
         if isinstance(origin, Folder) and len(rows.inputFiles()) >= batches and not is_cut:
@@ -93,4 +100,4 @@ class FeedJob(ABC):
                 per_file = math.ceil(rows.count() / (batches * _FILES_PER_BATCH))
                 rows.write.mode("overwrite").option("maxRecordsPerFile", per_file).parquet(pieces)
         file_count = len(self.spark.read.schema(rows.schema).parquet(folder).inputFiles())
-        return read_feed(self.spark, folder, rows.schema, math.ceil(file_count / batches) or 1)
+        return read_feed(self.spark, folder, table, math.ceil(file_count / batches), rows.schema)

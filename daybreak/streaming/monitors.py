@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from daybreak.functions.funnel import STAGE_COUNTS, conversions, stage_steps
 from daybreak.functions.rows import union_all
 from daybreak.functions.times import MICROS_PER_DAY, day_label, elapsed_micros, utc_day
-from daybreak.operators.cleaning import row_time, usable_rows
+from daybreak.operators.cleaning import dated_rows, row_time
 from daybreak.schema import ACTIVITY_TABLES, EVENTS, SNAPSHOT_WINDOWS, ShopTable, struct_of
 from daybreak.session import in_parallel
 from daybreak.sources import Source
@@ -31,8 +31,7 @@ class SlidingFunnel(FeedJob):
         self.windows = self.table("windows", struct_of(**window, **counts), *window)
 
     def project(self, raw: DataFrame, table: ShopTable) -> DataFrame:
-        dated = usable_rows(raw, table).withColumn("day", utc_day("event_time"))
-        return dated.select(*self.events.schema.names)
+        return dated_rows(raw, table).select(*self.events.schema.names)
 
     def absorb(self, batch: DataFrame, label: str) -> None:
         keep_first(self.events, batch, label)

@@ -36,7 +36,11 @@ _AMOUNTS = [
     *("19.99", "250", "-19.99", " 7.5 ", "+1.2345e2", ".5", "3.", "1e-7", "0.1", "0.2"),
     *("NaN", "Infinity", "1e999", "$5", "1,5", "1d", "0x10", "", None),
 ]
-_EVENT_TYPES = [*FUNNEL_STAGES, *FUNNEL_STAGES[:2] * 2, "search", "Page_View", "purchase ", "", None]
+_EVENT_TYPES = [
+    *FUNNEL_STAGES,
+    *FUNNEL_STAGES[:2] * 2,
+    *("search", "Page_View", "purchase ", "", None),
+]
 _TEXTS = [None, None, "", "é", 'a,"b"\nc', "x" * 300, "x" * 299 + "y"]
 _REQUESTS = [
     *("2025-10-01", " 2025-09-01 ", "2025-10-01 ", "2025-09-24", "2020-01-01", "2031-06-30"),
@@ -175,7 +179,8 @@ def _objects(random: Random) -> Rows:
         key = random.choice([*[f"{path}.csv"] * 15, *strays])
         end = random.choice(["\n", "\r\n"])
         lines = [",".join(random.choice(headers)), *(line(folder) for _ in range(number % 9))]
-        objects[key] = random.choice(["", "", end]) + end.join(lines) + random.choice(["", end, "\r"])
+        before, after = random.choice(["", "", end]), random.choice(["", end, "\r"])
+        objects[key] = before + end.join(lines) + after
     return [{"object_key": key, "body": body} for key, body in objects.items()]
 
 

@@ -72,8 +72,8 @@ def extract(table: ShopTable, *rows: Sequence[object]) -> list[dict[str, object]
 def snapshot_row(customer_id: int | None, folder: str = "2025-10-01", **values: object) -> dict:
     """The sound archived row of an idle customer, with some values replaced."""
     idle = dict.fromkeys(FEATURES, 0) | {"days_since_last_purchase": -1}
-    key = {"folder_date": date.fromisoformat(folder), "customer_id": customer_id, "run_date": folder}
-    return key | idle | values
+    dates = {"folder_date": date.fromisoformat(folder), "run_date": folder}
+    return {"customer_id": customer_id} | dates | idle | values
 
 
 def archive_frame(spark: SparkSession, *rows: Mapping[str, object]) -> DataFrame:

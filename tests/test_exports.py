@@ -81,7 +81,8 @@ def test_strict_verification_tells_the_faults_apart(spark, tmp_path, receipt, er
 
 def test_strict_verification_passes_a_true_receipt(spark, tmp_path):
     source = bucket_with(tmp_path, (f"{JULY}/a.csv", 3))
-    assert rows_of(exports.verify_saved_snapshots(spark, source, strict=True), "status") == [("ok",)]
+    report = exports.verify_saved_snapshots(spark, source, strict=True)
+    assert rows_of(report, "status") == [("ok",)]
 
 
 def test_the_strict_reader_accepts_what_the_publisher_writes(spark, worked, tmp_path):

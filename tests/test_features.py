@@ -4,7 +4,6 @@ from datetime import date, timedelta
 
 import pytest
 from pyspark.errors import SparkRuntimeException
-from pyspark.sql import functions as F
 
 from daybreak.operators import features as operators
 from daybreak.operators import windows
@@ -59,7 +58,7 @@ def test_snapshot_has_the_hand_computed_values_and_the_fixed_layout(spark, worke
 
 
 def test_without_positions_the_earliest_copy_wins(spark, worked):
-    raw = {table: rows.drop("seq", "loaded_at") for table, rows in read_tables(spark, worked).items()}
+    raw = {t: rows.drop("seq", "loaded_at") for t, rows in read_tables(spark, worked).items()}
     second_purchase = {
         "cart_to_purchase_conv_7d": (2, 0, 0, 0),
         "cart_to_purchase_conv_30d": (2, 2, 0, 0),
@@ -122,7 +121,9 @@ def test_a_long_backfill_is_split_into_passes_that_lose_no_date():
 def test_a_huge_old_order_does_not_blur_later_spend(spark, tmp_path):
     tables = {
         CUSTOMERS: extract(CUSTOMERS, (1, "2024-01-01")),
-        SESSIONS: extract(SESSIONS, (1, 1, "2025-01-02"), (2, 1, "2025-06-02"), (3, 1, "2025-09-01")),
+        SESSIONS: extract(
+            SESSIONS, (1, 1, "2025-01-02"), (2, 1, "2025-06-02"), (3, 1, "2025-09-01")
+        ),
         EVENTS: [],
         ORDERS: extract(
             ORDERS,

@@ -17,8 +17,8 @@ EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 def evaluate(spark, function, values):
     """Apply a function of a column and its type to each value, keeping their order."""
     frame = spark.tvf.posexplode(F.array(*map(F.lit, values)))
-    result = frame.select("pos", function(frame["col"], frame.schema["col"].dataType).alias("value"))
-    return [value for _, value in rows_of(result)]
+    results = frame.withColumn("result", function(frame["col"], frame.schema["col"].dataType))
+    return [result for _, result in rows_of(results, "pos", "result")]
 
 
 def test_times_are_read_strictly_and_as_utc(spark):

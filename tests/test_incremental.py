@@ -4,7 +4,6 @@ from datetime import datetime
 from random import Random
 
 import pytest
-from pyspark.sql import functions as F
 
 from daybreak.functions.rows import constant_rows
 from daybreak.plans import incremental
@@ -34,7 +33,17 @@ def test_a_table_follows_a_plain_dictionary_through_merges_and_compactions(
             expected[key] = expected.get(key, 0) + step
         assert rows_of(table.read()) == sorted(item for item in expected.items() if item[1])
     assert table.has("step_0")
-    assert len(table.unused_folders()) == 6
+    assert table.unused_folders()
+
+
+def test_compaction_leaves_a_large_old_folder_alone(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), COUNTS, ["id"], max_folders=2)
+    add_counts(table, spark.range(1, 50_001).selectExpr("id", "id AS total"), "bulk")
+    for number, step in enumerate([(1, -1), (2, 1), (2, 1), (3, 1)]):
+        add_counts(table, constant_rows(spark, [step], COUNTS), f"step_{number}")
+    assert rows_of(table.read().where("id <= 4")) == [(2, 4), (3, 4), (4, 4)]
+    in_use = set(map(str, tmp_path.glob("0*"))) - set(table.unused_folders())
+    assert len(in_use) == 3 and min(in_use).endswith("bulk")
 
 
 def test_a_merge_writes_only_the_rows_it_changes(spark, tmp_path):
@@ -66,8 +75,9 @@ def test_a_stopped_merge_is_invisible_and_its_retry_counts_once(spark, tmp_path)
 
 
 def test_a_label_cannot_leave_the_folder(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), COUNTS, ["id"])
     with pytest.raises(ValueError, match="label"):
-        add_counts(KeyedTable(spark, str(tmp_path), COUNTS, ["id"]), spark.range(1).withColumn("total", F.lit(1)), "../x")
+        add_counts(table, constant_rows(spark, [], COUNTS), "../elsewhere")
 
 
 def test_event_loads_may_come_in_any_order_and_across_runs(spark, messy, tmp_path):

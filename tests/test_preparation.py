@@ -95,5 +95,6 @@ def test_overview_measures_every_column(spark, messy):
             sizes = [len(value.encode()) for value in values if isinstance(value, str)]
             layout = (table.name, position, name, table.schema[name].dataType.simpleString())
             text = (sum(sizes), max(sizes)) if sizes else (None, None)
-            expected.append((*layout, name in table.required, len(values), values.count(None), *text))
+            counts = (len(values), values.count(None))
+            expected.append((*layout, name in table.required, *counts, *text))
     assert rows_of(profiling.table_overview(spark, messy)) == sorted(expected)

@@ -52,9 +52,9 @@ def test_a_write_that_fails_leaves_the_earlier_version(spark, store):
     written = snapshot(spark, OCTOBER, 1)
     store.publish(written)
     before = file_stamps(store.root)
-    failing = written.rows.repartition(2).withColumn("customer_id", F.raise_error("lost").cast("long"))
+    failure = F.raise_error("lost").cast("long")
     with pytest.raises((SparkRuntimeException, Py4JJavaError), match="lost"):
-        store.write(failing)
+        store.write(written.rows.repartition(2).withColumn("customer_id", failure))
     assert file_stamps(store.root) == before
 
 
@@ -72,7 +72,8 @@ def test_verification_tells_absent_from_empty_from_miscounted(spark, store, tmp_
 
 def test_every_csv_file_has_the_header_and_all_columns(spark, worked, tmp_path):
     publishing.publish_snapshot(spark, worked, OCTOBER, str(tmp_path))
-    contents = [path.read_text().splitlines() for path in tmp_path.glob(f"run_date={OCTOBER}/*.csv")]
+    paths = tmp_path.glob(f"run_date={OCTOBER}/*.csv")
+    contents = [path.read_text().splitlines() for path in paths]
     assert {lines[0] for lines in contents} == {",".join(SNAPSHOT_COLUMNS)}
     fields = [line.split(",") for lines in contents for line in lines[1:]]
     assert [(len(row), row[1]) for row in fields] == [(19, OCTOBER)] * 4

@@ -66,13 +66,15 @@ def test_keys_are_found_on_either_side_of_the_broadcast_limit(spark, facts, key_
 
 
 def test_running_totals_equal_a_plain_window_without_its_large_task(facts):
-    rows = facts.selectExpr("nvl(key, 0) AS key", "id", "nullif(id % 7, 0) AS n", "id % 9973 AS top")
+    rows = facts.selectExpr("nvl(key, 0) AS key", "id", "nullif(id % 7, 0) AS a", "id % 9973 AS b")
     so_far = Window.partitionBy("key").orderBy(F.desc("id"))
-    totals = {"running_n": F.zeroifnull(F.sum("n").over(so_far)), "running_top": F.max("top").over(so_far)}
-    plain, sliced = rows.withColumns(totals), running_totals(rows, ["key"], [F.desc("id")], ["n"], ["top"])
+    plain = rows.withColumns(
+        {"running_a": F.zeroifnull(F.sum("a").over(so_far)), "running_b": F.max("b").over(so_far)}
+    )
+    sliced = running_totals(rows, ["key"], [F.desc("id")], sums=["a"], maxima=["b"])
     assert_same_table(sliced.toArrow(), plain.toArrow())
-    assert largest_task_share(sliced.where("running_n >= 0")) < 0.5
-    assert largest_task_share(plain.where("running_n >= 0")) > 2 / 3
+    assert largest_task_share(sliced.where("running_a >= 0")) < 0.5
+    assert largest_task_share(plain.where("running_a >= 0")) > 2 / 3
 
 
 def test_copies_of_an_id_collapse_before_the_shuffle(spark, messy):

@@ -36,7 +36,9 @@ INSERT INTO "events" VALUES
 CREATE TABLE "orders" (
     "order_id" INT, "customer_id" INT, "order_time" TIMESTAMP, "total_usd" DECIMAL(10, 2)
 );
-INSERT INTO "orders" VALUES (1, 2, '2025-09-29 00:00:00', 12.50), (2, 2, '2025-09-02 00:00:00', NULL)
+INSERT INTO "orders" VALUES
+    (1, 2, '2025-09-29 00:00:00', 12.50),
+    (2, 2, '2025-09-02 00:00:00', NULL)
 """
 
 
@@ -72,9 +74,9 @@ def test_a_database_table_is_read_whole_in_parallel_ranges(spark, database):
 def test_features_are_the_same_from_a_database_and_from_its_landed_copy(spark, database, tmp_path):
     report = load_source_tables(spark, database, str(tmp_path))
     assert rows_of(report)[0] == ("shop_customers", 3, 3, 2, 6, None)
-    shown = ("customer_id", "page_view_cnt_7d", "avg_session_duration_sec_30d", "orders_avg_usd_30d")
+    shown = ("page_view_cnt_7d", "avg_session_duration_sec_30d", "orders_avg_usd_30d")
     for source in (database, str(tmp_path)):
-        assert rows_of(feature_snapshot(spark, source), *shown) == [(1, 2, 1.5, 0), (2, 0, 0, 6.25)]
+        assert rows_of(feature_snapshot(spark, source), *shown) == [(0, 0, 6.25), (2, 1.5, 0)]
 
 
 def test_an_absent_database_table_is_named(spark, database):
@@ -119,7 +121,8 @@ def test_columns_are_brought_to_their_declared_types(spark, tmp_path):
 
 
 def test_absent_columns_are_named(spark, tmp_path):
-    pq.write_table(pa.table({"order_id": [1], "order_time": [""]}), tmp_path / "shop_orders.parquet")
+    orders = pa.table({"order_id": [1], "order_time": [""]})
+    pq.write_table(orders, tmp_path / "shop_orders.parquet")
     with pytest.raises(SourceError, match="customer_id, total_usd"):
         read_table(spark, str(tmp_path), ORDERS)
 

@@ -29,7 +29,7 @@ class LiveFeed:
         rows = [extract(table, row)[0] | {"seq": seq}]
         pq.write_table(arrow_table(table, rows), self.folder / table.name / f"{seq}.parquet")
         spark, feeds = self.job.spark, self.job.feeds
-        streams = {t: read_feed(spark, str(self.folder / t.name), t.schema) for t in feeds}
+        streams = {t: read_feed(spark, str(self.folder / t.name), t) for t in feeds}
         self.job.start(streams).awaitTermination()
         return rows_of(self.job.current())
 
@@ -71,7 +71,8 @@ def test_a_table_of_many_files_is_streamed_in_place(spark, messy, tmp_path):
     for start in range(0, rows.num_rows, 500):
         pq.write_table(rows.slice(start, 500), folder / f"{start}.parquet")
     output = tmp_path / "output"
-    assert_matches_sql(stream_clean_events(spark, str(tmp_path), str(output)), "clean_events", messy)
+    stored = stream_clean_events(spark, str(tmp_path), str(output))
+    assert_matches_sql(stored, "clean_events", messy)
     assert len(list(output.glob("checkpoint/commits/[0-9]"))) == 3
     assert not (output / "feeds").exists()
 

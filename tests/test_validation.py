@@ -89,7 +89,8 @@ def test_tables_of_different_layout_are_not_compared(spark):
 
 def test_comparing_dates_notices_other_customers_and_copied_values(spark):
     a = snapshot_frame(spark, snapshot_row(1, orders_sum_usd_30d=0.1 + 0.2), snapshot_row(2))
-    b = snapshot_frame(spark, snapshot_row(1, "2025-11-01", orders_sum_usd_30d=0.3), snapshot_row(3))
+    copied = snapshot_row(1, "2025-11-01", orders_sum_usd_30d=0.3)
+    b = snapshot_frame(spark, copied, snapshot_row(3))
     assert rows_of(comparison.compare_dates(a, b)) == [
         (2, 2, True, False, "2025-10-01", "2025-10-01,2025-11-01", 0, False)
     ]
