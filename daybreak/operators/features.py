@@ -68,13 +68,16 @@ class Block(NamedTuple):
     measures: dict[str, str]
 
 
-def snapshots(prepared: Tables, run_dates: Iterable[RunDate]) -> DataFrame:
-    """The snapshot columns for every customer and run date, as one lazy plan.
+def snapshots(
+    prepared: Tables, run_dates: Iterable[RunDate], columns: Sequence[str] = FEATURES
+) -> DataFrame:
+    """The features, by default all, of every customer on every run date, as one lazy plan.
 
     ``prepared`` must be cut at the latest run date; computing the result fails if it is not.
     """
-    features = all_features(prepared, TrailingWindows(run_dates))
-    return features.select("customer_id", day_label("run_day").alias("run_date"), *FEATURES)
+    needs_lengths = "avg_session_duration_sec_30d" in columns
+    features = all_features(prepared, TrailingWindows(run_dates), needs_lengths)
+    return features.select("customer_id", day_label("run_day").alias("run_date"), *columns)
 
 
 def features_by_window(prepared: Tables, run_date: RunDate, lengths: Iterable[int]) -> DataFrame:
@@ -87,15 +90,18 @@ def features_by_window(prepared: Tables, run_date: RunDate, lengths: Iterable[in
     return all_features(prepared, windows).select("customer_id", one_row_each(per_length))
 
 
-def all_features(prepared: Tables, windows: TrailingWindows) -> DataFrame:
-    """Every measure for every window, named ``<measure>_<N>d``, and the purchase recency."""
+def all_features(prepared: Tables, windows: TrailingWindows, lengths: bool = True) -> DataFrame:
+    """Every measure for every window, named ``<measure>_<N>d``, and the purchase recency.
+
+    Only session ``lengths`` depend on events older than the windows; without them it is cheaper.
+    """
     sessions, events, orders = (
         forbid_future(prepared[table], table, windows.run_dates[-1]) for table in ACTIVITY_TABLES
     )
     features = assemble(
         prepared[CUSTOMERS],
         windows,
-        event_block(events, windows),
+        event_block(events, windows, lengths=lengths),
         session_block(sessions, windows),
         order_block(orders, windows),
     )

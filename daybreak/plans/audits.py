@@ -14,12 +14,15 @@ from daybreak.storage import files
 from daybreak.storage.scratch import materialize, scratch_folder
 
 
-def validate_snapshots(spark: SparkSession, source: Source, strict: bool = False) -> DataFrame:
+def validate_snapshots(
+    spark: SparkSession, source: Source, shop: Source | None = None, strict: bool = False
+) -> DataFrame:
     """Run the seven quality checks on every stored snapshot.
 
     Failures are rows of the result, or with ``strict`` one ``QualityError`` that names them all.
+    The customers that each snapshot should have are read from ``shop``, by default the same source.
     """
-    customers = validation.count_customers(read_table(spark, source, CUSTOMERS))
+    customers = validation.count_customers(read_table(spark, shop or source, CUSTOMERS))
     report = validation.check_snapshots(_archive(spark, source), "folder_date", customers)
     if strict:
         report = materialize(report)
@@ -60,12 +63,17 @@ def customer_set_diff(spark: SparkSession, source: Source) -> DataFrame:
     return comparison.customer_changes(archive, comparison.folder_dates(archive))
 
 
-def snapshot_value_diff(spark: SparkSession, source: Source) -> DataFrame:
-    """Every cell in which a rerun really differs from the archive, for the dates it covers."""
-    archive, rerun = _archive(spark, source), read_table(spark, source, SNAPSHOT_RERUN)
-    comparison.require_same_layout(archive, rerun)
-    covered = F.col("folder_date").isin(comparison.folder_dates(rerun))
-    sides = (rows.where(covered & F.col("customer_id").isNotNull()) for rows in (archive, rerun))
+def snapshot_value_diff(
+    spark: SparkSession, source: Source, rerun: Source | None = None
+) -> DataFrame:
+    """Every cell in which a rerun really differs from the archive, for the dates it covers.
+
+    The second set of snapshots is read from ``rerun``, by default the same source.
+    """
+    archive, redone = _archive(spark, source), read_table(spark, rerun or source, SNAPSHOT_RERUN)
+    comparison.require_same_layout(archive, redone)
+    covered = F.col("folder_date").isin(comparison.folder_dates(redone))
+    sides = (rows.where(covered & F.col("customer_id").isNotNull()) for rows in (archive, redone))
     key = ["folder_date", "customer_id"]
     differences = comparison.cell_differences(*sides, key)
     return differences.toDF(*key, "column_name", "archive_value", "rerun_value")

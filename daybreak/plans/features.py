@@ -6,6 +6,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from daybreak.functions.funnel import STAGE_COUNTS
 from daybreak.functions.rows import no_rows, union_all
 from daybreak.functions.times import RunDate, date_labels
 from daybreak.operators import features, history, sketches, validation
@@ -16,7 +17,7 @@ from daybreak.plans.defaults import SCORING_DATE
 from daybreak.schema import (
     CUSTOMERS,
     EVENTS,
-    FUNNEL_STAGES,
+    FEATURES,
     ORDERS,
     RUN_REQUESTS,
     SESSIONS,
@@ -40,10 +41,12 @@ def feature_snapshot(
     return build_snapshots(read_tables(spark, source), [run_date]).rows
 
 
-def plan_snapshots(raw: Tables, run_dates: Iterable[RunDate]) -> DataFrame:
+def plan_snapshots(
+    raw: Tables, run_dates: Iterable[RunDate], columns: Sequence[str] = FEATURES
+) -> DataFrame:
     """The snapshots of some dates from the raw tables, lazy and unchecked."""
     labels = date_labels(run_dates)
-    return features.snapshots(prepare(raw, max(labels)), labels)
+    return features.snapshots(prepare(raw, max(labels)), labels, columns)
 
 
 def build_snapshots(raw: Tables, run_dates: Iterable[RunDate]) -> ValidSnapshots:
@@ -69,8 +72,7 @@ def event_features(
     spark: SparkSession, source: Source, run_date: RunDate = SCORING_DATE
 ) -> DataFrame:
     """Each customer's funnel events and distinct products over the last 7 and 30 days."""
-    measures = [*(f"{stage}_cnt" for stage in FUNNEL_STAGES), "unique_products"]
-    return _funnel_features(spark, source, run_date, measures)
+    return _funnel_features(spark, source, run_date, [*STAGE_COUNTS, "unique_products"])
 
 
 def conversion_features(
@@ -175,7 +177,7 @@ def snapshot_lookup_for_orders(
     """Each order with its customer's features in the newest requested snapshot that preceded it."""
     raw = read_tables(spark, source)
     run_dates = requested_dates(read_table(spark, source, RUN_REQUESTS))
-    passes = (plan_snapshots(raw, dates) for dates in in_passes(run_dates))
+    passes = (plan_snapshots(raw, dates, columns) for dates in in_passes(run_dates))
     snapshots = union_all([no_rows(spark, SNAPSHOT_SCHEMA), *passes])
     orders = clean(raw[ORDERS], ORDERS)
     return history.with_preceding_snapshot(orders, snapshots, run_dates).select(

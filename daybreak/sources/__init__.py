@@ -1,8 +1,8 @@
-"""Reading input tables from a folder of Parquet tables, a database or an export bucket."""
+"""Reading input tables from a folder of Parquet tables, a database or published snapshots."""
 
-from daybreak.sources.bucket import list_bucket, read_bucket
 from daybreak.sources.database import Database
 from daybreak.sources.folder import Folder
+from daybreak.sources.published import Published
 from daybreak.sources.tables import (
     Source,
     conform,
@@ -15,12 +15,11 @@ from daybreak.sources.tables import (
 __all__ = [
     "Database",
     "Folder",
+    "Published",
     "Source",
     "conform",
-    "list_bucket",
     "load_table",
     "open_source",
-    "read_bucket",
     "read_table",
     "read_tables",
 ]

@@ -16,21 +16,28 @@ from daybreak.schema import SHOP_TABLES, ShopTable, Table, Tables
 from daybreak.session import in_parallel
 from daybreak.sources.database import Database
 from daybreak.sources.folder import Folder
+from daybreak.sources.published import Published
 from daybreak.storage.scratch import materialize
 
-# A folder path, a database address, PostgreSQL connection settings, or a source already opened.
-Source = str | Mapping[str, object] | Folder | Database
+Source = str | Mapping[str, object] | Folder | Database | Published
 
 _DATABASE_ADDRESS = re.compile(r"jdbc:|postgres(ql)?(\+\w+)?://")
+_PUBLISHED_PREFIX = "published:"
 
 
-def open_source(source: Source) -> Folder | Database:
-    """Tell what kind of source an argument names. Nothing is read yet."""
-    if isinstance(source, (Folder, Database)):
+def open_source(source: Source) -> Folder | Database | Published:
+    """Tell what kind of source an argument names. Nothing is read yet.
+
+    A mapping holds PostgreSQL connection settings. Text is a database address, ``published:`` and
+    the path of a snapshot store, or else the path of a folder of tables.
+    """
+    if isinstance(source, (Folder, Database, Published)):
         return source
     if isinstance(source, Mapping):
         return Database.from_settings(**source)
     address = str(source)
+    if address.startswith(_PUBLISHED_PREFIX):
+        return Published(address.removeprefix(_PUBLISHED_PREFIX))
     return Database.from_address(address) if _DATABASE_ADDRESS.match(address) else Folder(address)
 
 

@@ -17,6 +17,7 @@ from daybreak.storage import files
 
 log = logging.getLogger(__name__)
 
+_FORMATS = ("parquet", "csv")
 _FOLDER_PREFIX = "run_date="
 
 # Kept inside the date's folder, so replacing the data also withdraws its receipt.
@@ -51,9 +52,17 @@ class SnapshotStore:
     file_format: str = "parquet"
 
     def __post_init__(self) -> None:
-        if self.file_format not in ("parquet", "csv"):
+        if self.file_format not in _FORMATS:
             raise ValueError(f"snapshots are stored as parquet or csv, not {self.file_format!r}")
 
+    @classmethod
+    def existing(cls, spark: SparkSession, root: str) -> SnapshotStore:
+        """The store at ``root``, in the format that its files have."""
+        store = cls(spark, root)
+        names = (n for day in store.dates() for n in files.list_names(spark, store.location(day)))
+        suffixes = (name.rpartition(".")[2] for name in names)
+        return cls(spark, root, next((s for s in suffixes if s in _FORMATS), store.file_format))
+
     def location(self, run_date: str) -> str:
         """The folder of one date."""
         return files.join(self.root, f"{_FOLDER_PREFIX}{run_date}")
@@ -126,6 +135,14 @@ class SnapshotStore:
             paths, header=True, enforceSchema=False, mode="FAILFAST", recursiveFileLookup=True
         )
 
+    def archive(self) -> DataFrame:
+        """All rows with ``folder_date``, the date they are stored under, whatever their label."""
+        if self.file_format == "parquet" or not self.dates():
+            folder = F.col("run_date")
+        else:
+            folder = F.regexp_extract("_metadata.file_path", f".*/{_FOLDER_PREFIX}([^/]*)/", 1)
+        return self.read().select(folder.cast("date").alias("folder_date"), *SNAPSHOT_COLUMNS)
+
     def verify(self, receipts: Sequence[Receipt]) -> None:
         """Raise unless each receipt's date is stored, is not empty and has the rows it claims."""
         rows = self.read(receipt.run_date for receipt in receipts)

@@ -9,10 +9,10 @@ from daybreak.functions.funnel import STAGE_COUNTS, stage_number, stage_steps
 from daybreak.functions.numbers import ratio_or_zero
 from daybreak.functions.rows import union_all
 from daybreak.functions.times import day_label, day_start, elapsed_days, elapsed_seconds
-from daybreak.operators.cleaning import attribute, dated_rows, usable_rows
+from daybreak.operators.cleaning import attribute, dated_rows, first_per_key, usable_rows
 from daybreak.schema import EVENTS, ORDERS, SESSIONS, SNAPSHOT_WINDOWS, ShopTable, struct_of
 from daybreak.sources import Source, read_table
-from daybreak.storage.merges import add_counts, keep_first, roll_up
+from daybreak.storage.merges import add_counts, keep_first, lowest_seq, roll_up
 from daybreak.storage.scratch import cached
 from daybreak.streaming.feeds import FeedJob
 
@@ -46,10 +46,11 @@ class DailyActivity(FeedJob):
         return dated_rows(raw, table)
 
     def absorb(self, batch: DataFrame, label: str) -> None:
-        with cached(batch):
-            sessions = self.sessions.covering(batch.select("session_id").distinct())
+        with cached(first_per_key(batch, ["event_id"])) as firsts:
+            sessions = self.sessions.covering(firsts.select("session_id").distinct())
             # An event without a customer is stored too, as it still outranks its later copies.
-            keep_first(self.events, attribute(batch, sessions, "left"), label)
+            owned = attribute(firsts, sessions, "left").select(*self.events.schema.names)
+            self.events.merge(owned, lowest_seq, label)
 
         weight = F.col("weight")
         changes = self.events.changes(label).dropna(subset="customer_id")

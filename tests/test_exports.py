@@ -3,13 +3,11 @@
 import pytest
 
 from daybreak.errors import QualityError
-from daybreak.operators import exports as operators
 from daybreak.plans import exports
 from daybreak.plans.publishing import publish_snapshot
 from daybreak.schema import EXPORT_FILES, EXPORT_RECEIPTS, SNAPSHOT_COLUMNS
-from daybreak.sources import read_bucket
 from tests.shops import write_tables
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 HEADER = ",".join(SNAPSHOT_COLUMNS)
 JULY, AUGUST = "run_date=2023-07-01", "run_date=2023-08-01"
@@ -86,6 +84,9 @@ def test_strict_verification_passes_a_true_receipt(spark, tmp_path):
 
 
 def test_the_strict_reader_accepts_what_the_publisher_writes(spark, worked, tmp_path):
-    published = publish_snapshot(spark, worked, output=str(tmp_path))
-    parsed = operators.parse_exports(operators.exports_of(read_bucket(spark, str(tmp_path))))
-    assert rows_of(operators.accepted_rows(parsed), *SNAPSHOT_COLUMNS) == rows_of(published)
+    written = publish_snapshot(spark, worked, output=str(tmp_path))
+    source = f"published:{tmp_path}"
+    assert rows_of(exports.read_snapshot_csv(spark, source), *SNAPSHOT_COLUMNS) == rows_of(written)
+    stock = exports.list_snapshots(spark, source)
+    assert rows_of(stock, "run_date", "file_count") == [("2025-10-01", 1)]
+    assert "content" not in plan_of(stock)

@@ -1,6 +1,7 @@
 """Storing snapshots: what is written, what a rerun replaces and what a failure leaves."""
 
 from dataclasses import replace
+from datetime import date
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from daybreak.errors import QualityError
 from daybreak.operators import windows
-from daybreak.plans import publishing
+from daybreak.plans import audits, publishing
 from daybreak.schema import CUSTOMERS, SNAPSHOT_COLUMNS
 from daybreak.storage.snapshots import Receipt, SnapshotStore, ValidSnapshots
 from tests.shops import WORKED_EXAMPLE, extract, snapshot_frame, snapshot_row, write_tables
@@ -70,6 +71,16 @@ def test_verification_tells_absent_from_empty_from_miscounted(spark, store, tmp_
         store.verify([other])
 
 
+def test_a_store_can_be_audited_in_place(spark, store, worked):
+    store.publish(snapshot(spark, SEPTEMBER, 1, 2, 3, 5))
+    store.publish(snapshot(spark, OCTOBER, 1, 2, 3))
+    source = f"published:{store.root}"
+    failures = audits.validate_snapshots(spark, source, shop=worked).where("NOT passed")
+    assert rows_of(failures) == [(date(2025, 10, 1), "row_count", 1, False)]
+    assert rows_of(audits.customer_set_diff(spark, source), "customer_id") == [(5,)]
+    assert rows_of(audits.snapshot_value_diff(spark, source, rerun=source)) == []
+
+
 def test_every_csv_file_has_the_header_and_all_columns(spark, worked, tmp_path):
     publishing.publish_snapshot(spark, worked, OCTOBER, str(tmp_path))
     paths = tmp_path.glob(f"run_date={OCTOBER}/*.csv")

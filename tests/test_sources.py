@@ -13,8 +13,8 @@ import pytest
 from daybreak.errors import SourceError
 from daybreak.plans.features import feature_snapshot
 from daybreak.plans.preparation import load_source_tables
-from daybreak.schema import EVENTS, ORDERS, SHOP_TABLES
-from daybreak.sources import Database, Folder, list_bucket, open_source, read_bucket, read_table
+from daybreak.schema import EVENTS, EXPORT_FILES, ORDERS, SHOP_TABLES
+from daybreak.sources import Database, Folder, open_source, read_table
 from tests.support import rows_of
 
 # A shop whose tables have other names, other types, and neither positions nor arrival times.
@@ -127,9 +127,11 @@ def test_absent_columns_are_named(spark, tmp_path):
         read_table(spark, str(tmp_path), ORDERS)
 
 
-def test_a_folder_is_read_as_a_bucket_of_objects(spark, tmp_path):
+def test_published_files_are_read_as_a_bucket_of_objects(spark, tmp_path):
     root = tmp_path / "old exports"
     (root / "run_date=2025-09-01").mkdir(parents=True)
     (root / "run_date=2025-09-01" / "part 1.csv").write_text("é\n", encoding="utf-8")
-    assert rows_of(list_bucket(spark, str(root))) == [("run_date=2025-09-01/part 1.csv", 3)]
-    assert rows_of(read_bucket(spark, f"{root}/")) == [("run_date=2025-09-01/part 1.csv", "é\n")]
+    objects = read_table(spark, f"published:{root}/", EXPORT_FILES)
+    assert rows_of(objects) == [("run_date=2025-09-01/part 1.csv", "é\n", 3)]
+    with pytest.raises(SourceError, match="shop_orders"):
+        read_table(spark, f"published:{root}", ORDERS)
