@@ -57,6 +57,9 @@ def find_segments(snapshot: DataFrame, count: int) -> DataFrame:
     groups = _measure(points, F.col("level"))
     if not groups:
         return customers.selectExpr("customer_id", "0 AS segment", "0D AS distance")
+
+    # Each pass assigns the points to the latest means and sees how many that moves. If it is almost
+    # none, the assignment that gave those means is the result.
     assignment = None
     for _ in range(_MAX_PASSES):
         means = [group.mean for group in groups]

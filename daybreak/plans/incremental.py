@@ -39,12 +39,14 @@ from daybreak.storage.snapshots import SnapshotStore, ValidSnapshots
 # A load is named by the period in which its rows arrived: "START..END", either side may be open.
 _MONTHLY_LOADS = (f"..{TRAINING_DATE}", f"{TRAINING_DATE}..{SCORING_DATE}", f"{SCORING_DATE}..")
 
+_KEPT_FROM_FIRST_ROW = ("seq", "session_id", "event_time", "event_type", "product_id")
+
 
 class EventTable:
     """Clean events, each with how often and how recently it was delivered."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        columns = ["event_id", "seq", *EVENTS.required[1:]]
+        columns = ["event_id", *_KEPT_FROM_FIRST_ROW]
         schema = EVENTS.clean_schema(columns, deliveries="long", last_loaded_at="timestamp")
         self.table = KeyedTable(spark, root, schema, ["event_id"])
 
@@ -54,7 +56,7 @@ class EventTable:
             usable_rows(raw_events, EVENTS)
             .groupBy("event_id")
             .agg(
-                F.min_by(F.struct("seq", *EVENTS.required[1:]), "seq").alias("first"),
+                F.min_by(F.struct(*_KEPT_FROM_FIRST_ROW), "seq").alias("first"),
                 F.count("*").alias("deliveries"),
                 F.max("loaded_at").alias("last_loaded_at"),
             )
@@ -100,10 +102,7 @@ class RollingSnapshots:
         self.spark = spark
         self.state = {
             table: KeyedTable(
-                spark,
-                files.join(root, table.name),
-                table.clean_schema([*table.required, "seq"], day="integer"),
-                [table.key],
+                spark, files.join(root, table.name), table.clean_schema(day="integer"), [table.key]
             )
             for table in SHOP_TABLES
         }
@@ -150,7 +149,8 @@ def merge_event_loads(
     """Merge loads of raw events in turn into a stored table of clean events, and return it.
 
     Each load is the rows that arrived in a period written ``START..END``; periods must not overlap.
-    Naming a load again, as a retry would and the default list does, changes nothing.
+    Naming a load again, as a retry would and the default list does, changes nothing. So a table
+    that is to take further loads needs periods that have ended.
     """
     raw = read_table(spark, source, EVENTS)
     events = EventTable(spark, output or scratch_folder(spark, "events"))
@@ -189,7 +189,8 @@ def incremental_snapshot(
     """Publish a date from saved state and the rows that arrived since the last published date.
 
     A new ``output`` first gets the day before, from the rows that had arrived by then. The state
-    lies under ``state`` and the published dates under ``snapshots``.
+    lies under ``state`` and the published dates under ``snapshots``. Do not run this before the run
+    date has begun, since the next run takes all earlier arrivals as seen.
     """
     label, raw = date_label(run_date), read_tables(spark, source)
     root = output or scratch_folder(spark, "rolling")

@@ -15,7 +15,7 @@ from daybreak.operators.requests import request_bounds
 from daybreak.plans.defaults import SCORING_DATE
 from daybreak.schema import (
     ACTIVITY_TABLES,
-    ATTRIBUTED_EVENT_SCHEMA,
+    ATTRIBUTED_EVENT_COLUMNS,
     CUSTOMERS,
     EVENTS,
     ORDERS,
@@ -77,7 +77,7 @@ def attribute_events(
 ) -> DataFrame:
     """The clean events before the run date, each with the customer of its session."""
     prepared = prepare(read_tables(spark, source, [SESSIONS, EVENTS]), run_date)
-    return prepared[EVENTS].select(*ATTRIBUTED_EVENT_SCHEMA.names)
+    return prepared[EVENTS].select(*ATTRIBUTED_EVENT_COLUMNS)
 
 
 def prepare_sources(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -83,10 +83,16 @@ class ShopTable(Table):
         """The table's own id, followed by the ids of the things that its rows refer to."""
         return tuple(name for name in self.required if name.endswith("_id"))
 
-    def clean_schema(self, columns: Iterable[str], **further: str) -> StructType:
-        """The schema of some of the table's columns after cleaning, followed by further ones."""
+    def clean_schema(self, columns: Sequence[str] = (), **further: str) -> StructType:
+        """The types of some columns after cleaning, followed by further columns.
+
+        By default those are the required columns and ``seq``.
+        """
         parsed = {self.time: "timestamp", self.amount: "double"}
-        types = {name: parsed.get(name, self.schema[name].dataType.typeName()) for name in columns}
+        types = {
+            name: parsed.get(name, self.schema[name].dataType.typeName())
+            for name in columns or (*self.required, "seq")
+        }
         return struct_of(**types, **further)
 
 
@@ -161,13 +167,13 @@ SHOP_TABLES = (CUSTOMERS, SESSIONS, EVENTS, ORDERS)
 # The tables that are cut at the run date. Customers never are, so all dates share one customer set.
 ACTIVITY_TABLES = (SESSIONS, EVENTS, ORDERS)
 
-ATTRIBUTED_EVENT_SCHEMA = struct_of(
-    event_id="long",
-    session_id="long",
-    customer_id="long",
-    event_time="timestamp",
-    event_type="string",
-    product_id="long",
+ATTRIBUTED_EVENT_COLUMNS = (
+    "event_id",
+    "session_id",
+    "customer_id",
+    "event_time",
+    "event_type",
+    "product_id",
 )
 
 RUN_REQUESTS = Table(

@@ -12,6 +12,7 @@ stops on the way leaves the table as it was. Now and then the newest folders are
 
 from __future__ import annotations
 
+import logging
 import re
 import uuid
 from collections.abc import Callable, Sequence
@@ -27,6 +28,8 @@ from daybreak.schema import struct_of
 from daybreak.storage import files
 from daybreak.storage.scratch import cached
 
+log = logging.getLogger(__name__)
+
 ADDED, REMOVED = 1, -1
 
 # A table up to this size is simply joined; narrowing it down first would take longer than that.
@@ -116,12 +119,15 @@ class KeyedTable:
         if not re.fullmatch(r"[\w.-]*", label, re.ASCII):
             raise ValueError(f"label {label!r} may hold only letters, digits, '_', '.' and '-'")
         if label and self.has(label):
+            log.info("%s was merged into %s before and is skipped", label, self.root)
             return
         live = self._live()
         if len(live) > self._max_folders:
             live = self._compact(live)
 
-        given = F.struct(*(name for name in rows.columns if name not in self.key))
+        # Structs are matched by position, so the table's own columns go in the table's order.
+        own = [name for name in self.values if name in rows.columns]
+        given = F.struct(*own, *(name for name in rows.columns if name not in self.schema.names))
         incoming, commit = rows.select(*self.key, given.alias("_new")), _Commit.after(live, label)
         if self._is_small(live):
             self._write_changes(commit, incoming, self._net(live), resolve)

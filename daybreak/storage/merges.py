@@ -26,8 +26,11 @@ def keep_first(table: KeyedTable, rows: DataFrame, label: str = "") -> None:
 
 
 def lowest_seq(old: Column, new: Column) -> Column:
-    """Of a stored row, which may be null, and an incoming one, the one that comes first."""
-    return F.when(old["seq"] <= new["seq"], old).otherwise(new)
+    """Of a stored row, which may be null, and an incoming one, the one that comes first.
+
+    If they are the same raw row the incoming one wins, as more may be known about it by now.
+    """
+    return F.when(old["seq"] < new["seq"], old).otherwise(new)
 
 
 def add_counts(table: KeyedTable, steps: DataFrame, label: str) -> None:

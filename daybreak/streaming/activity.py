@@ -27,8 +27,7 @@ class DailyActivity(FeedJob):
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         super().__init__(spark, root)
-        session = SESSIONS.clean_schema([*SESSIONS.required, "seq"])
-        self.sessions = self.table("sessions", session, "session_id")
+        self.sessions = self.table("sessions", SESSIONS.clean_schema(), "session_id")
         day = {"customer_id": "long", "day": "integer"}
         counts = dict.fromkeys(["event_count", *STAGE_COUNTS, "unique_products"], "long")
         event = EVENTS.clean_schema(["event_id", "seq", "event_type", "product_id"], **day)
@@ -119,11 +118,10 @@ class OrderFeatures(FeedJob):
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         super().__init__(spark, root)
-        order = ORDERS.clean_schema([*ORDERS.required, "seq"], day="integer")
         day = struct_of(
             customer_id="long", day="integer", orders="long", usd="double", latest="timestamp"
         )
-        self.orders = self.table("orders", order, "order_id")
+        self.orders = self.table("orders", ORDERS.clean_schema(day="integer"), "order_id")
         self.days = self.table("days", day, "customer_id", "day")
 
     def project(self, raw: DataFrame, table: ShopTable) -> DataFrame:

@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybreak.functions.rows import union_all
-from daybreak.operators.cleaning import attribute, usable_rows
-from daybreak.schema import ATTRIBUTED_EVENT_SCHEMA, EVENTS, SESSIONS, ShopTable
-from daybreak.session import in_parallel
+from daybreak.operators.cleaning import attribute, first_per_key, usable_rows
+from daybreak.schema import ATTRIBUTED_EVENT_COLUMNS, EVENTS, SESSIONS, ShopTable
 from daybreak.sources import Source
 from daybreak.storage.keyed_table import ADDED
-from daybreak.storage.merges import keep_first
+from daybreak.storage.merges import keep_first, lowest_seq
 from daybreak.storage.scratch import cached
-from daybreak.streaming.feeds import FeedJob
+from daybreak.streaming.feeds import FeedJob, rows_from
 
 
 class CleanEvents(FeedJob):
@@ -36,42 +34,35 @@ class CleanEvents(FeedJob):
 
 
 class AttributedEvents(FeedJob):
-    """Clean events with the customer of their session, whichever of the two arrives first."""
+    """Clean events with the customer of their session, whichever of the two arrives first.
+
+    An event that is still waiting for its session is stored with a null ``session_start``.
+    """
 
     feeds = (SESSIONS, EVENTS)
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         super().__init__(spark, root)
-        self.clean = {
-            feed: self.table(feed.name, feed.clean_schema([*feed.required, "seq"]), feed.key)
-            for feed in self.feeds
-        }
-        self.attributed = self.table("attributed", ATTRIBUTED_EVENT_SCHEMA, "event_id")
+        owner = {"customer_id": "long", "session_start": "timestamp"}
+        self.sessions = self.table("sessions", SESSIONS.clean_schema(), "session_id")
+        self.events = self.table("events", EVENTS.clean_schema(**owner), "event_id")
 
     def project(self, raw: DataFrame, table: ShopTable) -> DataFrame:
-        return usable_rows(raw, table).select(*self.clean[table].schema.names)
+        return usable_rows(raw, table).to(table.clean_schema())
 
     def absorb(self, batch: DataFrame, label: str) -> None:
-        def newly_first(feed: ShopTable) -> DataFrame:
-            keep_first(self.clean[feed], batch.where(F.col("table_name") == feed.name), label)
-            return self.clean[feed].changes(label).where(F.col("weight") == ADDED).drop("weight")
-
-        new_sessions, new_events = in_parallel(self.spark, newly_first, self.feeds)
+        sessions, events = (rows_from(batch, t).to(t.clean_schema()) for t in self.feeds)
+        keep_first(self.sessions, sessions, label)
+        changed = self.sessions.changes(label).where(F.col("weight") == ADDED).select("session_id")
         # These were waiting for their session, or their session has just got a new first row.
-        claimed = self.clean[EVENTS].find(new_sessions.select("session_id"))
-        earlier = claimed.join(new_events, "event_id", "left_anti")
-        with cached(union_all([new_events, earlier])) as affected:
-            sessions = self.clean[SESSIONS].covering(affected.select("session_id").distinct())
-            rows = attribute(affected, sessions, "left")
-            columns = [*ATTRIBUTED_EVENT_SCHEMA.names, "session_start"]
-            self.attributed.merge(rows.select(*columns), self._if_session_known, label)
+        claimed = self.events.find(changed).select(*events.columns)
+        with cached(first_per_key(events.unionByName(claimed), ["event_id"])) as affected:
+            owners = self.sessions.covering(affected.select("session_id").distinct())
+            self.events.merge(attribute(affected, owners, "left"), lowest_seq, label)
 
     def current(self) -> DataFrame:
-        return self.attributed.read()
-
-    @staticmethod
-    def _if_session_known(_: Column, new: Column) -> Column:
-        return F.when(new["session_start"].isNotNull(), new.dropFields("session_start"))
+        attributed = self.events.read().where(F.col("session_start").isNotNull())
+        return attributed.select(*ATTRIBUTED_EVENT_COLUMNS)
 
 
 def stream_clean_events(

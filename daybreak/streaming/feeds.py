@@ -43,6 +43,11 @@ def read_feed(
     return conform(reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder), table)
 
 
+def rows_from(batch: DataFrame, table: ShopTable) -> DataFrame:
+    """The rows of a micro-batch that came from one of the job's feeds."""
+    return batch.where(F.col("table_name") == table.name)
+
+
 class FeedJob(ABC):
     """A streaming job. Its checkpoint and tables lie under one root and must be kept together."""
 

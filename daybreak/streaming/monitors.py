@@ -14,7 +14,7 @@ from daybreak.session import in_parallel
 from daybreak.sources import Source
 from daybreak.storage.merges import add_counts, keep_first
 from daybreak.storage.scratch import cached
-from daybreak.streaming.feeds import FeedJob
+from daybreak.streaming.feeds import FeedJob, rows_from
 
 
 class SlidingFunnel(FeedJob):
@@ -63,7 +63,7 @@ class LoadQuality(FeedJob):
         first = struct_of(row_id="long", seq="long", day="integer")
         counts = ["row_count", "null_time_rows", "null_parent_rows", "repeated_rows", "late_rows"]
         report = struct_of(table_name="string", day="integer", **dict.fromkeys(counts, "long"))
-        self.firsts = {feed.name: self.table(feed.name, first, "row_id") for feed in self.feeds}
+        self.firsts = {feed: self.table(feed.name, first, "row_id") for feed in self.feeds}
         self.report = self.table("report", report, "table_name", "day")
 
     def project(self, raw: DataFrame, table: ShopTable) -> DataFrame:
@@ -79,14 +79,14 @@ class LoadQuality(FeedJob):
 
     def absorb(self, batch: DataFrame, label: str) -> None:
         # Every row counts as a repeat, except for as long as it is the first of its id.
-        def exemptions(name: str) -> DataFrame:
-            keep_first(self.firsts[name], batch.where(F.col("table_name") == name), label)
-            steps = {"table_name": F.lit(name), "repeated_rows": -F.col("weight")}
-            return self.firsts[name].changes(label).withColumns(steps)
+        def exemptions(feed: ShopTable) -> DataFrame:
+            keep_first(self.firsts[feed], rows_from(batch, feed), label)
+            steps = {"table_name": F.lit(feed.name), "repeated_rows": -F.col("weight")}
+            return self.firsts[feed].changes(label).withColumns(steps)
 
         with cached(batch):
             arrivals = batch.withColumns({"row_count": F.lit(1), "repeated_rows": F.lit(1)})
-            steps = [arrivals, *in_parallel(self.spark, exemptions, self.firsts)]
+            steps = [arrivals, *in_parallel(self.spark, exemptions, self.feeds)]
             add_counts(self.report, union_all(steps), label)
 
     def current(self) -> DataFrame:

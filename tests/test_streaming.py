@@ -38,7 +38,7 @@ class LiveFeed:
     "name, last_table",
     [
         ("stream_clean_events", "events"),
-        ("stream_attribute_events", "attributed"),
+        ("stream_attribute_events", "events"),
         ("stream_daily_activity", "days"),
         ("stream_session_durations", "sessions"),
         ("stream_order_features", "days"),
