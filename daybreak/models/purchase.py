@@ -20,8 +20,8 @@ from daybreak.functions.numbers import signed_log
 from daybreak.functions.rows import constant_rows, record
 from daybreak.functions.times import day_label, day_number, utc_day
 from daybreak.schema import FEATURES, SNAPSHOT_KEY, struct_of
+from daybreak.scratch import materialize
 from daybreak.session import in_parallel
-from daybreak.storage.scratch import materialize
 
 HORIZON_DAYS = 7
 

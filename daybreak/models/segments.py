@@ -18,7 +18,7 @@ from daybreak.functions.numbers import signed_log
 from daybreak.functions.rows import record
 from daybreak.operators.statistics import ACTIVITY_LEVELS, activity_level
 from daybreak.schema import FEATURES
-from daybreak.storage.scratch import materialize
+from daybreak.scratch import materialize
 
 Centre = Sequence[float]
 

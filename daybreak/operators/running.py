@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybreak.storage.scratch import materialize
+from daybreak.scratch import materialize
 
 
 def running_totals(

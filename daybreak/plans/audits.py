@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybreak import files
 from daybreak.operators import comparison, sketches, statistics, validation
 from daybreak.schema import CUSTOMERS, SNAPSHOT_ARCHIVE, SNAPSHOT_RERUN
+from daybreak.scratch import materialize, scratch_folder
 from daybreak.sources import Source, read_table
-from daybreak.storage import files
-from daybreak.storage.scratch import materialize, scratch_folder
 
 
 def validate_snapshots(

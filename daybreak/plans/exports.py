@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from daybreak import files
 from daybreak.errors import QualityError
 from daybreak.functions.times import RunDate
 from daybreak.operators import exports
 from daybreak.schema import EXPORT_FILES, EXPORT_RECEIPTS
+from daybreak.scratch import materialize, scratch_folder
 from daybreak.sources import Source, read_table
-from daybreak.storage import files
-from daybreak.storage.scratch import materialize, scratch_folder
 from daybreak.storage.snapshots import SnapshotStore
 
 

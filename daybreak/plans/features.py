@@ -24,9 +24,9 @@ from daybreak.schema import (
     SNAPSHOT_SCHEMA,
     Tables,
 )
+from daybreak.scratch import materialize
 from daybreak.session import in_parallel
 from daybreak.sources import Source, read_table, read_tables
-from daybreak.storage.scratch import materialize
 from daybreak.storage.snapshots import ValidSnapshots
 
 

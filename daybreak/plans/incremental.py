@@ -8,6 +8,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybreak import files
 from daybreak.functions.rows import union_all
 from daybreak.functions.times import RunDate, as_run_date, date_label, day_number
 from daybreak.operators import features
@@ -28,12 +29,11 @@ from daybreak.schema import (
     ShopTable,
     Tables,
 )
+from daybreak.scratch import scratch_folder
 from daybreak.session import in_parallel
 from daybreak.sources import Source, read_table, read_tables
-from daybreak.storage import files
 from daybreak.storage.keyed_table import KeyedTable
 from daybreak.storage.merges import keep_first, lowest_seq
-from daybreak.storage.scratch import scratch_folder
 from daybreak.storage.snapshots import SnapshotStore, ValidSnapshots
 
 # A load is named by the period in which its rows arrived: "START..END", either side may be open.

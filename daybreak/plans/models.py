@@ -8,27 +8,28 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybreak import files
 from daybreak.functions.times import RunDate, as_run_date, date_label, date_labels, day_number
 from daybreak.models import purchase
 from daybreak.models.purchase import HORIZON_DAYS, PurchaseModel
 from daybreak.models.segments import find_segments
 from daybreak.operators.cleaning import clean
 from daybreak.operators.statistics import predictive_power
+from daybreak.operators.windows import in_passes
 from daybreak.plans.defaults import SCORING_DATE, TRAINING_DATE
 from daybreak.plans.features import build_snapshots, feature_snapshot
 from daybreak.schema import ORDERS
+from daybreak.scratch import scratch_folder
 from daybreak.sources import Source, read_tables
-from daybreak.storage import files
-from daybreak.storage.scratch import scratch_folder
 
 
 def labelled_snapshots(
     spark: SparkSession, source: Source, run_dates: Iterable[RunDate] = (TRAINING_DATE,)
 ) -> DataFrame:
     """The training table: checked snapshots with ``bought``, an order in the following week."""
-    raw = read_tables(spark, source)
-    built = build_snapshots(raw, run_dates)
-    return purchase.with_labels(built.rows, clean(raw[ORDERS], ORDERS), built.run_dates)
+    raw, labels = read_tables(spark, source), date_labels(run_dates)
+    snapshots = union_all(build_snapshots(raw, dates).rows for dates in in_passes(labels))
+    return purchase.with_labels(snapshots, clean(raw[ORDERS], ORDERS), labels)
 
 
 def purchase_model_scores(

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from daybreak import files
 from daybreak.errors import SourceError
 from daybreak.functions.rows import union_all
 from daybreak.functions.times import RunDate
@@ -24,10 +25,9 @@ from daybreak.schema import (
     SHOP_TABLES,
     Tables,
 )
+from daybreak.scratch import materialize, scratch_folder
 from daybreak.session import in_parallel
 from daybreak.sources import Folder, Source, load_table, open_source, read_table, read_tables
-from daybreak.storage import files
-from daybreak.storage.scratch import materialize, scratch_folder
 
 _TABLES_BY_NAME = {table.name: table for table in SHOP_TABLES}
 

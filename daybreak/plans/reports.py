@@ -13,8 +13,8 @@ from daybreak.plans.defaults import SCORING_DATE
 from daybreak.plans.features import plan_snapshots
 from daybreak.plans.preparation import store_prepared
 from daybreak.schema import ACTIVITY_TABLES
+from daybreak.scratch import materialize
 from daybreak.sources import Source, read_tables
-from daybreak.storage.scratch import materialize
 
 
 def feature_summary(

@@ -13,7 +13,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybreak.storage import files
+from daybreak import files
 
 
 def materialize(frame: DataFrame) -> DataFrame:

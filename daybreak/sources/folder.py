@@ -8,9 +8,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
+from daybreak import files
 from daybreak.errors import SourceError
 from daybreak.schema import Table
-from daybreak.storage import files
 
 
 @dataclass(frozen=True)

@@ -7,9 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybreak import files
 from daybreak.errors import SourceError
 from daybreak.schema import EXPORT_FILES, SNAPSHOT_ARCHIVE, SNAPSHOT_RERUN, Table
-from daybreak.storage import files
 from daybreak.storage.snapshots import SnapshotStore
 
 

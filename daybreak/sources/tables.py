@@ -13,11 +13,11 @@ from daybreak.errors import SourceError
 from daybreak.functions.numbers import nan_to_null
 from daybreak.functions.times import utc_time
 from daybreak.schema import SHOP_TABLES, ShopTable, Table, Tables
+from daybreak.scratch import materialize
 from daybreak.session import in_parallel
 from daybreak.sources.database import Database
 from daybreak.sources.folder import Folder
 from daybreak.sources.published import Published
-from daybreak.storage.scratch import materialize
 
 Source = str | Mapping[str, object] | Folder | Database | Published
 

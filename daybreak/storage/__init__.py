@@ -1 +1 @@
-"""Where results are kept: dated snapshot folders, keyed tables and shared scratch space."""
+"""Where results are kept: dated snapshot folders and keyed tables."""

@@ -22,11 +22,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from daybreak import files
 from daybreak.functions.rows import no_rows, one_row_each, record, union_all
 from daybreak.operators.joins import having_keys
 from daybreak.schema import struct_of
-from daybreak.storage import files
-from daybreak.storage.scratch import cached
+from daybreak.scratch import cached
 
 log = logging.getLogger(__name__)
 

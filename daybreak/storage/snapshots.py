@@ -10,10 +10,10 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybreak import files
 from daybreak.errors import QualityError
 from daybreak.functions.rows import no_rows
 from daybreak.schema import SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
-from daybreak.storage import files
 
 log = logging.getLogger(__name__)
 

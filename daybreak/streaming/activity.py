@@ -11,9 +11,9 @@ from daybreak.functions.rows import union_all
 from daybreak.functions.times import day_label, day_start, elapsed_days, elapsed_seconds
 from daybreak.operators.cleaning import attribute, dated_rows, first_per_key, usable_rows
 from daybreak.schema import EVENTS, ORDERS, SESSIONS, SNAPSHOT_WINDOWS, ShopTable, struct_of
+from daybreak.scratch import cached
 from daybreak.sources import Source, read_table
 from daybreak.storage.merges import add_counts, keep_first, lowest_seq, roll_up
-from daybreak.storage.scratch import cached
 from daybreak.streaming.feeds import FeedJob
 
 

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from daybreak.operators.cleaning import attribute, first_per_key, usable_rows
 from daybreak.schema import ATTRIBUTED_EVENT_COLUMNS, EVENTS, SESSIONS, ShopTable
+from daybreak.scratch import cached
 from daybreak.sources import Source
 from daybreak.storage.keyed_table import ADDED
 from daybreak.storage.merges import keep_first, lowest_seq
-from daybreak.storage.scratch import cached
 from daybreak.streaming.feeds import FeedJob, rows_from
 
 

@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from daybreak import files
 from daybreak.functions.rows import union_all
 from daybreak.schema import ShopTable, Tables
+from daybreak.scratch import scratch_folder
 from daybreak.session import in_parallel
 from daybreak.sources import Folder, Source, conform, load_table, open_source
-from daybreak.storage import files
 from daybreak.storage.keyed_table import KeyedTable
-from daybreak.storage.scratch import scratch_folder
 
 _FILES_PER_BATCH = 4
 

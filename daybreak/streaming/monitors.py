@@ -10,10 +10,10 @@ from daybreak.functions.rows import union_all
 from daybreak.functions.times import MICROS_PER_DAY, day_label, elapsed_micros, utc_day
 from daybreak.operators.cleaning import dated_rows, row_time
 from daybreak.schema import ACTIVITY_TABLES, EVENTS, SNAPSHOT_WINDOWS, ShopTable, struct_of
+from daybreak.scratch import cached
 from daybreak.session import in_parallel
 from daybreak.sources import Source
 from daybreak.storage.merges import add_counts, keep_first
-from daybreak.storage.scratch import cached
 from daybreak.streaming.feeds import FeedJob, rows_from
 
 

@@ -5,10 +5,10 @@ from random import Random
 
 import pytest
 
+from daybreak import files
 from daybreak.functions.rows import constant_rows
 from daybreak.plans import incremental
 from daybreak.schema import SHOP_TABLES, struct_of
-from daybreak.storage import files
 from daybreak.storage.keyed_table import KeyedTable
 from daybreak.storage.merges import add_counts, keep_first
 from tests.messy import messy_tables

@@ -6,7 +6,8 @@ import pytest
 
 from daybreak import cli
 from daybreak.errors import QualityError
-from daybreak.storage.scratch import scratch_folder
+from daybreak.scratch import scratch_folder
+from daybreak.session import in_parallel
 from tests.support import rows_of
 
 # Reports keep their rows when there is nothing to count.
@@ -35,13 +36,16 @@ REFUSE_EMPTY_INPUT = (
 )
 
 
-@pytest.mark.parametrize("name", cli.jobs())
-def test_job_handles_empty_tables(spark, empty, name):
-    if name in REFUSE_EMPTY_INPUT:
-        with pytest.raises(QualityError, match="without rows"):
-            cli.jobs()[name](spark, empty)
-    else:
-        assert len(cli.jobs()[name](spark, empty).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+def test_every_job_handles_empty_tables(spark, empty):
+    jobs = {name: job for name, job in cli.jobs().items() if name not in REFUSE_EMPTY_INPUT}
+    counts = in_parallel(spark, lambda job: len(job(spark, empty).collect()), jobs.values())
+    assert dict(zip(jobs, counts)) == dict.fromkeys(jobs, 0) | ROWS_WITHOUT_INPUT
+
+
+@pytest.mark.parametrize("name", REFUSE_EMPTY_INPUT)
+def test_a_snapshot_without_rows_is_not_published(spark, empty, name):
+    with pytest.raises(QualityError, match="without rows"):
+        cli.jobs()[name](spark, empty)
 
 
 @pytest.fixture

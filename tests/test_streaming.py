@@ -7,9 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from daybreak import files
 from daybreak.cli import jobs
 from daybreak.schema import EVENTS, ORDERS, SESSIONS
-from daybreak.storage import files
 from daybreak.streaming.activity import DailyActivity, OrderFeatures, SessionProgress
 from daybreak.streaming.events import AttributedEvents, stream_clean_events
 from daybreak.streaming.feeds import read_feed
