@@ -29,6 +29,7 @@ HORIZON_DAYS = 7
 RIDGE_PENALTY = 0.005
 
 _MAX_ITERATIONS = 1_000
+_SMALLEST_IMPROVEMENT = 1e-12
 _LARGEST_GRADIENT_AT_OPTIMUM = 1e-6
 
 # Keeps scores strictly between 0 and 1 in double precision.
@@ -45,14 +46,14 @@ class PurchaseModel:
     weights: Sequence[float]
     means: Sequence[float]
 
-    def log_odds(self) -> Column:
-        """The model's log odds for a snapshot row."""
-        return _log_odds(self, [signed_log(name) for name in FEATURES])
+    def log_odds(self, inputs: Column | str) -> Column:
+        """The log odds of a purchase for an array of model inputs."""
+        return _dot(inputs, F.lit(list(self.weights))) + self.intercept
 
     def score(self) -> Column:
         """The probability of a purchase for a snapshot row."""
         limit = F.lit(_LARGEST_LOG_ODDS)
-        return _sigmoid(F.greatest(-limit, F.least(limit, self.log_odds())))
+        return _sigmoid(F.greatest(-limit, F.least(limit, self.log_odds(_inputs()))))
 
     def terms(self, spark: SparkSession) -> DataFrame:
         """One row per feature and one for the ``intercept``."""
@@ -101,31 +102,29 @@ def training_examples(labelled: DataFrame) -> DataFrame:
 
     Most customers are idle and look alike, so this makes every pass of the fit much cheaper.
     """
-    inputs = F.array(*map(signed_log, FEATURES)).alias("inputs")
     distinct = labelled.groupBy("run_date", "bought", *FEATURES).count()
-    return materialize(distinct.select("run_date", "bought", "count", inputs))
+    return materialize(distinct.select("run_date", "bought", "count", _inputs().alias("inputs")))
 
 
 def fit(examples: DataFrame, max_iterations: int = _MAX_ITERATIONS) -> Fit:
     """Learn the model. Raises ``ConvergenceError`` if the result is not the optimum."""
-    count, label = F.col("count"), F.col("bought").cast("int")
+    count, label = F.col("count"), F.col("bought").cast("int").alias("label")
     rows, buyers, means = examples.agg(
-        F.zeroifnull(F.sum(count)),
-        F.zeroifnull(F.sum(count * label)),
-        F.array(*(F.zeroifnull(_mean(value)) for value in _stored_inputs())),
+        F.zeroifnull(F.sum(count)), F.zeroifnull(F.sum(count * label)), _mean_inputs()
     ).first()
     smoothed_log_odds = math.log((buyers + 0.5) / (rows - buyers + 0.5))
     guess = Fit(PurchaseModel(smoothed_log_odds, [0.0] * len(FEATURES), means), rows, buyers)
     if not guess.is_informed:
         return guess
 
+    vectors = examples.select(array_to_vector("inputs").alias("features"), label, count)
     regression = LogisticRegression(
         regParam=2 * RIDGE_PENALTY,
         standardization=False,
         weightCol="count",
         maxIter=max_iterations,
-        tol=1e-12,
-    ).fit(examples.select(array_to_vector("inputs").alias("features"), label.alias("label"), count))
+        tol=_SMALLEST_IMPROVEMENT,
+    ).fit(vectors)
     model = PurchaseModel(regression.intercept, regression.coefficients.toArray().tolist(), means)
     _require_optimum(model, examples)
     return Fit(model, rows, buyers)
@@ -146,11 +145,10 @@ def backtest(examples: DataFrame, run_dates: Sequence[str]) -> DataFrame:
         "run_date string, train_rows long, rate double, intercept double, weights array<double>",
     )
 
-    terms = (F.col("weights")[place] * value for place, value in enumerate(_stored_inputs()))
     log_odds, bought, rate = F.col("log_odds"), F.col("bought"), F.col("rate")
     outcomes = (
         examples.join(F.broadcast(models), "run_date")
-        .withColumn("log_odds", sum(terms, F.col("intercept")))
+        .withColumn("log_odds", _dot("inputs", "weights") + F.col("intercept"))
         .groupBy("run_date")
         .agg(
             F.sum(F.when(bought, F.col("count"))).alias("buyers"),
@@ -170,15 +168,14 @@ def explain(model: PurchaseModel, snapshot: DataFrame, top: int) -> DataFrame:
     customer. All 17 add up to exactly that distance: for a linear model they are its SHAP values.
     A customer whose score no feature moves gets one row with nulls.
     """
-    effects = F.array(
-        *(
-            record(
-                contribution=(signed_log(name) - mean) * weight,
-                feature=F.lit(name),
-                feature_value=F.col(name).cast("double"),
-            )
-            for name, weight, mean in zip(FEATURES, model.weights, model.means)
-        )
+    names, weights, means = (F.lit(list(part)) for part in (FEATURES, model.weights, model.means))
+    effects = F.transform(
+        F.array(*FEATURES),
+        lambda value, place: record(
+            contribution=(signed_log(value) - means[place]) * weights[place],
+            feature=names[place],
+            feature_value=value,
+        ),
     )
 
     def strongest(direction: str, sign: int) -> Column:
@@ -199,24 +196,22 @@ def explain(model: PurchaseModel, snapshot: DataFrame, top: int) -> DataFrame:
 
 def _require_optimum(model: PurchaseModel, examples: DataFrame) -> None:
     # MLlib returns whatever it has when it stops. The loss is convex, so a flat gradient is proof.
-    error = _sigmoid(_log_odds(model, _stored_inputs())) - F.col("bought").cast("int")
-    slopes = (_mean(F.col("error") * value) for value in (1.0, *_stored_inputs()))
-    gradient = examples.withColumn("error", error).agg(*slopes).first()
-    steepest = max(
-        abs(slope + 2 * RIDGE_PENALTY * weight)
-        for slope, weight in zip(gradient, (0.0, *model.weights))
-    )
+    error = _sigmoid(model.log_odds("inputs")) - F.col("bought").cast("int")
+    errors = examples.withColumn("error", error)
+    intercept_slope, slopes = errors.agg(_mean(F.col("error")), _mean_inputs("error")).first()
+    penalised = (slope + 2 * RIDGE_PENALTY * w for slope, w in zip(slopes, model.weights))
+    steepest = max(map(abs, (intercept_slope, *penalised)))
     if not steepest <= _LARGEST_GRADIENT_AT_OPTIMUM:
         raise ConvergenceError(f"the purchase model did not converge: gradient {steepest:.1e}")
 
 
-def _log_odds(model: PurchaseModel, inputs: Sequence[Column]) -> Column:
-    return sum((value * weight for value, weight in zip(inputs, model.weights)), model.intercept)
+def _inputs() -> Column:
+    return F.transform(F.array(*FEATURES), signed_log)
 
 
-def _stored_inputs() -> list[Column]:
-    inputs = F.col("inputs")
-    return [inputs[place] for place in range(len(FEATURES))]
+def _dot(left: Column | str, right: Column | str) -> Column:
+    products = F.zip_with(left, right, lambda a, b: a * b)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
 
 def _sigmoid(log_odds: Column) -> Column:
@@ -225,3 +220,9 @@ def _sigmoid(log_odds: Column) -> Column:
 
 def _mean(value: Column) -> Column:
     return F.sum(value * F.col("count")) / F.sum("count")
+
+
+def _mean_inputs(factor: str = "1") -> Column:
+    """The mean over the examples of each input times a factor, as an array."""
+    means = (f"sum(count * {factor} * inputs[{n}]) / sum(count)" for n in range(len(FEATURES)))
+    return F.array(*(F.expr(f"coalesce({mean}, 0)") for mean in means))

@@ -73,7 +73,10 @@ def explain_purchase_scores(
 def purchase_model_coefficients(
     spark: SparkSession, source: Source, training_date: RunDate = TRAINING_DATE
 ) -> DataFrame:
-    """The factor by which each feature moves the odds of a purchase; no rows if nobody differs."""
+    """The factor by which one unit of each feature's logarithm moves the odds of a purchase.
+
+    There are no rows unless some customers bought and some did not.
+    """
     labelled = labelled_snapshots(spark, source, [training_date])
     fitted = purchase.fit(purchase.training_examples(labelled))
     ratios = fitted.model.terms(spark).select("term", F.exp("weight").alias("odds_ratio"))
