@@ -37,6 +37,12 @@ def report_rows(rows: DataFrame, records: Iterable[Column], by: Sequence[str] =
     return rows.groupBy(*by).agg(F.array(*records).alias("_rows")).select(*by, F.inline("_rows"))
 
 
+def with_total(report: DataFrame, column: str, name: str) -> DataFrame:
+    """Put a column's sum on every row of a report. Only for reports with few rows at any scale."""
+    whole = report.agg(F.collect_list(F.struct("*")).alias("_rows"), F.sum(column).alias(name))
+    return whole.select(F.inline("_rows"), name)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)

@@ -7,20 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from daybreak.functions.funnel import STAGE_COUNTS, stage_steps
 from daybreak.functions.rows import one_row_each, union_all
-from daybreak.functions.times import (
-    MICROS_PER_DAY,
-    day_label,
-    day_number,
-    elapsed_days,
-    utc_day,
-)
+from daybreak.functions.times import MICROS_PER_DAY, day_label, day_number, elapsed_days, utc_day
 from daybreak.operators.joins import lookup
 from daybreak.operators.running import running_totals
 from daybreak.schema import (
     CUSTOMERS,
     EVENTS,
-    FUNNEL_STAGES,
     NEVER_BOUGHT,
     ORDERS,
     SESSIONS,
@@ -44,7 +38,6 @@ def daily_features(
     gap longer than that window. Each window function here sees a few rows per calendar day at
     most, however busy the customer is.
     """
-    stages = [f"{stage}_cnt" for stage in FUNNEL_STAGES]
     day, product_days = F.col("day"), Window.partitionBy("customer_id", "product_id").orderBy("day")
     gaps = {
         "entering": day - F.lag(day).over(product_days),
@@ -52,11 +45,11 @@ def daily_features(
     }
     per_day = (
         events.groupBy("customer_id", "product_id", utc_day("event_time").alias("day"))
-        .agg(*(F.count_if(F.col("event_type") == s).alias(f"{s}_cnt") for s in FUNNEL_STAGES))
+        .agg(*(F.sum(step).alias(name) for name, step in stage_steps(F.lit(1)).items()))
         .withColumns(gaps)
         .groupBy("customer_id", "day")
         .agg(
-            *(F.sum(name).alias(name) for name in stages),
+            *(F.sum(name).alias(name) for name in STAGE_COUNTS),
             *(
                 F.expr(f"count(product_id) FILTER (WHERE ({gap} <= {n}) IS NOT TRUE) AS {gap}_{n}")
                 for gap in gaps
@@ -67,8 +60,9 @@ def daily_features(
     )
 
     def change(offset: int, sign: int, gap: str, affected: Sequence[int]) -> Column:
+        """What a day's activity adds to the ``affected`` windows, ``offset`` days later."""
         weights = {n: sign if n in affected else 0 for n in lengths}
-        steps = [f"{w} * {name} AS {name}_{n}d" for name in stages for n, w in weights.items()]
+        steps = [f"{w} * {c} AS {c}_{n}d" for c in STAGE_COUNTS for n, w in weights.items()]
         steps += [f"{w} * {gap}_{n} AS unique_products_{n}d" for n, w in weights.items()]
         active = f"{weights[max(lengths)]} AS active_days"
         return F.expr(f"struct(day + {offset} AS first_day, {active}, {', '.join(steps)})")
@@ -96,10 +90,10 @@ def features_at_session_starts(prepared: Tables) -> DataFrame:
     start and at the start of each window; the differences are the features.
     """
     sessions = prepared[SESSIONS]
-    readings = sessions.withColumn("kind", F.explode(F.lit([0, *SNAPSHOT_WINDOWS]))).select(
+    readings = sessions.withColumn("days_back", F.explode(F.lit([0, *SNAPSHOT_WINDOWS]))).select(
         "customer_id",
-        (F.unix_micros("start_time") - F.col("kind") * MICROS_PER_DAY).alias("micros"),
-        (-F.col("kind")).alias("kind"),
+        (F.unix_micros("start_time") - F.col("days_back") * MICROS_PER_DAY).alias("micros"),
+        (-F.col("days_back")).alias("kind"),
         F.col("session_id").alias("row_id"),
     )
     sums = ["known", "page_view", "add_to_cart", "sessions", "orders", "usd", "huge", "huge_usd"]
@@ -159,7 +153,11 @@ def with_preceding_snapshot(
 
 
 def _activity(prepared: Tables) -> list[DataFrame]:
-    """What each customer, session, event and order adds to its customer's running totals."""
+    """What each customer, session, event and order adds to its customer's running totals.
+
+    A clean customer's own row comes first and marks the timeline as ``known``, which saves a join.
+    An amount too ``huge`` for a decimal is summed apart, where it cannot blur the ordinary ones.
+    """
     is_huge = f"abs(total_usd) >= {_LARGEST_EXACT_AMOUNT}"
     customers = prepared[CUSTOMERS].selectExpr(
         "customer_id", f"{_BEGINNING_OF_TIME} AS micros", "1 AS kind", "1 AS known"

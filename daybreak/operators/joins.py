@@ -82,21 +82,22 @@ def having_keys(
 
     The keys are measured at once. Their range is pushed into the scan, which lets Parquet skip the
     files and pages outside it. If they are few enough they are then broadcast. If not, only the
-    stretches of ids that hold a key are, and just the rows in those are shuffled. Since ids
-    grow with time, a batch of new ids and a few stragglers leave most of the table where it is.
+    stretches of ids that hold a key are, and just the rows in those are shuffled. Since ids grow
+    with time, a batch of new ids and a few stragglers leave most of the table where it is.
 
     Args:
-        keys: distinct, with an integer id in the first column, and cheap to read again.
+        keys: distinct, with an id or a day number in the first column, and cheap to read again.
         spread_by: as for ``lookup``; needed only if one key may have many rows.
     """
     on = keys.columns
-    count, *ranges = keys.agg(F.count("*"), *(F.array(F.min(k), F.max(k)) for k in on)).first()
+    extremes = (F.array(F.min(name), F.max(name)) for name in on)
+    count, ids, *ranges = keys.agg(F.count("*"), F.approx_count_distinct(on[0]), *extremes).first()
     near = rows.where(all_of(F.col(name).between(*ends) for name, ends in zip(on, ranges)))
     if count <= broadcast_limit:
         return near.join(F.broadcast(keys), on, "left_semi").select(*rows.columns)
 
     # Stretches are sized so that consecutive ids fill few of the slots, whose number is fixed.
-    stretch = F.shiftright(on[0], (_SLOTS_PER_STRETCH * count // broadcast_limit).bit_length())
+    stretch = F.shiftright(on[0], (_SLOTS_PER_STRETCH * ids // broadcast_limit).bit_length())
     slot = F.pmod(F.xxhash64(stretch.cast("long")), F.lit(broadcast_limit))
     occupied = keys.select(slot.alias("_slot")).distinct()
     near = near.join(F.broadcast(occupied), slot == F.col("_slot"), "left_semi")

@@ -178,9 +178,15 @@ def funnel(events: DataFrame) -> DataFrame:
 
 
 def value_frequencies(rows: DataFrame, column: str) -> DataFrame:
-    """Rank the values of a column, null included, by falling frequency and then by value."""
-    counts = rows.groupBy(column).agg(F.count("*").alias("row_count"), F.lit(1).alias("place"))
-    ranked = running_totals(counts, [], [F.desc("row_count"), F.asc_nulls_last(column)], ["place"])
+    """Rank the values of a column, null included, by falling frequency and then by value.
+
+    A broken tracker can make every value different, so even the ranking is spread over tasks.
+    """
+    counts = rows.groupBy(F.lit(column).alias("column_name"), column).agg(
+        F.count("*").alias("row_count"), F.lit(1).alias("place")
+    )
+    order = [F.desc("row_count"), F.asc_nulls_last(column)]
+    ranked = running_totals(counts, ["column_name"], order, ["place"])
     return ranked.select(F.col("running_place").alias("rank_no"), column, "row_count")
 
 

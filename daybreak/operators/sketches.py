@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybreak.functions.rows import record, report_rows
+from daybreak.functions.rows import record, report_rows, with_total
 from daybreak.functions.times import RunDate, day_label, day_number, utc_day
 from daybreak.operators.statistics import feature_values
 from daybreak.operators.windows import in_window
@@ -123,15 +123,14 @@ def frequent_values(rows: DataFrame, column: str, percent: float) -> DataFrame:
     # At half the wanted share there are at most 200 / percent candidates, and none is borderline.
     found = values.coalesce(_MAX_COUNTER_SETS).stat.freqItems(["value"], percent / 200)
     candidates = found.select(F.explode("value_freqItems").alias("key_value"))
-    return (
+    # All other values are counted together, under a null key.
+    counts = (
         values.join(F.broadcast(candidates), F.col("value") == F.col("key_value"), "left")
         .groupBy("key_value")
         .agg(F.count("*").alias("approx_rows"))
-        .agg(
-            F.sum("approx_rows").alias("non_null_rows"),
-            F.collect_list(F.struct("key_value", "approx_rows")).alias("counted"),
-        )
-        .select("non_null_rows", F.inline("counted"))
+    )
+    return (
+        with_total(counts, "approx_rows", "non_null_rows")
         .where(F.col("approx_rows") * 100 >= F.col("non_null_rows") * percent)
         .where(F.col("key_value").isNotNull())
         .select("key_value", "non_null_rows", "approx_rows")

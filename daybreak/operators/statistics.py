@@ -10,11 +10,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybreak.functions.numbers import finite
-from daybreak.functions.rows import labels, union_all
+from daybreak.functions.rows import labels, union_all, with_total
 from daybreak.operators.comparison import in_consecutive_pairs
 from daybreak.operators.running import running_totals
 from daybreak.schema import FEATURES
@@ -143,16 +143,17 @@ def activity_level() -> Column:
 
 def summarise_by_activity(snapshot: DataFrame) -> DataFrame:
     """Size, share, mean behaviour and spend of each activity level that has customers."""
-    customers = F.count("*")
-    return snapshot.groupBy(activity_level().alias("segment")).agg(
-        customers.alias("customers"),
-        # The window spans the four rows of the result.
-        (customers / F.sum(customers).over(Window.partitionBy())).alias("customer_share"),
+    levels = snapshot.groupBy(activity_level().alias("segment")).agg(
+        F.count("*").alias("customers"),
         F.avg("sessions_cnt_30d").alias("mean_sessions"),
         F.avg("view_to_cart_conv_30d").alias("mean_view_to_cart"),
         F.avg("cart_to_purchase_conv_30d").alias("mean_cart_to_purchase"),
         F.sum("orders_sum_usd_30d").alias("spend_usd"),
     )
+    share = (F.col("customers") / F.col("everyone")).alias("customer_share")
+    return with_total(levels, "customers", "everyone").select(
+        "segment", "customers", share, *levels.columns[2:]
+    )
 
 
 def spot_check(snapshot: DataFrame, count: int) -> DataFrame:

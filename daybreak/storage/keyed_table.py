@@ -67,7 +67,7 @@ class KeyedTable:
     """A stored table whose ``key`` columns are unique and never null. One writer at a time.
 
     Args:
-        key: the first of these columns must be an integer.
+        key: rows are stored and searched in this order. It starts with an id or a day number.
         max_folders: how many folders may pile up before a merge first compacts them.
     """
 

@@ -28,7 +28,7 @@ class DailyActivity(FeedJob):
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         super().__init__(spark, root)
         self.sessions = self.table("sessions", SESSIONS.clean_schema(), "session_id")
-        day = {"customer_id": "long", "day": "integer"}
+        day = {"day": "integer", "customer_id": "long"}
         counts = dict.fromkeys(["event_count", *STAGE_COUNTS, "unique_products"], "long")
         event = EVENTS.clean_schema(["event_id", "seq", "event_type", "product_id"], **day)
         self.events = self.table("events", event, "event_id")
@@ -119,10 +119,10 @@ class OrderFeatures(FeedJob):
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         super().__init__(spark, root)
         day = struct_of(
-            customer_id="long", day="integer", orders="long", usd="double", latest="timestamp"
+            day="integer", customer_id="long", orders="long", usd="double", latest="timestamp"
         )
         self.orders = self.table("orders", ORDERS.clean_schema(day="integer"), "order_id")
-        self.days = self.table("days", day, "customer_id", "day")
+        self.days = self.table("days", day, "day", "customer_id")
 
     def project(self, raw: DataFrame, table: ShopTable) -> DataFrame:
         return dated_rows(raw, table)

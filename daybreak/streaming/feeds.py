@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from daybreak import files
+from daybreak.errors import SourceError
 from daybreak.functions.rows import union_all
 from daybreak.schema import ShopTable, Tables
 from daybreak.scratch import scratch_folder
@@ -56,6 +58,7 @@ class FeedJob(ABC):
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
         self.root = root or scratch_folder(spark, "stream")
+        self._checkpoint = files.join(self.root, "checkpoint")
 
     @abstractmethod
     def project(self, raw: DataFrame, table: ShopTable) -> DataFrame:
@@ -77,14 +80,19 @@ class FeedJob(ABC):
         )
         return (
             rows.writeStream.foreachBatch(lambda batch, n: self.absorb(batch, f"batch_{n}"))
-            .option("checkpointLocation", files.join(self.root, "checkpoint"))
+            .option("checkpointLocation", self._checkpoint)
             .trigger(**(trigger or {"availableNow": True}))
             .start()
         )
 
     def catch_up(self, source: Source, batches: int) -> DataFrame:
-        """Take in the stored tables of a source in about ``batches`` steps; return the result."""
-        streams = in_parallel(self.spark, lambda t: self._replay(source, t, batches), self.feeds)
+        """Take in the new files of a folder's tables, each table in about ``batches`` steps."""
+        folder = open_source(source)
+        if not isinstance(folder, Folder):
+            raise SourceError("a stream reads a folder of tables; land them there first")
+        if batches < 1:
+            raise ValueError("there must be at least one batch")
+        streams = in_parallel(self.spark, lambda t: self._stream(folder, t, batches), self.feeds)
         self.start(dict(zip(self.feeds, streams))).awaitTermination()
         return self.current()
 
@@ -92,17 +100,25 @@ class FeedJob(ABC):
         """One of the job's stored tables."""
         return KeyedTable(self.spark, files.join(self.root, name), schema, key)
 
-    def _replay(self, source: Source, table: ShopTable, batches: int) -> DataFrame:
-        rows, origin = load_table(self.spark, source, table), open_source(source)
-        pieces = files.join(self.root, "feeds", table.name)
-        is_cut = files.exists(self.spark, files.join(pieces, "_SUCCESS"))
-        if isinstance(origin, Folder) and len(rows.inputFiles()) >= batches and not is_cut:
-            folder = origin.location(table)
-        else:
-            # A file is a stream's smallest step, so a table that is all in one is cut up first.
-            folder = pieces
-            if not is_cut:
-                per_file = math.ceil(rows.count() / (batches * _FILES_PER_BATCH))
-                rows.write.mode("overwrite").option("maxRecordsPerFile", per_file).parquet(pieces)
-        file_count = len(self.spark.read.schema(rows.schema).parquet(folder).inputFiles())
-        return read_feed(self.spark, folder, table, math.ceil(file_count / batches), rows.schema)
+    def _stream(self, folder: Folder, table: ShopTable, batches: int) -> DataFrame:
+        stored = load_table(self.spark, folder, table)
+        reader, paths = self.spark.read.schema(stored.schema), stored.inputFiles()
+        location, pieces = folder.location(table), files.join(self.root, "feeds", table.name)
+        # A file is a stream's smallest step, so a table in very few files is cut up first. The
+        # checkpoint knows files by their path, so a restart has to stay with the first choice.
+        is_restart = files.exists(self.spark, self._checkpoint)
+        is_cut = files.exists(self.spark, pieces) if is_restart else len(paths) < batches
+        if is_cut:
+            for path in map(unquote, paths):
+                target = files.join(pieces, path.rpartition("/")[2])
+                _cut_once(reader.parquet(path), target, batches * _FILES_PER_BATCH)
+            location = files.join(pieces, "*")
+            paths = reader.parquet(pieces, recursiveFileLookup=True).inputFiles()
+        files_per_batch = math.ceil(len(paths) / batches)
+        return read_feed(self.spark, location, table, files_per_batch, stored.schema)
+
+
+def _cut_once(rows: DataFrame, target: str, file_count: int) -> None:
+    if not files.exists(rows.sparkSession, files.join(target, "_SUCCESS")):
+        rows_per_file = math.ceil(rows.count() / file_count)
+        rows.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(target)

@@ -65,16 +65,23 @@ def test_a_stream_stopped_within_a_batch_loses_and_doubles_nothing(
     assert_matches_sql(jobs()[name](spark, messy, str(tmp_path), batches=2), name, messy)
 
 
-def test_a_table_of_many_files_is_streamed_in_place(spark, messy, tmp_path):
+@pytest.mark.parametrize("first_files, is_cut", [(1, True), (3, False)])
+def test_a_second_run_takes_in_the_files_that_came_since(
+    spark, messy, tmp_path, first_files, is_cut
+):
     rows, folder = pq.read_table(f"{messy}/shop_events.parquet"), tmp_path / "shop_events.parquet"
     folder.mkdir()
-    for start in range(0, rows.num_rows, 500):
-        pq.write_table(rows.slice(start, 500), folder / f"{start}.parquet")
-    output = tmp_path / "output"
-    stored = stream_clean_events(spark, str(tmp_path), str(output))
-    assert_matches_sql(stored, "clean_events", messy)
+    output, starts = tmp_path / "output", range(0, rows.num_rows, 750)
+
+    def run_after(arrivals, batches):
+        for start in arrivals:
+            pq.write_table(rows.slice(start, 750), folder / f"{start}.parquet")
+        return stream_clean_events(spark, str(tmp_path), str(output), batches)
+
+    run_after(starts[:first_files], batches=3)
     assert len(list(output.glob("checkpoint/commits/[0-9]"))) == 3
-    assert not (output / "feeds").exists()
+    assert_matches_sql(run_after(starts[first_files:], batches=5), "clean_events", messy)
+    assert (output / "feeds").exists() == is_cut
 
 
 def test_an_event_waits_for_its_session_and_follows_its_first_row(spark, tmp_path):
