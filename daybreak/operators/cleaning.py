@@ -77,6 +77,10 @@ def attribute(
 
     Events without such a session are dropped, or with ``how="left"`` get a null ``session_start``.
     """
+    if "session_start" in events.columns:
+        # Prepared sessions are already cut, so doing it again would silently lose events.
+        raise ValueError("these events are already attributed; compute features from them directly")
+    events = events.drop("customer_id")
     owners = sessions.selectExpr("session_id", "customer_id", "start_time AS session_start")
     joined = lookup(events, owners, ["session_id"], "event_id", how, hot)
     return joined.select(*events.columns, "customer_id", "session_start")

@@ -2,7 +2,8 @@
 
 Quartiles, drift and predictive power all depend on the rank of every value. Each first collapses
 equal values into counts, which shrinks most features to a few hundred rows, and then ranks what is
-left with ``running_totals``, so no task ever holds a whole column.
+left with ``running_totals``, so no task ever holds a whole column. Whatever is broadcast here
+has one row per row of the report.
 """
 
 from __future__ import annotations

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,11 +60,8 @@ def validated(
     snapshots: DataFrame, run_dates: Sequence[str], customers: DataFrame
 ) -> ValidSnapshots:
     """Compute snapshots once and check them, so that the rows checked are the rows handed on."""
-    rows, expected = in_parallel(
-        snapshots.sparkSession,
-        lambda step: step(),
-        [lambda: materialize(snapshots), lambda: validation.count_customers(customers)],
-    )
+    steps = [lambda: materialize(snapshots), lambda: validation.count_customers(customers)]
+    rows, expected = in_parallel(snapshots.sparkSession, operator.call, steps)
     validation.require_valid(rows, run_dates, expected)
     return ValidSnapshots(rows, run_dates, expected)
 

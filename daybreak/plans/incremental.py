@@ -29,7 +29,7 @@ from daybreak.schema import (
     ShopTable,
     Tables,
 )
-from daybreak.scratch import scratch_folder
+from daybreak.scratch import materialize, scratch_folder
 from daybreak.session import in_parallel
 from daybreak.sources import Source, read_table, read_tables
 from daybreak.storage.keyed_table import KeyedTable
@@ -127,11 +127,11 @@ class RollingSnapshots:
         recent_sessions, recent_events = sessions.read().where(recent), events.read().where(recent)
 
         # A recent session's length depends on its older events, and a recent event's customer on
-        # its older session.
+        # its older session. Both are few but costly to find, so they are found once.
         started = recent_sessions.select("session_id")
-        earlier_events = events.covering(started).where(F.col("day") < first_day)
-        continued = recent_events.select("session_id").distinct().subtract(started)
-        other_sessions = sessions.covering(continued).where(~recent)
+        continued = materialize(recent_events.select("session_id").distinct().subtract(started))
+        searches = [events.find(started).where(F.col("day") < first_day), sessions.find(continued)]
+        earlier_events, other_sessions = in_parallel(self.spark, materialize, searches)
         return {
             CUSTOMERS: self.state[CUSTOMERS].read(),
             SESSIONS: union_all([recent_sessions, other_sessions]),

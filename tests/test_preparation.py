@@ -60,6 +60,8 @@ def test_prepared_and_rejected_rows_together_are_the_raw_rows(spark, messy, tmp_
     assert "customer_id" in prepared[EVENTS].columns
     assert ("total_usd", "double") in prepared[ORDERS].dtypes
     assert ("signup_date", "timestamp") in prepared[CUSTOMERS].dtypes
+    with pytest.raises(ValueError, match="already attributed"):
+        preparation.attribute_events(spark, folders[0])
 
 
 def test_strict_leakage_check_names_only_the_leaking_columns(spark, worked):
