@@ -1,3 +1,5 @@
+"""Tests of the library. Assertions in the shared helpers get pytest's detailed messages too."""
+
 import pytest
 
 pytest.register_assert_rewrite("tests.support")

@@ -7,7 +7,6 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from daybreak.storage import keyed_table
 from tests import shops, support
 from tests.messy import messy_tables
 
@@ -41,9 +40,3 @@ def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
 def sample() -> str:
     """The sample shop, large enough to learn a model from."""
     return support.sample_folder("sf0.01")
-
-
-@pytest.fixture
-def large_tables(monkeypatch: pytest.MonkeyPatch) -> None:
-    """Make keyed tables take the path that they take once they are large."""
-    monkeypatch.setattr(keyed_table, "SMALL_TABLE_BYTES", 0)

@@ -9,6 +9,7 @@ from daybreak import files
 from daybreak.functions.rows import constant_rows
 from daybreak.plans import incremental
 from daybreak.schema import SHOP_TABLES, struct_of
+from daybreak.storage import keyed_table
 from daybreak.storage.keyed_table import KeyedTable
 from daybreak.storage.merges import add_counts, keep_first
 from tests.messy import messy_tables
@@ -19,12 +20,11 @@ COUNTS = struct_of(id="long", total="long")
 VERSIONS = struct_of(id="long", seq="long", text="string")
 
 
-@pytest.mark.parametrize("is_large", [False, True])
+@pytest.mark.parametrize("small_table_bytes", [0, keyed_table.SMALL_TABLE_BYTES])
 def test_a_table_follows_a_plain_dictionary_through_merges_and_compactions(
-    spark, tmp_path, request, is_large
+    spark, tmp_path, monkeypatch, small_table_bytes
 ):
-    if is_large:
-        request.getfixturevalue("large_tables")
+    monkeypatch.setattr(keyed_table, "SMALL_TABLE_BYTES", small_table_bytes)
     table, expected, random = KeyedTable(spark, str(tmp_path), COUNTS, ["id"], 2), {}, Random(0)
     for number in range(6):
         steps = [(random.randrange(8), random.choice([-1, 1])) for _ in range(10)]

@@ -1,18 +1,30 @@
 """Every job that has SQL gives exactly what that SQL gives."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from daybreak.cli import jobs
-from daybreak.specs import has_specification
-from tests.support import assert_matches_sql
+from daybreak.specs import has_specification, specification
+from daybreak.storage import keyed_table
+from tests.support import assert_matches_sql, assert_same_table, run_sql
 
 SPECIFIED = [name for name in jobs() if has_specification(name)]
 
 
-@pytest.mark.usefixtures("large_tables")
+@pytest.fixture(scope="module")
+def messy_runs(request, spark, messy):
+    """Start the selected jobs side by side, since each alone leaves most cores idle."""
+    users = (item for item in request.session.items if "messy_runs" in item.fixturenames)
+    names = [item.callspec.params["name"] for item in users]
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        patch.setattr(keyed_table, "SMALL_TABLE_BYTES", 0)
+        yield {n: pool.submit(lambda job: job(spark, messy).toArrow(), jobs()[n]) for n in names}
+
+
 @pytest.mark.parametrize("name", SPECIFIED)
-def test_job_matches_its_sql_on_messy_tables(spark, messy, name):
-    assert_matches_sql(jobs()[name](spark, messy), name, messy)
+def test_job_matches_its_sql_on_messy_tables(messy_runs, messy, name):
+    assert_same_table(messy_runs[name].result(), run_sql(specification(name), messy))
 
 
 @pytest.mark.parametrize(
