@@ -24,6 +24,17 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stored(frame: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a compressed table whose readers can skip columns and rows.
+
+    Spark also knows the table's true size when it chooses a join.
+    """
+    spark = frame.sparkSession
+    folder = scratch_folder(spark, "table")
+    frame.write.parquet(folder, compression="zstd")
+    return spark.read.schema(frame.schema).parquet(folder)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame on the executors during a block. Its lineage rebuilds any part that is lost."""
@@ -46,4 +57,5 @@ def _shared_folder(spark: SparkSession) -> str:
         return named
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    return tempfile.mkdtemp(prefix="daybreak-")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="daybreak-"))
+    return context.getCheckpointDir()
