@@ -6,7 +6,6 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybreak.operators.joins import lookup
 from daybreak.scratch import stored
 
 LINKS = "id long, parent long"
@@ -24,13 +23,13 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     Each pass hangs every id on its smallest neighbour, flattens those trees, and goes on with the
     links between their roots. Passes are logarithmic in number, and each result is stored.
     """
-    links = stored(_downward(links))
-    roots = links.limit(0)
-    while not links.isEmpty():
+    links, roots = stored(_downward(links)), None
+    while True:
         trees = _flattened(stored(links.groupBy("id").agg(F.min("parent").alias("parent"))))
-        roots = stored(_moved_up(roots, "parent", trees).unionByName(trees))
-        links = stored(_downward(_moved_up(_moved_up(links, "id", trees), "parent", trees)))
-    return roots
+        roots = trees if roots is None else stored(_moved_up(roots, "parent", trees).union(trees))
+        links = stored(_downward(_moved_up(_moved_up(links, "id", trees), "parent", trees)).distinct())
+        if links.isEmpty():
+            return roots
 
 
 def spanning_links(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -51,7 +50,7 @@ def spanning_links(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, n
 def _downward(links: DataFrame) -> DataFrame:
     ends = ("id", "parent")
     proper = links.where(F.col("id") != F.col("parent"))
-    return proper.select(F.greatest(*ends), F.least(*ends)).toDF(*ends).distinct()
+    return proper.select(F.greatest(*ends), F.least(*ends)).toDF(*ends)
 
 
 def _flattened(trees: DataFrame) -> DataFrame:
@@ -64,6 +63,9 @@ def _flattened(trees: DataFrame) -> DataFrame:
 
 
 def _moved_up(links: DataFrame, end: str, trees: DataFrame) -> DataFrame:
-    """Replace one end of each link by its parent in ``trees``, if it has one."""
-    joined = lookup(links, trees.toDF(end, "above"), [end], F.struct("id", "parent"), "left")
+    """Replace one end of each link by its parent in ``trees``, if it has one.
+
+    Both sides come straight from a shuffle, so adaptive execution splits the links of a huge class.
+    """
+    joined = links.join(trees.toDF(end, "above"), end, "left")
     return joined.withColumn(end, F.coalesce("above", end)).select(*links.columns)
