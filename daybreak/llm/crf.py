@@ -100,7 +100,8 @@ def fit(
             weight_history[:, used] += by_weight**2
             chain.weights[:, used] += rate * by_weight / np.sqrt(weight_history[:, used])
             transition_history += by_transition**2
-            chain.transitions[:] += rate * by_transition / np.sqrt(transition_history)
+            # A token has dozens of features and one transition, which so needs a longer stride.
+            chain.transitions[:] += 3 * rate * by_transition / np.sqrt(transition_history)
     return chain
 
 
