@@ -27,6 +27,7 @@ from daybreak.plans import (
     reports,
 )
 from daybreak.session import build_session
+from daybreak.sources import renamed
 from daybreak.streaming import activity, events, monitors
 
 _JOB_MODULES = (
@@ -51,11 +52,14 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job and show or save its result. Returns the process's exit status."""
     options = vars(_parser().parse_args(arguments))
     job, save, variable = options.pop("job"), options.pop("save"), options.pop("source_env")
+    tables, columns = dict(options.pop("table")), dict(options.pop("column"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("daybreak").setLevel(logging.INFO)
     try:
         if variable:
             options["source"] = _environment_value(variable)
+        if tables or columns:
+            options["source"] = renamed(options["source"], tables, columns)
         result = job(build_session(), **options)
     except (ValueError, FileNotFoundError, ConvergenceError) as error:
         print(f"{job.__name__}: {error}", file=sys.stderr)
@@ -81,6 +85,15 @@ def _parser() -> argparse.ArgumentParser:
             metavar="VARIABLE",
             help="take the source from this variable, to keep a password off the command line",
         )
+        for kind, example in (("table", "shop_events=events"), ("column", "event_time=timestamp")):
+            command.add_argument(
+                f"--{kind}",
+                action="append",
+                default=[],
+                type=_name_pair,
+                metavar="OURS=YOURS",
+                help=f"the source's own name for a {kind}, such as {example}; may be repeated",
+            )
         command.add_argument("--save", metavar="FOLDER", help="write the result to a new folder")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             _add_option(command, parameter)
@@ -99,6 +112,13 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     command.add_argument(flag, default=default, help=f"default: {default}", **form)
 
 
+def _name_pair(text: str) -> tuple[str, str]:
+    ours, _, yours = text.partition("=")
+    if not ours or not yours:
+        raise argparse.ArgumentTypeError(f"{text!r} is not written OURS=YOURS")
+    return ours, yours
+
+
 def _environment_value(variable: str) -> str:
     if variable not in os.environ:
         raise ValueError(f"the variable {variable} is not set")

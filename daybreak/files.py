@@ -33,6 +33,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether an existing path is a file rather than a folder."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).isFile()
+
+
 def size(spark: SparkSession, folder: str) -> int:
     """The bytes of all files below a folder."""
     system, location = _locate(spark, folder)
@@ -47,6 +53,22 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def data_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The bytes of each file directly inside a folder, but for the hidden ones that Spark skips."""
+    system, location = _locate(spark, folder)
+    entries = system.listStatus(location) if system.exists(location) else []
+    sizes = {entry.getPath().getName(): entry.getLen() for entry in entries if entry.isFile()}
+    return {name: size for name, size in sizes.items() if not name.startswith(("_", "."))}
+
+
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Rename a file or folder. Fails if the target is taken."""
+    (system, origin), (_, destination) = _locate(spark, path), _locate(spark, target)
+    system.mkdirs(destination.getParent())
+    if system.exists(destination) or not system.rename(origin, destination):
+        raise OSError(f"cannot move {path} to {target}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
     system, location = _locate(spark, path)

@@ -54,10 +54,16 @@ def exports_of(objects: DataFrame, run_date: RunDate | None = None) -> DataFrame
     return objects.where(key.startswith(prefix) & key.rlike(_EXPORT_KEY))
 
 
+def folders_of(objects: DataFrame) -> list[str]:
+    """The dates in the keys of some exports."""
+    return [folder for (folder,) in objects.select(_folder()).distinct().collect()]
+
+
 def check_headers(exports: DataFrame) -> DataFrame:
     """Tell whether each export's header is ``ok``, ``reordered``, ``different`` or ``empty``."""
     expected, fields = F.lit(list(SNAPSHOT_COLUMNS)), F.col("fields")
-    header = F.coalesce(F.split(F.get(_lines(), 0), ","), F.array())
+    first_line = F.regexp_extract("body", r"(?s)\A(?:\r?\n)*+(.*?)(?:\r?\n|\z)", 1)
+    header = F.coalesce(F.split(F.nullif(first_line, F.lit("")), ","), F.array())
     counted = exports.select("object_key", header.alias("fields")).withColumns(
         {
             "field_count": F.size(fields),
@@ -79,8 +85,8 @@ def parse_exports(exports: DataFrame) -> DataFrame:
     """One row per non-empty line of each accepted file, and a single row per refused file.
 
     Besides the snapshot columns, which are filled only for accepted data lines, the result has
-    ``object_key``, the ``folder`` date in that key, ``line_no``, ``line`` and ``outcome``: one of
-    ``HEADER``, ``ROW``, ``FILE_REFUSALS`` and ``LINE_REFUSALS``.
+    ``object_key``, the ``folder`` date in that key, ``line_no``, any other ``line`` as text, and
+    ``outcome``: one of ``HEADER``, ``ROW``, ``FILE_REFUSALS`` and ``LINE_REFUSALS``.
     """
     first = F.get("lines", 0)
     to_read = F.when(first == _HEADER, F.col("lines")).otherwise(F.array(first))
@@ -102,6 +108,7 @@ def parse_exports(exports: DataFrame) -> DataFrame:
         # Filters cannot be pushed through a generator, where they would repeat the parsing.
         .withColumn("outcome", F.explode(F.array(outcome)))
         .withColumn("cells", F.when(F.col("outcome") == ROW, F.col("cells")))
+        .withColumn("line", F.when(F.col("outcome") != ROW, F.col("line")))
         .select("object_key", "folder", "line_no", "line", "outcome", "cells.*")
     )
 
@@ -126,7 +133,7 @@ def rows_by_folder(outcomes: DataFrame) -> DataFrame:
     """The distinct accepted rows, dated by folder; their own date is ``exported_run_date``."""
     rows = outcomes.where(F.col("outcome") == ROW)
     dated = rows.withColumns({"exported_run_date": F.col("run_date"), "run_date": F.col("folder")})
-    return dated.select(*SNAPSHOT_COLUMNS, "exported_run_date")
+    return dated.select(*SNAPSHOT_COLUMNS, "exported_run_date", F.lit(True).alias("is_compacted"))
 
 
 def compaction_report(outcomes: DataFrame, stored: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from daybreak.errors import QualityError
 from daybreak.functions.times import RunDate
 from daybreak.operators import exports
 from daybreak.schema import EXPORT_FILES, EXPORT_RECEIPTS
-from daybreak.scratch import materialize, scratch_folder
+from daybreak.scratch import materialize, scratch_folder, stored
 from daybreak.sources import Source, read_table
 from daybreak.storage.snapshots import SnapshotStore
 
@@ -31,7 +31,7 @@ def read_snapshot_csv(
 
     Files and lines that would misalign or corrupt columns go to ``refused``, with the reason.
     """
-    parsed = exports.parse_exports(_exports(spark, source, run_date))
+    parsed = stored(exports.parse_exports(_exports(spark, source, run_date)))
     quarantine = files.join(output or scratch_folder(spark, "exports"), "refused")
     exports.refusals(parsed).write.mode("overwrite").parquet(quarantine)
     return exports.accepted_rows(parsed)
@@ -63,8 +63,8 @@ def compact_exports(spark: SparkSession, source: Source, output: str | None = No
     store.write(exports.rows_by_folder(outcomes), few_files=True)
 
     exported = {folder for (folder,) in outcomes.select("folder").distinct().collect()}
-    stored = store.read(exported.intersection(store.dates()))
-    report = materialize(exports.compaction_report(outcomes, stored))
+    written = store.read(exported.intersection(store.dates()))
+    report = materialize(exports.compaction_report(outcomes, written))
     if wrong := sorted(r.run_date for r in report.collect() if r.rows_written != r.rows_expected):
         raise QualityError(f"the stored rows do not match the exports of {', '.join(wrong)}")
     return report.drop("rows_expected")

@@ -7,9 +7,12 @@ from daybreak.sources.tables import (
     Source,
     conform,
     load_table,
+    open_published,
     open_source,
     read_table,
     read_tables,
+    renamed,
+    require_integer_ids,
 )
 
 __all__ = [
@@ -19,7 +22,10 @@ __all__ = [
     "Source",
     "conform",
     "load_table",
+    "open_published",
     "open_source",
     "read_table",
     "read_tables",
+    "renamed",
+    "require_integer_ids",
 ]

@@ -13,6 +13,7 @@ from pyspark.sql.types import IntegralType, StructType
 
 from daybreak.errors import SourceError
 from daybreak.schema import Table
+from daybreak.sources.folder import with_library_names
 
 _POSTGRES_PORT = 5432
 
@@ -79,7 +80,7 @@ class Database:
         except (Py4JJavaError, PySparkException) as error:
             raise SourceError(f"cannot read table {name}: {self._redacted(error)}") from None
         rows = self._reader(spark).load(dbtable=name, **ranges)
-        return rows.withColumnsRenamed({theirs: ours for ours, theirs in self.column_names.items()})
+        return with_library_names(rows, self.column_names)
 
     def _reader(self, spark: SparkSession) -> DataFrameReader:
         # Without a fetch size PostgreSQL sends a whole range at once. Without the naive type,

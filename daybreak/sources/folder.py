@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -12,33 +13,64 @@ from daybreak import files
 from daybreak.errors import SourceError
 from daybreak.schema import Table
 
+# By default a stream ignores a new file whose time stamp is a week older than the newest one.
+_FOREVER = "36500d"
+
 
 @dataclass(frozen=True)
 class Folder:
-    """A folder of Parquet tables on any file system that Spark can reach."""
+    """A folder of Parquet tables on any file system that Spark can reach.
+
+    Attributes:
+        table_names: the folder's name for a table, where it differs from the library's.
+        column_names: the files' name for a column, where it differs from the library's.
+    """
 
     path: str
+    table_names: Mapping[str, str] = field(default_factory=dict)
+    column_names: Mapping[str, str] = field(default_factory=dict)
 
     def location(self, table: Table) -> str:
         """Where a table's files are."""
-        return files.join(self.path, f"{table.name}.parquet")
+        return files.join(self.path, f"{self.table_names.get(table.name, table.name)}.parquet")
 
     def load(self, spark: SparkSession, table: Table) -> DataFrame:
-        """Read every column of a table, with naive timestamps taken as UTC."""
+        """Read every column of a table under the library's names, naive timestamps as UTC."""
+        reader = spark.read.schema(self._schema(spark, table))
+        return with_library_names(reader.parquet(self.location(table)), self.column_names)
+
+    def stream(self, spark: SparkSession, table: Table, files_per_batch: int) -> DataFrame:
+        """Like ``load``, but as a stream of the files that are there or arrive."""
+        reader, location = spark.readStream.schema(self._schema(spark, table)), self.location(table)
+        if files.is_file(spark, location):
+            # A stream takes a folder or a pattern, so a lone file is named by a pattern.
+            location = f"{location[:-1]}[{location[-1]}]"
+        rows = reader.option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", _FOREVER)
+        return with_library_names(rows.parquet(location), self.column_names)
+
+    def save(self, table: Table, rows: DataFrame) -> None:
+        """Write a table, replacing its earlier content."""
+        rows.write.mode("overwrite").parquet(self.location(table))
+
+    def _schema(self, spark: SparkSession, table: Table) -> StructType:
         location = self.location(table)
         try:
             stored = spark.read.parquet(location).schema
         except AnalysisException as error:
             raise SourceError(f"cannot read table {table.name} at {location}") from error
         # Asking the reader for instants reinterprets the stored microseconds at no cost.
-        fields = [
-            StructField(field.name, TimestampType())
-            if isinstance(field.dataType, TimestampNTZType)
-            else field
-            for field in stored
-        ]
-        return spark.read.schema(StructType(fields)).parquet(location)
+        return StructType(
+            [
+                StructField(column.name, TimestampType())
+                if isinstance(column.dataType, TimestampNTZType)
+                else column
+                for column in stored
+            ]
+        )
 
-    def save(self, table: Table, rows: DataFrame) -> None:
-        """Write a table, replacing its earlier content."""
-        rows.write.mode("overwrite").parquet(self.location(table))
+
+def with_library_names(rows: DataFrame, column_names: Mapping[str, str]) -> DataFrame:
+    """Rename a source's columns. A mapped column wins over one that had the library's name."""
+    ours = {theirs: name for name, theirs in column_names.items() if theirs in rows.columns}
+    kept = rows.drop(*(name for name in ours.values() if name not in ours))
+    return kept.toDF(*(ours.get(name, name) for name in kept.columns)) if ours else rows

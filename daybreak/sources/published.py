@@ -3,38 +3,70 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybreak import files
 from daybreak.errors import SourceError
-from daybreak.schema import EXPORT_FILES, SNAPSHOT_ARCHIVE, SNAPSHOT_RERUN, Table
-from daybreak.storage.snapshots import SnapshotStore
+from daybreak.functions.rows import constant_rows
+from daybreak.schema import EXPORT_FILES, EXPORT_RECEIPTS, SNAPSHOT_ARCHIVE, SNAPSHOT_RERUN, Table
+from daybreak.storage.snapshots import SnapshotStore, VersionedStore
 
 
 @dataclass(frozen=True)
 class Published:
-    """Offers a store's rows as an archive of snapshots, and its files as the export bucket."""
+    """Offers a store's rows as an archive of snapshots, and its files and receipts as exports."""
 
     root: str
 
-    def load(self, spark: SparkSession, table: Table) -> DataFrame:
-        """Read the store in the shape of one of those tables."""
+    def store(self, spark: SparkSession) -> SnapshotStore:
+        """The store itself. Raises ``SourceError`` if there is none."""
         if not files.exists(spark, self.root):
             raise SourceError(f"there is no folder at {self.root}")
+        return SnapshotStore.existing(spark, self.root, "csv")
+
+    def load(self, spark: SparkSession, table: Table) -> DataFrame:
+        """Read the store in the shape of one of those tables."""
+        store = self.store(spark)
         if table is EXPORT_FILES:
-            return self._objects(spark)
+            return _objects(store)
+        if table is EXPORT_RECEIPTS:
+            return _receipts(store)
         if table in (SNAPSHOT_ARCHIVE, SNAPSHOT_RERUN):
-            return SnapshotStore.existing(spark, self.root).archive()
+            return store.archive()
         raise SourceError(f"published snapshots do not include the table {table.name}")
 
-    def _objects(self, spark: SparkSession) -> DataFrame:
-        # A file is opened only if its body is used. Spark skips empty files and hidden names.
-        prefix = files.join(files.qualified(spark, self.root), "")
-        found = spark.read.format("binaryFile").load(self.root, recursiveFileLookup=True)
-        return found.select(
-            F.substr("path", F.lit(len(prefix) + 1)).alias("object_key"),
-            F.col("content").cast("string").alias("body"),
-            F.col("length").alias("size_bytes"),
-        )
+
+def _objects(store: SnapshotStore) -> DataFrame:
+    """The files that readers get, hidden names apart. One is opened only if its body is used."""
+    spark, prefix = store.spark, files.join(files.qualified(store.spark, store.root), "")
+    is_versioned = isinstance(store, VersionedStore)
+    folders = list(map(store.location, store.dates())) if is_versioned else [store.root]
+    folders = [folder for folder in folders if files.exists(spark, folder)]
+    found = spark.read.format("binaryFile").load(folders, recursiveFileLookup=True)
+    filled = found.select(
+        F.substr("path", F.lit(len(prefix) + 1)).alias("object_key"),
+        F.col("content").cast("string").alias("body"),
+        F.col("length").alias("size_bytes"),
+    )
+    # Spark lists a file without bytes, but gives no row for it.
+    paths = (unquote(urlsplit(address).path) for address in found.inputFiles())
+    keys = [(path.removeprefix(urlsplit(prefix).path),) for path in paths]
+    empty = constant_rows(spark, keys, "object_key string").join(filled, "object_key", "left_anti")
+    objects = filled.union(empty.selectExpr("object_key", "''", "0"))
+    return objects.withColumn("object_key", F.regexp_replace("object_key", "^_versions/[^/]+/", ""))
+
+
+def _receipts(store: SnapshotStore) -> DataFrame:
+    """One receipt per published file, with the rows that verification found in it."""
+    if store.file_format != "csv":
+        raise SourceError("only CSV files are exports; check other stores with audit_snapshot_store")
+    claims = (
+        (day, rows, f"run_date={day}/{name}")
+        for day, receipt in store.receipts().items()
+        for name, rows in sorted(receipt.file_rows.items())
+    )
+    numbered = [(number, *claim) for number, claim in enumerate(claims, start=1)]
+    return constant_rows(store.spark, numbered, EXPORT_RECEIPTS.schema)

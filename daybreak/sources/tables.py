@@ -4,10 +4,19 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampNTZType, TimestampType
+from pyspark.sql.types import (
+    BinaryType,
+    DataType,
+    IntegralType,
+    LongType,
+    StringType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 from daybreak.errors import SourceError
 from daybreak.functions.numbers import nan_to_null
@@ -41,11 +50,34 @@ def open_source(source: Source) -> Folder | Database | Published:
     return Database.from_address(address) if _DATABASE_ADDRESS.match(address) else Folder(address)
 
 
+def open_published(source: Source) -> Published:
+    """A source that can only be a snapshot store, so that its path alone may name it."""
+    origin = open_source(source)
+    if isinstance(origin, Database):
+        raise SourceError("a database is not a snapshot store")
+    return Published(origin.path) if isinstance(origin, Folder) else origin
+
+
+def renamed(
+    source: Source, table_names: Mapping[str, str], column_names: Mapping[str, str]
+) -> Folder | Database:
+    """A folder or database that has its own names for some of the library's tables and columns."""
+    origin = open_source(source)
+    if isinstance(origin, Published):
+        raise SourceError("the names in a snapshot store are fixed")
+    return replace(origin, table_names=table_names, column_names=column_names)
+
+
 def load_table(spark: SparkSession, source: Source, table: Table) -> DataFrame:
-    """Read a table with its stored types. Raises ``SourceError`` if it or a column is absent."""
-    rows = open_source(source).load(spark, table)
-    absent = [name for name in table.required if name not in rows.columns]
-    if absent:
+    """Read a table with its stored types.
+
+    Raises ``SourceError`` if it is absent, or a column that is required or was given another name.
+    """
+    origin = open_source(source)
+    rows = origin.load(spark, table)
+    theirs = {} if isinstance(origin, Published) else origin.column_names
+    expected = [name for name in table.schema.names if name in table.required or name in theirs]
+    if absent := [theirs.get(name, name) for name in expected if name not in rows.columns]:
         raise SourceError(f"table {table.name} lacks required columns: {', '.join(absent)}")
     return rows
 
@@ -63,14 +95,28 @@ def read_tables(
 ) -> Tables:
     """Read several raw shop tables, by default all four."""
     frames = in_parallel(spark, lambda table: read_table(spark, source, table), tables)
-    return dict(zip(tables, frames))
+    raw = dict(zip(tables, frames))
+    for table, rows in raw.items():
+        if table.parent in raw:
+            key = table.parent.key
+            if rows.schema[key].dataType != raw[table.parent].schema[key].dataType:
+                raise SourceError(f"{key} is text in only one of {table} and {table.parent}")
+    return raw
+
+
+def require_integer_ids(rows: DataFrame, table: ShopTable) -> DataFrame:
+    """The same rows, for a job that stores them by ranges of ids; a ``SourceError`` for text ids."""
+    if text := [name for name in table.ids if rows.schema[name].dataType != LongType()]:
+        raise SourceError(f"incremental jobs and streams need integers in {', '.join(text)}")
+    return rows
 
 
 def conform(rows: DataFrame, table: Table) -> DataFrame:
     """Bring a table's columns to their declared types; undeclared ones come along as they are.
 
     A shop table's time and amount are left for cleaning to parse, since bad values are expected
-    there and have to be counted.
+    there and have to be counted. Ids that are text or bytes are opaque, and stay or become text. Any
+    other value that does not fit its type fails the job, under any session setting.
     """
     parsed_later = (table.time, table.amount) if isinstance(table, ShopTable) else ()
     conversions = {}
@@ -83,6 +129,16 @@ def conform(rows: DataFrame, table: Table) -> DataFrame:
             continue
         if naive or isinstance(declared, TimestampType):
             conversions[field.name] = utc_time(F.col(field.name), stored)
-        else:
-            conversions[field.name] = nan_to_null(F.col(field.name), stored).cast(declared)
+        elif not field.name.endswith("_id") or not isinstance(stored, (StringType, BinaryType)):
+            conversions[field.name] = _converted(field.name, stored, declared)
+        elif isinstance(stored, BinaryType):
+            conversions[field.name] = F.hex(field.name)
     return rows.withColumns(conversions) if conversions else rows
+
+
+def _converted(name: str, stored: DataType, declared: DataType) -> Column:
+    value = nan_to_null(F.col(name), stored)
+    if isinstance(stored, IntegralType) and declared == LongType():
+        return value.cast(declared)
+    refusal = F.raise_error(f"{name} holds a value that is no {declared.simpleString()}")
+    return F.when(value.isNotNull(), F.coalesce(value.try_cast(declared), refusal))

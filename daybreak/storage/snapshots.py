@@ -1,28 +1,41 @@
-"""Snapshots stored as ``<root>/run_date=<date>/``, with a receipt in each finished folder."""
+"""Stores of dated snapshots. New files are verified before any reader gets them.
+
+    <root>/run_date=<date>/                  the files of a date, and its receipt
+    <root>/_versions/<id>/run_date=<date>/   files that are not, or no longer, in that place
+    <root>/_history/run_date=<date>/         in a versioned store: which version is the current one
+"""
 
 from __future__ import annotations
 
 import json
 import logging
+import uuid
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from daybreak import files
 from daybreak.errors import QualityError
 from daybreak.functions.rows import no_rows
-from daybreak.schema import SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
+from daybreak.schema import SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA, struct_of
+from daybreak.storage.journal import Journal, read_json
 
 log = logging.getLogger(__name__)
 
 _FORMATS = ("parquet", "csv")
 _FOLDER_PREFIX = "run_date="
 
-# Kept inside the date's folder, so replacing the data also withdraws its receipt.
+# Kept inside the date's folder, so that the data and its receipt are replaced together.
 _RECEIPT_NAME = "_receipt.json"
 
+# Compacted exports are filed by their folder, and keep the date that their line gave.
+_OWN_LABEL = struct_of(exported_run_date="string", is_compacted="boolean")
+_ORIGIN = struct_of(folder="string", file_name="string")
+
 
 @dataclass(frozen=True)
 class ValidSnapshots:
@@ -35,17 +48,22 @@ class ValidSnapshots:
 
 @dataclass(frozen=True)
 class Receipt:
-    """What a publication stored for one date."""
+    """What a publication stored for one date. ``file_rows`` is filled in by verification."""
 
     run_date: str
     rows: int
     location: str
     attempt: int = 1
+    id_type: str = "bigint"
+    file_rows: dict[str, int] = field(default_factory=dict, compare=False)
 
 
 @dataclass(frozen=True)
 class SnapshotStore:
-    """A folder of dated snapshots in ``parquet`` or ``csv``. One writer per date at a time."""
+    """A folder of dated snapshots in ``parquet`` or ``csv``. One writer per date at a time.
+
+    Any tool can read a date's folder. It is replaced by two renames, between which it is absent.
+    """
 
     spark: SparkSession
     root: str
@@ -55,50 +73,82 @@ class SnapshotStore:
         if self.file_format not in _FORMATS:
             raise ValueError(f"snapshots are stored as parquet or csv, not {self.file_format!r}")
 
-    @classmethod
-    def existing(cls, spark: SparkSession, root: str) -> SnapshotStore:
-        """The store at ``root``, in the format that its files have."""
-        store = cls(spark, root)
-        names = (n for day in store.dates() for n in files.list_names(spark, store.location(day)))
-        suffixes = (name.rpartition(".")[2] for name in names)
-        return cls(spark, root, next((s for s in suffixes if s in _FORMATS), store.file_format))
+    @staticmethod
+    def existing(spark: SparkSession, root: str, file_format: str = "parquet") -> SnapshotStore:
+        """The store at ``root``, of the kind that it is and in the format of its files, if any."""
+        is_versioned = files.exists(spark, files.join(root, "_history"))
+        store = (VersionedStore if is_versioned else SnapshotStore)(spark, root)
+        suffixes = (name.rpartition(".")[2] for day in store.dates() for name in store.sizes(day))
+        return replace(store, file_format=next((s for s in suffixes if s in _FORMATS), file_format))
 
     def location(self, run_date: str) -> str:
         """The folder of one date."""
-        return files.join(self.root, f"{_FOLDER_PREFIX}{run_date}")
+        return _dated(self.root, run_date)
 
     def dates(self) -> list[str]:
         """The dates that have a folder, finished or not."""
-        names = files.list_names(self.spark, self.root)
-        return [n.removeprefix(_FOLDER_PREFIX) for n in names if n.startswith(_FOLDER_PREFIX)]
+        return _dates_in(self.spark, self.root)
+
+    def sizes(self, run_date: str) -> dict[str, int]:
+        """The bytes of each data file of a date, empty ones included."""
+        return files.data_sizes(self.spark, self.location(run_date))
+
+    def receipt(self, run_date: str) -> Receipt | None:
+        """The receipt of a date, unless it is unfinished."""
+        location = self.location(run_date)
+        path = files.join(location, _RECEIPT_NAME)
+        stated = files.exists(self.spark, path) and read_json(self.spark, path)
+        return Receipt(**stated | {"location": location}) if stated else None
 
     def receipts(self) -> dict[str, Receipt]:
         """The receipts of the finished dates."""
-        found = {run_date: self._receipt(run_date) for run_date in self.dates()}
-        return {run_date: receipt for run_date, receipt in found.items() if receipt}
+        return {day: receipt for day in self.dates() if (receipt := self.receipt(day))}
 
     def publish(self, snapshots: ValidSnapshots, attempt: int = 1) -> list[Receipt]:
-        """Write the snapshots, read them back to verify them, and only then issue receipts."""
+        """Write the snapshots aside, verify them there, and only then let them replace their dates."""
+        return self.release(self.stage(snapshots, attempt))
+
+    def stage(self, snapshots: ValidSnapshots, attempt: int = 1) -> list[Receipt]:
+        """Write the snapshots where no reader looks, and say what should be there."""
         if snapshots.customers == 0:
             raise QualityError("a snapshot without rows is not published")
-        self.write(snapshots.rows, few_files=len(snapshots.run_dates) > 1)
-        receipts = [
-            Receipt(run_date, snapshots.customers, self.location(run_date), attempt)
+        id_type = snapshots.rows.schema["customer_id"].dataType.simpleString()
+        if self._id_type(set(self.dates()) - set(snapshots.run_dates), id_type) != id_type:
+            raise QualityError(f"the other dates in {self.root} do not have {id_type} ids")
+        version = SnapshotStore(self.spark, self._new_version(), self.file_format)
+        version.write(snapshots.rows, few_files=len(snapshots.run_dates) > 1)
+        return [
+            Receipt(run_date, snapshots.customers, version.location(run_date), attempt, id_type)
             for run_date in snapshots.run_dates
         ]
-        self.verify(receipts)
+
+    def release(self, staged: Sequence[Receipt]) -> list[Receipt]:
+        """Verify all staged dates, and then hand each to the readers."""
+        receipts = [self._switch_to(receipt) for receipt in self.verify(staged)]
         for receipt in receipts:
-            path = files.join(receipt.location, _RECEIPT_NAME)
-            files.write_text(self.spark, path, json.dumps(asdict(receipt)))
             log.info("published %d rows to %s", receipt.rows, receipt.location)
         return receipts
 
+    def verify(self, receipts: Sequence[Receipt]) -> list[Receipt]:
+        """Raise unless each receipt's folder exists, is not empty and has the rows it claims."""
+        rows = self._load([receipt.location for receipt in receipts], receipts[0].id_type)
+        counts = defaultdict(dict)
+        for run_date, name, count in rows.groupBy(*_ORIGIN.names).count().collect():
+            counts[run_date][name] = count
+        for receipt in receipts:
+            found = sum(counts[receipt.run_date].values())
+            if found == 0:
+                raise QualityError(f"the snapshot at {receipt.location} is empty")
+            if found != receipt.rows:
+                raise QualityError(f"{receipt.location} has {found} rows, not {receipt.rows}")
+        return [replace(receipt, file_rows=counts[receipt.run_date]) for receipt in receipts]
+
     def write(self, rows: DataFrame, few_files: bool = False) -> None:
-        """Replace, as a whole, each date that occurs in ``rows``; other dates are not touched.
+        """Replace each date that occurs in ``rows``, unverified and without a receipt.
 
-        Spark stages the new files and swaps them in at the end, so a write that fails on the way
-        leaves the old ones in place. Every task writes a file for every date, unless ``few_files``
-        asks for a shuffle that gathers a small date in one task and splits a large one over many.
+        A write that fails on the way leaves the old files in place. Every task writes a file for
+        every date, unless ``few_files`` asks for a shuffle that gathers a small date in one task and
+        splits a large one over many.
         """
         if few_files:
             rows = rows.hint("rebalance", "run_date")
@@ -106,60 +156,135 @@ class SnapshotStore:
             # Spark leaves a partition column out of the files, but each CSV file has to stand on
             # its own. So it gets a copy whose name the writer trims back to "run_date".
             rows = rows.withColumnRenamed("run_date", "run_date ")
-            rows = rows.withColumn("run_date", F.col("run_date "))
+            rows = rows.withColumns({"run_date": F.col("run_date "), "customer_id": _exact_id(rows)})
+        is_new = not files.exists(self.spark, self.root)
         rows.write.save(
             self.root,
             format=self.file_format,
-            mode="overwrite",
+            mode="errorifexists" if is_new else "overwrite",
             partitionBy="run_date",
             partitionOverwriteMode="dynamic",
             header=True,
+            escape='"',
+            ignoreLeadingWhiteSpace=False,
             ignoreTrailingWhiteSpace=True,
         )
 
     def read(self, run_dates: Iterable[str] | None = None) -> DataFrame:
         """The rows of the given dates, by default all. An absent date is a FileNotFoundError."""
-        stored = self.dates()
-        wanted = stored if run_dates is None else sorted(set(run_dates))
-        absent = [self.location(run_date) for run_date in wanted if run_date not in stored]
-        if absent:
+        wanted = self.dates() if run_dates is None else sorted(set(run_dates))
+        rows = self._load(list(map(self.location, wanted)), self._id_type(wanted))
+        return rows.select(*SNAPSHOT_COLUMNS)
+
+    def archive(self, strict: bool = True) -> DataFrame:
+        """All rows with ``folder_date``, the date they are stored under, and the label they came with.
+
+        Unless ``strict``, CSV headers are not checked and a field that cannot be read is null.
+        """
+        dates = self.dates()
+        rows = self._load(list(map(self.location, dates)), self._id_type(dates), strict)
+        label = F.when(F.col("is_compacted"), F.col("exported_run_date")).otherwise(F.col("run_date"))
+        dated = rows.withColumns({"folder_date": F.col("folder").try_cast("date"), "run_date": label})
+        return dated.select("folder_date", *SNAPSHOT_COLUMNS)
+
+    def _switch_to(self, verified: Receipt) -> Receipt:
+        receipt = replace(verified, location=self.location(verified.run_date))
+        path = files.join(verified.location, _RECEIPT_NAME)
+        files.write_text(self.spark, path, json.dumps(asdict(receipt)))
+        if files.exists(self.spark, receipt.location):
+            files.move(self.spark, receipt.location, _dated(self._new_version(), receipt.run_date))
+        files.move(self.spark, verified.location, receipt.location)
+        return receipt
+
+    def _new_version(self) -> str:
+        return files.join(self.root, "_versions", uuid.uuid4().hex)
+
+    def _id_type(self, run_dates: Iterable[str], otherwise: str = "bigint") -> str:
+        return next((r.id_type for r in map(self.receipt, run_dates) if r), otherwise)
+
+    def _load(self, folders: Sequence[str], id_type: str, strict: bool = True) -> DataFrame:
+        """The rows in some dated folders, with their own label and where each comes from."""
+        if absent := [folder for folder in folders if not files.exists(self.spark, folder)]:
             raise FileNotFoundError(f"no snapshot at {', '.join(absent)}")
-        if not wanted:
-            return no_rows(self.spark, SNAPSHOT_SCHEMA)
+        columns = [*StructType.fromDDL(f"customer_id {id_type}"), *SNAPSHOT_SCHEMA[1:]]
+        if not folders:
+            return no_rows(self.spark, StructType([*columns, *_OWN_LABEL, *_ORIGIN]))
 
-        reader, paths = self.spark.read.schema(SNAPSHOT_SCHEMA), list(map(self.location, wanted))
-        if self.file_format == "parquet":
-            return reader.option("basePath", self.root).parquet(*paths).select(*SNAPSHOT_COLUMNS)
+        folder = F.regexp_extract("_metadata.file_path", f".*/{_FOLDER_PREFIX}([^/]*)/", 1)
+        origin = {"folder": folder, "file_name": F.col("_metadata.file_name")}
         # Taking run_date from the folder name as well as from the file would shift the columns.
-        return reader.csv(
-            paths, header=True, enforceSchema=False, mode="FAILFAST", recursiveFileLookup=True
+        reader = self.spark.read.option("recursiveFileLookup", True)
+        if self.file_format == "parquet":
+            rows = reader.schema(StructType([*columns, *_OWN_LABEL])).parquet(*folders)
+            return rows.withColumns({**origin, "run_date": folder})
+        mode = "FAILFAST" if strict else "PERMISSIVE"
+        rows = reader.csv(
+            folders, StructType(columns), header=True, escape='"', enforceSchema=not strict, mode=mode
         )
+        return rows.withColumns(origin | {c.name: F.lit(None).cast(c.dataType) for c in _OWN_LABEL})
+
+
+class VersionedStore(SnapshotStore):
+    """A store for object storage: files stay where they were written, and nothing is renamed.
+
+    Each date has a journal whose latest entry lists its published versions, the current one last.
+    Publishing or rolling back adds one entry, so a reader always gets exactly one whole version.
+    """
+
+    def location(self, run_date: str) -> str:
+        receipt = self.receipt(run_date)
+        return receipt.location if receipt else super().location(run_date)
+
+    def dates(self) -> list[str]:
+        return sorted({*super().dates(), *_dates_in(self.spark, files.join(self.root, "_history"))})
+
+    def receipt(self, run_date: str) -> Receipt | None:
+        return next(reversed(self.versions(run_date)), None)
+
+    def versions(self, run_date: str) -> list[Receipt]:
+        """The receipts of a date's versions, oldest first. One from a plain store is the first."""
+        entry = self._journal(run_date).latest()
+        if entry is None:
+            plain = SnapshotStore(self.spark, self.root).receipt(run_date)
+            return [plain] if plain else []
+        receipts = (Receipt(**stated) for stated in entry["versions"])
+        return [replace(r, location=files.join(self.root, r.location)) for r in receipts]
+
+    def roll_back(self, run_date: str) -> Receipt:
+        """Give readers the version before the current one again, if it still passes verification."""
+        earlier = self.versions(run_date)[:-1]
+        if not earlier:
+            raise FileNotFoundError(f"{self.root} has no earlier version of {run_date}")
+        self.verify(earlier[-1:])
+        self._record(earlier)
+        return earlier[-1]
+
+    def _switch_to(self, verified: Receipt) -> Receipt:
+        self._record([*self.versions(verified.run_date), verified])
+        return verified
+
+    def _record(self, versions: Sequence[Receipt]) -> None:
+        prefix = files.join(self.root, "")
+        relative = [asdict(replace(r, location=r.location.removeprefix(prefix))) for r in versions]
+        self._journal(versions[-1].run_date).append({"versions": relative})
+
+    def _journal(self, run_date: str) -> Journal:
+        return Journal(self.spark, _dated(files.join(self.root, "_history"), run_date))
+
+
+def _dated(root: str, run_date: str) -> str:
+    return files.join(root, f"{_FOLDER_PREFIX}{run_date}")
+
+
+def _dates_in(spark: SparkSession, root: str) -> list[str]:
+    names = files.list_names(spark, root)
+    return [name.removeprefix(_FOLDER_PREFIX) for name in names if name.startswith(_FOLDER_PREFIX)]
 
-    def archive(self) -> DataFrame:
-        """All rows with ``folder_date``, the date they are stored under, whatever their label."""
-        if self.file_format == "parquet" or not self.dates():
-            folder = F.col("run_date")
-        else:
-            folder = F.regexp_extract("_metadata.file_path", f".*/{_FOLDER_PREFIX}([^/]*)/", 1)
-        return self.read().select(folder.cast("date").alias("folder_date"), *SNAPSHOT_COLUMNS)
-
-    def verify(self, receipts: Sequence[Receipt]) -> None:
-        """Raise unless each receipt's date is stored, is not empty and has the rows it claims."""
-        rows = self.read(receipt.run_date for receipt in receipts)
-        counts = dict(rows.groupBy("run_date").count().collect())
-        for receipt in receipts:
-            found = counts.get(receipt.run_date, 0)
-            if found == 0:
-                raise QualityError(f"the snapshot at {receipt.location} is empty")
-            if found != receipt.rows:
-                raise QualityError(f"{receipt.location} has {found} rows, not {receipt.rows}")
 
-    def _receipt(self, run_date: str) -> Receipt | None:
-        path = files.join(self.location(run_date), _RECEIPT_NAME)
-        if not files.exists(self.spark, path):
-            return None
-        try:
-            return Receipt(**json.loads(files.read_text(self.spark, path)))
-        except json.JSONDecodeError:
-            log.warning("the receipt at %s is cut short, so its date counts as unfinished", path)
-            return None
+def _exact_id(rows: DataFrame) -> Column:
+    """The customer's id, but an error for a text that the CSV files would not give back unchanged."""
+    value = F.col("customer_id")
+    if dict(rows.dtypes)["customer_id"] != "string":
+        return value
+    refusal = F.raise_error("an id ends in white space or holds a line break; publish as Parquet")
+    return F.when(value.rlike(r"[\r\n]|[\x00-\x20]\z"), refusal).otherwise(value)

@@ -3,7 +3,7 @@
 import pytest
 
 from daybreak.errors import QualityError
-from daybreak.plans import exports
+from daybreak.plans import audits, exports
 from daybreak.plans.publishing import publish_snapshot
 from daybreak.schema import EXPORT_FILES, EXPORT_RECEIPTS, SNAPSHOT_COLUMNS
 from tests.shops import write_tables
@@ -61,6 +61,8 @@ def test_compacting_again_leaves_one_file_per_date_with_the_same_rows(spark, tmp
         assert sorted(path.parent.name for path in output.rglob("*.parquet")) == [JULY, AUGUST]
     august = spark.read.parquet(str(output / AUGUST))
     assert rows_of(august, "customer_id", "exported_run_date") == [(5, "mislabelled")]
+    audit = audits.feature_consistency_audit(spark, f"published:{output}")
+    assert rows_of(audit.where("rule_name = 'date_label'"), "violations") == [(0,), (1,)]
 
 
 @pytest.mark.parametrize(
@@ -90,3 +92,32 @@ def test_the_strict_reader_accepts_what_the_publisher_writes(spark, worked, tmp_
     stock = exports.list_snapshots(spark, source)
     assert rows_of(stock, "run_date", "file_count") == [("2025-10-01", 1)]
     assert "content" not in plan_of(stock)
+
+
+def test_a_file_without_bytes_in_a_real_folder_is_seen_by_every_check(spark, tmp_path):
+    folder = tmp_path / "the bucket" / JULY
+    folder.mkdir(parents=True)
+    (folder / "a.csv").write_text(sound := f"{HEADER}\n{line('1')}\n")
+    (folder / "b é+%20.csv").touch()
+    source, empty = f"published:{folder.parent}", f"{JULY}/b é+%20.csv"
+    assert rows_of(exports.list_snapshots(spark, source)) == [("2023-07-01", 2, len(sound), 1)]
+    headers = exports.check_export_columns(spark, source)
+    assert rows_of(headers, "object_key", "status") == [(f"{JULY}/a.csv", "ok"), (empty, "empty")]
+    assert rows_of(exports.compact_exports(spark, source)) == [("2023-07-01", 1, 1, 0, 0, 1, 1.0)]
+    assert exports.read_snapshot_csv(spark, source, output=str(tmp_path)).count() == 1
+    refused = spark.read.parquet(str(tmp_path / "refused"))
+    assert rows_of(refused, "object_key", "reason") == [(empty, "empty_file")]
+
+
+def test_the_receipts_of_a_real_store_tell_an_emptied_file_from_a_lost_one(spark, worked, tmp_path):
+    def verdict():
+        report = exports.verify_saved_snapshots(spark, f"published:{tmp_path}")
+        return rows_of(report, "rows_found", "status")
+
+    publish_snapshot(spark, worked, output=str(tmp_path))
+    assert verdict() == [(4, "ok")]
+    (path,) = tmp_path.glob("run_date=*/*.csv")
+    path.write_bytes(b"")
+    assert verdict() == [(0, "empty_object")]
+    path.unlink()
+    assert verdict() == [(None, "not_found")]
