@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybreak.functions.numbers import dollar_amount
-from daybreak.functions.times import RunDate, cutoff, utc_day, utc_time
+from daybreak.functions.times import RunDate, cutoff, day_start, utc_day, utc_time
 from daybreak.operators.joins import hot_keys, lookup
 from daybreak.schema import ACTIVITY_TABLES, EVENTS, SESSIONS, ShopTable, Tables
 
@@ -40,7 +40,7 @@ def dated_rows(raw: DataFrame, table: ShopTable) -> DataFrame:
 
 
 def first_per_key(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str] = ("seq",)
+    rows: DataFrame, key: Sequence[str], order: Sequence[Column | str] = ("seq",)
 ) -> DataFrame:
     """Keep, whole, the row of each key that is lowest by ``order``.
 
@@ -86,7 +86,13 @@ def attribute(
     return joined.select(*events.columns, "customer_id", "session_start")
 
 
-def prepare(raw: Tables, run_date: RunDate | None = None, *, assume_unique: bool = False) -> Tables:
+def prepare(
+    raw: Tables,
+    run_date: RunDate | None = None,
+    *,
+    assume_unique: bool = False,
+    detail_from: int | None = None,
+) -> Tables:
     """Clean the given tables, attribute the events and drop activity from ``run_date`` on.
 
     Args:
@@ -94,12 +100,17 @@ def prepare(raw: Tables, run_date: RunDate | None = None, *, assume_unique: bool
         run_date: without one, nothing is cut.
         assume_unique: skip deduplication, the largest shuffle, for tables whose ids are enforced.
             Time filters then reach the scan.
+        detail_from: the number of the first day whose events are needed one by one. Earlier ones
+            only tell how long a session is, so each session keeps just its first and last time.
     """
     tidy = usable_rows if assume_unique else clean
     tables = {table: tidy(rows, table) for table, rows in raw.items()}
     if EVENTS in tables:
-        hot = hot_keys(raw[EVENTS], ["session_id"])
-        tables[EVENTS] = attribute(tables[EVENTS], tables[SESSIONS], hot=hot)
+        events, counted = tables[EVENTS], raw[EVENTS]
+        if detail_from is not None:
+            events = _with_outlined_past(events, detail_from, run_date)
+            counted = counted.where(row_time(counted, EVENTS) >= day_start(detail_from))
+        tables[EVENTS] = attribute(events, tables[SESSIONS], hot=hot_keys(counted, ["session_id"]))
     if run_date is None:
         return tables
     return {table: rows.where(~is_future(table, run_date)) for table, rows in tables.items()}
@@ -114,3 +125,19 @@ def forbid_future(rows: DataFrame, table: ShopTable, run_date: RunDate) -> DataF
     """The same rows, but the job that reads them fails at the first one from ``run_date`` on."""
     message = f"future data leaks into the features: {table.time} is at or after {run_date}"
     return rows.where(F.assert_true(~is_future(table, run_date), message).isNull())
+
+
+def _with_outlined_past(events: DataFrame, first_day: int, run_date: RunDate | None) -> DataFrame:
+    """Replace each session's events before a day by two without id, type or product."""
+    if run_date is not None:
+        events = events.where(~is_future(EVENTS, run_date))
+    time = F.col("event_time")
+    detail = F.when(time >= day_start(first_day), F.struct("event_id", "event_type", "product_id"))
+    details = [detail[name].alias(name) for name in ("event_id", "event_type", "product_id")]
+    ends = F.array_distinct(F.array(F.min(time), F.max(time)))
+    return (
+        events.groupBy("session_id", detail.isNull(), *details)
+        .agg(ends.alias("ends"))
+        .withColumn("event_time", F.explode("ends"))
+        .select(*EVENTS.required)
+    )

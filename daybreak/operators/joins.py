@@ -23,7 +23,6 @@ MAX_HOT_KEYS = 10_000
 
 # The most keys that having_keys broadcasts: some tens of megabytes.
 MAX_BROADCAST_KEYS = 1_000_000
-_SLOTS_PER_STRETCH = 64
 
 
 def hot_keys(rows: DataFrame, on: Sequence[str], rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame:
@@ -75,15 +74,14 @@ def lookup(
 def having_keys(
     rows: DataFrame,
     keys: DataFrame,
-    spread_by: str | None = None,
+    spread_by: Column | str | None = None,
     broadcast_limit: int = MAX_BROADCAST_KEYS,
 ) -> DataFrame:
     """The rows of a large table that carry one of comparatively few keys, found without moving it.
 
     The keys are measured at once. Their range is pushed into the scan, which lets Parquet skip the
-    files and pages outside it. If they are few enough they are then broadcast. If not, only the
-    stretches of ids that hold a key are, and just the rows in those are shuffled. Since ids grow
-    with time, a batch of new ids and a few stragglers leave most of the table where it is.
+    files and pages outside it. If they are few enough they are then broadcast, and otherwise the
+    rows in that range are shuffled.
 
     Args:
         keys: distinct, with an id or a day number in the first column, and cheap to read again.
@@ -91,16 +89,10 @@ def having_keys(
     """
     on = keys.columns
     extremes = (F.array(F.min(name), F.max(name)) for name in on)
-    count, ids, *ranges = keys.agg(F.count("*"), F.approx_count_distinct(on[0]), *extremes).first()
+    count, *ranges = keys.agg(F.count("*"), *extremes).first()
     near = rows.where(all_of(F.col(name).between(*ends) for name, ends in zip(on, ranges)))
     if count <= broadcast_limit:
         return near.join(F.broadcast(keys), on, "left_semi").select(*rows.columns)
-
-    # Stretches are sized so that consecutive ids fill few of the slots, whose number is fixed.
-    stretch = F.shiftright(on[0], (_SLOTS_PER_STRETCH * ids // broadcast_limit).bit_length())
-    slot = F.pmod(F.xxhash64(stretch.cast("long")), F.lit(broadcast_limit))
-    occupied = keys.select(slot.alias("_slot")).distinct()
-    near = near.join(F.broadcast(occupied), slot == F.col("_slot"), "left_semi")
     if spread_by is None:
         return near.join(keys, on, "left_semi").select(*rows.columns)
     return lookup(near, keys, on, spread_by, "left_semi").select(*rows.columns)

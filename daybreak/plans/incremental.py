@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,145 +12,176 @@ from daybreak import files
 from daybreak.functions.rows import union_all
 from daybreak.functions.times import RunDate, as_run_date, date_label, day_number
 from daybreak.operators import features
-from daybreak.operators.cleaning import dated_rows, loaded_between, prepare, usable_rows
+from daybreak.operators.cleaning import (
+    dated_rows,
+    first_per_key,
+    loaded_between,
+    prepare,
+    usable_rows,
+)
 from daybreak.operators.comparison import folder_dates
 from daybreak.operators.validation import sound_rows
-from daybreak.plans.defaults import SCORING_DATE, TRAINING_DATE
+from daybreak.plans.defaults import SCORING_DATE
 from daybreak.plans.features import validated
 from daybreak.schema import (
     CUSTOMERS,
     EVENTS,
     ORDERS,
     SESSIONS,
-    SHOP_TABLES,
     SNAPSHOT_ARCHIVE,
     SNAPSHOT_SCHEMA,
     SNAPSHOT_WINDOWS,
     ShopTable,
     Tables,
+    struct_of,
 )
 from daybreak.scratch import materialize, scratch_folder
 from daybreak.session import in_parallel
-from daybreak.sources import Source, read_table, read_tables
+from daybreak.sources import Source, read_table, read_tables, require_integer_ids
 from daybreak.storage.keyed_table import KeyedTable
 from daybreak.storage.merges import keep_first, lowest_seq
 from daybreak.storage.snapshots import SnapshotStore, ValidSnapshots
 
-# A load is named by the period in which its rows arrived: "START..END", either side may be open.
-_MONTHLY_LOADS = (f"..{TRAINING_DATE}", f"{TRAINING_DATE}..{SCORING_DATE}", f"{SCORING_DATE}..")
-
 _KEPT_FROM_FIRST_ROW = ("seq", "session_id", "event_time", "event_type", "product_id")
 
+# The columns by which each table of a rolling snapshot's state is searched.
+_SEARCHED_BY = {
+    CUSTOMERS: ["customer_id"],
+    SESSIONS: ["session_id", "day"],
+    EVENTS: ["event_id", "session_id", "day"],
+    ORDERS: ["order_id", "day"],
+}
+
 
 class EventTable:
-    """Clean events, each with how often and how recently it was delivered."""
+    """Clean events, each with how often and how recently it was delivered.
+
+    Every raw row that was ever merged is remembered by its id and ``seq``. So loads may be repeated,
+    overlap or grow between two runs, and each row still counts once.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        columns = ["event_id", *_KEPT_FROM_FIRST_ROW]
-        schema = EVENTS.clean_schema(columns, deliveries="long", last_loaded_at="timestamp")
-        self.table = KeyedTable(spark, root, schema, ["event_id"])
-
-    def merge(self, load_id: str, raw_events: DataFrame) -> None:
-        """Merge one load of raw events. A ``load_id`` that was merged before is skipped."""
-        per_event = (
-            usable_rows(raw_events, EVENTS)
+        columns, ranged = ["event_id", *_KEPT_FROM_FIRST_ROW], ["event_id"]
+        event = EVENTS.clean_schema(columns, deliveries="long", last_loaded_at="timestamp")
+        raw_row = struct_of(event_id="long", seq="long", loaded_at="timestamp")
+        self.table = KeyedTable(spark, files.join(root, "events"), event, ["event_id"], ranged)
+        self._seen = KeyedTable(spark, files.join(root, "seen"), raw_row, ["event_id", "seq"], ranged)
+
+    def merge(self, raw_events: DataFrame) -> None:
+        """Merge one load of raw events. After a stop, merge the same load again."""
+        rows = usable_rows(require_integer_ids(raw_events, EVENTS), EVENTS)
+        arrivals = rows.groupBy(*self._seen.key).agg(F.max("loaded_at").alias("loaded_at"))
+        self._seen.merge(arrivals, F.greatest)
+
+        firsts = materialize(first_per_key(rows.select("event_id", *_KEPT_FROM_FIRST_ROW), ["event_id"]))
+        totals = (
+            self._seen.find(firsts.select("event_id"))
             .groupBy("event_id")
-            .agg(
-                F.min_by(F.struct(*_KEPT_FROM_FIRST_ROW), "seq").alias("first"),
-                F.count("*").alias("deliveries"),
-                F.max("loaded_at").alias("last_loaded_at"),
-            )
-            .select("event_id", "first.*", "deliveries", "last_loaded_at")
+            .agg(F.count("*").alias("deliveries"), F.max("loaded_at").alias("last_loaded_at"))
         )
-        self.table.merge(per_event, self._combined, f"load_{load_id}")
+        self.table.merge(firsts.join(totals, "event_id"), self._combined)
 
     @staticmethod
     def _combined(old: Column, new: Column) -> Column:
-        return (
-            lowest_seq(old, new)
-            .withField("deliveries", F.zeroifnull(old["deliveries"]) + new["deliveries"])
-            .withField("last_loaded_at", F.greatest(old["last_loaded_at"], new["last_loaded_at"]))
-        )
+        first = lowest_seq(old, new).withField("deliveries", new["deliveries"])
+        return first.withField("last_loaded_at", new["last_loaded_at"])
 
 
 class LatestFeatures:
-    """The table that inference reads: each customer's newest sound feature row."""
+    """The table that inference reads: each customer's newest sound feature row.
+
+    A delivery changes nearly every row, so each writes a whole new version and a read is a plain scan.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        # A delivery replaces nearly every row, so few of them may pile up.
-        self.table = KeyedTable(spark, root, SNAPSHOT_SCHEMA, ["customer_id"], max_folders=4)
+        self.table = KeyedTable(spark, root, SNAPSHOT_SCHEMA, ["customer_id"])
 
     def deliver(self, archive: DataFrame, folder_date: RunDate) -> None:
         """Merge one date of an archive. A row replaces a stored one only if its date is later."""
-        delivery = archive.where(F.col("folder_date") == as_run_date(folder_date))
-        self.table.merge(sound_rows(delivery), self._newer)
-
-    @staticmethod
-    def _newer(old: Column, new: Column) -> Column:
-        return F.when(old["run_date"] >= new["run_date"], old).otherwise(new)
+        delivery = sound_rows(archive.where(F.col("folder_date") == as_run_date(folder_date)))
+        require_integer_ids(delivery, CUSTOMERS)
+        both = union_all([self.table.read(), delivery.withColumn("is_new", F.lit(True))])
+        order = [F.desc("run_date"), F.asc_nulls_first("is_new")]
+        self.table.replace(first_per_key(both, ["customer_id"], order))
 
 
 class RollingSnapshots:
     """Daily snapshots from saved state and the newly loaded rows.
 
     The state is the clean rows in the few columns that features read. Nothing less is exact, since
-    a late row can displace a copy of any age and a late session can claim old events. A run cleans
-    only its new rows, and joins and aggregates only the events and sessions near the run date.
+    a late row can displace a copy of any age and a late session can claim old events. It is
+    partitioned by days and ids, so a run reads only the window and what its ids lead to. Recency
+    needs no old order, as each customer's last one is carried from run to run.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.spark = spark
+        self.spark, self._root = spark, root
         self.state = {
-            table: KeyedTable(
-                spark, files.join(root, table.name), table.clean_schema(day="integer"), [table.key]
-            )
-            for table in SHOP_TABLES
+            table: self._table(table.name, table, ranged) for table, ranged in _SEARCHED_BY.items()
         }
 
-    def advance(self, new_rows: Tables, run_date: RunDate) -> ValidSnapshots:
-        """Take in raw rows and build a date. Rows that were taken in before change nothing."""
-        label = date_label(run_date)
-        in_parallel(self.spark, lambda table: self._absorb(table, new_rows[table]), new_rows)
-        needed = self._rows_near(label)
+    def advance(
+        self, new_rows: Tables, run_date: RunDate, previous: RunDate | None = None
+    ) -> ValidSnapshots:
+        """Take in the raw rows that came since the ``previous`` run date's run, and build a date.
+
+        Rows that were taken in before change nothing.
+        """
+        label, day = date_label(run_date), day_number(run_date)
+        arrived = {t: dated_rows(require_integer_ids(raw, t), t) for t, raw in new_rows.items()}
+        in_parallel(self.spark, lambda table: keep_first(self.state[table], arrived[table]), arrived)
+
+        window = range(day - max(SNAPSHOT_WINDOWS), day)
+        recent = {table: self.state[table].read(day=window) for table in (SESSIONS, EVENTS, ORDERS)}
+        started, is_older = recent[SESSIONS].select("session_id"), F.col("day") < window.start
+        continued = recent[EVENTS].select("session_id").dropna().subtract(started)
+        # A recent event's customer depends on its older session, and a recent session's length on
+        # its older events.
+        searches = {
+            SESSIONS: lambda: materialize(self.state[SESSIONS].find(materialize(continued))),
+            EVENTS: lambda: materialize(self.state[EVENTS].find(started).where(is_older)),
+            ORDERS: lambda: self._last_orders(arrived[ORDERS], label, previous).where(is_older),
+        }
+        found = in_parallel(self.spark, operator.call, searches.values())
+        needed = {table: union_all([recent[table], rows]) for table, rows in zip(searches, found)}
+        needed[CUSTOMERS] = self.state[CUSTOMERS].read()
         snapshot = features.snapshots(prepare(needed, label, assume_unique=True), [label])
         return validated(snapshot, [label], needed[CUSTOMERS])
 
-    def _absorb(self, table: ShopTable, raw: DataFrame) -> None:
-        keep_first(self.state[table], dated_rows(raw, table))
-
-    def _rows_near(self, run_date: str) -> Tables:
-        # Filters use the day number, for which Parquet keeps statistics under any session setting.
-        last_day = day_number(run_date) - 1
-        first_day = last_day - max(SNAPSHOT_WINDOWS) + 1
-        recent = F.col("day").between(first_day, last_day)
-        sessions, events = self.state[SESSIONS], self.state[EVENTS]
-        recent_sessions, recent_events = sessions.read().where(recent), events.read().where(recent)
-
-        # A recent session's length depends on its older events, and a recent event's customer on
-        # its older session. Both are few but costly to find, so they are found once.
-        started = recent_sessions.select("session_id")
-        continued = materialize(recent_events.select("session_id").distinct().subtract(started))
-        searches = [events.find(started).where(F.col("day") < first_day), sessions.find(continued)]
-        earlier_events, other_sessions = in_parallel(self.spark, materialize, searches)
-        return {
-            CUSTOMERS: self.state[CUSTOMERS].read(),
-            SESSIONS: union_all([recent_sessions, other_sessions]),
-            EVENTS: union_all([recent_events, earlier_events]),
-            ORDERS: self.state[ORDERS].read(),
-        }
+    def _last_orders(self, arrived: DataFrame, run_date: str, previous: RunDate | None) -> DataFrame:
+        """Store and return each customer's latest order before a run date."""
+        orders, day = self.state[ORDERS], day_number(run_date)
+        if previous is None:
+            candidates = [orders.read()]
+        else:
+            carried = self._table(f"last_orders/{date_label(previous)}", ORDERS).read()
+            touched = materialize(orders.find(arrived.select("order_id").distinct()))
+            # Only a customer whose last order was displaced needs a search through all history.
+            again = carried.join(touched, "order_id", "left_semi")
+            displaced = materialize(again.join(touched, ["order_id", "seq"], "left_anti"))
+            candidates = [
+                carried.join(displaced, "order_id", "left_anti"),
+                touched,
+                orders.read(day=range(day_number(previous), day)),
+                orders.find(displaced.select("customer_id")),
+            ]
+        earlier = union_all(candidates).where(F.col("day") < day).dropna(subset="customer_id")
+        latest = self._table(f"last_orders/{run_date}", ORDERS)
+        latest.replace(first_per_key(earlier, ["customer_id"], [F.desc("order_time"), "order_id"]))
+        return latest.read()
+
+    def _table(self, name: str, rows_of: ShopTable, ranged: Sequence[str] = ()) -> KeyedTable:
+        schema = rows_of.clean_schema(day="integer")
+        return KeyedTable(self.spark, files.join(self._root, name), schema, [rows_of.key], ranged)
 
 
 def merge_event_loads(
-    spark: SparkSession,
-    source: Source,
-    loads: Sequence[str] = (*_MONTHLY_LOADS, _MONTHLY_LOADS[1]),
-    output: str | None = None,
+    spark: SparkSession, source: Source, loads: Sequence[str] = ("..",), output: str | None = None
 ) -> DataFrame:
     """Merge loads of raw events in turn into a stored table of clean events, and return it.
 
-    Each load is the rows that arrived in a period written ``START..END``; periods must not overlap.
-    Naming a load again, as a retry would and the default list does, changes nothing. So a table
-    that is to take further loads needs periods that have ended.
+    Each load is the rows that arrived in a period written ``START..END``, where either side may be
+    open; by default it is the whole source. A raw row counts once, however many loads bring it.
     """
     raw = read_table(spark, source, EVENTS)
     events = EventTable(spark, output or scratch_folder(spark, "events"))
@@ -158,7 +189,7 @@ def merge_event_loads(
         start, dots, end = period.partition("..")
         if not dots:
             raise ValueError(f"load {period!r} is not written START..END")
-        events.merge(period, loaded_between(raw, start or None, end or None))
+        events.merge(loaded_between(raw, start or None, end or None))
     return events.table.read()
 
 
@@ -170,41 +201,34 @@ def upsert_latest_features(
 ) -> DataFrame:
     """Merge archived snapshots one at a time into the table of latest features, and return it.
 
-    By default every archived date is delivered, oldest first, and then the oldest once more, which
-    must leave the table as it is.
+    By default every archived date is delivered. The order of deliveries and repeats do not matter.
     """
     archive = read_table(spark, source, SNAPSHOT_ARCHIVE)
     latest = LatestFeatures(spark, output or scratch_folder(spark, "latest"))
-    if not deliveries:
-        archived = folder_dates(archive)
-        deliveries = archived + archived[:1]
-    for folder_date in deliveries:
+    for folder_date in deliveries or folder_dates(archive):
         latest.deliver(archive, folder_date)
     return latest.table.read()
 
 
 def incremental_snapshot(
-    spark: SparkSession, source: Source, run_date: RunDate = SCORING_DATE, output: str | None = None
+    spark: SparkSession,
+    source: Source,
+    run_date: RunDate = SCORING_DATE,
+    output: str | None = None,
+    on_time_only: bool = False,
 ) -> DataFrame:
     """Publish a date from saved state and the rows that arrived since the last published date.
 
-    A new ``output`` first gets the day before, from the rows that had arrived by then. The state
-    lies under ``state`` and the published dates under ``snapshots``. Do not run this before the run
-    date has begun, since the next run takes all earlier arrivals as seen.
+    A new ``output`` takes in all rows. The state lies under ``state`` and the published dates under
+    ``snapshots``. With ``on_time_only``, rows that arrived from the run date on are left for the
+    next run. Do not run this before the run date has begun, since the next run takes all earlier
+    arrivals as seen.
     """
     label, raw = date_label(run_date), read_tables(spark, source)
     root = output or scratch_folder(spark, "rolling")
-    rolling = RollingSnapshots(spark, files.join(root, "state"))
-    store = SnapshotStore(spark, files.join(root, "snapshots"))
-
-    def arrivals(start: RunDate | None, end: RunDate | None) -> Tables:
-        return {table: loaded_between(rows, start, end) for table, rows in raw.items()}
-
-    previous = max((day for day in store.receipts() if day < label), default=None)
-    if previous is None:
-        previous = as_run_date(run_date) - timedelta(days=1)
-        first = rolling.advance(arrivals(None, previous), previous)
-        if first.customers:
-            store.publish(first)
-    store.publish(rolling.advance(arrivals(previous, None), label))
+    store = SnapshotStore.existing(spark, files.join(root, "snapshots"))
+    earlier = (day for day in reversed(store.dates()) if day < label and store.receipt(day))
+    previous, until = next(earlier, None), label if on_time_only else None
+    arrivals = {table: loaded_between(rows, previous, until) for table, rows in raw.items()}
+    store.publish(RollingSnapshots(spark, files.join(root, "state")).advance(arrivals, label, previous))
     return store.read([label])

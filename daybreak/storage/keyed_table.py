@@ -1,13 +1,13 @@
-"""A Parquet table with one row per key that takes merges at the cost of the rows they change.
+"""A Parquet table with one row per key that takes merges at the cost of the rows they touch.
 
 Rewriting a table of all events for each load or micro-batch would cost more than everything else
-together. So a merge writes only the rows it adds and the rows it replaces, to a folder of its own,
-and then creates an empty marker file. Readers see only folders with a marker, so a merge that
-stops on the way leaves the table as it was. Now and then the newest folders are compacted into one.
+together. So a merge reads only the partitions that its keys fall in, and writes only the rows it
+adds and the rows it replaces, to a folder of its own. It ends by writing a manifest of the folders
+in use, so one that stops on the way leaves the table as it was.
 
-    <root>/commits/<name>
-    <root>/<name>/weight=1/     rows added
-    <root>/<name>/weight=-1/    the rows they replace, and rows removed
+    <root>/manifests/<n>.json
+    <root>/<folder>/part=1_<ranges>/     rows added, by the ranges that their ids or days are in
+    <root>/<folder>/part=-1_<ranges>/    the rows they replace, and rows removed
 """
 
 from __future__ import annotations
@@ -15,7 +15,8 @@ from __future__ import annotations
 import logging
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from itertools import starmap
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,47 +28,39 @@ from daybreak.functions.rows import no_rows, one_row_each, record, union_all
 from daybreak.operators.joins import having_keys
 from daybreak.schema import struct_of
 from daybreak.scratch import cached
+from daybreak.storage.journal import Journal
 
 log = logging.getLogger(__name__)
 
 ADDED, REMOVED = 1, -1
 
-# A table up to this size is simply joined; narrowing it down first would take longer than that.
-SMALL_TABLE_BYTES = 32 * 1024 * 1024
+ROWS_PER_RANGE = 1_000_000
+_NARROWEST_RANGE_BITS = 3
+
+# Range numbers wrap around, so that scattered ids cannot make a partition each.
+_RANGE_NUMBERS = 4_093
+_REMEMBERED_LABELS = 100
 
 # Takes the stored and the incoming values of a key as structs, the first being null for a new key,
 # and gives the struct to store, or null for no row.
 Resolver = Callable[[Column, Column], Column]
 
 
-class _Commit(NamedTuple):
-    """A folder that stands for the versions from ``since`` to ``version``."""
+class _Folder(NamedTuple):
+    """A range of a column holds the values that agree but for the last ``widths[column]`` bits."""
 
-    version: int
-    since: int
-    token: str
+    name: str
     label: str
-
-    @classmethod
-    def parse(cls, name: str) -> _Commit:
-        version, since, token, label = name.split("-", 3)
-        return cls(int(version), int(since), token, label)
-
-    @classmethod
-    def after(cls, earlier: Sequence[_Commit], label: str = "") -> _Commit:
-        version = earlier[-1].version + 1 if earlier else 1
-        return cls(version, version, uuid.uuid4().hex, label)
-
-    @property
-    def name(self) -> str:
-        return f"{self.version:010d}-{self.since}-{self.token}-{self.label}"
+    widths: dict[str, int]
+    parts: list[str]
 
 
 class KeyedTable:
     """A stored table whose ``key`` columns are unique and never null. One writer at a time.
 
     Args:
-        key: rows are stored and searched in this order. It starts with an id or a day number.
+        ranged: the integer columns by whose ranges rows are partitioned. Give columns that rise
+            together, such as ids and days. Each folder fits its ranges to the rows that it gets.
         max_folders: how many folders may pile up before a merge first compacts them.
     """
 
@@ -77,148 +70,179 @@ class KeyedTable:
         root: str,
         schema: StructType,
         key: Sequence[str],
+        ranged: Sequence[str] = (),
         max_folders: int = 24,
     ) -> None:
         self.spark, self.root, self.schema = spark, root, schema
         self.key = list(key)
         self.values = [name for name in schema.names if name not in key]
-        self._max_folders = max_folders
+        self._ranged, self._max_folders = list(ranged), max_folders
+        self._manifests = Journal(spark, files.join(root, "manifests"))
         # Every row carries the version that added it, also when it is later listed as removed.
         self._file_schema = StructType([*schema, *struct_of(_version="long")])
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._net(self._live()).drop("_version")
+    def read(self, **periods: range) -> DataFrame:
+        """The current rows, or those whose ranged columns lie in ``periods``."""
+        return self._net(self._live(), periods=periods).drop("_version")
 
     def find(self, keys: DataFrame) -> DataFrame:
         """The current rows that match one of some distinct values of any of their columns."""
-        live = self._live()
-        if self._is_small(live):
-            return self._net(live).join(keys, keys.columns, "left_semi").select(*self.schema.names)
-        return self._net(live, keys=keys).drop("_version")
-
-    def covering(self, keys: DataFrame) -> DataFrame:
-        """At least the rows of ``find``, for callers that go on to join by the same columns."""
-        live = self._live()
-        return self._net(live, keys=None if self._is_small(live) else keys).drop("_version")
+        return self._net(self._live(), keys=keys).drop("_version")
 
     def has(self, label: str) -> bool:
-        """Whether a merge with this label was completed."""
-        return any(commit.label == label for commit in self._commits())
+        """Whether one of the latest hundred labelled merges had this label."""
+        return label in self._manifest()["labels"]
 
     def changes(self, label: str) -> DataFrame:
-        """What a merge did: its added rows with a ``weight`` of 1, its removed rows with -1."""
-        commits = [commit for commit in self._commits() if commit.label == label]
-        return union_all(
-            self._scan(commits, weight).select(*self.schema.names, F.lit(weight).alias("weight"))
-            for weight in (ADDED, REMOVED)
-        )
+        """What the latest merge did: its added rows with a ``weight`` of 1, removed ones with -1."""
+        folders = [folder for folder in self._live() if folder.label == label]
+        if not folders:
+            raise LookupError(f"{self.root} no longer holds the changes of {label!r}")
+        return self._weighted(lambda weight: self._scan(folders, weight, {})).drop("_version")
 
     def merge(self, rows: DataFrame, resolve: Resolver, label: str = "") -> None:
-        """Merge rows, at most one per key. If the ``label`` was merged before, nothing happens."""
+        """Merge rows, at most one per key. If the table ``has`` the label, nothing happens."""
         if not re.fullmatch(r"[\w.-]*", label, re.ASCII):
             raise ValueError(f"label {label!r} may hold only letters, digits, '_', '.' and '-'")
-        if label and self.has(label):
+        if self.has(label):
             log.info("%s was merged into %s before and is skipped", label, self.root)
             return
-        live = self._live()
-        if len(live) > self._max_folders:
-            live = self._compact(live)
+        if len(self._live()) > self._max_folders:
+            self._compact()
 
         # Structs are matched by position, so the table's own columns go in the table's order.
         own = [name for name in self.values if name in rows.columns]
         given = F.struct(*own, *(name for name in rows.columns if name not in self.schema.names))
-        incoming, commit = rows.select(*self.key, given.alias("_new")), _Commit.after(live, label)
-        if self._is_small(live):
-            self._write_changes(commit, incoming, self._net(live), resolve)
-        else:
-            with cached(incoming):
-                stored = self._net(live, keys=incoming.select(*self.key))
-                self._write_changes(commit, incoming, stored, resolve)
-        self._mark(commit)
+        live, old, new = self._live(), F.col("_old"), F.col("_new")
+        effects = (
+            record(weight=F.lit(REMOVED), _version=F.col("_version"), _row=old),
+            record(weight=F.lit(ADDED), _version=self._next_version(), _row=new),
+        )
+        with cached(rows.select(*self.key, given.alias("_new"))) as incoming:
+            widths = self._widths(incoming.select(*self.key, "_new.*"))
+            stored = self._net(live, keys=incoming.select(*self.key))
+            stored = stored.select(*self.key, "_version", F.struct(*self.values).alias("_old"))
+            changes = (
+                incoming.join(stored, self.key, "left")
+                .withColumn("_new", resolve(old, new))
+                .where(~new.eqNullSafe(old))
+                .select(*self.key, one_row_each(effects))
+                .where("_row IS NOT NULL")
+                .select(*self.key, "_row.*", "_version", "weight")
+            )
+            self._commit(live, changes, widths, label)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make these the table's only rows, so that reading it is a plain scan."""
+        added = rows.withColumns({"_version": self._next_version(), "weight": F.lit(ADDED)})
+        self._commit([], added, self._widths(rows))
 
     def unused_folders(self) -> list[str]:
-        """Folders that compaction replaced or that have no marker, for a retention job to expire.
+        """Folders that the manifest does not name, for a retention job to expire.
 
         They are not removed here, because a running reader or merge may still be using them.
         """
-        in_use = {"commits", *(commit.name for commit in self._live())}
+        in_use = {"manifests", *(folder.name for folder in self._live())}
         names = files.list_names(self.spark, self.root)
         return [files.join(self.root, name) for name in names if name not in in_use]
 
-    def _write_changes(
-        self, commit: _Commit, incoming: DataFrame, stored: DataFrame, resolve: Resolver
-    ) -> None:
-        old, new = F.col("_old"), F.col("_new")
-        stored = stored.select(*self.key, "_version", F.struct(*self.values).alias("_old"))
-        effects = (
-            record(weight=F.lit(REMOVED), _version=F.col("_version"), _row=old),
-            record(weight=F.lit(ADDED), _version=F.lit(commit.version), _row=new),
-        )
-        changes = (
-            incoming.join(stored, self.key, "left")
-            .withColumn("_new", resolve(old, new))
-            .where(~new.eqNullSafe(old))
-            .select(*self.key, one_row_each(effects))
-            .where("_row IS NOT NULL")
-            .select(*self.key, "_row.*", "_version", "weight")
-            .to(StructType([*self._file_schema, *struct_of(weight="integer")]))
-        )
-        ordered = changes.sortWithinPartitions("weight", *self.key)
-        ordered.write.partitionBy("weight").parquet(self._folder(commit))
-
-    def _compact(self, live: list[_Commit]) -> list[_Commit]:
-        """Rewrite the newest folders as one, in key order so that searches can skip files.
+    def _compact(self) -> None:
+        """Rewrite the newest folders as one.
 
         An older folder is included only if the newer ones together are at least as large. So the
         bulk of the table is rewritten only each time that the table has doubled.
         """
-        sizes, start = [self._size(commit) for commit in live], len(live) - 2
+        live = self._live()
+        sizes = [files.size(self.spark, files.join(self.root, folder.name)) for folder in live]
+        start = len(live) - 2
         while start > 0 and sizes[start - 1] <= sum(sizes[start:]):
             start -= 1
-        commit = _Commit.after(live)._replace(since=live[start].since)
-        for weight in (ADDED, REMOVED) if start else (ADDED,):
-            rows = self._net(live[start:], weight).repartitionByRange(*self.key)
-            rows.sortWithinPartitions(*self.key).write.parquet(self._folder(commit, weight))
-        self._mark(commit)
-        return [*live[:start], commit]
+        rows = self._weighted(lambda weight: self._net(live[start:], weight))
+        self._commit(live[:start], rows, self._widths(self._scan(live[start:], ADDED, {})))
+
+    def _widths(self, rows: DataFrame) -> dict[str, int]:
+        """Widths that give a range about ``ROWS_PER_RANGE`` rows, whatever the gaps between ids."""
+        if not self._ranged:
+            return {}
+        bulk = (F.percentile_approx(name, [0.1, 0.9], 100) for name in self._ranged)
+        count, *spans = rows.agg(F.count("*"), *bulk).first()
+        wanted = ((span[1] - span[0]) * ROWS_PER_RANGE // count if span else 0 for span in spans)
+        bits = (min(max(width.bit_length(), _NARROWEST_RANGE_BITS), 63) for width in wanted)
+        return dict(zip(self._ranged, bits))
+
+    def _commit(
+        self, kept: list[_Folder], rows: DataFrame, widths: dict[str, int], label: str = ""
+    ) -> None:
+        name = f"{len(self._manifests) + 1:010d}-{uuid.uuid4().hex}-{label}"
+        path, part = files.join(self.root, name), ["weight", *starmap(_range_number, widths.items())]
+        (
+            rows.withColumn("part", F.concat_ws("_", *part))
+            .to(StructType([*self._file_schema, *struct_of(part="string")]))
+            .hint("rebalance", "part")
+            .sortWithinPartitions("part", *self.key)
+            .write.parquet(path, partitionBy="part")
+        )
+        parts = [n for n in files.list_names(self.spark, path) if n.startswith("part=")]
+        labels = [*self._manifest()["labels"], *filter(None, [label])][-_REMEMBERED_LABELS:]
+        folders = [*kept, _Folder(name, label, widths, parts)]
+        self._manifests.append({"folders": folders, "labels": labels})
 
     def _net(
-        self, commits: Sequence[_Commit], weight: int = ADDED, keys: DataFrame | None = None
+        self,
+        folders: Sequence[_Folder],
+        weight: int = ADDED,
+        keys: DataFrame | None = None,
+        periods: Mapping[str, range] | None = None,
     ) -> DataFrame:
-        """The rows of one weight that no row of the opposite weight cancels."""
-        rows = self._scan(commits, weight)
+        """The wanted rows of one weight that no row of the opposite weight cancels."""
+        if not folders:
+            return no_rows(self.spark, self._file_schema)
+        periods = periods or {}
+        scales = {scale for folder in folders for scale in folder.widths.items()}
+        touched = {
+            (name, bits): {(value >> bits) % _RANGE_NUMBERS for value in periods[name]}
+            for name, bits in scales
+            if name in periods
+        }
+        if keys is not None and (keyed := [scale for scale in scales if scale[0] in keys.columns]):
+            numbers = keys.agg(*(F.collect_set(_range_number(*scale)) for scale in keyed)).first()
+            touched |= dict(zip(keyed, map(set, numbers)))
+
+        rows, cancelled = (self._scan(folders, side, touched) for side in (weight, -weight))
+        for name, period in periods.items():
+            rows = rows.where(F.col(name).between(period.start, period.stop - 1))
         if keys is not None:
-            rows = having_keys(rows, keys, None if keys.columns == self.key else self.key[0])
-        left = rows.join(self._scan(commits, -weight), [*self.key, "_version"], "left_anti")
+            rows = having_keys(rows, keys, None if keys.columns == self.key else F.struct(*self.key))
+        left = rows.join(cancelled, [*self.key, "_version"], "left_anti")
         return left.select(*self._file_schema.names)
 
-    def _scan(self, commits: Sequence[_Commit], weight: int) -> DataFrame:
-        folders = (self._folder(commit, weight) for commit in commits)
-        paths = [folder for folder in folders if files.exists(self.spark, folder)]
+    def _scan(
+        self, folders: Sequence[_Folder], weight: int, touched: Mapping[tuple[str, int], set[int]]
+    ) -> DataFrame:
+        """The partitions of one weight in the touched ranges. Fails if one of them has vanished."""
+
+        def is_wanted(folder: _Folder, part: str) -> bool:
+            sign, *numbers = map(int, part.removeprefix("part=").split("_"))
+            ranges = zip(folder.widths.items(), numbers)
+            return sign == weight and all(n in touched.get(scale, [n]) for scale, n in ranges)
+
+        paths = [files.join(self.root, f.name, p) for f in folders for p in f.parts if is_wanted(f, p)]
         if not paths:
             return no_rows(self.spark, self._file_schema)
         return self.spark.read.schema(self._file_schema).parquet(*paths)
 
-    def _is_small(self, commits: Sequence[_Commit]) -> bool:
-        return sum(map(self._size, commits)) <= SMALL_TABLE_BYTES
+    def _weighted(self, rows_of: Callable[[int], DataFrame]) -> DataFrame:
+        return union_all(rows_of(w).withColumn("weight", F.lit(w)) for w in (ADDED, REMOVED))
 
-    def _size(self, commit: _Commit) -> int:
-        return files.size(self.spark, self._folder(commit))
+    def _next_version(self) -> Column:
+        return F.lit(len(self._manifests) + 1).cast("long")
 
-    def _folder(self, commit: _Commit, weight: int | None = None) -> str:
-        folder = files.join(self.root, commit.name)
-        return folder if weight is None else files.join(folder, f"weight={weight}")
+    def _live(self) -> list[_Folder]:
+        return [_Folder(*folder) for folder in self._manifest()["folders"]]
 
-    def _mark(self, commit: _Commit) -> None:
-        files.write_text(self.spark, files.join(self.root, "commits", commit.name), "")
+    def _manifest(self) -> dict:
+        return self._manifests.latest() or {"folders": [], "labels": []}
 
-    def _commits(self) -> list[_Commit]:
-        names = files.list_names(self.spark, files.join(self.root, "commits"))
-        return [_Commit.parse(name) for name in names]
 
-    def _live(self) -> list[_Commit]:
-        live: list[_Commit] = []
-        for commit in self._commits():
-            live = [*(older for older in live if older.version < commit.since), commit]
-        return live
+def _range_number(name: str, bits: int) -> Column:
+    return F.zeroifnull(F.pmod(F.shiftright(F.col(name).cast("long"), bits), F.lit(_RANGE_NUMBERS)))

@@ -14,7 +14,7 @@ from daybreak.schema import EVENTS, ORDERS, SESSIONS, SNAPSHOT_WINDOWS, ShopTabl
 from daybreak.scratch import cached
 from daybreak.sources import Source, read_table
 from daybreak.storage.merges import add_counts, keep_first, lowest_seq, roll_up
-from daybreak.streaming.feeds import FeedJob
+from daybreak.streaming.feeds import FILES_PER_BATCH, FeedJob
 
 
 class DailyActivity(FeedJob):
@@ -46,7 +46,7 @@ class DailyActivity(FeedJob):
 
     def absorb(self, batch: DataFrame, label: str) -> None:
         with cached(first_per_key(batch, ["event_id"])) as firsts:
-            sessions = self.sessions.covering(firsts.select("session_id").distinct())
+            sessions = self.sessions.find(firsts.select("session_id").distinct())
             # An event without a customer is stored too, as it still outranks its later copies.
             owned = attribute(firsts, sessions, "left").select(*self.events.schema.names)
             self.events.merge(owned, lowest_seq, label)
@@ -83,7 +83,7 @@ class SessionProgress(FeedJob):
             last_event="timestamp",
             furthest_stage="integer",
         )
-        self.events = self.table("events", event, "event_id")
+        self.events = self.table("events", event, "event_id", found_by="session_id")
         self.sessions = self.table("sessions", session, "session_id")
 
     def project(self, raw: DataFrame, table: ShopTable) -> DataFrame:
@@ -121,7 +121,8 @@ class OrderFeatures(FeedJob):
         day = struct_of(
             day="integer", customer_id="long", orders="long", usd="double", latest="timestamp"
         )
-        self.orders = self.table("orders", ORDERS.clean_schema(day="integer"), "order_id")
+        order = ORDERS.clean_schema(day="integer")
+        self.orders = self.table("orders", order, "order_id", found_by="day")
         self.days = self.table("days", day, "day", "customer_id")
 
     def project(self, raw: DataFrame, table: ShopTable) -> DataFrame:
@@ -160,23 +161,32 @@ class OrderFeatures(FeedJob):
 
 
 def stream_daily_activity(
-    spark: SparkSession, source: Source, output: str | None = None, batches: int = 3
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Stream events into each customer's daily funnel counts, the online side of the features."""
     job = DailyActivity(spark, output)
     job.learn_sessions(read_table(spark, source, SESSIONS))
-    return job.catch_up(source, batches)
+    return job.catch_up(source, files_per_batch)
 
 
 def stream_session_durations(
-    spark: SparkSession, source: Source, output: str | None = None, batches: int = 3
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Stream events into a stored table of each session's length and furthest funnel stage."""
-    return SessionProgress(spark, output).catch_up(source, batches)
+    return SessionProgress(spark, output).catch_up(source, files_per_batch)
 
 
 def stream_order_features(
-    spark: SparkSession, source: Source, output: str | None = None, batches: int = 3
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Stream orders into spend and recency features for the next run date."""
-    return OrderFeatures(spark, output).catch_up(source, batches)
+    return OrderFeatures(spark, output).catch_up(source, files_per_batch)

@@ -11,7 +11,7 @@ from daybreak.scratch import cached
 from daybreak.sources import Source
 from daybreak.storage.keyed_table import ADDED
 from daybreak.storage.merges import keep_first, lowest_seq
-from daybreak.streaming.feeds import FeedJob, rows_from
+from daybreak.streaming.feeds import FILES_PER_BATCH, FeedJob, rows_from
 
 
 class CleanEvents(FeedJob):
@@ -45,7 +45,8 @@ class AttributedEvents(FeedJob):
         super().__init__(spark, root)
         owner = {"customer_id": "long", "session_start": "timestamp"}
         self.sessions = self.table("sessions", SESSIONS.clean_schema(), "session_id")
-        self.events = self.table("events", EVENTS.clean_schema(**owner), "event_id")
+        event = EVENTS.clean_schema(**owner)
+        self.events = self.table("events", event, "event_id", found_by="session_id")
 
     def project(self, raw: DataFrame, table: ShopTable) -> DataFrame:
         return usable_rows(raw, table).to(table.clean_schema())
@@ -57,7 +58,7 @@ class AttributedEvents(FeedJob):
         # These were waiting for their session, or their session has just got a new first row.
         claimed = self.events.find(changed).select(*events.columns)
         with cached(first_per_key(events.unionByName(claimed), ["event_id"])) as affected:
-            owners = self.sessions.covering(affected.select("session_id").distinct())
+            owners = self.sessions.find(affected.select("session_id").distinct())
             self.events.merge(attribute(affected, owners, "left"), lowest_seq, label)
 
     def current(self) -> DataFrame:
@@ -66,14 +67,20 @@ class AttributedEvents(FeedJob):
 
 
 def stream_clean_events(
-    spark: SparkSession, source: Source, output: str | None = None, batches: int = 3
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Stream raw events into a stored table that holds each event once."""
-    return CleanEvents(spark, output).catch_up(source, batches)
+    return CleanEvents(spark, output).catch_up(source, files_per_batch)
 
 
 def stream_attribute_events(
-    spark: SparkSession, source: Source, output: str | None = None, batches: int = 3
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Stream events and sessions into a stored table of events credited to customers."""
-    return AttributedEvents(spark, output).catch_up(source, batches)
+    return AttributedEvents(spark, output).catch_up(source, files_per_batch)

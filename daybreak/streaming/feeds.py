@@ -8,10 +8,8 @@ in, so a batch that is replayed after a stop is applied exactly once to each of
 
 from __future__ import annotations
 
-import math
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,18 +21,17 @@ from daybreak.errors import SourceError
 from daybreak.functions.rows import union_all
 from daybreak.schema import ShopTable, Tables
 from daybreak.scratch import scratch_folder
-from daybreak.session import in_parallel
-from daybreak.sources import Folder, Source, conform, load_table, open_source
+from daybreak.sources import Folder, Source, conform, load_table, open_source, require_integer_ids
 from daybreak.storage.keyed_table import KeyedTable
 
-_FILES_PER_BATCH = 4
+FILES_PER_BATCH = 1_000
 
 
 def read_feed(
     spark: SparkSession,
     folder: str,
     table: ShopTable,
-    files_per_batch: int = 1_000,
+    files_per_batch: int = FILES_PER_BATCH,
     stored_as: StructType | None = None,
 ) -> DataFrame:
     """Stream the Parquet files that are in a folder or arrive there, in the table's declared types.
@@ -74,6 +71,8 @@ class FeedJob(ABC):
 
     def start(self, streams: Tables, **trigger: object) -> StreamingQuery:
         """Start or resume the job. Without a ``trigger`` it takes in what is there and stops."""
+        for table in self.feeds:
+            require_integer_ids(streams[table], table)
         rows = union_all(
             self.project(streams[table], table).withColumn("table_name", F.lit(table.name))
             for table in self.feeds
@@ -85,40 +84,24 @@ class FeedJob(ABC):
             .start()
         )
 
-    def catch_up(self, source: Source, batches: int) -> DataFrame:
-        """Take in the new files of a folder's tables, each table in about ``batches`` steps."""
+    def catch_up(self, source: Source, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+        """Take in the files of a folder's tables that are new, from where they lie, and stop."""
         folder = open_source(source)
         if not isinstance(folder, Folder):
             raise SourceError("a stream reads a folder of tables; land them there first")
-        if batches < 1:
-            raise ValueError("there must be at least one batch")
-        streams = in_parallel(self.spark, lambda t: self._stream(folder, t, batches), self.feeds)
-        self.start(dict(zip(self.feeds, streams))).awaitTermination()
+        if files_per_batch < 1:
+            raise ValueError("a batch must take at least one file")
+        streams = {}
+        for table in self.feeds:
+            load_table(self.spark, folder, table)
+            streams[table] = conform(folder.stream(self.spark, table, files_per_batch), table)
+        self.start(streams).awaitTermination()
         return self.current()
 
-    def table(self, name: str, schema: StructType, *key: str) -> KeyedTable:
-        """One of the job's stored tables."""
-        return KeyedTable(self.spark, files.join(self.root, name), schema, key)
-
-    def _stream(self, folder: Folder, table: ShopTable, batches: int) -> DataFrame:
-        stored = load_table(self.spark, folder, table)
-        reader, paths = self.spark.read.schema(stored.schema), stored.inputFiles()
-        location, pieces = folder.location(table), files.join(self.root, "feeds", table.name)
-        # A file is a stream's smallest step, so a table in very few files is cut up first. The
-        # checkpoint knows files by their path, so a restart has to stay with the first choice.
-        is_restart = files.exists(self.spark, self._checkpoint)
-        is_cut = files.exists(self.spark, pieces) if is_restart else len(paths) < batches
-        if is_cut:
-            for path in map(unquote, paths):
-                target = files.join(pieces, path.rpartition("/")[2])
-                _cut_once(reader.parquet(path), target, batches * _FILES_PER_BATCH)
-            location = files.join(pieces, "*")
-            paths = reader.parquet(pieces, recursiveFileLookup=True).inputFiles()
-        files_per_batch = math.ceil(len(paths) / batches)
-        return read_feed(self.spark, location, table, files_per_batch, stored.schema)
-
-
-def _cut_once(rows: DataFrame, target: str, file_count: int) -> None:
-    if not files.exists(rows.sparkSession, files.join(target, "_SUCCESS")):
-        rows_per_file = math.ceil(rows.count() / file_count)
-        rows.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(target)
+    def table(self, name: str, schema: StructType, *key: str, found_by: str = "") -> KeyedTable:
+        """One of the job's stored tables, partitioned by the id or day that its key starts with.
+
+        ``found_by`` names a further id or day by which the job searches it.
+        """
+        ranged = [c for c in (key[0], found_by) if c == "day" or c.endswith("_id")]
+        return KeyedTable(self.spark, files.join(self.root, name), schema, key, ranged)

@@ -14,7 +14,7 @@ from daybreak.scratch import cached
 from daybreak.session import in_parallel
 from daybreak.sources import Source
 from daybreak.storage.merges import add_counts, keep_first
-from daybreak.streaming.feeds import FeedJob, rows_from
+from daybreak.streaming.feeds import FILES_PER_BATCH, FeedJob, rows_from
 
 
 class SlidingFunnel(FeedJob):
@@ -95,14 +95,20 @@ class LoadQuality(FeedJob):
 
 
 def stream_sliding_funnel(
-    spark: SparkSession, source: Source, output: str | None = None, batches: int = 3
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Stream events into the shop-wide funnel of every trailing window, late ones included."""
-    return SlidingFunnel(spark, output).catch_up(source, batches)
+    return SlidingFunnel(spark, output).catch_up(source, files_per_batch)
 
 
 def stream_load_quality(
-    spark: SparkSession, source: Source, output: str | None = None, batches: int = 3
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Stream sessions, events and orders into a daily report on the quality of each feed."""
-    return LoadQuality(spark, output).catch_up(source, batches)
+    return LoadQuality(spark, output).catch_up(source, files_per_batch)

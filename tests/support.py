@@ -16,6 +16,8 @@ from daybreak.specs import specification
 
 def sample_folder(scale: str) -> str:
     """The folder of sample tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -24,6 +26,7 @@ def start_session(scratch: Path) -> SparkSession:
     spark = build_session(
         {
             "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",
@@ -40,8 +43,9 @@ def run_sql(sql: str, folder: str | Path) -> pa.Table:
     """Run DuckDB SQL with the tables of a folder as views."""
     with duckdb.connect() as connection:
         for path in Path(folder).glob("*.parquet"):
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
+            files = path / "**" / "*.parquet" if path.is_dir() else path
+            source = f"read_parquet('{files}', hive_partitioning = false)"
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM {source}")
         return pa.table(connection.sql(sql))
 
 

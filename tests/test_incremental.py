@@ -1,31 +1,32 @@
 """Keyed tables, and the jobs that keep them current."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from daybreak import files
 from daybreak.functions.rows import constant_rows
+from daybreak.functions.times import day_number
 from daybreak.plans import incremental
-from daybreak.schema import SHOP_TABLES, struct_of
+from daybreak.schema import CUSTOMERS, EVENTS, ORDERS, SESSIONS, SHOP_TABLES, struct_of
 from daybreak.storage import keyed_table
+from daybreak.storage.journal import Journal
 from daybreak.storage.keyed_table import KeyedTable
 from daybreak.storage.merges import add_counts, keep_first
 from tests.messy import messy_tables
-from tests.shops import write_tables
-from tests.support import assert_matches_sql, file_stamps, rows_of
+from tests.shops import extract, write_tables
+from tests.support import assert_matches_sql, file_stamps, plan_of, rows_of
 
 COUNTS = struct_of(id="long", total="long")
 VERSIONS = struct_of(id="long", seq="long", text="string")
 
 
-@pytest.mark.parametrize("small_table_bytes", [0, keyed_table.SMALL_TABLE_BYTES])
-def test_a_table_follows_a_plain_dictionary_through_merges_and_compactions(
-    spark, tmp_path, monkeypatch, small_table_bytes
-):
-    monkeypatch.setattr(keyed_table, "SMALL_TABLE_BYTES", small_table_bytes)
-    table, expected, random = KeyedTable(spark, str(tmp_path), COUNTS, ["id"], 2), {}, Random(0)
+def test_a_table_follows_a_plain_dictionary_through_merges_and_compactions(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), COUNTS, ["id"], ["id"], max_folders=2)
+    expected, random = {}, Random(0)
     for number in range(6):
         steps = [(random.randrange(8), random.choice([-1, 1])) for _ in range(10)]
         add_counts(table, constant_rows(spark, steps, COUNTS), f"step_{number}")
@@ -74,6 +75,34 @@ def test_a_stopped_merge_is_invisible_and_its_retry_counts_once(spark, tmp_path)
         assert rows_of(table.read()) == [(1, 2)]
 
 
+@pytest.mark.parametrize("gap", [1, 2**40])
+def test_one_very_old_id_adds_only_its_own_partition_to_a_search(spark, tmp_path, monkeypatch, gap):
+    monkeypatch.setattr(keyed_table, "ROWS_PER_RANGE", 500)
+    table = KeyedTable(spark, str(tmp_path), COUNTS, ["id"], ["id"])
+    add_counts(table, spark.range(10_000).selectExpr(f"id * {gap} AS id", "1L AS total"), "bulk")
+    found = table.find(constant_rows(spark, [(3 * gap,), (9_998 * gap,), (9_999 * gap,)], "id long"))
+    assert found.count() == 3
+    assert len(found.inputFiles()) == 2 and len(table.read().inputFiles()) >= 10
+
+
+def test_a_vanished_folder_is_an_error_and_not_an_empty_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "table"), COUNTS, ["id"])
+    add_counts(table, constant_rows(spark, [(1, 1)], COUNTS), "first")
+    next(tmp_path.glob("table/*-first")).rename(tmp_path / "elsewhere")
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        table.read()
+
+
+def test_the_latest_of_many_manifests_is_found_in_a_few_probes(spark, tmp_path, monkeypatch):
+    for number in range(1, 5_001):
+        (tmp_path / f"{number}.json").write_text(f'{{"number": {number}}}')
+    (tmp_path / "5001.json").write_text('{"cut sh')
+    probes, exists = [], files.exists
+    monkeypatch.setattr(files, "exists", lambda *place: probes.append(place) or exists(*place))
+    assert Journal(spark, str(tmp_path)).latest() == {"number": 5_000}
+    assert len(probes) < 50
+
+
 def test_a_label_cannot_leave_the_folder(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), COUNTS, ["id"])
     with pytest.raises(ValueError, match="label"):
@@ -87,10 +116,22 @@ def test_event_loads_may_come_in_any_order_and_across_runs(spark, messy, tmp_pat
     assert_matches_sql(merged, "merge_event_loads", messy)
 
 
+def test_a_rerun_on_a_grown_source_and_an_overlapping_load_count_each_row_once(
+    spark, messy, tmp_path
+):
+    output, half = str(tmp_path / "events"), {EVENTS: messy_tables(seed=1)[EVENTS][::2]}
+    incremental.merge_event_loads(spark, write_tables(tmp_path / "half", half), output=output)
+    grown = incremental.merge_event_loads(spark, messy, output=output)
+    assert_matches_sql(grown, "merge_event_loads", messy)
+    overlapping = incremental.merge_event_loads(spark, messy, ["2025-09-15.."], output)
+    assert_matches_sql(overlapping, "merge_event_loads", messy)
+
+
 def test_deliveries_may_come_newest_first(spark, messy):
     deliveries = ["2023-09-01", "2023-06-01", "2023-03-01", "2023-02-01", "2023-01-01"]
     latest = incremental.upsert_latest_features(spark, messy, deliveries)
     assert_matches_sql(latest, "upsert_latest_features", messy)
+    assert "Join" not in plan_of(latest)
 
 
 def test_the_next_snapshot_needs_no_old_raw_row_and_can_be_repeated(spark, tmp_path):
@@ -106,3 +147,31 @@ def test_the_next_snapshot_needs_no_old_raw_row_and_can_be_repeated(spark, tmp_p
     for _ in range(2):
         snapshot = incremental.incremental_snapshot(spark, new, "2025-10-01", output)
         assert_matches_sql(snapshot, "feature_snapshot", everything)
+
+
+def test_a_daily_step_reads_no_state_of_untouched_old_days(spark, tmp_path, monkeypatch):
+    times = [datetime(2025, 9, 30, 12) - timedelta(days=age) for age in range(299, -1, -1)]
+
+    def daily(table, row):
+        rows = extract(table, *(row(number, time) for number, time in enumerate(times)))
+        return [values | {"loaded_at": time} for values, time in zip(rows, times)]
+
+    tables = {
+        CUSTOMERS: extract(CUSTOMERS, *((number, "2020-01-01") for number in range(3))),
+        SESSIONS: daily(SESSIONS, lambda n, time: (n, n % 3, time)),
+        EVENTS: daily(EVENTS, lambda n, time: (n, n, time, "page_view", n)),
+        ORDERS: daily(ORDERS, lambda n, time: (n, n // 100, time, "5")),
+    }
+    source, output = write_tables(tmp_path / "shop", tables), tmp_path / "output"
+    monkeypatch.setattr(keyed_table, "ROWS_PER_RANGE", 60)
+    incremental.incremental_snapshot(spark, source, "2025-09-30", str(output), on_time_only=True)
+
+    long_ago = day_number("2025-05-15")
+    stored = {path: pq.read_table(path)["day"] for path in output.glob("state/shop_*/*/*/*.parquet")}
+    old = [p for p, days in stored.items() if max(days.to_pylist()) < long_ago]
+    for path in old:
+        if CUSTOMERS.name not in path.parts:
+            path.write_text("deliberately corrupted, so that reading it would fail")
+    assert len(old) > 6
+    advanced = incremental.incremental_snapshot(spark, source, "2025-10-01", str(output))
+    assert_matches_sql(advanced, "feature_snapshot", source)

@@ -6,7 +6,6 @@ import pytest
 
 from daybreak.cli import jobs
 from daybreak.specs import has_specification, specification
-from daybreak.storage import keyed_table
 from tests.support import assert_matches_sql, assert_same_table, run_sql
 
 SPECIFIED = [name for name in jobs() if has_specification(name)]
@@ -17,8 +16,7 @@ def messy_runs(request, spark, messy):
     """Start the selected jobs side by side, since each alone leaves most cores idle."""
     users = (item for item in request.session.items if "messy_runs" in item.fixturenames)
     names = [item.callspec.params["name"] for item in users]
-    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
-        patch.setattr(keyed_table, "SMALL_TABLE_BYTES", 0)
+    with ThreadPoolExecutor(4) as pool:
         yield {n: pool.submit(lambda job: job(spark, messy).toArrow(), jobs()[n]) for n in names}
 
 

@@ -1,5 +1,6 @@
 """Streams stay right across stops, restarts and any order of arrival."""
 
+import os
 from datetime import date, datetime
 from itertools import count
 
@@ -9,9 +10,10 @@ from pyspark.errors import StreamingQueryException
 
 from daybreak import files
 from daybreak.cli import jobs
-from daybreak.schema import EVENTS, ORDERS, SESSIONS
+from daybreak.schema import ACTIVITY_TABLES, EVENTS, ORDERS, SESSIONS
+from daybreak.session import in_parallel
 from daybreak.streaming.activity import DailyActivity, OrderFeatures, SessionProgress
-from daybreak.streaming.events import AttributedEvents, stream_clean_events
+from daybreak.streaming.events import AttributedEvents
 from daybreak.streaming.feeds import read_feed
 from tests.shops import arrow_table, extract
 from tests.support import assert_matches_sql, rows_of
@@ -34,54 +36,69 @@ class LiveFeed:
         return rows_of(self.job.current())
 
 
-@pytest.mark.parametrize(
-    "name, last_table",
-    [
-        ("stream_clean_events", "events"),
-        ("stream_attribute_events", "events"),
-        ("stream_daily_activity", "days"),
-        ("stream_session_durations", "sessions"),
-        ("stream_order_features", "days"),
-        ("stream_sliding_funnel", "windows"),
-        ("stream_load_quality", "report"),
-    ],
-)
+# Each stream, and the table that it writes last in a batch.
+LAST_TABLES = {
+    "stream_clean_events": "events",
+    "stream_attribute_events": "events",
+    "stream_daily_activity": "days",
+    "stream_session_durations": "sessions",
+    "stream_order_features": "days",
+    "stream_sliding_funnel": "windows",
+    "stream_load_quality": "report",
+}
+
+
+def deliver_loads(source, folder, loads, of):
+    """Write some equal shares of each feed to partition folders, in files of the same name."""
+    for table in ACTIVITY_TABLES:
+        rows = pq.read_table(f"{source}/{table.name}.parquet")
+        for load in loads:
+            path = folder / f"{table.name}.parquet" / f"load={load}" / "data.parquet"
+            path.parent.mkdir(parents=True)
+            pq.write_table(rows[load::of], path)
+            # Later loads bear ever older time stamps, as copied files may.
+            os.utime(path, (0, path.stat().st_mtime - load * 30 * 86_400))
+
+
 def test_a_stream_stopped_within_a_batch_loses_and_doubles_nothing(
-    spark, messy, tmp_path, monkeypatch, name, last_table
+    spark, messy, tmp_path, monkeypatch
 ):
-    write_text, attempts = files.write_text, count(1)
+    write_text = files.write_text
+    attempts = {f"/{name}/{table}/": count(1) for name, table in LAST_TABLES.items()}
 
     def stop_before_and_then_after_the_last_commit(session, path, text):
-        is_target = f"/{last_table}/" in path and path.endswith("batch_1")
-        if not is_target or next(attempts) == 2:
+        target = '"batch_1"' in text and next((t for t in attempts if t in path), None)
+        if not target or next(attempts[target]) == 2:
             write_text(session, path, text)
-        if is_target:
+        if target:
             raise OSError("stopped by the test")
 
+    def stop_twice_and_finish(name):
+        arguments = spark, str(tmp_path), str(tmp_path / name), 1
+        for _ in range(2):
+            with pytest.raises(StreamingQueryException, match="stopped by the test"):
+                jobs()[name](*arguments)
+        assert_matches_sql(jobs()[name](*arguments), name, messy)
+
+    deliver_loads(messy, tmp_path, [0, 1], of=2)
     monkeypatch.setattr(files, "write_text", stop_before_and_then_after_the_last_commit)
-    for _ in range(2):
-        with pytest.raises(StreamingQueryException, match="stopped by the test"):
-            jobs()[name](spark, messy, str(tmp_path), batches=2)
-    assert_matches_sql(jobs()[name](spark, messy, str(tmp_path), batches=2), name, messy)
+    in_parallel(spark, stop_twice_and_finish, LAST_TABLES)
 
 
-@pytest.mark.parametrize("first_files, is_cut", [(1, True), (3, False)])
-def test_a_second_run_takes_in_the_files_that_came_since(
-    spark, messy, tmp_path, first_files, is_cut
-):
-    rows, folder = pq.read_table(f"{messy}/shop_events.parquet"), tmp_path / "shop_events.parquet"
-    folder.mkdir()
-    output, starts = tmp_path / "output", range(0, rows.num_rows, 750)
-
-    def run_after(arrivals, batches):
-        for start in arrivals:
-            pq.write_table(rows.slice(start, 750), folder / f"{start}.parquet")
-        return stream_clean_events(spark, str(tmp_path), str(output), batches)
-
-    run_after(starts[:first_files], batches=3)
-    assert len(list(output.glob("checkpoint/commits/[0-9]"))) == 3
-    assert_matches_sql(run_after(starts[first_files:], batches=5), "clean_events", messy)
-    assert (output / "feeds").exists() == is_cut
+def test_equally_named_files_are_all_taken_in_also_after_a_restart(spark, messy, tmp_path):
+    source = tmp_path / "source"
+
+    def run(name):
+        result = jobs()[name](spark, str(source), str(tmp_path / name))
+        # This job credits an event by the sessions known when it arrives, and more come later.
+        if name != "stream_daily_activity" or not (source / "shop_events.parquet/load=2").exists():
+            assert_matches_sql(result, name, source)
+
+    for loads in ([0, 1], [2, 3]):
+        deliver_loads(messy, source, loads, of=4)
+        in_parallel(spark, run, LAST_TABLES)
+    daily = DailyActivity(spark, str(tmp_path / "stream_daily_activity"))
+    assert daily.events.read().count() == jobs()["clean_events"](spark, messy).count()
 
 
 def test_an_event_waits_for_its_session_and_follows_its_first_row(spark, tmp_path):
