@@ -9,7 +9,7 @@ from daybreak.errors import QualityError
 from daybreak.functions.rows import record, report_rows, union_all
 from daybreak.functions.times import RunDate
 from daybreak.operators.cleaning import attribute, clean, is_future, row_time
-from daybreak.operators.joins import hot_keys
+from daybreak.operators.joins import having_keys, hot_keys
 from daybreak.schema import ACTIVITY_TABLES, EVENTS, SESSIONS, ShopTable, Tables
 
 
@@ -26,30 +26,36 @@ def screen(raw: Tables, run_date: RunDate) -> Tables:
     return screened
 
 
-def rejected_rows(raw: Tables, run_date: RunDate) -> Tables:
-    """Every raw row that is not prepared, whole, with the first ``reason`` that applies.
+def rejections(raw: Tables, run_date: RunDate) -> Tables:
+    """The ``seq`` of every raw row that is not prepared, with the first ``reason`` that applies.
 
     The reasons are ``invalid_time``, ``duplicate``, ``no_session`` and ``after_cutoff``. They are
-    settled on ids alone; the wide rows are then matched by ``seq``, which cannot be skewed.
+    settled on ids and times alone.
     """
     rejected = {}
     for table, screened in screen(raw, run_date).items():
-        rows = raw[table]
+        rows = raw[table].select("seq", row_time(raw[table], table).isNull().alias("is_invalid"))
         firsts = screened.select("seq", "reason", F.lit(True).alias("is_first"))
         reason = (
-            F.when(row_time(rows, table).isNull(), "invalid_time")
+            F.when(F.col("is_invalid"), "invalid_time")
             .when(F.col("is_first").isNull(), "duplicate")
             .otherwise(F.col("reason"))
         )
-        explained = rows.join(firsts, "seq", "left").select(*rows.columns, reason.alias("reason"))
+        explained = rows.join(firsts, "seq", "left").select("seq", reason.alias("reason"))
         rejected[table] = explained.where(F.col("reason").isNotNull())
     return rejected
 
 
-def stage_counts(raw: Tables, prepared: Tables, run_date: RunDate) -> DataFrame:
+def rejected_rows(raw: DataFrame, reasons: DataFrame) -> DataFrame:
+    """The whole raw rows of some stored ``rejections``, picked out before any of them is moved."""
+    chosen = having_keys(raw, reasons.select("seq"))
+    return chosen.join(reasons, "seq").select(*raw.columns, "reason")
+
+
+def stage_counts(raw: Tables, screened_tables: Tables, prepared: Tables) -> DataFrame:
     """How many rows of each table are left after each step, and the latest prepared time."""
     parts = []
-    for table, screened in screen(raw, run_date).items():
+    for table, screened in screened_tables.items():
         name = F.lit(table.name).alias("table_name")
         has_session = ~F.col("reason").eqNullSafe("no_session")
         parts += [

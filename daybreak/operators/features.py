@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybreak.functions.funnel import conversions
@@ -51,10 +51,13 @@ WINDOW_MEASURES = (
     "orders_avg_usd",
 )
 
-# For each time by which event_block dates an event, the columns that it then needs.
+# For each time by which event_block dates an event, the columns that it then needs. The id that a
+# role leaves out is a null of that id's own type.
 _EVENT_ROLES = {
-    "event_time": "event_type, product_id, bigint(NULL) AS timed_session",
-    "session_start": "'' AS event_type, bigint(NULL) AS product_id, session_id AS timed_session",
+    "event_time": "event_type, product_id, if(false, session_id, NULL) AS timed_session",
+    "session_start": (
+        "'' AS event_type, if(false, product_id, NULL) AS product_id, session_id AS timed_session"
+    ),
 }
 
 
@@ -173,22 +176,38 @@ def session_block(sessions: DataFrame, windows: TrailingWindows) -> Block:
 
 
 def order_block(orders: DataFrame, windows: TrailingWindows) -> Block:
-    """Count and total the orders of each window, and date the latest one, however old it is."""
-    rows = (
-        windows.for_every_date(orders.select("customer_id", "order_time", "total_usd"))
-        .select(
-            "customer_id",
-            "run_day",
-            "total_usd",
-            (F.col("run_day") - utc_day("order_time")).alias("age"),
-            elapsed_days("order_time", day_start(F.col("run_day"))).alias("days_since_order"),
+    """Count and total the orders of each window, and date the latest one, however old it is.
+
+    For several dates, a customer's orders of one day are totalled first. That row is repeated only
+    for the dates whose windows hold it, or on which it is still the customer's latest.
+    """
+    day, latest = F.col("day"), F.col("order_time")
+    orders = orders.withColumns({"day": utc_day("order_time"), "orders": F.lit(1)})
+    if len(windows.run_days) == 1:
+        dated = windows.for_every_date(orders).where(day < F.col("run_day"))
+    else:
+        totals = (F.sum(name).alias(name) for name in ("orders", "total_usd"))
+        history = Window.partitionBy("customer_id").orderBy(day)
+        next_day = F.lead(day, default=windows.run_days[-1]).over(history)
+        served = F.filter(F.lit(windows.run_days), lambda d: d.between(day + 1, F.col("until")))
+        dated = (
+            orders.groupBy("customer_id", day)
+            .agg(*totals, F.max(latest).alias("order_time"))
+            .withColumn("until", F.greatest(next_day, day.cast("long") + windows.lengths[-1]))
+            .withColumn("run_day", F.explode(served))
         )
-        .where("age >= 1")
+    rows = dated.select(
+        "customer_id",
+        "run_day",
+        "orders",
+        "total_usd",
+        (F.col("run_day") - day).alias("age"),
+        elapsed_days(latest, day_start(F.col("run_day"))).alias("days_since_order"),
     )
     spend = windows.measures(
-        orders_cnt="count(total_usd) {in_window}",
+        orders_cnt="sum(orders) {in_window}",
         orders_sum_usd="sum(total_usd) {in_window}",
-        orders_avg_usd="avg(total_usd) {in_window}",
+        orders_avg_usd="sum(total_usd) {in_window} / sum(orders) {in_window}",
     )
     recency = f"coalesce(min(days_since_order), {NEVER_BOUGHT})"
     return Block(rows, spend | {"days_since_last_purchase": recency})

@@ -19,11 +19,10 @@ from daybreak.schema import (
     ORDERS,
     SESSIONS,
     SNAPSHOT_WINDOWS,
+    ShopTable,
     Tables,
 )
 
-# Amounts below this are accumulated as decimals, so that subtracting two running totals is exact.
-_LARGEST_EXACT_AMOUNT = 1e13
 _BEGINNING_OF_TIME = -(2**63)
 
 
@@ -87,7 +86,8 @@ def features_at_session_starts(prepared: Tables) -> DataFrame:
 
     Pairing sessions with earlier activity would be quadratic for a shared account. Instead all
     activity goes on one timeline per customer, and each session reads the running totals at its
-    start and at the start of each window; the differences are the features.
+    start and at the start of each window; the differences are the counts. Amounts are not
+    subtracted, which would let a large old order blur a small recent one; see ``_spend_tracks``.
     """
     sessions = prepared[SESSIONS]
     readings = sessions.withColumn("days_back", F.explode(F.lit([0, *SNAPSHOT_WINDOWS]))).select(
@@ -96,27 +96,27 @@ def features_at_session_starts(prepared: Tables) -> DataFrame:
         (-F.col("days_back")).alias("kind"),
         F.col("session_id").alias("row_id"),
     )
-    sums = ["known", "page_view", "add_to_cart", "sessions", "orders", "usd", "huge", "huge_usd"]
+    timeline = union_all([readings, *_activity(prepared)])
+    tracks = union_all([timeline, *_spend_tracks(prepared)]).fillna(0, ["direction", "block"])
     # Readings have a kind of 0 or less, and so sort before any activity of the same instant.
     totals = running_totals(
-        union_all([readings, *_activity(prepared)]).where(F.col("customer_id").isNotNull()),
-        by=["customer_id"],
+        tracks.where(F.col("customer_id").isNotNull()),
+        by=["customer_id", "direction", "block"],
         order=["micros", "kind", "row_id"],
-        sums=sums,
+        sums=["known", "page_view", "add_to_cart", "sessions", "orders", "usd"],
         maxima=["order_time"],
     )
 
     def reading(column: str, days_back: int = 0) -> Column:
-        return F.max(F.when(F.col("kind") == -days_back, F.col(column)))
+        return F.max(F.when((F.col("kind") == -days_back) & (F.col("direction") == 0), F.col(column)))
 
     def during(measure: str, days: int) -> Column:
         return reading(f"running_{measure}") - reading(f"running_{measure}", days)
 
     start, widest = F.timestamp_micros(reading("micros")), max(SNAPSHOT_WINDOWS)
-    huge_usd = F.when(during("huge", widest) > 0, during("huge_usd", widest)).otherwise(0.0)
     recency = F.coalesce(elapsed_days(reading("running_order_time"), start), F.lit(NEVER_BOUGHT))
     return (
-        totals.where("kind <= 0 AND running_known > 0")
+        totals.where("kind <= 0")
         .groupBy(F.col("row_id").alias("session_id"), "customer_id")
         .agg(
             start.alias("start_time"),
@@ -126,9 +126,12 @@ def features_at_session_starts(prepared: Tables) -> DataFrame:
                 for days in SNAPSHOT_WINDOWS
             ),
             during("orders", widest).alias(f"orders_cnt_{widest}d"),
-            (during("usd", widest).cast("double") + huge_usd).alias(f"orders_sum_usd_{widest}d"),
+            F.sum("running_usd").alias(f"orders_sum_usd_{widest}d"),
             recency.alias("days_since_last_purchase"),
+            reading("running_known").alias("known"),
         )
+        .where("known > 0")
+        .drop("known")
     )
 
 
@@ -156,9 +159,7 @@ def _activity(prepared: Tables) -> list[DataFrame]:
     """What each customer, session, event and order adds to its customer's running totals.
 
     A clean customer's own row comes first and marks the timeline as ``known``, which saves a join.
-    An amount too ``huge`` for a decimal is summed apart, where it cannot blur the ordinary ones.
     """
-    is_huge = f"abs(total_usd) >= {_LARGEST_EXACT_AMOUNT}"
     customers = prepared[CUSTOMERS].selectExpr(
         "customer_id", f"{_BEGINNING_OF_TIME} AS micros", "1 AS kind", "1 AS known"
     )
@@ -185,8 +186,34 @@ def _activity(prepared: Tables) -> list[DataFrame]:
         "order_id AS row_id",
         "1 AS orders",
         "order_time",
-        f"CAST(if({is_huge}, NULL, total_usd) AS DECIMAL(28, 15)) AS usd",
-        f"int({is_huge}) AS huge",
-        f"if({is_huge}, total_usd, NULL) AS huge_usd",
     )
     return [customers, sessions, events, orders]
+
+
+def _spend_tracks(prepared: Tables) -> list[DataFrame]:
+    """Orders and readings whose running sums add up to exactly the orders in a session's window.
+
+    Time is cut into blocks as long as the window, so a window is the start of one block and the end
+    of the block before. The first is summed forwards and the second backwards.
+    """
+    length = max(SNAPSHOT_WINDOWS) * MICROS_PER_DAY
+
+    def track(table: ShopTable, direction: int, micros: Column, place: Column) -> DataFrame:
+        return prepared[table].select(
+            "customer_id",
+            F.lit(direction).alias("direction"),
+            (micros - F.pmod(micros, F.lit(length))).alias("block"),
+            (direction * place).alias("micros"),
+            F.lit(int(table is ORDERS)).alias("kind"),
+            F.col(table.key).alias("row_id"),
+            (F.col("total_usd") if table is ORDERS else F.lit(0.0)).alias("usd"),
+        )
+
+    ordered, end = F.unix_micros("order_time"), F.unix_micros("start_time")
+    return [
+        track(ORDERS, 1, ordered, ordered),
+        track(ORDERS, -1, ordered, ordered),
+        track(SESSIONS, 1, end, end),
+        # The window includes its first instant, so going backwards it is read just beyond that.
+        track(SESSIONS, -1, end - length, end - length - 1),
+    ]

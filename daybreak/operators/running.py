@@ -23,7 +23,7 @@ def running_totals(
     size along ``by`` and ``order``, totalled within their slice, and given what their group carries
     over from earlier slices.
 
-    ``by`` must not be null, and together with ``order`` it must identify a row. Null values are
+    ``by`` may be empty but not null, and together with ``order`` it must identify a row. Null values are
     skipped; a sum of nothing is 0.
     """
     aggregates = dict.fromkeys(sums, F.sum) | dict.fromkeys(maxima, F.max)
@@ -33,6 +33,7 @@ def running_totals(
     )
     part = [*by, "_slice"]
 
+    # With no ``by`` this orders one row per slice in a single task, which is harmless.
     slices = Window.partitionBy(*by).orderBy("_slice")
     earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
     carried = (

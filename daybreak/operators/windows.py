@@ -7,13 +7,17 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybreak.functions.rows import any_of, labels
+from daybreak.functions.rows import labels
 from daybreak.functions.times import RunDate, date_labels, day_number, day_start, utc_day
 from daybreak.schema import SNAPSHOT_WINDOWS
 
-# Bounds the size of a plan and of the calendar it broadcasts. Longer backfills take several passes.
-MAX_DATES_PER_PASS = 32
-MAX_WINDOW_DAYS = 36_600
+# A long backfill is published in passes of so many dates, so that a stop loses little work.
+DATES_PER_PASS = 32
+
+_MAX_BROADCAST_CALENDAR = 1_000_000
+
+# The first day that a timestamp can lie in. No window needs to reach further back.
+_FIRST_DAY = -106_751_991
 
 
 class TrailingWindows:
@@ -29,14 +33,15 @@ class TrailingWindows:
         self.run_dates = date_labels(run_dates)
         self.run_days = [day_number(run_date) for run_date in self.run_dates]
         self.lengths = sorted(set(lengths))
-        if not 1 <= len(self.run_dates) <= MAX_DATES_PER_PASS:
-            raise ValueError(f"one pass takes from 1 to {MAX_DATES_PER_PASS} run dates")
+        if not self.run_dates:
+            raise ValueError("there must be at least one run date")
         if not self.lengths or not all(map(_is_window_length, self.lengths)):
-            raise ValueError(f"window lengths must be whole days from 1 to {MAX_WINDOW_DAYS}")
+            raise ValueError("window lengths must be whole days, at least 1")
+        self.first_day = max(self.run_days[0] - self.lengths[-1], _FIRST_DAY)
 
     def cover(self, time: str) -> Column:
-        """Whether a time lies in any of the windows."""
-        return any_of(in_window(time, day, self.lengths[-1]) for day in self.run_days)
+        """Whether a time lies between the start of the first window and the end of the last."""
+        return in_window(time, self.run_days[-1], self.run_days[-1] - self.first_day)
 
     def assign(self, rows: DataFrame, time: str) -> DataFrame:
         """Repeat each row, with ``run_day`` and ``age``, for every run date that it counts for."""
@@ -47,7 +52,8 @@ class TrailingWindows:
             days = F.sequence(F.col("run_day") - self.lengths[-1], F.col("run_day") - 1)
             dates = labels(rows.sparkSession, run_day=self.run_days)
             calendar = dates.select("run_day", F.explode(days).alias("_day"))
-            dated = rows.join(F.broadcast(calendar), "_day")
+            is_small = len(self.run_days) * self.lengths[-1] <= _MAX_BROADCAST_CALENDAR
+            dated = rows.join(F.broadcast(calendar) if is_small else calendar.hint("merge"), "_day")
         return dated.withColumn("age", F.col("run_day") - F.col("_day")).drop("_day")
 
     def for_every_date(self, rows: DataFrame) -> DataFrame:
@@ -70,14 +76,14 @@ class TrailingWindows:
 def in_window(time: str, run_day: int, length: int) -> Column:
     """Whether a time lies in the ``length`` days before a run day begins."""
     value = F.col(time)
-    return (value >= day_start(run_day - length)) & (value < day_start(run_day))
+    return (value >= day_start(max(run_day - length, _FIRST_DAY))) & (value < day_start(run_day))
 
 
 def in_passes(run_dates: Iterable[RunDate]) -> list[list[str]]:
-    """Split run dates, oldest first, into groups that one pass over the sources can serve."""
+    """Split run dates, oldest first, into groups that are built and published together."""
     dates = date_labels(run_dates)
-    starts = range(0, len(dates), MAX_DATES_PER_PASS)
-    return [dates[start : start + MAX_DATES_PER_PASS] for start in starts]
+    starts = range(0, len(dates), DATES_PER_PASS)
+    return [dates[start : start + DATES_PER_PASS] for start in starts]
 
 
 def window_columns(measures: Iterable[str], lengths: Sequence[int] = SNAPSHOT_WINDOWS) -> list[str]:
@@ -86,4 +92,4 @@ def window_columns(measures: Iterable[str], lengths: Sequence[int] = SNAPSHOT_WI
 
 
 def _is_window_length(days: object) -> bool:
-    return isinstance(days, int) and 1 <= days <= MAX_WINDOW_DAYS
+    return isinstance(days, int) and days >= 1

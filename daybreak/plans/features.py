@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from daybreak.functions.funnel import STAGE_COUNTS
-from daybreak.functions.rows import no_rows, union_all
+from daybreak.functions.rows import no_rows
 from daybreak.functions.times import RunDate, date_labels
 from daybreak.operators import features, history, sketches, validation
 from daybreak.operators.cleaning import clean, is_future, prepare
@@ -25,35 +25,51 @@ from daybreak.schema import (
     SNAPSHOT_SCHEMA,
     Tables,
 )
-from daybreak.scratch import materialize
+from daybreak.scratch import materialize, stored
 from daybreak.session import in_parallel
 from daybreak.sources import Source, read_table, read_tables
 from daybreak.storage.snapshots import ValidSnapshots
 
 
 def feature_snapshot(
-    spark: SparkSession, source: Source, run_date: RunDate = SCORING_DATE
+    spark: SparkSession, source: Source, run_date: RunDate = SCORING_DATE, assume_unique: bool = False
 ) -> DataFrame:
     """The 17 behaviour features of every customer, from activity strictly before the run date.
 
     The snapshot is computed and checked before it is returned; a ``QualityError`` names every
-    check that it breaks.
+    check that it breaks. ``assume_unique`` skips deduplication, for tables whose ids are enforced.
     """
-    return build_snapshots(read_tables(spark, source), [run_date]).rows
+    return build_snapshots(read_tables(spark, source), [run_date], assume_unique).rows
 
 
 def plan_snapshots(
-    raw: Tables, run_dates: Iterable[RunDate], columns: Sequence[str] = FEATURES
+    raw: Tables,
+    run_dates: Iterable[RunDate],
+    columns: Sequence[str] = FEATURES,
+    assume_unique: bool = False,
 ) -> DataFrame:
-    """The snapshots of some dates from the raw tables, lazy and unchecked."""
-    labels = date_labels(run_dates)
-    return features.snapshots(prepare(raw, max(labels)), labels, columns)
+    """The snapshots of any number of dates from the raw tables, lazy and unchecked."""
+    windows = TrailingWindows(run_dates)
+    latest = windows.run_dates[-1]
+    prepared = prepare(raw, latest, assume_unique=assume_unique, detail_from=windows.first_day)
+    return features.snapshots(prepared, windows.run_dates, columns)
 
 
-def build_snapshots(raw: Tables, run_dates: Iterable[RunDate]) -> ValidSnapshots:
+def build_snapshots(
+    raw: Tables, run_dates: Iterable[RunDate], assume_unique: bool = False
+) -> ValidSnapshots:
     """Compute the snapshots of some dates in one pass over the raw tables, and check them."""
     labels = date_labels(run_dates)
-    return validated(plan_snapshots(raw, labels), labels, raw[CUSTOMERS])
+    return validated(plan_snapshots(raw, labels, FEATURES, assume_unique), labels, raw[CUSTOMERS])
+
+
+def build_in_passes(raw: Tables, run_dates: Iterable[RunDate]) -> Iterator[ValidSnapshots]:
+    """Checked snapshots, oldest first and some dates at a time. The sources are cleaned only once."""
+    passes = in_passes(run_dates)
+    if len(passes) > 1:
+        cleaned = [clean(rows, table).select(*table.required) for table, rows in raw.items()]
+        raw = dict(zip(raw, in_parallel(cleaned[0].sparkSession, stored, cleaned)))
+    return (build_snapshots(raw, dates, assume_unique=len(passes) > 1) for dates in passes)
 
 
 def validated(
@@ -175,8 +191,9 @@ def snapshot_lookup_for_orders(
     """Each order with its customer's features in the newest requested snapshot that preceded it."""
     raw = read_tables(spark, source)
     run_dates = requested_dates(read_table(spark, source, RUN_REQUESTS))
-    passes = (plan_snapshots(raw, dates, columns) for dates in in_passes(run_dates))
-    snapshots = union_all([no_rows(spark, SNAPSHOT_SCHEMA), *passes])
+    snapshots = no_rows(spark, SNAPSHOT_SCHEMA)
+    if run_dates:
+        snapshots = plan_snapshots(raw, run_dates, columns)
     orders = clean(raw[ORDERS], ORDERS)
     return history.with_preceding_snapshot(orders, snapshots, run_dates).select(
         "order_id", "customer_id", "order_time", "run_date", "snapshot_age_days", *columns

@@ -25,7 +25,7 @@ from daybreak.schema import (
     SHOP_TABLES,
     Tables,
 )
-from daybreak.scratch import materialize, scratch_folder
+from daybreak.scratch import materialize, scratch_folder, stored
 from daybreak.session import in_parallel
 from daybreak.sources import Folder, Source, load_table, open_source, read_table, read_tables
 
@@ -85,15 +85,16 @@ def prepare_sources(
 ) -> DataFrame:
     """Store the four tables prepared for a run date, and report how many rows each step leaves."""
     raw = read_tables(spark, source)
-    stored = store_prepared(spark, raw, source, run_date, output)
-    return attrition.stage_counts(raw, stored, run_date)
+    screened = dict(zip(raw, in_parallel(spark, stored, attrition.screen(raw, run_date).values())))
+    prepared = {table: rows.where("reason IS NULL").drop("reason") for table, rows in screened.items()}
+    written = store_prepared(spark, prepared, source, run_date, output)
+    return attrition.stage_counts(raw, screened, written)
 
 
 def store_prepared(
-    spark: SparkSession, raw: Tables, source: Source, run_date: RunDate, output: str | None
+    spark: SparkSession, prepared: Tables, source: Source, run_date: RunDate, output: str | None
 ) -> Tables:
-    """Write the prepared tables and read them back. The write fails on any future activity."""
-    prepared = prepare(raw, run_date)
+    """Write prepared tables and read them back. The write fails on any future activity."""
     guarded = {table: forbid_future(rows, table, run_date) for table, rows in prepared.items()}
     return _store(spark, guarded, source, output or scratch_folder(spark, "prepared"))
 
@@ -102,11 +103,14 @@ def rejected_source_rows(
     spark: SparkSession, source: Source, run_date: RunDate = SCORING_DATE, output: str | None = None
 ) -> DataFrame:
     """Store every raw row that preparation discards, whole, and list them with the reason."""
-    rejected = attrition.rejected_rows(read_tables(spark, source), run_date)
-    stored = _store(spark, rejected, source, output or scratch_folder(spark, "rejected"))
+    raw = read_tables(spark, source)
+    reasons = attrition.rejections(raw, run_date)
+    rejected = in_parallel(spark, lambda t: attrition.rejected_rows(raw[t], stored(reasons[t])), raw)
+    folder = output or scratch_folder(spark, "rejected")
+    written = _store(spark, dict(zip(raw, rejected)), source, folder)
     return union_all(
         rows.selectExpr(f"'{table.name}' AS table_name", "seq", f"{table.key} AS row_id", "reason")
-        for table, rows in stored.items()
+        for table, rows in written.items()
     )
 
 

@@ -7,12 +7,16 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from daybreak.functions.times import day_number
+from daybreak.operators import attrition
 from daybreak.operators.cleaning import prepare
 from daybreak.operators.joins import having_keys, hot_keys, lookup
 from daybreak.operators.running import running_totals
+from daybreak.plans.exports import read_snapshot_csv
 from daybreak.plans.features import plan_snapshots
-from daybreak.plans.preparation import clean_events
+from daybreak.plans.preparation import clean_events, prepare_sources
 from daybreak.schema import EVENTS, ORDERS
+from daybreak.scratch import stored
 from daybreak.sources import read_tables
 from tests.support import assert_same_table, plan_of, rows_of
 
@@ -96,3 +100,25 @@ def test_with_enforced_ids_the_cutoff_reaches_the_scan(spark, messy):
     prepared = prepare(read_tables(spark, messy, [ORDERS]), "2025-10-01", assume_unique=True)
     plan = plan_of(prepared[ORDERS])
     assert "LessThan(order_time" in plan and "Exchange" not in plan
+
+
+def test_old_events_reach_the_session_join_as_two_rows_per_session(spark, sample):
+    raw = read_tables(spark, sample)
+    events = prepare(raw, "2025-10-01", detail_from=day_number("2025-09-01"))[EVENTS]
+    old = events.where("event_time < TIMESTAMP '2025-09-01 00:00:00Z'")
+    assert old.groupBy("session_id").count().agg(F.max("count")).first()[0] == 2
+    # The count of hot sessions reads only recent events.
+    assert "GreaterThanOrEqual(event_time" in plan_of(events)
+
+
+def test_reports_do_not_repeat_the_cleaning_or_parsing_that_they_describe(spark, messy):
+    assert not re.search("Window|Join", plan_of(prepare_sources(spark, messy)))
+    assert not re.search("Exchange|Generate", plan_of(read_snapshot_csv(spark, messy)))
+
+
+def test_only_rejected_rows_are_shuffled_with_their_wide_columns(spark, messy):
+    raw = read_tables(spark, messy)
+    reasons = attrition.rejections(raw, "2025-10-01")[EVENTS]
+    assert "referrer" not in plan_of(reasons)
+    plan = plan_of(attrition.rejected_rows(raw[EVENTS], stored(reasons)))
+    assert re.search(r"Exchange hashpartitioning\(seq.*\n.*BroadcastHashJoin .* LeftSemi", plan)
