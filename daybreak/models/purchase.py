@@ -88,15 +88,23 @@ class Fit:
 
 def with_labels(snapshots: DataFrame, orders: DataFrame, run_dates: Sequence[str]) -> DataFrame:
     """Add ``bought``: whether the customer has a clean order in the week from the run date on."""
+    run_days, day = list(map(day_number, run_dates)), utc_day("order_time")
     buyers = (
-        orders.withColumn("run_day", F.explode(F.lit(list(map(day_number, run_dates)))))
-        .where((utc_day("order_time") - F.col("run_day")).between(0, HORIZON_DAYS - 1))
+        orders.where(day.between(min(run_days), max(run_days) + HORIZON_DAYS - 1))
+        .withColumn("run_day", F.explode(F.sequence(day - HORIZON_DAYS + 1, day)))
+        .where(F.col("run_day").isin(run_days))
         .groupBy("customer_id", day_label("run_day").alias("run_date"))
         .agg(F.lit(True).alias("bought"))
     )
     return snapshots.join(buyers, list(SNAPSHOT_KEY), "left").fillna({"bought": False})
 
 
+def unobserved_dates(orders: DataFrame, run_dates: Sequence[str]) -> list[str]:
+    """The run dates whose following week reaches beyond the day of the latest order."""
+    last_day = orders.agg(F.max(utc_day("order_time"))).first()[0]
+    return [d for d in run_dates if last_day is None or day_number(d) + HORIZON_DAYS - 1 > last_day]
+
+
 def training_examples(labelled: DataFrame) -> DataFrame:
     """Labelled rows as model ``inputs``, equal ones collapsed into one with a ``count``.
 

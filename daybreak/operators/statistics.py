@@ -10,15 +10,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybreak.functions.numbers import finite
-from daybreak.functions.rows import labels, union_all, with_total
+from daybreak.functions.rows import constant_rows, labels, union_all, with_total
 from daybreak.operators.comparison import in_consecutive_pairs
+from daybreak.operators.joins import lookup
 from daybreak.operators.running import running_totals
 from daybreak.schema import FEATURES
+from daybreak.scratch import materialize
 
 ACTIVITY_LEVELS = {
     "buying": "orders_cnt_30d > 0",
@@ -137,6 +140,98 @@ def predictive_power(labelled: DataFrame, run_dates: Sequence[str]) -> DataFrame
     return grid.join(F.broadcast(areas), group, "left").fillna(0, ["buyers", "non_buyers"])
 
 
+def correlations(snapshot: DataFrame, columns: Sequence[str] = FEATURES) -> DataFrame:
+    """Pearson's and Spearman's correlation of every pair of columns; null if either is constant.
+
+    Ranks are exact. They compare values at six decimals, and equal values share their mean rank.
+    Customers with equal features, as most idle ones are, go through all steps as one weighted row.
+    """
+    profiles = snapshot.groupBy(F.array(*columns).cast("array<double>").alias("values")).count()
+    profiles = materialize(profiles.withColumn("profile", F.monotonically_increasing_id()))
+    cells = profiles.select("profile", "count", F.posexplode("values").alias("place", "value"))
+    cells, count = cells.withColumn("rounded", F.round("value", 6)), F.col("count")
+
+    ties = cells.groupBy("place", "rounded").agg(
+        F.sum(count).alias("tied"), F.sum(count * F.col("value")).alias("total")
+    )
+    ties = materialize(running_totals(ties, ["place"], ["rounded"], ["tied"]))
+    means = ties.groupBy("place").agg(
+        (F.sum("total") / F.sum("tied")).alias("mean"),
+        F.sum("tied").alias("customers"),
+        (F.count("*") > 1).alias("varies"),
+    )
+    # Both are centred before they are multiplied, so that no large sums have to cancel.
+    centred = F.struct(
+        "place",
+        F.when(F.col("varies"), F.col("value") - F.col("mean")).alias("pearson"),
+        F.expr("running_tied - (tied + customers) / 2 AS spearman"),
+    )
+    rows = (
+        lookup(cells, ties, ["place", "rounded"], "profile")
+        .join(F.broadcast(means), "place")
+        .groupBy("profile", "count")
+        .agg(F.sort_array(F.collect_list(centred)).alias("cells"))
+        .withColumn("a", F.explode("cells"))
+        .withColumn("b", F.explode(F.slice("cells", F.col("a.place") + 2, len(columns))))
+    )
+
+    def correlation(kind: str) -> Column:
+        a, b = F.col(f"a.{kind}"), F.col(f"b.{kind}")
+        spread = F.sqrt(F.sum(count * a * a)) * F.sqrt(F.sum(count * b * b))
+        ratio = finite(F.try_divide(F.sum(count * a * b), spread))
+        return F.when(F.abs(ratio) > 1, F.signum(ratio)).otherwise(ratio).alias(kind)
+
+    found = rows.groupBy(F.col("a.place").alias("first"), F.col("b.place").alias("second")).agg(
+        F.sum(count).alias("customers"), correlation("pearson"), correlation("spearman")
+    )
+    pairs = constant_rows(
+        snapshot.sparkSession,
+        [(*first, *second) for first, second in combinations(enumerate(columns), 2)],
+        "first int, feature_a string, second int, feature_b string",
+    )
+    every_pair = pairs.join(F.broadcast(found), ["first", "second"], "left")
+    return every_pair.drop("first", "second").fillna(0, "customers")
+
+
+def gains(scored: DataFrame) -> DataFrame:
+    """How many of the rows that ``bought`` are among the best 1 to 100 percent by ``score``.
+
+    Rows whose score lies on a boundary all count with the fraction that fills it, so no id breaks a
+    tie. Each score is credited to the percents that it overlaps, and those are then accumulated.
+    """
+    ties = scored.groupBy("score").agg(F.count("*").alias("size"), F.count_if("bought").alias("hits"))
+    ties = materialize(running_totals(ties, [], [F.desc("score")], ["size"]))
+    everyone, all_buyers = ties.agg(F.sum("size"), F.sum("hits")).first()
+
+    # Places are counted in hundredths, so that every boundary is a whole number.
+    end, percent, total = 100 * F.col("running_size"), F.col("percent"), F.lit(everyone or 1)
+    start = end - 100 * F.col("size")
+    overlapped = F.sequence(F.floor(start / total) + 1, F.ceil(end / total))
+    part = (F.least(end, percent * total) - F.greatest(start, (percent - 1) * total)) / 100
+    per_percent = (
+        ties.withColumn("percent", F.explode(overlapped))
+        .groupBy("percent")
+        .agg(
+            F.sum(part * F.col("hits") / F.col("size")).alias("buyers"),
+            F.sum(part * F.col("score")).alias("expected_buyers"),
+        )
+    )
+    top = F.col("top_pct")
+    buyers = F.when(top == 100, F.lit(all_buyers)).otherwise(F.sum("buyers"))
+    recall = F.try_divide(buyers, F.lit(all_buyers))
+    return (
+        per_percent.withColumn("top_pct", F.explode(F.sequence(percent.cast("int"), F.lit(100))))
+        .groupBy(top)
+        .agg(
+            (top.cast("double") * total / 100).alias("customers"),
+            buyers.alias("buyers"),
+            F.sum("expected_buyers").alias("expected_buyers"),
+            recall.alias("recall"),
+            (recall * 100 / top).alias("lift"),
+        )
+    )
+
+
 def activity_level() -> Column:
     """The first of the activity levels that fits a snapshot row."""
     return F.coalesce(*(F.when(F.expr(fits), level) for level, fits in ACTIVITY_LEVELS.items()))

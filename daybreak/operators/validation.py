@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from daybreak.errors import QualityError
 from daybreak.functions.numbers import finite, ratio_or_zero
-from daybreak.functions.rows import all_of, record, report_rows
+from daybreak.functions.rows import all_of, any_of, record, report_rows
 from daybreak.operators.cleaning import usable_rows
 from daybreak.operators.joins import lookup
 from daybreak.schema import (
@@ -100,6 +100,20 @@ def require_valid(snapshots: DataFrame, run_dates: Collection[str], customers: i
     )
 
 
+def condition_by_date(archive: DataFrame) -> DataFrame:
+    """For each folder's ``run_date``: its rows, their page views, and whether any breaks a check."""
+    per_key = archive.groupBy("folder_date", *SNAPSHOT_KEY).agg(
+        F.count("*").alias("copies"),
+        F.sum("page_view_cnt_30d").alias("views"),
+        F.bool_or(any_of(row_faults(archive).values())).alias("is_faulty"),
+    )
+    return per_key.groupBy(F.col("folder_date").cast("string").alias("run_date")).agg(
+        F.sum("copies").alias("rows_found"),
+        F.sum("views").alias("page_views_30d"),
+        F.expr("bool_or(is_faulty OR copies > 1) AS is_broken"),
+    )
+
+
 def with_failed_checks(archive: DataFrame) -> DataFrame:
     """Add ``failed_checks``: the checks that the row breaks, sorted and comma-separated."""
     keyed = archive.withColumn("_key", F.struct("folder_date", *SNAPSHOT_KEY))

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybreak import files
-from daybreak.operators import comparison, sketches, statistics, validation
-from daybreak.schema import CUSTOMERS, SNAPSHOT_ARCHIVE, SNAPSHOT_RERUN
+from daybreak.functions.rows import constant_rows
+from daybreak.operators import comparison, exports, sketches, statistics, validation
+from daybreak.schema import CUSTOMERS, EXPORT_FILES, SNAPSHOT_ARCHIVE, SNAPSHOT_RERUN
 from daybreak.scratch import materialize, scratch_folder
-from daybreak.sources import Source, read_table
+from daybreak.sources import Source, open_published, read_table
 
 
 def validate_snapshots(
@@ -30,6 +31,46 @@ def validate_snapshots(
     return report
 
 
+def audit_snapshot_store(spark: SparkSession, source: Source, strict: bool = False) -> DataFrame:
+    """Tell from the files and receipts of the store at ``source`` which dates can still be trusted.
+
+    A date's ``status`` is the first that applies of ``no_receipt``, ``not_found`` (no data file),
+    ``empty_object`` (a file without bytes), ``count_mismatch``, ``invalid`` (its rows break a check)
+    and ``ok``. The store is only read. With ``strict``, absent data raises ``FileNotFoundError`` and
+    any other fault ``QualityError``.
+    """
+    published = open_published(source)
+    store = published.store(spark)
+    headers = exports.check_headers(exports.exports_of(published.load(spark, EXPORT_FILES)))
+    misaligned = exports.folders_of(headers.where("status IN ('reordered', 'different')"))
+    claims = {day: receipt.rows for day, receipt in store.receipts().items()}
+    listing = constant_rows(
+        spark,
+        [(day, claims.get(day), min(store.sizes(day).values(), default=None)) for day in store.dates()],
+        "run_date string, claimed_rows long, least_bytes long",
+    ).dropna(how="all", subset=["claimed_rows", "least_bytes"])
+
+    has_files = F.col("least_bytes").isNotNull()
+    totals = {c: F.when(has_files, F.zeroifnull(c)) for c in ("rows_found", "page_views_30d")}
+    status = (
+        F.when(F.col("claimed_rows").isNull(), "no_receipt")
+        .when(~has_files, "not_found")
+        .when(F.col("least_bytes") == 0, "empty_object")
+        .when(F.col("rows_found") != F.col("claimed_rows"), "count_mismatch")
+        .when(F.col("is_broken") | F.col("run_date").isin(misaligned), "invalid")
+        .otherwise("ok")
+    )
+    report = (
+        listing.join(validation.condition_by_date(store.archive(strict=False)), "run_date", "left")
+        .withColumns(totals)
+        .select("run_date", status.alias("status"), "claimed_rows", *totals)
+    )
+    if strict:
+        report = materialize(report)
+        exports.require_honoured(report.withColumnRenamed("run_date", "object_key"))
+    return report
+
+
 def quarantine_snapshot_rows(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:

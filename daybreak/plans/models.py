@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Sequence
 from datetime import timedelta
 
@@ -9,28 +10,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybreak import files
-from daybreak.functions.rows import union_all
+from daybreak.errors import QualityError
 from daybreak.functions.times import RunDate, as_run_date, date_label, date_labels, day_number
 from daybreak.models import purchase
 from daybreak.models.purchase import HORIZON_DAYS, PurchaseModel
 from daybreak.models.segments import find_segments
-from daybreak.operators.cleaning import clean
-from daybreak.operators.statistics import predictive_power
-from daybreak.operators.windows import in_passes
+from daybreak.operators.cleaning import clean, usable_rows
+from daybreak.operators.statistics import gains, predictive_power
 from daybreak.plans.defaults import SCORING_DATE, TRAINING_DATE
 from daybreak.plans.features import build_snapshots, feature_snapshot
 from daybreak.schema import ORDERS
 from daybreak.scratch import scratch_folder
 from daybreak.sources import Source, read_tables
 
+log = logging.getLogger(__name__)
+
 
 def labelled_snapshots(
-    spark: SparkSession, source: Source, run_dates: Iterable[RunDate] = (TRAINING_DATE,)
+    spark: SparkSession,
+    source: Source,
+    run_dates: Iterable[RunDate] = (TRAINING_DATE,),
+    strict: bool = False,
 ) -> DataFrame:
-    """The training table: checked snapshots with ``bought``, an order in the following week."""
+    """The training table: checked snapshots with ``bought``, an order in the following week.
+
+    If the orders end before such a week does, its labels miss buyers. That is logged as a warning,
+    or with ``strict`` raised as a ``QualityError``.
+    """
     raw, labels = read_tables(spark, source), date_labels(run_dates)
-    snapshots = union_all(build_snapshots(raw, dates).rows for dates in in_passes(labels))
-    return purchase.with_labels(snapshots, clean(raw[ORDERS], ORDERS), labels)
+    if unobserved := purchase.unobserved_dates(usable_rows(raw[ORDERS], ORDERS), labels):
+        complaint = f"the orders do not cover the week after {', '.join(unobserved)}"
+        if strict:
+            raise QualityError(complaint)
+        log.warning(complaint)
+    return purchase.with_labels(build_snapshots(raw, labels).rows, clean(raw[ORDERS], ORDERS), labels)
 
 
 def purchase_model_scores(
@@ -47,8 +60,8 @@ def purchase_model_scores(
     """
     root = output or scratch_folder(spark, "purchase")
     model_path = files.join(root, "models", f"training_date={date_label(training_date)}")
-    model, later = _train_for(spark, source, training_date, run_date)
-    model.save(spark, model_path)
+    fitted, later = _train_for(spark, source, training_date, run_date)
+    fitted.model.save(spark, model_path)
 
     score = PurchaseModel.load(spark, model_path).score()
     scores = later.select("customer_id", "run_date", score.alias("score"), "bought")
@@ -67,7 +80,8 @@ def explain_purchase_scores(
     top: int = 3,
 ) -> DataFrame:
     """For each scored customer, the features that raised and that lowered the score most."""
-    return purchase.explain(*_train_for(spark, source, training_date, run_date), top)
+    fitted, later = _train_for(spark, source, training_date, run_date)
+    return purchase.explain(fitted.model, later, top)
 
 
 def purchase_model_coefficients(
@@ -83,6 +97,20 @@ def purchase_model_coefficients(
     return ratios.where(F.lit(fitted.is_informed))
 
 
+def purchase_model_gains(
+    spark: SparkSession,
+    source: Source,
+    training_date: RunDate = TRAINING_DATE,
+    run_date: RunDate = SCORING_DATE,
+) -> DataFrame:
+    """How many of the next week's buyers each percent of the best-scored customers reaches.
+
+    There are no rows unless, at the training date, some customers bought and some did not.
+    """
+    fitted, later = _train_for(spark, source, training_date, run_date)
+    return gains(later.where(F.lit(fitted.is_informed)).withColumn("score", fitted.model.score()))
+
+
 def purchase_model_backtest(
     spark: SparkSession, source: Source, training_date: RunDate = TRAINING_DATE, weeks: int = 8
 ) -> DataFrame:
@@ -111,7 +139,7 @@ def customer_segments(
 
 def _train_for(
     spark: SparkSession, source: Source, training_date: RunDate, run_date: RunDate
-) -> tuple[PurchaseModel, DataFrame]:
+) -> tuple[purchase.Fit, DataFrame]:
     """The model of one date and the labelled snapshot of a later one, built in the same pass."""
     if day_number(run_date) - day_number(training_date) < HORIZON_DAYS:
         raise ValueError("the training labels would include orders from the run date on")
@@ -119,4 +147,4 @@ def _train_for(
     earlier, later = (
         labelled.where(F.col("run_date") == date_label(day)) for day in (training_date, run_date)
     )
-    return purchase.fit(purchase.training_examples(earlier)).model, later
+    return purchase.fit(purchase.training_examples(earlier)), later

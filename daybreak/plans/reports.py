@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from daybreak.errors import QualityError
 from daybreak.functions.times import RunDate
 from daybreak.operators import comparison, features, statistics
-from daybreak.operators.cleaning import loaded_between
-from daybreak.plans.defaults import SCORING_DATE
+from daybreak.operators.cleaning import loaded_between, prepare
+from daybreak.plans.defaults import SCORING_DATE, TRAINING_DATE
 from daybreak.plans.features import plan_snapshots
 from daybreak.plans.preparation import store_prepared
 from daybreak.schema import ACTIVITY_TABLES
@@ -21,7 +21,15 @@ def feature_summary(
     spark: SparkSession, source: Source, run_date: RunDate = SCORING_DATE
 ) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of every numeric snapshot column."""
-    return statistics.describe(materialize(_snapshot(spark, source, run_date)))
+    snapshot = _snapshot(spark, source, run_date)
+    return statistics.describe(snapshot, [name for name, kind in snapshot.dtypes if kind != "string"])
+
+
+def feature_correlations(
+    spark: SparkSession, source: Source, run_date: RunDate = TRAINING_DATE
+) -> DataFrame:
+    """The linear and the rank correlation of every pair of features, to find redundant ones."""
+    return statistics.correlations(_snapshot(spark, source, run_date))
 
 
 def segment_preview(
@@ -47,7 +55,8 @@ def reconcile_feature_builds(
     """
     raw = read_tables(spark, source)
     direct = plan_snapshots(raw, [run_date])
-    stored = features.snapshots(store_prepared(spark, raw, source, run_date, output), [run_date])
+    prepared = store_prepared(spark, prepare(raw, run_date), source, run_date, output)
+    stored = features.snapshots(prepared, [run_date])
     comparison.require_same_layout(direct, stored)
     report = materialize(comparison.feature_differences(direct, stored))
     if differing := sorted(row.feature for row in report.collect() if row.mismatches):

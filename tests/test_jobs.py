@@ -2,10 +2,14 @@
 
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from daybreak import cli
 from daybreak.errors import QualityError
+from daybreak.plans.features import feature_snapshot
+from daybreak.schema import SHOP_TABLES
 from daybreak.scratch import scratch_folder
 from daybreak.session import in_parallel
 from tests.support import rows_of
@@ -15,6 +19,7 @@ ROWS_WITHOUT_INPUT = {
     "approx_key_cardinality": 8,
     "arrival_delays": 18,
     "check_no_leakage": 6,
+    "feature_correlations": 136,
     "feature_predictive_power": 34,
     "feature_summary": 18,
     "funnel_totals": 4,
@@ -33,11 +38,14 @@ REFUSE_EMPTY_INPUT = (
     "incremental_snapshot",
     "publish_snapshot",
     "publish_snapshot_parquet",
+    "publish_version",
 )
 
 
 def test_every_job_handles_empty_tables(spark, empty):
     jobs = {name: job for name, job in cli.jobs().items() if name not in REFUSE_EMPTY_INPUT}
+    with pytest.raises(FileNotFoundError, match="no earlier version"):
+        jobs.pop("roll_back_snapshot")(spark, empty)
     counts = in_parallel(spark, lambda job: len(job(spark, empty).collect()), jobs.values())
     assert dict(zip(jobs, counts)) == dict.fromkeys(jobs, 0) | ROWS_WITHOUT_INPUT
 
@@ -62,6 +70,38 @@ def test_command_line_options_reach_the_job(spark, run, worked, tmp_path, monkey
     assert rows_of(saved, "customer_id", "window_days") == [(1, 1), (1, 400), (2, 400)]
 
 
+def text_id(number):
+    """Made-up ids that differ only in case, and need quoting in a CSV file."""
+    return number and f'{("id", "ID")[number % 2]},"{number // 2}'
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_a_shop_with_its_own_names_and_text_ids_gives_the_same_features(
+    spark, run, worked, tmp_path, capsys, ansi
+):
+    names = ["--column", "event_time=timestamp", "--column", "seq=row_no"]
+    for table in SHOP_TABLES:
+        columns = pq.read_table(f"{worked}/{table.name}.parquet").drop("loaded_at").to_pydict()
+        columns |= {name: list(map(text_id, columns[name])) for name in table.ids}
+        theirs = [{"event_time": "timestamp", "seq": "row_no"}.get(name, name) for name in columns]
+        own_name = table.name.removeprefix("shop_")
+        pq.write_table(pa.table(columns).rename_columns(theirs), tmp_path / f"{own_name}.parquet")
+        names += ["--table", f"{table.name}={own_name}"]
+
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        assert run("publish_snapshot", "--source", tmp_path, *names, "--save", tmp_path / "out") == 0
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")
+    expected = [(text_id(row[0]), *row[1:]) for row in rows_of(feature_snapshot(spark, worked))]
+    assert rows_of(spark.read.parquet(str(tmp_path / "out"))) == sorted(expected)
+
+    assert run("clean_orders", "--source", tmp_path, *names, "--column", "seq=line_no") == 1
+    assert run("stream_clean_events", "--source", tmp_path, *names) == 1
+    complaints = capsys.readouterr().err
+    assert "lacks required columns: line_no" in complaints and "need integers" in complaints
+
+
 def test_a_refused_run_ends_with_a_message_and_a_failure_status(run, worked, capsys):
     assert run("publish_snapshot", "--source", worked, "--run-date", "yesterday") == 1
     assert "'yesterday' is not written YYYY-MM-DD" in capsys.readouterr().err

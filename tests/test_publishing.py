@@ -1,18 +1,22 @@
 """Storing snapshots: what is written, what a rerun replaces and what a failure leaves."""
 
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from daybreak import files
 from daybreak.errors import QualityError
-from daybreak.operators import windows
+from daybreak.operators import cleaning, windows
 from daybreak.plans import audits, publishing
-from daybreak.schema import CUSTOMERS, SNAPSHOT_COLUMNS
-from daybreak.storage.snapshots import Receipt, SnapshotStore, ValidSnapshots
+from daybreak.plans.features import plan_snapshots
+from daybreak.schema import CUSTOMERS, ORDERS, SNAPSHOT_COLUMNS
+from daybreak.sources import read_tables
+from daybreak.storage.snapshots import Receipt, SnapshotStore, ValidSnapshots, VersionedStore
 from tests.shops import WORKED_EXAMPLE, extract, snapshot_frame, snapshot_row, write_tables
 from tests.support import assert_matches_sql, file_stamps, rows_of
 
@@ -113,9 +117,82 @@ def test_a_bad_run_writes_nothing(spark, tmp_path, customers, run_date, complain
     assert not (tmp_path / "store").exists()
 
 
-def test_a_date_before_the_first_customer_arrived_is_skipped(spark, worked):
-    stored = publishing.republish_snapshot(spark, worked, ["2019-01-01", OCTOBER])
-    assert rows_of(stored, "run_date") == [(OCTOBER,)] * 4
+def test_republishing_touches_no_other_date_of_a_live_store(spark, store, worked):
+    store.publish(snapshot(spark, SEPTEMBER, 7, 8))
+    store.publish(snapshot(spark, OCTOBER, 7))
+    september = file_stamps(store.location(SEPTEMBER))
+    stored = publishing.republish_snapshot(spark, worked, OCTOBER, store.root)
+    customers = {SEPTEMBER: [7, 8], OCTOBER: [1, 2, 3, 5]}
+    expected = [(day, customer) for day in customers for customer in customers[day]]
+    assert rows_of(stored, "run_date", "customer_id") == expected
+    assert file_stamps(store.location(SEPTEMBER)) == september
+
+
+@pytest.mark.parametrize("kind", [SnapshotStore, VersionedStore])
+def test_files_that_fail_verification_replace_nothing(spark, tmp_path, kind):
+    store = kind(spark, str(tmp_path))
+    store.publish(snapshot(spark, OCTOBER, 1))
+    with pytest.raises(QualityError, match="has 2 rows, not 3"):
+        store.publish(replace(snapshot(spark, OCTOBER, 2, 3), customers=3))
+    assert rows_of(SnapshotStore.existing(spark, store.root).read(), "customer_id") == [(1,)]
+
+
+def test_versions_need_no_rename_and_roll_back_one_by_one(spark, store, worked, monkeypatch):
+    store.publish(snapshot(spark, SEPTEMBER, 9))
+    store.publish(snapshot(spark, OCTOBER, 7))
+    monkeypatch.delattr(files, "move")
+    publishing.publish_version(spark, worked, OCTOBER, store.root)
+    live = SnapshotStore.existing(spark, store.root)
+    live.publish(snapshot(spark, OCTOBER, 8))
+    assert rows_of(live.read(), "customer_id") == [(8,), (9,)]
+    assert rows_of(audits.audit_snapshot_store(spark, store.root), "status") == [("ok",)] * 2
+
+    for customers in ([1, 2, 3, 5], [7]):
+        restored = publishing.roll_back_snapshot(spark, store.root, OCTOBER)
+        assert rows_of(restored, "customer_id") == [(customer,) for customer in customers]
+    with pytest.raises(FileNotFoundError, match="no earlier version"):
+        publishing.roll_back_snapshot(spark, store.root, OCTOBER)
+
+
+def test_a_strict_audit_tells_empty_from_absent_and_changes_nothing(spark, store, tmp_path):
+    store.publish(snapshot(spark, SEPTEMBER, 1, 1))
+    store.publish(snapshot(spark, OCTOBER, 1))
+    paths = list(Path(store.location(OCTOBER)).glob("part-*"))
+    for path in paths:
+        path.write_bytes(b"")
+    before = file_stamps(store.root)
+    with pytest.raises(QualityError, match=f"empty_object .*{OCTOBER}.* invalid .*{SEPTEMBER}"):
+        audits.audit_snapshot_store(spark, store.root, strict=True)
+    assert file_stamps(store.root) == before
+    for path in paths:
+        path.unlink()
+    with pytest.raises(FileNotFoundError, match="not_found"):
+        audits.audit_snapshot_store(spark, store.root, strict=True)
+
+
+def test_a_refresh_replaces_only_the_dates_that_a_late_row_changes(spark, worked, tmp_path):
+    store = SnapshotStore(spark, str(tmp_path / "store"))
+    publishing.publish_dates(read_tables(spark, worked), [SEPTEMBER, OCTOBER], store)
+    september = file_stamps(store.location(SEPTEMBER))
+    late = extract(ORDERS, (3000, 3, "2025-09-01 00:00:00", "5"))[0] | {"seq": 99}
+    source = write_tables(tmp_path, WORKED_EXAMPLE | {ORDERS: [*WORKED_EXAMPLE[ORDERS], late]})
+    for changed in (1, 0):
+        report = publishing.refresh_stale_snapshots(spark, source, store.root)
+        assert rows_of(report, "run_date", "changed_customers", "refreshed", "orders_30d") == [
+            (SEPTEMBER, 0, False, 1),
+            (OCTOBER, changed, changed > 0, 3),
+        ]
+    assert file_stamps(store.location(SEPTEMBER)) == september
+
+
+def test_seventy_dates_deduplicate_the_events_once(spark, worked, tmp_path, monkeypatch):
+    keys, first_per_key = [], cleaning.first_per_key
+    monkeypatch.setattr(cleaning, "first_per_key", lambda *a: keys.append(a[1]) or first_per_key(*a))
+    raw, store = read_tables(spark, worked), SnapshotStore(spark, str(tmp_path))
+    dates = [date(2025, 8, 25) + timedelta(days=number) for number in range(70)]
+    assert len(publishing.publish_dates(raw, dates, store)) == 70
+    assert keys.count(["event_id"]) == 1
+    assert rows_of(store.read()) == rows_of(plan_snapshots(raw, dates))
 
 
 def test_a_stopped_backfill_resumes_without_touching_finished_dates(spark, messy, tmp_path):
@@ -124,13 +201,14 @@ def test_a_stopped_backfill_resumes_without_touching_finished_dates(spark, messy
     def stop_in_second_pass(self, receipts):
         if self.receipts():
             raise KeyboardInterrupt
-        verify(self, receipts)
+        return verify(self, receipts)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(windows, "MAX_DATES_PER_PASS", 2)
+        patch.setattr(windows, "DATES_PER_PASS", 2)
         patch.setattr(SnapshotStore, "verify", stop_in_second_pass)
         publishing.feature_backfill(spark, messy, store.root)
-    assert (len(store.dates()), len(store.receipts())) == (4, 2)
+    assert (len(store.dates()), len(store.receipts())) == (2, 2)
+    (tmp_path / f"run_date={OCTOBER}").mkdir()
     (tmp_path / f"run_date={OCTOBER}" / "_receipt.json").write_text('{"run_da')
     finished = file_stamps(store.location(SEPTEMBER))
 
