@@ -5,6 +5,8 @@ Bulky results are reduced to counts and SHA-256 digests, so that two runs are ch
 
 from __future__ import annotations
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,11 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(files.join(folder, f"{table}.parquet"))
 
 
+def specification(report: str) -> str:
+    """What one of the exact reports computes, stated as plain DuckDB SQL over all pairs or windows."""
+    return (resources.files(__package__) / "sql" / f"{report}.sql").read_text(encoding="utf-8")
+
+
 def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's language, from a model that never saw the third marked ``held_out``."""
     documents = read(spark, folder, "documents")
