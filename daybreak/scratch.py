@@ -35,6 +35,14 @@ def stored(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark free the shuffle files of the steps whose results are already stored.
+
+    It does so only when the JVM collects garbage, which may otherwise be half an hour away.
+    """
+    spark._jvm.System.gc()
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame on the executors during a block. Its lineage rebuilds any part that is lost."""
