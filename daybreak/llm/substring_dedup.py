@@ -23,8 +23,8 @@ from daybreak.llm import batches
 from daybreak.llm.suffix_automaton import SuffixAutomaton
 from daybreak.llm.tiles import map_tiles
 from daybreak.llm.words import Words, over_runs, run_hashes
-from daybreak.operators.joins import having_keys, lookup
-from daybreak.scratch import stored
+from daybreak.operators.joins import MAX_BROADCAST_KEYS, having_keys, lookup
+from daybreak.scratch import release_shuffles, stored
 
 SHARD_WORDS = 16_384
 BROADCAST_BYTES = 2 << 20
@@ -60,7 +60,8 @@ def remove_repeats(
     key = [F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("version")]
     texts = documents.select(*key, "text").dropna()
     passages = stored(_passages(texts, stored(_leads(texts, window_words)), shard_words))
-    spans = _matches(passages, window_words, broadcast_bytes)
+    release_shuffles(documents.sparkSession)
+    spans = stored(_matches(passages, window_words, broadcast_bytes))
     cuts = spans.groupBy("id", "version").agg(F.collect_set(F.struct("start", "end")).alias("cuts"))
 
     added = "n_words long, n_removed long, removed array<struct<start: long, end: long>>"
@@ -68,7 +69,8 @@ def remove_repeats(
     others = [batches.quoted(name) for name in kept if name != "text"]
     rows = documents.select(*key, "text", F.struct(*others).alias("rest"))
     rest = rows.select("rest").schema.toNullable().toDDL()
-    joined = rows.join(stored(cuts), ["id", "version"], "left")
+    are_few = spans.count() <= MAX_BROADCAST_KEYS
+    joined = rows.join(F.broadcast(cuts) if are_few else cuts, ["id", "version"], "left")
     cleaned = batches.map_batches(joined, _cut, f"{rest}, text string, {added}")
     in_order = ("text" if name == "text" else f"rest.{batches.quoted(name)}" for name in kept)
     return cleaned.select(*in_order, "n_words", "n_removed", "removed")
@@ -108,13 +110,14 @@ def _with_text(ranges: DataFrame, texts: DataFrame) -> DataFrame:
     """The texts with their distinct ``ranges``, of which a text has a few per word at most."""
     fields = F.struct(*ranges.drop("id").columns)
     listed = stored(ranges.groupBy("id").agg(F.collect_set(fields).alias("ranges")))
+    release_shuffles(texts.sparkSession)
     return having_keys(texts, listed.select("id")).join(listed, "id")
 
 
 def _stretches(batch: pa.RecordBatch, window: int) -> batches.Columns:
     words, gram = Words(batch["text"]), math.ceil(0.4 * window)
     grams = run_hashes(words.hashes(), gram)
-    anchors = over_runs(np.minimum, grams, window, gram)
+    anchors = over_runs(np.minimum, grams, window - gram + 1)
     at = np.flatnonzero(words.owners[: len(anchors)] == words.owners[window - 1 :])
     anchors, owners, numbers = anchors[at], words.owners[at], np.arange(len(at))
 
