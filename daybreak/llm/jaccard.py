@@ -16,15 +16,15 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybreak.llm import batches
 from daybreak.llm.components import LINKS, spanning_links, with_components
 from daybreak.llm.shingles import FREQUENT_FROM, Frequencies, shingle_sets
 from daybreak.llm.tiles import map_tiles
-from daybreak.operators.joins import having_keys, lookup
-from daybreak.scratch import stored
+from daybreak.operators.joins import having_keys, hot_keys, lookup
+from daybreak.scratch import release_shuffles, stored
 
 # A block of documents that one task compares with another holds about this many of both at most.
 BLOCK_DOCUMENTS = 1_024
@@ -57,16 +57,13 @@ def similarity_classes(
     linkable = profiles.where("n_shingles > 0 AND id IS NOT NULL")
     originals = stored(linkable.groupBy("digest").agg(F.min("id").alias("parent")))
     copies = lookup(linkable.select("digest", "id"), originals, ["digest"], "id").drop("digest")
-    members = stored(
-        _circles(linkable).join(originals.select(F.col("parent").alias("id")), "id", "left_semi")
-    )
+    members = stored(_members(linkable, originals.select(F.col("parent").alias("id"))))
+    release_shuffles(documents.sparkSession)
 
-    involved = members.select(F.explode(F.array("id", "leader")).alias("id")).distinct()
-    sets = stored(_sets(having_keys(texts, stored(involved)), shingle_words))
+    sets = stored(_sets(having_keys(texts, members.select("id").distinct()), shingle_words))
     verify = partial(_verified, sets=sets, threshold=least, block_documents=block_documents)
-    closest = F.max_by("leader", F.struct("shared", F.bitwise_not("leader"))).alias("leader")
-    with_leaders = stored(verify(_seated(members.groupBy("id").agg(closest), F.lit(False), True)))
-    among_members = verify(_unsettled(members, with_leaders))
+    with_leaders = stored(verify(stored(_before_closest_leader(members))))
+    among_members = verify(stored(_unsettled(members, with_leaders)))
 
     links = copies.unionByName(with_leaders).unionByName(among_members)
     classes = with_components(profiles.select("id", "n_shingles"), "id", links)
@@ -93,59 +90,86 @@ def _profiles(
         batch = batch.sort_by("id")
         sets = shingle_sets(batch["text"], size)
         digests = [xxhash.xxh3_128_digest(shingles) for shingles in sets]
-        seen, singles, combined = set(), [], []
+        seen, prefixes = set(), []
         for digest, shingles in zip(digests, sets):
             # Only the smallest id of equal sets is ever compared, so the others need no signature.
             signed = shingles[:0] if digest in seen else shingles
+            prefixes.append(shared.value.signatures(signed, threshold))
             seen.add(digest)
-            for kind, found in zip((singles, combined), shared.value.signatures(signed, threshold)):
-                kind.append(found.view(np.int64))
         return {
             "id": batch["id"],
             "n_shingles": [len(shingles) for shingles in sets],
-            "n_rare": [len(shingles) for shingles in singles],
             "digest": digests,
-            "singles": batches.to_lists(singles),
-            "combined": batches.to_lists(combined),
+            "n_singles": [len(prefix.singles) for prefix in prefixes],
+            "required": [prefix.required for prefix in prefixes],
+            "singles": batches.to_lists([prefix.singles.view(np.int64) for prefix in prefixes]),
+            "combined": batches.to_lists([prefix.combined.view(np.int64) for prefix in prefixes]),
         }
 
-    summary = "id long, n_shingles long, n_rare long, digest binary"
-    return batches.map_batches(texts, profile, f"{summary}, singles array<long>, combined array<long>")
+    prefix = "n_singles long, required long, singles array<long>, combined array<long>"
+    return batches.map_batches(texts, profile, f"id long, n_shingles long, digest binary, {prefix}")
 
 
-def _circles(profiles: DataFrame) -> DataFrame:
-    """``leader``, ``id`` and how many signatures led by the one are ``shared`` by the other."""
+def _members(profiles: DataFrame, originals: DataFrame) -> DataFrame:
+    """Rows of ``leader``, ``id`` and how many signatures led by the one are ``shared`` by the other.
+
+    Left out are copies, documents that share too little with all others together to resemble any,
+    and whoever is then alone in a circle.
+    """
     # The counters bound how many documents have a rare shingle, so these groups are small.
-    singles = profiles.select("id", F.explode("singles").alias("signature"))
-    by_single = singles.withColumn("leader", F.min("id").over(Window.partitionBy("signature")))
+    holders = Window.partitionBy("signature")
+    by_single = (
+        profiles.select("id", F.explode("singles").alias("signature"))
+        .withColumns({"leader": F.min("id").over(holders), "n": F.count("*").over(holders)})
+        .where("n > 1")
+        .select("leader", "id", F.lit(True).alias("is_single"))
+    )
 
     # A document with few rare shingles is closest to what a large group of near copies shares.
-    combined = profiles.select("id", "n_rare", F.explode("combined").alias("signature"))
-    central = F.min(F.struct("n_rare", "id"))["id"]
+    combined = profiles.select("id", "n_singles", F.explode("combined").alias("signature"))
+    central = F.min(F.struct("n_singles", "id"))["id"]
     leaders = combined.groupBy("signature").agg(central.alias("leader"), F.count("*").alias("n"))
-    by_combination = lookup(combined.drop("n_rare"), leaders.where("n > 1"), ["signature"], "id")
+    by_combination = lookup(combined.drop("n_singles"), leaders.where("n > 1"), ["signature"], "id")
 
-    seats = by_single.select("leader", "id").union(by_combination.select("leader", "id"))
-    return seats.where("id != leader").groupBy("leader", "id").agg(F.count("*").alias("shared"))
+    seats = stored(
+        by_single.union(by_combination.select("leader", "id", F.lit(False)))
+        .groupBy("leader", "id")
+        .agg(F.count("*").alias("shared"), F.count_if("is_single").alias("singles"))
+    )
+    needs = profiles.groupBy("id").agg(F.min("required").alias("required"))
+    # A document has no more seats than signatures.
+    plausible = stored(
+        seats.withColumn("singles", F.sum("singles").over(Window.partitionBy("id")))
+        .join(needs.join(originals, "id", "left_semi"), "id")
+        .where("singles >= required")
+        .select("leader", "id", "shared")
+    )
+    shared_circles = plausible.groupBy("leader").count().where("count > 1")
+    return lookup(plausible, shared_circles, ["leader"], "id", "left_semi")
+
+
+def _before_closest_leader(members: DataFrame) -> DataFrame:
+    """Seats that put each document (``right``) before the leader (``left``) it shares most with."""
+    closest = F.max_by("leader", F.struct("shared", F.bitwise_not("leader"))).alias("leader")
+    followers = members.where("id != leader").groupBy("id").agg(closest)
+    seats = followers.select("leader", F.explode(F.array("leader", "id")).alias("id")).distinct()
+    return seats.withColumns({"left": F.expr("id = leader"), "right": F.expr("id != leader")})
 
 
 def _unsettled(members: DataFrame, links: DataFrame) -> DataFrame:
-    """The circles where someone is not yet linked with the leader; those members are ``left``."""
-    known = links.groupBy("id").agg(F.min("parent"))
-    labelled = members.join(known.toDF("id", "own"), "id", "left")
-    labelled = lookup(labelled, known.toDF("leader", "theirs"), ["leader"], "id", "left")
-    apart = F.coalesce("own", "id") != F.coalesce("theirs", "leader")
-    judged = stored(labelled.select("leader", "id", apart.alias("apart")))
-    unsettled = judged.where("apart").select("leader").distinct()
-    return _seated(lookup(judged, unsettled, ["leader"], "id", "left_semi"), F.col("apart"), False)
-
-
-def _seated(members: DataFrame, member_is_left: Column, leader_is_left: bool) -> DataFrame:
-    """Members and their leaders as rows for ``map_tiles``."""
-    leaders = members.select("leader", "leader", F.lit(leader_is_left), F.lit(not leader_is_left))
-    seats = members.select("leader", "id", member_is_left, F.lit(True))
-    names = ("leader", "id", "left", "right")
-    return seats.toDF(*names).union(leaders.toDF(*names).distinct())
+    """The seats of the circles that still hold several classes.
+
+    Whoever is outside the leader's class, or failing that the first class, is on the ``left``.
+    """
+    known = links.groupBy("id").agg(F.min("parent").alias("parent"))
+    labelled = members.join(known, "id", "left").withColumn("class", F.coalesce("parent", "id"))
+    circles = labelled.groupBy("leader").agg(
+        F.min_by("class", F.struct(F.expr("id != leader"), "class")).alias("main_class"),
+        (F.min("class") < F.max("class")).alias("is_mixed"),
+    )
+    hot = hot_keys(members, ["leader"])
+    seats = lookup(labelled, circles.where("is_mixed"), ["leader"], "id", hot=hot)
+    return seats.selectExpr("leader", "id", "class != main_class AS `left`", "true AS `right`")
 
 
 def _sets(texts: DataFrame, size: int) -> DataFrame:

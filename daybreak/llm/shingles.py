@@ -14,6 +14,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +50,14 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     return [np.concatenate([run[:1], run[1:][run[1:] != run[:-1]]]) for run in ordered]
 
 
+class Signatures(NamedTuple):
+    """A set's prefix. Any similar set has one of these, and at least ``required`` of the singles."""
+
+    singles: np.ndarray
+    combined: np.ndarray
+    required: int
+
+
 @dataclass(frozen=True, eq=False)
 class Frequencies:
     """In how many documents each shingle occurs at most, in a fixed number of shared counters.
@@ -88,8 +97,8 @@ class Frequencies:
         typical = float(np.median(counters))
         return cls(counters, typical + 4 * math.sqrt(typical) + np.array(frequent_from))
 
-    def signatures(self, shingles: np.ndarray, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
-        """A set's rare shingles and combinations, of which any similar set shares at least one."""
+    def signatures(self, shingles: np.ndarray, threshold: Fraction) -> Signatures:
+        """The rare shingles of a set's prefix one by one, and its frequent ones in combinations."""
         counts = self.counters[_counter(shingles)]
         order = np.argsort(counts, kind="stable")
         shingles, together = shingles[order], 1 + np.searchsorted(self.limits, counts[order])
@@ -97,7 +106,7 @@ class Frequencies:
         # A similar set has at least this many of the shingles, and so is at least this large.
         overlap = math.ceil(threshold * len(shingles))
         needed = min(len(shingles) - overlap + 1, len(shingles))
-        rare = min(np.searchsorted(together, 2), needed)
+        rare = min(np.searchsorted(together, 2), needed + _spare(len(shingles)))
         combined = []
         if rare < needed:
             # Two sets meet at the size level of the smaller one.
@@ -106,7 +115,16 @@ class Frequencies:
                 waste = sum(range(len(self.limits) + 1))
                 classes = (math.ceil(threshold * 2**level) - 1) // waste
                 combined += _combinations(shingles[rare:], together[rare:], classes, needed - rare)
-        return shingles[:rare], scramble(np.unique(np.array(combined, np.uint64)))
+        required = 1 + min(rare - needed, _spare(overlap))
+        return Signatures(shingles[:rare], scramble(np.array([*{*combined}], np.uint64)), required)
+
+
+def _spare(size: int) -> int:
+    """By how many rare shingles a prefix is extended, so that similar sets share that many more.
+
+    Long documents share a phrase or two with many others, and this keeps them from being compared.
+    """
+    return 3 + size // 40
 
 
 def _combinations(shingles: np.ndarray, together: np.ndarray, classes: int, needed: int) -> list[int]:

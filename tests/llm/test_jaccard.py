@@ -77,19 +77,22 @@ def test_an_empty_table_has_no_classes(runs):
     assert runs["empty"] == []
 
 
+@pytest.mark.parametrize("rare_share", [0.02, 0.3, 1])
 @pytest.mark.parametrize("threshold", [Fraction(1, 3), Fraction(3, 4), Fraction(1)])
-def test_sets_right_at_the_threshold_share_a_signature(threshold):
+def test_sets_right_at_the_threshold_share_enough_signatures(threshold, rare_share):
     draws = np.random.default_rng(1)
-    counters = draws.choice([1, 50, 9_000], 1 << SKETCH_BITS, p=[0.02, 0.2, 0.78])
+    shares = [rare_share, 0.2 * (1 - rare_share), 0.8 * (1 - rare_share)]
+    counters = draws.choice([1, 50, 9_000], 1 << SKETCH_BITS, p=shares)
     frequencies = Frequencies(counters, np.array([10, 100]))
     for _ in range(1_500):
-        union = np.sort(draws.integers(2**64, size=draws.integers(1, 90), dtype=np.uint64))
+        union = np.sort(draws.integers(2**64, size=draws.integers(1, 130), dtype=np.uint64))
         # The worst case: what the two sets do not share comes first in the order.
         union = union[np.argsort(counters[union >> (64 - SKETCH_BITS)], kind="stable")]
         apart = int(len(union) * (1 - threshold))
         cut = draws.integers(apart + 1)
         first, second = (
-            set(np.concatenate(frequencies.signatures(np.sort([*own, *union[apart:]]), threshold)))
+            frequencies.signatures(np.sort([*own, *union[apart:]]), threshold)
             for own in (union[:cut], union[cut:apart])
         )
-        assert first & second
+        assert {*first.singles, *first.combined} & {*second.singles, *second.combined}
+        assert len({*first.singles} & {*second.singles}) >= max(first.required, second.required)
