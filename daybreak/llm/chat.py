@@ -14,6 +14,8 @@ from itertools import combinations, product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from daybreak.functions.rows import record
+
 BLOCK_TURNS = 1_024
 _AFTER_ALL_BLOCKS = 2**63 - 1
 
@@ -63,7 +65,7 @@ class Template:
         for marker, opening in product(self.controls, openings):
             tails = (marker[cut:] for cut in range(1, len(marker)))
             heads = (opening[cut:] for cut in range(1, len(opening)))
-            if any(_agree(tail, opening) for tail in tails) or any(_agree(h, marker) for h in heads):
+            if any(_agree(t, opening) for t in tails) or any(_agree(h, marker) for h in heads):
                 raise ValueError(f"text next to {marker!r} could complete {opening!r}")
 
     @property
@@ -117,7 +119,8 @@ def format_turns(
     spread over many tasks. Only each block's size and final state pass on to the next.
     """
     block = F.coalesce(F.expr(f"turn div {block_turns:d}"), F.lit(_AFTER_ALL_BLOCKS))
-    rows = turns.select(F.struct("conv_id", block.alias("number")).alias("block"), "turn", "role", "text")
+    key = F.struct("conv_id", block.alias("number"))
+    rows = turns.select(key.alias("block"), "turn", "role", "text")
     role = F.coalesce("role", F.lit(""))
 
     blocks = Window.partitionBy("block.conv_id").orderBy("block.number")
@@ -192,8 +195,9 @@ def parse(text: Column, template: Template = INSTRUCT) -> Column:
         for known, role in template.roles.items():
             matches = turn.startswith(role.opening)
             inner = between(turn, F.lit(len(role.opening)), role.closing)
-            name, said = F.when(matches, known).otherwise(name), F.when(matches, inner).otherwise(said)
-        return F.struct(template.unescaped(name).alias("role"), template.unescaped(said).alias("text"))
+            name = F.when(matches, known).otherwise(name)
+            said = F.when(matches, inner).otherwise(said)
+        return record(role=template.unescaped(name), text=template.unescaped(said))
 
     any_opening = "|".join(map(re.escape, openings))
     pieces = F.split(text, f"(?={any_opening})")
@@ -219,7 +223,7 @@ def _refusal(template: Template, state: Column, role: Column, is_last: Column) -
 
 def _segments(template: Template, role: Column, text: Column, is_first: Column) -> Column:
     def segment(content: Column, loss: Column) -> Column:
-        return F.struct(content.alias("text"), F.coalesce(loss, F.lit(False)).alias("loss"))
+        return record(text=content, loss=F.coalesce(loss, F.lit(False)))
 
     before_name, after_name, after_text = map(F.lit, template.unknown)
     named = F.concat(before_name, template.escaped(role), after_name)

@@ -27,7 +27,8 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     while True:
         trees = _flattened(stored(links.groupBy("id").agg(F.min("parent").alias("parent"))))
         roots = trees if roots is None else stored(_moved_up(roots, "parent", trees).union(trees))
-        links = stored(_downward(_moved_up(_moved_up(links, "id", trees), "parent", trees)).distinct())
+        between_roots = _moved_up(_moved_up(links, "id", trees), "parent", trees)
+        links = stored(_downward(between_roots).distinct())
         if links.isEmpty():
             return roots
 

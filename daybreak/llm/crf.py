@@ -56,7 +56,8 @@ class Chain:
         Viterbi therefore runs only on the other tokens and their direct neighbours.
         """
         moves = self.transitions
-        gain = np.maximum((moves - moves[:, :1]).max(0), 0) + np.maximum((moves - moves[0]).max(1), 0)
+        entering, leaving = (moves - moves[:, :1]).max(axis=0), (moves - moves[0]).max(axis=1)
+        gain = np.maximum(entering, 0) + np.maximum(leaving, 0)
         doubtful = (scores[:, 1:] + gain[1:].astype(scores.dtype) >= scores[:, :1]).any(axis=1)
         tied_to_previous = ~first & (doubtful | np.roll(doubtful, 1))
         chosen = np.flatnonzero(doubtful | tied_to_previous | np.roll(tied_to_previous, -1))

@@ -65,7 +65,7 @@ def near_duplicates(
     distinct = stored(
         rows.where(F.col("digest").isNotNull())
         .groupBy("label", "digest")
-        .agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
+        .agg(*map(F.expr, ["min(id) AS id", "count(*) AS copies", "first(vector) AS vector"]))
     )
 
     placed, width = _placed_in_cells(distinct, math.sqrt(2 - 2 * threshold))

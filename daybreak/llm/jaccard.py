@@ -1,10 +1,11 @@
 """Near-duplicate documents, by an exact Jaccard join of their word shingles.
 
-Documents that share a prefix signature (see ``shingles``) are candidates. They are never expanded to
-pairs, since a third of a corpus may be near copies of one page. Instead each signature elects a
+Documents that share a prefix signature (see ``shingles``) are candidates. They are never expanded
+to pairs, since a third of a corpus may be near copies of one page. Instead each signature elects a
 leader, and a leader's circle is every document that shares a signature led by it. Each candidate
 pair thus lies in some circle. Documents are first verified against one leader, which settles most
-circles. In the others, whoever is not yet connected with the leader is verified against all members.
+circles. In the others, whoever is not yet connected with the leader is verified against all
+members.
 """
 
 from __future__ import annotations
@@ -111,7 +112,7 @@ def _profiles(
 
 
 def _members(profiles: DataFrame, originals: DataFrame) -> DataFrame:
-    """Rows of ``leader``, ``id`` and how many signatures led by the one are ``shared`` by the other.
+    """Rows of ``leader``, ``id`` and how many of the leader's signatures it has ``shared``.
 
     Left out are copies, documents that share too little with all others together to resemble any,
     and whoever is then alone in a circle.

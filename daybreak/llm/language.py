@@ -1,8 +1,8 @@
 """Language identification, word by word, with a linear-chain conditional random field.
 
 A word's features are its character n-grams, its prefixes and suffixes, and the languages in whose
-lexicon of common words it stands. Labels are given per document, so the transitions are learned from
-runs of words of different documents spliced together, as in text that switches language.
+lexicon of common words it stands. Labels are given per document, so the transitions are learned
+from runs of words of different documents spliced together, as in text that switches language.
 """
 
 from __future__ import annotations
@@ -81,9 +81,9 @@ def train(
     """Fit a model on a seeded sample of the rows that have a text and a label.
 
     The sample is bounded: the languages share ``sample_documents`` distinct texts equally, and each
-    text gives one excerpt of ``excerpt_chars`` from a random place. No other column is read. Without
-    a usable row the model answers ``und`` to everything. Raises ``ValueError`` for more than
-    ``MAX_LANGUAGES`` labels.
+    text gives one excerpt of ``excerpt_chars`` from a random place. No other column is read.
+    Without a usable row the model answers ``und`` to everything. Raises ``ValueError`` for more
+    than ``MAX_LANGUAGES`` labels.
     """
     rows = labelled.select(F.col(label).alias("lang"), F.col(text).alias("text")).dropna()
     languages = rows.select("lang").distinct().count()
@@ -93,7 +93,7 @@ def train(
 
     # Keeping the lowest draw of each of a fixed number of lots shrinks the rows before the shuffle.
     draw = F.xxhash64("text", F.lit(seed))
-    drawn = rows.select("lang", draw.alias("draw"), excerpt("text", excerpt_chars, draw).alias("text"))
+    drawn = rows.withColumns({"draw": draw, "text": excerpt("text", excerpt_chars, draw)})
     sample = (
         drawn.where(F.col("text").rlike(r"\p{L}"))
         .groupBy("lang", F.pmod("draw", F.lit(each)))
@@ -133,8 +133,9 @@ def identify(documents: DataFrame, model: LanguageModel, text: str = "text") ->
 
     ``lang_pred`` is the language expected to have the most words, the first by name among equals,
     and ``score`` its expected share of the words. ``lang_spans`` lists the runs of words of one
-    language, in code points with the end excluded. A text that is null or has no letter gets ``und``,
-    0 and no span. Repeated rows are kept, and earlier columns of those three names are replaced.
+    language, in code points with the end excluded. A text that is null or has no letter gets
+    ``und``, 0 and no span. Repeated rows are kept, and earlier columns of those three names are
+    replaced.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
     return batches.annotate(documents, text, lambda t: shared.value.predict(t), _ADDED_COLUMNS)

@@ -1,8 +1,8 @@
 """Mixing sources to target weights, by subset-sum budget fitting.
 
-Each source is taken whole as often as its target allows. For what remains, its documents are counted
-by exact length. Most of that budget is shared among the lengths in proportion, a bounded knapsack
-fits the rest to the unit, and so many documents of each length are drawn by a seeded hash.
+Each source is taken whole as often as its target allows. For what remains, its documents are
+counted by exact length. Most of that budget is shared among the lengths in proportion, a bounded
+knapsack fits the rest to the unit, and so many documents of each length are drawn by a seeded hash.
 """
 
 from __future__ import annotations
@@ -167,10 +167,10 @@ def _targets(totals: DataFrame, weights: Weights, share: float, max_epochs: int)
     budget if just those before it ran out. The true level is the highest of these.
     """
     limit = F.col("source_size") * max_epochs
-    sources = stored(_weighted(totals.withColumn("all", F.lit(0)), weights).withColumn("limit", limit))
+    sources = stored(_weighted(totals, weights).withColumn("limit", limit))
     everything, all_weight = sources.agg(F.sum("source_size"), F.sum("weight")).first()
     order = [F.col("limit") / F.col("weight"), "pool"]
-    summed = running_totals(sources.where("weight > 0"), ["all"], order, ["limit", "weight"])
+    summed = running_totals(sources.where("weight > 0"), [], order, ["limit", "weight"])
     budget_left = share * F.lit(everything) - (F.col("running_limit") - F.col("limit"))
     weight_left = F.lit(all_weight) - (F.col("running_weight") - F.col("weight"))
     level = summed.agg(F.max(F.try_divide(budget_left, weight_left))).first()[0] or 0.0
@@ -187,7 +187,7 @@ def _weighted(sources: DataFrame, weights: Weights) -> DataFrame:
         pools = ["1" if source is None else f"0{source}" for source in weights]
         listed = F.try_element_at(F.map_from_arrays(F.lit(pools), F.lit(values)), "pool")
         return sources.withColumn("weight", F.coalesce(listed, F.lit(0.0)))
-    ranked = running_totals(sources.withColumn("one", F.lit(1)), ["all"], ["pool"], ["one"])
+    ranked = running_totals(sources.withColumn("one", F.lit(1)), [], ["pool"], ["one"])
     place = ((F.col("running_one") - 1) % len(values)).cast("int")
     return ranked.withColumn("weight", F.lit(values)[place])
 

@@ -114,9 +114,9 @@ def fit(sample: list[tuple[str, list[Span]]]) -> Tagger:
 def find(documents: DataFrame, tagger: Tagger, text: str = "text") -> DataFrame:
     """Add ``pii_spans``: the personal data in each whole text, ordered by start and then kind.
 
-    Every valid pattern match is listed, with ``by_pattern`` set. The tagger's spans are added unless
-    a match already covers them. A null or empty text has none. Nothing is shuffled, repeated rows
-    are kept, and an earlier ``pii_spans`` is replaced.
+    Every valid pattern match is listed, with ``by_pattern`` set. The tagger's spans are added
+    unless a match already covers them. A null or empty text has none. Nothing is shuffled, repeated
+    rows are kept, and an earlier ``pii_spans`` is replaced.
     """
     shared = documents.sparkSession.sparkContext.broadcast(tagger)
 
@@ -135,7 +135,7 @@ def redact(documents: DataFrame, tagger: Tagger, text: str = "text") -> DataFram
 
     def rewrite(texts: pa.Array) -> batches.Columns:
         pairs = zip(texts.to_pylist(), shared.value.tag(texts))
-        return {text: [whole and _masked(whole, all_spans(whole, tagged)) for whole, tagged in pairs]}
+        return {text: [whole and _masked(whole, all_spans(whole, tags)) for whole, tags in pairs]}
 
     masked = batches.annotate(documents, text, rewrite, f"{batches.quoted(text)} string")
     return masked.select(*map(batches.quoted, documents.columns))
@@ -216,7 +216,7 @@ def _examples(rows: list[tuple[str, list[Span]]], kinds: list[str]) -> crf.Examp
 
 
 def _shape_features(words: Words) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """For each neighbouring position: the slots of each shape there, and which shape each word sees.
+    """For each neighbouring position: the slots of each shape there, and each word's shape there.
 
     The last shape stands for a position outside the text.
     """

@@ -56,7 +56,11 @@ FORMS = {
         "{Name}: «{Word} {Word}»",
         "my name is «{Word} {Word}»",
     ),
-    "address": ("«{d2} {Word} {Street}»", "«{d3} {Word} {Street}»", "«{d4} {Word} {Word} {Street}»"),
+    "address": (
+        "«{d2} {Word} {Street}»",
+        "«{d3} {Word} {Street}»",
+        "«{d4} {Word} {Word} {Street}»",
+    ),
 }
 
 # Things that resemble personal data and are none. IP addresses and card numbers are among them,
@@ -66,12 +70,13 @@ LOOK_ALIKES = (
     *("{d4}-{d2}-{d2}", "{d2}.{d2}.{d4}", "{d2}/{d2}/{d4}", "{d2}:{d2}:{d2}", "{d2} {Word} {d4}"),
     *("${d3}.{d2}", "{d1},{d3},{d3}", "{d2}%", "{Word} {d1}.{d1}", "v{d1}.{d2}.{d1}", "#{d5}"),
     *("{d3}.{d2}.{d3}.{d2}", "{d3}.{d3}.{d3}.{d3}", "{d2}.{d1}.{d2}.{d3}", "{d16}", "{d15}"),
-    *("{d4} {d4} {d4} {d4}", "{d4}-{d4}-{d4}-{d4}", "{d2} {d2} {d2} {d2}", "{d3}-{d1}-{d4}-{d4}-{d1}"),
+    *("{d4} {d4} {d4} {d4}", "{d4}-{d4}-{d4}-{d4}", "{d2} {d2} {d2} {d2}"),
+    *("{d3}-{d1}-{d4}-{d4}-{d1}", "{word} {h40}", "{h8}-{h4}-{h4}-{h12}"),
     *("{Word} {Word} {Word}", "{u3} {Word} {Word}", "{u2} {u2}-{u2} {d1}.{d1}", "{Word} (c) {d4}"),
     *("{Word}: {Word} {Word}", "{u4}-{Word}-{Word}: {u3}-{d1}.{d1}", "{u2}{d2}", "{word}{d2}"),
     *("https://{word}.{l3}/{word}/{d4}", "www.{word}.{l3}", "{word}.{l3}", "@{word}", "[{u5}]"),
-    *('{word} = "{word}"', "{word} = {d3}", "{word}_{word}", "{word} {h40}", "{h8}-{h4}-{h4}-{h12}"),
-    *("{secret} {word}", "{Secret} {word}", "{phone} {word}", "{name} {word}", "{street}", "{Sign}"),
+    *('{word} = "{word}"', "{word} = {d3}", "{word}_{word}", "{street}", "{Sign}"),
+    *("{secret} {word}", "{Secret} {word}", "{phone} {word}", "{name} {word}"),
 )
 
 _ALPHABETS = {
@@ -88,7 +93,7 @@ _PLAIN_TEXT = "{Word} {word} {l2} {word}, {word} {l3} {word}. {Word} {l1} {word}
 def labelled_table(
     documents: DataFrame, rows: int = 1_600, excerpt_chars: int = 160, seed: int = 0
 ) -> DataFrame:
-    """Build ``rows`` examples for ``pii.train``, each around an excerpt of one document's ``text``."""
+    """Build ``rows`` examples for ``pii.train``, each around an excerpt of one ``text``."""
     draw = F.xxhash64("text", F.lit(seed))
     texts = documents.where(F.col("text").isNotNull())
     backgrounds = lowest_draws(texts, excerpt("text", excerpt_chars, draw), draw, rows)

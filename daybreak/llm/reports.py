@@ -31,7 +31,7 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 def specification(report: str) -> str:
-    """What one of the exact reports computes, stated as plain DuckDB SQL over all pairs or windows."""
+    """What one of the exact reports computes, as plain DuckDB SQL over all pairs or windows."""
     return (resources.files(__package__) / "sql" / f"{report}.sql").read_text(encoding="utf-8")
 
 
@@ -41,7 +41,7 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
     model = language.train(documents.where(~held_out))
     identified = language.identify(documents.select("doc_id", "text"), model)
-    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "lang_spans")
+    return identified.select("doc_id", held_out.alias("held_out"), *identified.columns[2:])
 
 
 def token_round_trips(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,7 +63,7 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     read_back = samples.withColumns(
         {"turns": chat.parse(F.col("text")), "loss": chat.loss_text(F.col("segments"))}
     )
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    lines = F.transform("turns", lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit("")))
     return read_back.select(
         "conv_id",
         F.size("turns").cast("long").alias("n_turns"),

@@ -64,10 +64,10 @@ def top_k(
     """Each query's ``k`` candidates of another id with the highest inner product, or all if fewer.
 
     Vectors hold integers (see ``vectors.quantized``); a shorter one counts as padded with zeros.
-    Returns ``query_id``, ``rank`` from 1, ``key`` and the exact ``score``, which stops at the limits
-    of a long. Ties go to the smaller id. Rows with a null id, vector or component take no part, and
-    other columns are ignored. Repeated candidates each take a rank; a repeated query id is asked
-    once, with its least vector. Neither table is broadcast, so both may be large.
+    Returns ``query_id``, ``rank`` from 1, ``key`` and the exact ``score``, which stops at the
+    limits of a long. Ties go to the smaller id. Rows with a null id, vector or component take no
+    part, and other columns are ignored. Repeated candidates each take a rank; a repeated query id
+    is asked once, with its least vector. Neither table is broadcast, so both may be large.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -83,14 +83,15 @@ def top_k(
     )
     ranking = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     ranked = best_of_tiles.withColumn("rank", F.row_number().over(ranking))
-    return ranked.where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(key), "score")
+    best = ranked.where(F.col("rank") <= k)
+    return best.select("query_id", "rank", F.col("id").alias(key), "score")
 
 
 def replicated(
     queries: DataFrame, candidates: DataFrame, k: int, group_queries: int
 ) -> tuple[DataFrame, int]:
-    """Rows of ``id`` and ``vector`` by ``group``, with queries ``left``, and the longest's length."""
-    sides = queries.withColumn("left", F.lit(True)).union(candidates.withColumn("left", F.lit(False)))
+    """Rows of ``id`` and ``vector`` by ``group``, queries ``left``, and the longest's length."""
+    sides = queries.selectExpr("*", "true AS `left`").union(candidates.selectExpr("*", "false"))
     rows, width = sides.agg(F.count("*"), F.greatest(F.max(F.size("vector")), F.lit(1))).first()
     count = max(min(math.isqrt(rows), MAX_PIVOTS, MAX_SUMMARY_VECTORS // (k + 1)), 1)
     pivots = _choose_pivots(queries, count, width)

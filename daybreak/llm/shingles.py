@@ -1,9 +1,9 @@
 """Shingle sets and their token-combination prefixes.
 
-All shingles are ordered by how often the corpus has them, rarest first. Two sets with a high Jaccard
-similarity must share a shingle near the front of each. Frequent shingles make poor evidence, so they
-are put in classes where only two or three shared ones together count, and a prefix that reaches such
-a class is extended until that still cannot miss a similar set.
+All shingles are ordered by how often the corpus has them, rarest first. Two sets with a high
+Jaccard similarity must share a shingle near the front of each. Frequent shingles make poor
+evidence, so they are put in classes where only two or three shared ones together count, and a
+prefix that reaches such a class is extended until that still cannot miss a similar set.
 """
 
 from __future__ import annotations
@@ -51,7 +51,7 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
 
 
 class Signatures(NamedTuple):
-    """A set's prefix. Any similar set has one of these, and at least ``required`` of the singles."""
+    """A set's prefix. Any similar set has one of these, and ``required`` of the singles."""
 
     singles: np.ndarray
     combined: np.ndarray
@@ -80,7 +80,8 @@ class Frequencies:
             for part in parts:
                 np.add.at(counters, _counter(np.concatenate(shingle_sets(part["text"], size))), 1)
             chunks = enumerate(counters.reshape(_SKETCH_CHUNKS, -1))
-            yield batches.columns_of(((n, _pack(c)) for n, c in chunks if c.any()), "chunk", "counts")
+            used = ((number, _pack(chunk)) for number, chunk in chunks if chunk.any())
+            yield batches.columns_of(used, "chunk", "counts")
 
         def add(group: pa.Table) -> batches.Columns:
             total = sum(map(_unpack, group["counts"].to_pylist()))
@@ -111,7 +112,7 @@ class Frequencies:
         if rare < needed:
             # Two sets meet at the size level of the smaller one.
             for level in range(overlap.bit_length() - 1, len(shingles).bit_length()):
-                # Each class wastes k - 1 shingles, and all of them must waste less than the overlap.
+                # A class wastes k - 1 shingles, and together they must waste less than the overlap.
                 waste = sum(range(len(self.limits) + 1))
                 classes = (math.ceil(threshold * 2**level) - 1) // waste
                 combined += _combinations(shingles[rare:], together[rare:], classes, needed - rare)
@@ -127,7 +128,9 @@ def _spare(size: int) -> int:
     return 3 + size // 40
 
 
-def _combinations(shingles: np.ndarray, together: np.ndarray, classes: int, needed: int) -> list[int]:
+def _combinations(
+    shingles: np.ndarray, together: np.ndarray, classes: int, needed: int
+) -> list[int]:
     """Extend a prefix until a set that shares none of its combinations lacks ``needed`` shingles.
 
     Shingles that count ``k`` together are dealt into so many classes by their hash. Of the ``n`` in
@@ -139,7 +142,8 @@ def _combinations(shingles: np.ndarray, together: np.ndarray, classes: int, need
     for shingle, k in zip(shingles.tolist(), together.tolist()):
         earlier = members[k, shingle % classes]
         if len(earlier) >= k - 1:
-            found += [(shingle + sum(rest) + classes) % 2**64 for rest in combinations(earlier, k - 1)]
+            partners = combinations(earlier, k - 1)
+            found += [(shingle + sum(others) + classes) % 2**64 for others in partners]
             needed -= 1
             if not needed:
                 break

@@ -14,7 +14,10 @@ shingles AS (
     QUALIFY count(*) OVER ahead = 5 OR place = 1
 ),
 sizes AS (
-    SELECT doc_id, count(shingle) AS n_shingles FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY ALL
+    SELECT doc_id, count(shingle) AS n_shingles
+    FROM texts
+    LEFT JOIN shingles USING (doc_id)
+    GROUP BY doc_id
 ),
 sized AS (SELECT * FROM shingles JOIN sizes USING (doc_id)),
 links AS (

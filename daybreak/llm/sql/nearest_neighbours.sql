@@ -4,7 +4,8 @@ WITH usable AS (
     WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
 ),
 scored AS (
-    SELECT asked.vec_id AS query_id, other.vec_id, list_dot_product(asked.v, other.v)::BIGINT AS score
+    SELECT asked.vec_id AS query_id, other.vec_id,
+           list_dot_product(asked.v, other.v)::BIGINT AS score
     FROM usable AS asked
     JOIN usable AS other ON asked.vec_id != other.vec_id
     WHERE asked.vec_id % 50 = 0

@@ -3,8 +3,8 @@
 The reference is the corpus itself, and streaming all of it through every shard would be quadratic.
 So fingerprints first narrow both sides: the reference shards hold only first occurrences of text
 that may recur, and each part of a document is routed to the shard that may hold it. The automata
-then decide, on the words themselves, which spans go. The shards in most demand are broadcast, within
-a byte budget. Any other is built in the tasks that the text for it is sent to.
+then decide, on the words themselves, which spans go. The shards in most demand are broadcast,
+within a byte budget. Any other is built in the tasks that the text for it is sent to.
 """
 
 from __future__ import annotations
@@ -137,9 +137,10 @@ def _stretches(batch: pa.RecordBatch, window: int) -> batches.Columns:
 def _windows(batch: pa.RecordBatch, window: int) -> batches.Columns:
     """Each window of the listed stretches as a stretch of its own."""
     words, (owners, ranges) = Words(batch["text"]), _unnested(batch["ranges"])
-    counts = np.maximum(np.minimum(ranges["end"], words.counts[owners]) - ranges["start"] - window + 1, 0)
+    ends = np.minimum(ranges["end"], words.counts[owners])
+    counts = np.maximum(ends - ranges["start"] - window + 1, 0)
     stretch = np.repeat(np.arange(len(counts)), counts)
-    starts = ranges["start"][stretch] + np.arange(len(stretch)) - batches.offsets_of(counts)[stretch]
+    starts = (ranges["start"] - batches.offsets_of(counts)[:-1])[stretch] + np.arange(len(stretch))
     contents = run_hashes(words.hashes(), window)[words.offsets[owners[stretch]] + starts]
     return {
         "anchor": ranges["anchor"][stretch],
@@ -176,7 +177,8 @@ def _passages(texts: DataFrame, leads: DataFrame, shard_words: int) -> DataFrame
         rows = pa.array(columns["row"], pa.int64())
         return columns | {name: batch[name].take(rows) for name in ("id", "version")}
 
-    schema = "shard long, left boolean, right boolean, id long, version long, start int, text string"
+    place = "id long, version long, start int"
+    schema = f"shard long, left boolean, right boolean, {place}, text string"
     passages = batches.map_batches(_with_text(streamed.union(reference), texts), cut_out, schema)
     return passages.withColumn("bytes", F.octet_length("text"))
 
@@ -206,7 +208,10 @@ def _matches(passages: DataFrame, window: int, broadcast_bytes: int) -> DataFram
 
     is_broadcast = F.col("shard").isin(_most_wanted(passages, broadcast_bytes))
     packed = batches.map_groups(
-        passages.where(is_broadcast & F.col("left")), ["shard"], pack, "shard long, automaton binary"
+        passages.where(is_broadcast & F.col("left")),
+        ["shard"],
+        pack,
+        "shard long, automaton binary",
     )
     automata = passages.sparkSession.sparkContext.broadcast(
         {shard: pickle.loads(automaton) for shard, automaton in packed.collect()}
@@ -218,7 +223,8 @@ def _matches(passages: DataFrame, window: int, broadcast_bytes: int) -> DataFram
     )
     load = F.col("bytes") / _BLOCK_BYTES
     sent = passages.where(~is_broadcast)
-    return in_place.union(map_tiles(sent, ["shard"], ["id", "start"], load, build_and_stream, _SPANS))
+    in_tiles = map_tiles(sent, ["shard"], ["id", "start"], load, build_and_stream, _SPANS)
+    return in_place.union(in_tiles)
 
 
 def _most_wanted(passages: DataFrame, budget: int) -> list[int]:

@@ -38,7 +38,7 @@ def matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
 
 
 def rescaled(rows: np.ndarray) -> np.ndarray:
-    """Each row times a power of two, which is exact, so that its square cannot overflow or vanish."""
+    """Each row times a power of two, which is exact, so that its square stays in range."""
     rows = rows.astype(np.float64)
     return np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
 

@@ -72,10 +72,8 @@ class Words:
     def character_spans(self, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where the runs from words ``first`` to ``last`` lie in their texts, in code points."""
         trailing = np.flatnonzero((self.data & 0xC0) == 0x80)
-        origin, start, end = (
-            place - np.searchsorted(trailing, place)
-            for place in (self._text_starts[self.owners[first]], self.starts[first], self.ends[last])
-        )
+        in_bytes = self._text_starts[self.owners[first]], self.starts[first], self.ends[last]
+        origin, start, end = (place - np.searchsorted(trailing, place) for place in in_bytes)
         return start - origin, end - origin
 
 

@@ -37,7 +37,7 @@ def smallest_reachable(ids: Iterable[int], links: Iterable[tuple[int, int]]) ->
     return {number: min(group) for number, group in groups.items()}
 
 
-def collect_all(spark: SparkSession, runs: Mapping[str, Callable[[], DataFrame]]) -> dict[str, list]:
+def collect_all(spark: SparkSession, runs: Mapping[str, Callable[[], DataFrame]]) -> dict:
     """Run several variants side by side, since each alone leaves most cores idle."""
     return dict(zip(runs, in_parallel(spark, lambda run: run().collect(), runs.values())))
 

@@ -77,7 +77,8 @@ def test_texts_full_of_markers_read_back_exactly(spark, template):
     halves = [part for c in template.controls for part in (c, c[:3], c[3:], c[:-1], c[1:])]
     pieces = [*halves, "␛", "␛0;", "1;", "\n", "😀", " "]
     roles = ("user", "assistant", "[/ROLE]odd", None)
-    texts = ["".join(draws.choices(pieces, k=n % 7)) for n in range(2_000)] + [None, "long " * 10**5]
+    texts = ["".join(draws.choices(pieces, k=n % 7)) for n in range(2_000)]
+    texts += [None, "long " * 100_000]
     rows = [(n % 3 and n % 40, n, draws.choice(roles), text) for n, text in enumerate(texts)]
     samples = chat.render(chat.format_turns(spark.createDataFrame(rows, SCHEMA), template, 64))
     read_back = chat.parse(F.col("text"), template), chat.loss_text(F.col("segments"), template)

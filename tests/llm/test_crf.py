@@ -54,5 +54,5 @@ def test_the_gradient_is_the_slope_of_the_log_likelihood():
 
     _, slope = chain.gradient(crf.Examples(crf.Features(every, every), labels, first))
     nudges = 1e-6 * np.eye(LABELS**2).reshape(-1, LABELS, LABELS)
-    rises = [likelihood(chain.transitions + nudge) - likelihood(chain.transitions) for nudge in nudges]
+    rises = [likelihood(chain.transitions + n) - likelihood(chain.transitions) for n in nudges]
     np.testing.assert_allclose(slope.ravel(), np.array(rises) / 1e-6, atol=1e-4)

@@ -94,7 +94,8 @@ def test_only_vectors_near_a_border_visit_another_cell():
 
 def test_clustered_candidates_are_sent_to_few_groups(spark):
     draws = np.random.default_rng(2)
-    points = 1_000 * np.eye(12, dtype=int)[np.arange(2_400) % 12] + draws.integers(20, size=(2_400, 12))
+    centres = 1_000 * np.eye(12, dtype=int)
+    points = centres[np.arange(2_400) % 12] + draws.integers(20, size=(2_400, 12))
     rows = spark.createDataFrame(enumerate(points.tolist()), "id long, vector array<long>")
     sent, _ = search.replicated(rows, rows, k=5, group_queries=200)
     copies, groups = sent.where("right").agg(F.count("*"), F.count_distinct("group")).first()

@@ -52,6 +52,7 @@ def test_odd_rows_get_defined_answers(spark, model):
 
 
 def test_without_labelled_text_everything_is_undetermined(spark):
-    rows = spark.createDataFrame([("words", None), (None, "en"), ("1", "en")], "text string, lang string")
+    unusable = [("words", None), (None, "en"), ("1", "en")]
+    rows = spark.createDataFrame(unusable, "text string, lang string")
     found = language.identify(rows, language.train(rows)).collect()
     assert {(row.lang_pred, row.score) for row in found} == {("und", 0.0)}

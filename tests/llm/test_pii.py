@@ -35,7 +35,8 @@ def plainly_matched(text):
 
 @pytest.fixture(scope="module")
 def tagger(spark, sample):
-    return pii.train(labelled_table(reports.read(spark, sample, "documents").where("doc_id % 2 = 0")))
+    documents = reports.read(spark, sample, "documents")
+    return pii.train(labelled_table(documents.where("doc_id % 2 = 0")))
 
 
 def test_the_linear_time_patterns_equal_the_plain_ones():
@@ -53,7 +54,7 @@ def test_the_linear_time_patterns_equal_the_plain_ones():
 def test_held_out_examples_are_tagged(tagger):
     examples = labelled_texts([], 700, seed=1)
     tagged = tagger.tag(pa.array([text for text, _ in examples]))
-    found = [{s[:3] for s in pii.all_spans(text, spans)} for (text, _), spans in zip(examples, tagged)]
+    found = [{s[:3] for s in pii.all_spans(row[0], tags)} for row, tags in zip(examples, tagged)]
     right = sum(truth[:3] in spans for (_, (truth,)), spans in zip(examples, found))
     assert right > 0.9 * len(examples) and right > 0.9 * sum(map(len, tagged))
 
@@ -79,7 +80,8 @@ def test_personal_data_is_masked_and_odd_rows_pass(spark, tagger):
 
     found = pii.find(rows.union(spark.createDataFrame([(endless, "")], schema)), tagger).collect()
     assert found[0].pii_spans == [("name", 10, 22, False), ("phone", 26, 40, False)]
-    assert found[1].pii_spans == [("email", 3, 23, False), ("email", 5, 23, True), ("ip", 29, 38, True)]
+    assert found[1].pii_spans[:2] == [("email", 3, 23, False), ("email", 5, 23, True)]
+    assert found[1].pii_spans[2:] == [("ip", 29, 38, True)]
     assert found[4].pii_spans == [] and not any(span.by_pattern for span in found[-1].pii_spans)
 
 

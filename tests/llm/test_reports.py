@@ -13,7 +13,13 @@ from tests.llm.test_pii import plainly_matched
 from tests.support import assert_same_table, run_sql
 
 EXACT = ("repeated_passages", "document_classes", "embedding_duplicates", "nearest_neighbours")
-OTHERS = ("predicted_languages", "token_round_trips", "token_budgets", "personal_data", "source_mix")
+OTHERS = (
+    "predicted_languages",
+    "token_round_trips",
+    "token_budgets",
+    "personal_data",
+    "source_mix",
+)
 
 
 @pytest.fixture(scope="module")
@@ -28,7 +34,11 @@ def runs(spark, sample):
 @pytest.fixture(scope="module")
 def beside_documents(runs, sample):
     documents = pq.read_table(f"{sample}/documents.parquet").sort_by("doc_id").to_pylist()
-    return lambda name: zip(documents, runs[name].result().sort_by("doc_id").to_pylist(), strict=True)
+
+    def pairs(name):
+        return zip(documents, runs[name].result().sort_by("doc_id").to_pylist(), strict=True)
+
+    return pairs
 
 
 def digest(text):
@@ -58,7 +68,7 @@ def test_token_digests_and_counts_are_the_library_s(beside_documents, tokenizer)
 
 def test_pattern_matches_are_counted_and_stay_among_all_spans(beside_documents):
     for document, row in beside_documents("personal_data"):
-        matches = [f"{kind}:{start}:{end}" for kind, start, end, _ in plainly_matched(document["text"])]
+        matches = ["{}:{}:{}".format(*match) for match in plainly_matched(document["text"])]
         assert row["base_sha256"] == digest(",".join(matches))
         assert set(matches) <= set(row["spans"].split(","))
         assert sum(row[f"n_{kind}"] for kind in pii.PATTERN_KINDS) == len(matches)

@@ -17,12 +17,14 @@ def made_up_documents():
     page, notice, book = prose(draws, 400), prose(draws, 70), prose(draws, 30_000)
     texts = [edited(draws, page, draws.randrange(9)) for _ in range(40)]
     texts += [prose(draws, n) + notice[n % 30 :] + prose(draws, 60 - n) for n in range(60)]
-    texts += [["x"] * 700, ["x"] * 49, ["x"] * 51, ["x", "y"] * 90, ["y", "x"] * 30, prose(draws, 60) * 3]
+    texts += [["x"] * 700, ["x"] * 49, ["x"] * 51]
+    texts += [["x", "y"] * 90, ["y", "x"] * 30, prose(draws, 60) * 3]
     texts += [book, edited(draws, book, 200), book[9_000:9_050], book[100:149]]
     texts = [draws.choice([" ", "\n", " \t"]).join(words) for words in texts] + [None, "", " "]
     rows = list(zip(draws.sample(range(10**12), len(texts)), texts))
     spaced = [(-2, f"{PASSAGE} end"), (-1, f" Keep\tthis:\n{PASSAGE}\n\nand  this.\n")]
-    return [*rows, *rows[:3], *spaced, (None, PASSAGE), (rows[5][0], texts[70]), (7, PASSAGE.upper())]
+    odd = [(None, PASSAGE), (rows[5][0], texts[70]), (7, PASSAGE.upper())]
+    return [*rows, *rows[:3], *spaced, *odd]
 
 
 def covered(document, words, first_holder, window):
@@ -81,7 +83,8 @@ def test_an_empty_table_stays_empty(runs):
 def test_the_automaton_matches_exactly_the_windows_of_earlier_documents():
     draws = random.Random(3)
     for _ in range(1_500):
-        texts = [draws.choices([b"a", b"b", b"c"], [6, 3, 1], k=draws.randrange(30)) for _ in range(5)]
+        lengths = draws.choices(range(30), k=5)
+        texts = [draws.choices([b"a", b"b", b"c"], [6, 3, 1], k=length) for length in lengths]
         passages, window = [(draws.randrange(4), words) for words in texts[1:]], draws.randint(1, 7)
         spans = SuffixAutomaton(passages).repeats(2, texts[0], window)
         found = [place for start, end in spans for place in range(start, end)]

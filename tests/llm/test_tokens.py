@@ -61,10 +61,11 @@ def test_every_row_is_encoded_and_keeps_its_other_columns(spark, vocabulary, tok
     long = "".join(jumbles(60, 300))
     texts = [None, "", "short", long, long, "x" * 40_001]
     rows = [(n % 3 or None, text, "mine", "stale", 7) for n, text in enumerate(texts)] * 2
-    frame = spark.createDataFrame(rows, "id int, text string, rest string, token_ids string, `a.b` int")
+    schema = "id int, text string, rest string, token_ids string, `a.b` int"
+    frame = spark.createDataFrame(rows, schema)
     result = bpe.decode(bpe.encode(frame, vocabulary, leaf_bytes=3000), vocabulary)
     assert result.columns == ["id", "rest", "a.b", "token_ids", "text"]
-    expected = [(n, "mine", 7, *ids_of(tokenizer, [text or ""]), text or "") for n, text, *_ in rows]
+    expected = [(n, "mine", 7, *ids_of(tokenizer, [t or ""]), t or "") for n, t, *_ in rows]
     assert sorted(map(tuple, result.collect()), key=repr) == sorted(expected, key=repr)
 
 
@@ -77,7 +78,7 @@ def test_every_prefix_is_counted_as_if_encoded_alone(vocabulary, tokenizer):
 
 def test_budgets_are_answered_from_the_table(spark, vocabulary, tokenizer):
     texts = [None, "", "An international affair", "An international affair", "word " * 20_000]
-    frame = spark.createDataFrame([(text, "stale") for text in texts], "text string, n_tokens string")
+    frame = spark.createDataFrame([(t, "stale") for t in texts], "text string, n_tokens string")
     table = F.col("prefix_tokens")
     rows = (
         count_tokens(frame, vocabulary, budgets=[0, 2], keep_table=True)
