@@ -108,7 +108,8 @@ def features_at_session_starts(prepared: Tables) -> DataFrame:
     )
 
     def reading(column: str, days_back: int = 0) -> Column:
-        return F.max(F.when((F.col("kind") == -days_back) & (F.col("direction") == 0), F.col(column)))
+        is_that_reading = (F.col("kind") == -days_back) & (F.col("direction") == 0)
+        return F.max(F.when(is_that_reading, F.col(column)))
 
     def during(measure: str, days: int) -> Column:
         return reading(f"running_{measure}") - reading(f"running_{measure}", days)

@@ -23,8 +23,8 @@ def running_totals(
     size along ``by`` and ``order``, totalled within their slice, and given what their group carries
     over from earlier slices.
 
-    ``by`` may be empty but not null, and together with ``order`` it must identify a row. Null values are
-    skipped; a sum of nothing is 0.
+    ``by`` may be empty but not null, and together with ``order`` it must identify a row. Null
+    values are skipped; a sum of nothing is 0.
     """
     aggregates = dict.fromkeys(sums, F.sum) | dict.fromkeys(maxima, F.max)
     # Slice bounds come from a sample, so they are fixed before the slices are read twice.

@@ -199,7 +199,9 @@ def gains(scored: DataFrame) -> DataFrame:
     Rows whose score lies on a boundary all count with the fraction that fills it, so no id breaks a
     tie. Each score is credited to the percents that it overlaps, and those are then accumulated.
     """
-    ties = scored.groupBy("score").agg(F.count("*").alias("size"), F.count_if("bought").alias("hits"))
+    ties = scored.groupBy("score").agg(
+        F.count("*").alias("size"), F.count_if("bought").alias("hits")
+    )
     ties = materialize(running_totals(ties, [], [F.desc("score")], ["size"]))
     everyone, all_buyers = ties.agg(F.sum("size"), F.sum("hits")).first()
 

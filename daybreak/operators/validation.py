@@ -101,7 +101,7 @@ def require_valid(snapshots: DataFrame, run_dates: Collection[str], customers: i
 
 
 def condition_by_date(archive: DataFrame) -> DataFrame:
-    """For each folder's ``run_date``: its rows, their page views, and whether any breaks a check."""
+    """For each folder's ``run_date``: its rows, their page views, and whether one is faulty."""
     per_key = archive.groupBy("folder_date", *SNAPSHOT_KEY).agg(
         F.count("*").alias("copies"),
         F.sum("page_view_cnt_30d").alias("views"),

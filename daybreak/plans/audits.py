@@ -35,9 +35,9 @@ def audit_snapshot_store(spark: SparkSession, source: Source, strict: bool = Fal
     """Tell from the files and receipts of the store at ``source`` which dates can still be trusted.
 
     A date's ``status`` is the first that applies of ``no_receipt``, ``not_found`` (no data file),
-    ``empty_object`` (a file without bytes), ``count_mismatch``, ``invalid`` (its rows break a check)
-    and ``ok``. The store is only read. With ``strict``, absent data raises ``FileNotFoundError`` and
-    any other fault ``QualityError``.
+    ``empty_object`` (a file without bytes), ``count_mismatch``, ``invalid`` (its rows break a
+    check) and ``ok``. The store is only read. With ``strict``, absent data raises
+    ``FileNotFoundError`` and any other fault ``QualityError``.
     """
     published = open_published(source)
     store = published.store(spark)
@@ -46,7 +46,7 @@ def audit_snapshot_store(spark: SparkSession, source: Source, strict: bool = Fal
     claims = {day: receipt.rows for day, receipt in store.receipts().items()}
     listing = constant_rows(
         spark,
-        [(day, claims.get(day), min(store.sizes(day).values(), default=None)) for day in store.dates()],
+        [(d, claims.get(d), min(store.sizes(d).values(), default=None)) for d in store.dates()],
         "run_date string, claimed_rows long, least_bytes long",
     ).dropna(how="all", subset=["claimed_rows", "least_bytes"])
 

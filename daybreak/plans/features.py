@@ -32,7 +32,10 @@ from daybreak.storage.snapshots import ValidSnapshots
 
 
 def feature_snapshot(
-    spark: SparkSession, source: Source, run_date: RunDate = SCORING_DATE, assume_unique: bool = False
+    spark: SparkSession,
+    source: Source,
+    run_date: RunDate = SCORING_DATE,
+    assume_unique: bool = False,
 ) -> DataFrame:
     """The 17 behaviour features of every customer, from activity strictly before the run date.
 
@@ -64,7 +67,7 @@ def build_snapshots(
 
 
 def build_in_passes(raw: Tables, run_dates: Iterable[RunDate]) -> Iterator[ValidSnapshots]:
-    """Checked snapshots, oldest first and some dates at a time. The sources are cleaned only once."""
+    """Checked snapshots, oldest first and some dates at a time. The sources are cleaned once."""
     passes = in_passes(run_dates)
     if len(passes) > 1:
         cleaned = [clean(rows, table).select(*table.required) for table, rows in raw.items()]

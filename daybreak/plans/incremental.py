@@ -56,8 +56,8 @@ _SEARCHED_BY = {
 class EventTable:
     """Clean events, each with how often and how recently it was delivered.
 
-    Every raw row that was ever merged is remembered by its id and ``seq``. So loads may be repeated,
-    overlap or grow between two runs, and each row still counts once.
+    Every raw row that was ever merged is remembered by its id and ``seq``. So loads may be
+    repeated, overlap or grow between two runs, and each row still counts once.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -65,7 +65,9 @@ class EventTable:
         event = EVENTS.clean_schema(columns, deliveries="long", last_loaded_at="timestamp")
         raw_row = struct_of(event_id="long", seq="long", loaded_at="timestamp")
         self.table = KeyedTable(spark, files.join(root, "events"), event, ["event_id"], ranged)
-        self._seen = KeyedTable(spark, files.join(root, "seen"), raw_row, ["event_id", "seq"], ranged)
+        self._seen = KeyedTable(
+            spark, files.join(root, "seen"), raw_row, ["event_id", "seq"], ranged
+        )
 
     def merge(self, raw_events: DataFrame) -> None:
         """Merge one load of raw events. After a stop, merge the same load again."""
@@ -73,7 +75,8 @@ class EventTable:
         arrivals = rows.groupBy(*self._seen.key).agg(F.max("loaded_at").alias("loaded_at"))
         self._seen.merge(arrivals, F.greatest)
 
-        firsts = materialize(first_per_key(rows.select("event_id", *_KEPT_FROM_FIRST_ROW), ["event_id"]))
+        narrow = rows.select("event_id", *_KEPT_FROM_FIRST_ROW)
+        firsts = materialize(first_per_key(narrow, ["event_id"]))
         totals = (
             self._seen.find(firsts.select("event_id"))
             .groupBy("event_id")
@@ -90,7 +93,8 @@ class EventTable:
 class LatestFeatures:
     """The table that inference reads: each customer's newest sound feature row.
 
-    A delivery changes nearly every row, so each writes a whole new version and a read is a plain scan.
+    A delivery changes nearly every row, so each writes a whole new version and a read is a plain
+    scan.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -129,7 +133,7 @@ class RollingSnapshots:
         """
         label, day = date_label(run_date), day_number(run_date)
         arrived = {t: dated_rows(require_integer_ids(raw, t), t) for t, raw in new_rows.items()}
-        in_parallel(self.spark, lambda table: keep_first(self.state[table], arrived[table]), arrived)
+        in_parallel(self.spark, lambda t: keep_first(self.state[t], arrived[t]), arrived)
 
         window = range(day - max(SNAPSHOT_WINDOWS), day)
         recent = {table: self.state[table].read(day=window) for table in (SESSIONS, EVENTS, ORDERS)}
@@ -148,7 +152,9 @@ class RollingSnapshots:
         snapshot = features.snapshots(prepare(needed, label, assume_unique=True), [label])
         return validated(snapshot, [label], needed[CUSTOMERS])
 
-    def _last_orders(self, arrived: DataFrame, run_date: str, previous: RunDate | None) -> DataFrame:
+    def _last_orders(
+        self, arrived: DataFrame, run_date: str, previous: RunDate | None
+    ) -> DataFrame:
         """Store and return each customer's latest order before a run date."""
         orders, day = self.state[ORDERS], day_number(run_date)
         if previous is None:
@@ -230,5 +236,6 @@ def incremental_snapshot(
     earlier = (day for day in reversed(store.dates()) if day < label and store.receipt(day))
     previous, until = next(earlier, None), label if on_time_only else None
     arrivals = {table: loaded_between(rows, previous, until) for table, rows in raw.items()}
-    store.publish(RollingSnapshots(spark, files.join(root, "state")).advance(arrivals, label, previous))
+    rolling = RollingSnapshots(spark, files.join(root, "state"))
+    store.publish(rolling.advance(arrivals, label, previous))
     return store.read([label])

@@ -43,7 +43,8 @@ def labelled_snapshots(
         if strict:
             raise QualityError(complaint)
         log.warning(complaint)
-    return purchase.with_labels(build_snapshots(raw, labels).rows, clean(raw[ORDERS], ORDERS), labels)
+    snapshots = build_snapshots(raw, labels).rows
+    return purchase.with_labels(snapshots, clean(raw[ORDERS], ORDERS), labels)
 
 
 def purchase_model_scores(

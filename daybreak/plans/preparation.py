@@ -86,7 +86,7 @@ def prepare_sources(
     """Store the four tables prepared for a run date, and report how many rows each step leaves."""
     raw = read_tables(spark, source)
     screened = dict(zip(raw, in_parallel(spark, stored, attrition.screen(raw, run_date).values())))
-    prepared = {table: rows.where("reason IS NULL").drop("reason") for table, rows in screened.items()}
+    prepared = {t: rows.where("reason IS NULL").drop("reason") for t, rows in screened.items()}
     written = store_prepared(spark, prepared, source, run_date, output)
     return attrition.stage_counts(raw, screened, written)
 
@@ -105,7 +105,9 @@ def rejected_source_rows(
     """Store every raw row that preparation discards, whole, and list them with the reason."""
     raw = read_tables(spark, source)
     reasons = attrition.rejections(raw, run_date)
-    rejected = in_parallel(spark, lambda t: attrition.rejected_rows(raw[t], stored(reasons[t])), raw)
+    rejected = in_parallel(
+        spark, lambda table: attrition.rejected_rows(raw[table], stored(reasons[table])), raw
+    )
     folder = output or scratch_folder(spark, "rejected")
     written = _store(spark, dict(zip(raw, rejected)), source, folder)
     return union_all(

@@ -22,7 +22,8 @@ def feature_summary(
 ) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of every numeric snapshot column."""
     snapshot = _snapshot(spark, source, run_date)
-    return statistics.describe(snapshot, [name for name, kind in snapshot.dtypes if kind != "string"])
+    numeric = [name for name, kind in snapshot.dtypes if kind != "string"]
+    return statistics.describe(snapshot, numeric)
 
 
 def feature_correlations(

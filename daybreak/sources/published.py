@@ -62,7 +62,7 @@ def _objects(store: SnapshotStore) -> DataFrame:
 def _receipts(store: SnapshotStore) -> DataFrame:
     """One receipt per published file, with the rows that verification found in it."""
     if store.file_format != "csv":
-        raise SourceError("only CSV files are exports; check other stores with audit_snapshot_store")
+        raise SourceError("only CSV files are exports; use audit_snapshot_store instead")
     claims = (
         (day, rows, f"run_date={day}/{name}")
         for day, receipt in store.receipts().items()

@@ -105,7 +105,7 @@ def read_tables(
 
 
 def require_integer_ids(rows: DataFrame, table: ShopTable) -> DataFrame:
-    """The same rows, for a job that stores them by ranges of ids; a ``SourceError`` for text ids."""
+    """The same rows, for a job that stores them by ranges of ids; text ids are an error."""
     if text := [name for name in table.ids if rows.schema[name].dataType != LongType()]:
         raise SourceError(f"incremental jobs and streams need integers in {', '.join(text)}")
     return rows
@@ -115,8 +115,8 @@ def conform(rows: DataFrame, table: Table) -> DataFrame:
     """Bring a table's columns to their declared types; undeclared ones come along as they are.
 
     A shop table's time and amount are left for cleaning to parse, since bad values are expected
-    there and have to be counted. Ids that are text or bytes are opaque, and stay or become text. Any
-    other value that does not fit its type fails the job, under any session setting.
+    there and have to be counted. Ids that are text or bytes are opaque, and stay or become text.
+    Any other value that does not fit its type fails the job, under any session setting.
     """
     parsed_later = (table.time, table.amount) if isinstance(table, ShopTable) else ()
     conversions = {}

@@ -94,7 +94,7 @@ class KeyedTable:
         return label in self._manifest()["labels"]
 
     def changes(self, label: str) -> DataFrame:
-        """What the latest merge did: its added rows with a ``weight`` of 1, removed ones with -1."""
+        """What the latest merge did: added rows with a ``weight`` of 1, removed ones with -1."""
         folders = [folder for folder in self._live() if folder.label == label]
         if not folders:
             raise LookupError(f"{self.root} no longer holds the changes of {label!r}")
@@ -174,7 +174,8 @@ class KeyedTable:
         self, kept: list[_Folder], rows: DataFrame, widths: dict[str, int], label: str = ""
     ) -> None:
         name = f"{len(self._manifests) + 1:010d}-{uuid.uuid4().hex}-{label}"
-        path, part = files.join(self.root, name), ["weight", *starmap(_range_number, widths.items())]
+        path = files.join(self.root, name)
+        part = ["weight", *starmap(_range_number, widths.items())]
         (
             rows.withColumn("part", F.concat_ws("_", *part))
             .to(StructType([*self._file_schema, *struct_of(part="string")]))
@@ -212,7 +213,8 @@ class KeyedTable:
         for name, period in periods.items():
             rows = rows.where(F.col(name).between(period.start, period.stop - 1))
         if keys is not None:
-            rows = having_keys(rows, keys, None if keys.columns == self.key else F.struct(*self.key))
+            spread_by = None if keys.columns == self.key else F.struct(*self.key)
+            rows = having_keys(rows, keys, spread_by)
         left = rows.join(cancelled, [*self.key, "_version"], "left_anti")
         return left.select(*self._file_schema.names)
 
@@ -226,7 +228,12 @@ class KeyedTable:
             ranges = zip(folder.widths.items(), numbers)
             return sign == weight and all(n in touched.get(scale, [n]) for scale, n in ranges)
 
-        paths = [files.join(self.root, f.name, p) for f in folders for p in f.parts if is_wanted(f, p)]
+        paths = [
+            files.join(self.root, folder.name, part)
+            for folder in folders
+            for part in folder.parts
+            if is_wanted(folder, part)
+        ]
         if not paths:
             return no_rows(self.spark, self._file_schema)
         return self.spark.read.schema(self._file_schema).parquet(*paths)

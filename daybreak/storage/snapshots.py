@@ -105,7 +105,7 @@ class SnapshotStore:
         return {day: receipt for day in self.dates() if (receipt := self.receipt(day))}
 
     def publish(self, snapshots: ValidSnapshots, attempt: int = 1) -> list[Receipt]:
-        """Write the snapshots aside, verify them there, and only then let them replace their dates."""
+        """Write the snapshots aside, verify them, and only then let them replace their dates."""
         return self.release(self.stage(snapshots, attempt))
 
     def stage(self, snapshots: ValidSnapshots, attempt: int = 1) -> list[Receipt]:
@@ -147,8 +147,8 @@ class SnapshotStore:
         """Replace each date that occurs in ``rows``, unverified and without a receipt.
 
         A write that fails on the way leaves the old files in place. Every task writes a file for
-        every date, unless ``few_files`` asks for a shuffle that gathers a small date in one task and
-        splits a large one over many.
+        every date, unless ``few_files`` asks for a shuffle that gathers a small date in one task
+        and splits a large one over many.
         """
         if few_files:
             rows = rows.hint("rebalance", "run_date")
@@ -156,7 +156,8 @@ class SnapshotStore:
             # Spark leaves a partition column out of the files, but each CSV file has to stand on
             # its own. So it gets a copy whose name the writer trims back to "run_date".
             rows = rows.withColumnRenamed("run_date", "run_date ")
-            rows = rows.withColumns({"run_date": F.col("run_date "), "customer_id": _exact_id(rows)})
+            rows = rows.withColumn("run_date", F.col("run_date "))
+            rows = rows.withColumn("customer_id", _exact_id(rows))
         is_new = not files.exists(self.spark, self.root)
         rows.write.save(
             self.root,
@@ -177,14 +178,15 @@ class SnapshotStore:
         return rows.select(*SNAPSHOT_COLUMNS)
 
     def archive(self, strict: bool = True) -> DataFrame:
-        """All rows with ``folder_date``, the date they are stored under, and the label they came with.
+        """All rows with ``folder_date``, the date they are stored under, whatever their label.
 
         Unless ``strict``, CSV headers are not checked and a field that cannot be read is null.
         """
         dates = self.dates()
         rows = self._load(list(map(self.location, dates)), self._id_type(dates), strict)
-        label = F.when(F.col("is_compacted"), F.col("exported_run_date")).otherwise(F.col("run_date"))
-        dated = rows.withColumns({"folder_date": F.col("folder").try_cast("date"), "run_date": label})
+        label = F.expr("if(is_compacted, exported_run_date, run_date)")
+        folder_date = F.col("folder").try_cast("date")
+        dated = rows.withColumns({"folder_date": folder_date, "run_date": label})
         return dated.select("folder_date", *SNAPSHOT_COLUMNS)
 
     def _switch_to(self, verified: Receipt) -> Receipt:
@@ -217,9 +219,13 @@ class SnapshotStore:
         if self.file_format == "parquet":
             rows = reader.schema(StructType([*columns, *_OWN_LABEL])).parquet(*folders)
             return rows.withColumns({**origin, "run_date": folder})
-        mode = "FAILFAST" if strict else "PERMISSIVE"
         rows = reader.csv(
-            folders, StructType(columns), header=True, escape='"', enforceSchema=not strict, mode=mode
+            folders,
+            StructType(columns),
+            header=True,
+            escape='"',
+            enforceSchema=not strict,
+            mode="FAILFAST" if strict else "PERMISSIVE",
         )
         return rows.withColumns(origin | {c.name: F.lit(None).cast(c.dataType) for c in _OWN_LABEL})
 
@@ -251,7 +257,7 @@ class VersionedStore(SnapshotStore):
         return [replace(r, location=files.join(self.root, r.location)) for r in receipts]
 
     def roll_back(self, run_date: str) -> Receipt:
-        """Give readers the version before the current one again, if it still passes verification."""
+        """Give readers the version before the current one, if it still passes verification."""
         earlier = self.versions(run_date)[:-1]
         if not earlier:
             raise FileNotFoundError(f"{self.root} has no earlier version of {run_date}")
@@ -282,7 +288,7 @@ def _dates_in(spark: SparkSession, root: str) -> list[str]:
 
 
 def _exact_id(rows: DataFrame) -> Column:
-    """The customer's id, but an error for a text that the CSV files would not give back unchanged."""
+    """The customer's id, but an error for a text that CSV files would not give back unchanged."""
     value = F.col("customer_id")
     if dict(rows.dtypes)["customer_id"] != "string":
         return value

@@ -27,6 +27,7 @@ from tests.shops import WORKED_EXAMPLE, extract, snapshot_row, write_tables
 from tests.support import rows_of
 
 HEADER = ",".join(SNAPSHOT_COLUMNS)
+REQUESTED = ("2025-09-01", "2025-10-01", " 2025-11-03 ", "2025-02-29", None)
 
 
 def at(text):
@@ -43,7 +44,7 @@ SHOPS = {
     | {
         RUN_REQUESTS: [
             {"request_id": number, "run_date": text}
-            for number, text in enumerate(["2025-09-01", "2025-10-01", " 2025-11-03 ", "2025-02-29", None])
+            for number, text in enumerate(REQUESTED)
         ]
     },
     "late": {
@@ -57,7 +58,9 @@ SHOPS = {
             (3, 10, at("09-30 01:00"), "Page_view", 7, "09-30 02:00"),
         ),
         ORDERS: arrived(
-            ORDERS, (1, 2, at("09-20"), "5", "09-20"), (2, 2, at("09-30 12:00"), "-1", "10-01 06:00")
+            ORDERS,
+            (1, 2, at("09-20"), "5", "09-20"),
+            (2, 2, at("09-30 12:00"), "-1", "10-01 06:00"),
         ),
     },
     "extreme": {
@@ -256,7 +259,12 @@ CASES = {
     ),
     "feature_consistency_audit": (
         ("stored", "folder_date = '2025-09-01'", "rule_name", "rows_checked", "violations"),
-        [("date_label", 3, 1), ("order_average", 3, 1), ("recency_orders", 4, 1), ("view_to_cart", 4, 0)],
+        [
+            ("date_label", 3, 1),
+            ("order_average", 3, 1),
+            ("recency_orders", 4, 1),
+            ("view_to_cart", 4, 0),
+        ],
     ),
     "feature_drift": (
         ("stored", "feature RLIKE '^(days|orders_sum)'", "earlier_count", "later_mean", "max_gap"),

@@ -80,7 +80,7 @@ def test_one_very_old_id_adds_only_its_own_partition_to_a_search(spark, tmp_path
     monkeypatch.setattr(keyed_table, "ROWS_PER_RANGE", 500)
     table = KeyedTable(spark, str(tmp_path), COUNTS, ["id"], ["id"])
     add_counts(table, spark.range(10_000).selectExpr(f"id * {gap} AS id", "1L AS total"), "bulk")
-    found = table.find(constant_rows(spark, [(3 * gap,), (9_998 * gap,), (9_999 * gap,)], "id long"))
+    found = table.find(constant_rows(spark, [(n * gap,) for n in (3, 9_998, 9_999)], "id long"))
     assert found.count() == 3
     assert len(found.inputFiles()) == 2 and len(table.read().inputFiles()) >= 10
 
@@ -167,7 +167,8 @@ def test_a_daily_step_reads_no_state_of_untouched_old_days(spark, tmp_path, monk
     incremental.incremental_snapshot(spark, source, "2025-09-30", str(output), on_time_only=True)
 
     long_ago = day_number("2025-05-15")
-    stored = {path: pq.read_table(path)["day"] for path in output.glob("state/shop_*/*/*/*.parquet")}
+    paths = output.glob("state/shop_*/*/*/*.parquet")
+    stored = {path: pq.read_table(path)["day"] for path in paths}
     old = [p for p, days in stored.items() if max(days.to_pylist()) < long_ago]
     for path in old:
         if CUSTOMERS.name not in path.parts:

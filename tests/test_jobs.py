@@ -90,7 +90,8 @@ def test_a_shop_with_its_own_names_and_text_ids_gives_the_same_features(
 
     spark.conf.set("spark.sql.ansi.enabled", ansi)
     try:
-        assert run("publish_snapshot", "--source", tmp_path, *names, "--save", tmp_path / "out") == 0
+        options = ("--source", tmp_path, *names, "--save", tmp_path / "out")
+        assert run("publish_snapshot", *options) == 0
     finally:
         spark.conf.unset("spark.sql.ansi.enabled")
     expected = [(text_id(row[0]), *row[1:]) for row in rows_of(feature_snapshot(spark, worked))]

@@ -187,7 +187,9 @@ def test_a_refresh_replaces_only_the_dates_that_a_late_row_changes(spark, worked
 
 def test_seventy_dates_deduplicate_the_events_once(spark, worked, tmp_path, monkeypatch):
     keys, first_per_key = [], cleaning.first_per_key
-    monkeypatch.setattr(cleaning, "first_per_key", lambda *a: keys.append(a[1]) or first_per_key(*a))
+    monkeypatch.setattr(
+        cleaning, "first_per_key", lambda *given: keys.append(given[1]) or first_per_key(*given)
+    )
     raw, store = read_tables(spark, worked), SnapshotStore(spark, str(tmp_path))
     dates = [date(2025, 8, 25) + timedelta(days=number) for number in range(70)]
     assert len(publishing.publish_dates(raw, dates, store)) == 70
