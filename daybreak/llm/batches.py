@@ -6,6 +6,7 @@ import io
 import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import partial
 from importlib import resources
 from weakref import WeakSet
 
@@ -29,36 +30,46 @@ _supply_lock = threading.Lock()
 
 
 def map_partitions(
-    frame: DataFrame, step: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
+    frame: DataFrame,
+    step: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
+    schema: str,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Turn each partition, given as small batches, into any number of sets of named columns."""
-    layout = _prepare(frame.sparkSession, schema)
+    layout, names = _prepare(frame.sparkSession, schema), frame.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in step(part for batch in batches for part in _small_parts(batch)):
+        named = (batch.rename_columns(names) for batch in batches)
+        for columns in step(part for batch in named for part in _small_parts(batch, batch_bytes)):
             yield _record_batch(columns, layout)
 
-    return frame.mapInArrow(run, schema)
+    # Spark would take a dot in a column's name for access to a field.
+    return frame.toDF(*(f"c{place}" for place in range(len(names)))).mapInArrow(run, schema)
 
 
 def map_batches(
     frame: DataFrame, step: Callable[[pa.RecordBatch], Columns], schema: str
 ) -> DataFrame:
     """Turn each small batch of rows into the named columns of ``schema``."""
-    return map_partitions(frame, lambda batches: map(step, batches), schema)
+    return map_partitions(frame, partial(map, step), schema)
 
 
 def annotate(
-    frame: DataFrame, column: str, step: Callable[[pa.Array], Columns], schema: str
+    frame: DataFrame,
+    column: str,
+    step: Callable[[pa.Array], Columns],
+    schema: str,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Add the columns that ``step`` derives from one column, replacing any of the same name."""
     added = StructType.fromDDL(schema)
     kept = frame.drop(*added.names).schema
 
     def extend(batch: pa.RecordBatch) -> Columns:
-        return {**{name: batch[name] for name in kept.names}, **step(batch[column])}
+        return {**by_name(batch), **step(batch[column])}
 
-    return map_batches(frame, extend, StructType([*kept, *added]).toNullable().toDDL())
+    both = StructType([*kept, *added]).toNullable().toDDL()
+    return map_partitions(frame, partial(map, extend), both, batch_bytes)
 
 
 def map_groups(
@@ -73,6 +84,11 @@ def map_groups(
     return frame.groupBy(*by).applyInArrow(run, schema)
 
 
+def by_name(batch: pa.RecordBatch | pa.Table, **further: object) -> dict:
+    """The columns of a batch, with further ones added or replacing them."""
+    return dict(zip(batch.column_names, batch.columns), **further)
+
+
 def rows(batch: pa.RecordBatch | pa.Table, *names: str) -> Iterator[tuple]:
     """Some columns of a batch as tuples of Python values."""
     return zip(*(batch[name].to_pylist() for name in names))
@@ -111,14 +127,14 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _small_parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def _small_parts(batch: pa.RecordBatch, batch_bytes: int) -> Iterator[pa.RecordBatch]:
     sizes = np.full(batch.num_rows, 8 * batch.num_columns)
     for column in batch.columns:
         if pa.types.is_string(column.type) or pa.types.is_large_string(column.type):
             sizes += np.asarray(pc.binary_length(column).fill_null(0))
         elif pa.types.is_list(column.type):
             sizes += 4 * np.asarray(pc.list_value_length(column).fill_null(0), np.int64)
-    starts = np.flatnonzero(np.diff(np.cumsum(sizes) // BATCH_BYTES, prepend=-1))
+    starts = np.flatnonzero(np.diff(np.cumsum(sizes) // batch_bytes, prepend=-1))
     for start, end in zip(starts, [*starts[1:], batch.num_rows]):
         # A copy, since the JVM cannot read list and text columns that start inside a buffer.
         yield batch.take(np.arange(start, end))

@@ -188,7 +188,7 @@ def encode(
 
     def encode_each(batch: pa.RecordBatch) -> batches.Columns:
         ids = codec.value.encode(batch["text"].to_pylist())
-        return dict(zip(batch.column_names, batch.columns), token_ids=ids)
+        return batches.by_name(batch, token_ids=ids)
 
     def join_trees(ordered: Iterator[pa.RecordBatch]) -> Iterator[batches.Columns]:
         # Each tree's leaves come last to first. Equal rows share a tree and each bring a leaf 0.

@@ -105,7 +105,7 @@ def cells_within_reach(
     Whatever lies in another cell lies beyond the plane halfway between the two pivots. By the
     triangle inequality it is at least as far from the vector as that plane is.
     """
-    others = np.arange(cells.max())
+    others = np.arange(min(cells.max(), len(pivots)))
     closeness = np.where(others < cells[:, None], points @ pivots[others].T, -np.inf)
     home = closeness.argmax(axis=1)[:, None]
     gaps = np.sqrt(np.maximum(2 - 2 * pivots[home[:, 0]] @ pivots[others].T, 0))
@@ -130,7 +130,7 @@ def _placed_in_cells(distinct: DataFrame, radius: float) -> tuple[DataFrame, int
         for part in (part[strip] for part in parts for strip in vectors.strips(len(part), most)):
             points = vectors.directions(vectors.matrix(part["vector"], width))
             home, goes = cells_within_reach(points, np.asarray(part["cells"]), shared.value, radius)
-            yield dict(zip(part.column_names, part.columns), home=home, cells=batches.marked(goes))
+            yield batches.by_name(part, home=home, cells=batches.marked(goes))
 
     counted = distinct.join(labels.drop("width"), "label")
     schema = f"{distinct.schema.toDDL()}, home int, cells array<int>"

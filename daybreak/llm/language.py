@@ -28,7 +28,7 @@ _LEXICON_WORDS = 100
 _MEAN_RUN_WORDS, _SEQUENCE_WORDS, _STEP_WORDS = 25, 100, 2_000
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
-_ADDED_COLUMNS = (
+_ADDED = (
     "lang_pred string, score double, lang_spans array<struct<start: long, end: long, lang: string>>"
 )
 
@@ -138,7 +138,9 @@ def identify(documents: DataFrame, model: LanguageModel, text: str = "text") ->
     replaced.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
-    return batches.annotate(documents, text, lambda t: shared.value.predict(t), _ADDED_COLUMNS)
+    # Every word needs a few numbers per language, so many languages call for smaller batches.
+    size = 4 * batches.BATCH_BYTES // max(len(model.languages), 4)
+    return batches.annotate(documents, text, lambda t: shared.value.predict(t), _ADDED, size)
 
 
 def _letter_words(words: Words) -> tuple[pa.Array, np.ndarray, np.ndarray]:

@@ -156,8 +156,7 @@ def _quotas(histogram: pa.Table) -> batches.Columns:
     lengths, counts = np.asarray(histogram["size"]), np.asarray(histogram["count"])
     extra = np.zeros_like(counts)
     extra[lengths > 0] = fit_budget(lengths[lengths > 0], counts[lengths > 0], budget)
-    given = zip(histogram.column_names, histogram.columns)
-    return dict(given, epochs=np.full(len(extra), epochs), extra=extra)
+    return batches.by_name(histogram, epochs=np.full(len(extra), epochs), extra=extra)
 
 
 def _targets(totals: DataFrame, weights: Weights, share: float, max_epochs: int) -> DataFrame:

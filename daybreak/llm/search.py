@@ -100,7 +100,7 @@ def replicated(
 
     def matrices(parts: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, np.ndarray]]:
         for part in (part[strip] for part in parts for strip in vectors.strips(len(part), count)):
-            yield dict(zip(part.column_names, part.columns)), vectors.matrix(part["vector"], width)
+            yield batches.by_name(part), vectors.matrix(part["vector"], width)
 
     def place(parts: Iterator[pa.RecordBatch]) -> Iterator[batches.Columns]:
         for columns, points in matrices(parts):
