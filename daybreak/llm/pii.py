@@ -45,10 +45,13 @@ CUE_WORDS = {
 _CUES = pa.array([word for group in CUE_WORDS.values() for word in group], pa.large_string())
 _CUE_GROUPS = np.repeat(np.arange(len(CUE_WORDS) + 1), [1, *map(len, CUE_WORDS.values())])
 
-_OPENING, _CLOSING = "\"'<[{", "\"'>]}).,;:!?"
+_OPENING, _CLOSING = "\"'<[{*", "\"'>]}).,;:!?*#$%&"
 _NEIGHBOURS = (-2, -1, 0, 1, 2)
 _SLOT_BITS = 16
-_STEP_ROWS = 40
+_STEP_ROWS = 20
+
+# Personal data is far rarer in a corpus than in a labelled table, so plain text gets a head start.
+_PLAIN_TEXT_LOG_ODDS = 1.0
 
 
 class Span(NamedTuple):
@@ -74,6 +77,7 @@ class Tagger:
         scores = np.zeros((len(words.starts), len(self.chain.transitions)), np.float32)
         for slots_there, shape_there in zip(slots, shapes):
             scores += self.chain.weights.T[slots_there].sum(axis=1).take(shape_there, axis=0)
+        scores[:, 0] += _PLAIN_TEXT_LOG_ODDS
         first = np.diff(words.owners, prepend=-1) != 0
         labels = self.chain.best_labels(scores, first)
 
@@ -108,7 +112,7 @@ def fit(sample: list[tuple[str, list[Span]]]) -> Tagger:
     kinds = sorted({span.kind for _, spans in sample for span in spans})
     parts = (sample[start : start + _STEP_ROWS] for start in range(0, len(sample), _STEP_ROWS))
     steps = [step for part in parts if len((step := _examples(part, kinds)).labels)]
-    return Tagger(kinds, crf.fit(steps, 2 * len(kinds) + 1, 1 << _SLOT_BITS))
+    return Tagger(kinds, crf.fit(steps, 2 * len(kinds) + 1, 1 << _SLOT_BITS, epochs=4, rate=0.6))
 
 
 def find(documents: DataFrame, tagger: Tagger, text: str = "text") -> DataFrame:

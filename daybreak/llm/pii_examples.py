@@ -79,6 +79,17 @@ LOOK_ALIKES = (
     *("{secret} {word}", "{Secret} {word}", "{phone} {word}", "{name} {word}"),
 )
 
+# Ordinary text in the styles most easily mistaken: headings, short sentences, tables, noise.
+PLAIN_STYLES = (
+    "{Word} {word} {l2} {word}, {word} {l3} {word}. {Word} {l1} {word} {word}",
+    "{Word} {L3} {Word} {L2} {Word} {Word} {Word} {L4} {Word} {L6} {Word} {Word}",
+    "{L2}. {Word} {word}. {L3}. {Word}. {Word} {word}. {L4}. {Word} {Word}",
+    "{L2}. {Word}. {Word} {L2}. {Word} {Word} {L3}. {Word} {word} {L4}. {Word} {word}",
+    "{u5}!! {u2} {u12}!! {u20} {u4}. {u16}.!!",
+    "{Word} | {word}. | {Word} | {d2} | {Word} {Word} | {l14}",
+    "{l16}{s3} {Word}{s3} {word},{s3} {L20}{s1} {l24} {l32}",
+)
+
 _ALPHABETS = {
     "d": string.digits,
     "h": string.digits + "abcdef",
@@ -86,8 +97,8 @@ _ALPHABETS = {
     "u": string.ascii_uppercase,
     "c": string.ascii_uppercase + string.digits,
     "m": string.ascii_letters + string.digits,
+    "s": "#$%&*!?",
 }
-_PLAIN_TEXT = "{Word} {word} {l2} {word}, {word} {l3} {word}. {Word} {l1} {word} {word} {word}."
 
 
 def labelled_table(
@@ -107,14 +118,14 @@ def labelled_table(
 def labelled_texts(
     backgrounds: Sequence[str], rows: int, seed: int = 0
 ) -> list[tuple[str, list[Span]]]:
-    """Texts with one piece of personal data and two look-alikes each."""
+    """Texts with one piece of personal data, two look-alikes and some plain text each."""
     draws, kinds, examples = random.Random(seed), list(FORMS), []
     for row in range(rows):
-        background = backgrounds[row] if row < len(backgrounds) else _fill(_PLAIN_TEXT, draws)
+        background = backgrounds[row] if row < len(backgrounds) else ""
         # The corpus's own personal data has no label, so whatever could be some is left out.
         words = [word for word in background.split() if not re.search("[0-9@]", word)]
         kind = kinds[row % len(kinds)]
-        for form in (*draws.sample(LOOK_ALIKES, 2), draws.choice(FORMS[kind])):
+        for form in (draws.choice(PLAIN_STYLES), *draws.sample(LOOK_ALIKES, 2), draws.choice(FORMS[kind])):
             ending = draws.choice(("", "", "", ".", ","))
             words.insert(draws.randint(0, len(words)), _fill(form + ending, draws, marks="\t"))
         before, value, after = " ".join(words).split("\t")
@@ -125,10 +136,12 @@ def labelled_texts(
 def _fill(form: str, draws: random.Random, marks: str = "") -> str:
     def value(field: re.Match) -> str:
         name, count = field[1].lower(), field[2]
-        if count:
-            return "".join(draws.choices(_ALPHABETS[name], k=int(count)))
-        letters = "".join(draws.choices(string.ascii_lowercase, k=draws.randint(3, 9)))
-        word = draws.choice(CUE_WORDS[name]) if name in CUE_WORDS else letters
+        if name in CUE_WORDS:
+            word = draws.choice(CUE_WORDS[name])
+        elif count:
+            word = "".join(draws.choices(_ALPHABETS[name], k=int(count)))
+        else:
+            word = "".join(draws.choices(string.ascii_lowercase, k=draws.randint(3, 9)))
         return word.capitalize() if field[1][0].isupper() else word
 
     return re.sub(r"\{([A-Za-z]+)(\d*)\}", value, re.sub("[«»]", marks, form))
