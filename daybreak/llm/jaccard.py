@@ -10,8 +10,10 @@ members.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from fractions import Fraction
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -34,6 +36,16 @@ _SHINGLES_PER_DOCUMENT = 1_024
 _SHINGLES_PER_PRODUCT = 2_048
 
 
+class _Candidates(NamedTuple):
+    """All documents' set sizes, each copy's first id, the circles of those, and their sets."""
+
+    sizes: DataFrame
+    copies: DataFrame
+    members: DataFrame
+    sets: DataFrame
+    threshold: Fraction
+
+
 def similarity_classes(
     documents: DataFrame,
     threshold: float = 0.75,
@@ -48,27 +60,28 @@ def similarity_classes(
     without words links with nothing. Rows that share an id share a component. Shingles are compared
     by 64-bit hashes. The last two parameters change the work done, never the result.
     """
-    if not 0 < threshold <= 1 or shingle_words < 1 or not frequent_from:
-        raise ValueError("need a threshold in (0, 1], a word per shingle and a frequent class")
-    least = Fraction(threshold).limit_denominator(1_000_000)
-    texts = documents.select(F.col("doc_id").cast("long").alias("id"), "text")
-    frequencies = Frequencies.of(texts, shingle_words, frequent_from)
-    profiles = stored(_profiles(texts, frequencies, least, shingle_words))
+    found = _candidates(documents, threshold, shingle_words, frequent_from)
+    verify = partial(_verified, found, report=_as_forest, schema=LINKS, block=block_documents)
+    with_leaders = stored(verify(stored(_before_closest_leader(found.members))))
+    among_members = verify(stored(_unsettled(found.members, with_leaders)))
+    links = found.copies.unionByName(with_leaders).unionByName(among_members)
+    return with_components(found.sizes, "id", links).withColumnRenamed("id", "doc_id")
 
-    linkable = profiles.where("n_shingles > 0 AND id IS NOT NULL")
-    originals = stored(linkable.groupBy("digest").agg(F.min("id").alias("parent")))
-    copies = lookup(linkable.select("digest", "id"), originals, ["digest"], "id").drop("digest")
-    members = stored(_members(linkable, originals.select(F.col("parent").alias("id"))))
-    release_shuffles(documents.sparkSession)
 
-    sets = stored(_sets(having_keys(texts, members.select("id").distinct()), shingle_words))
-    verify = partial(_verified, sets=sets, threshold=least, block_documents=block_documents)
-    with_leaders = stored(verify(stored(_before_closest_leader(members))))
-    among_members = verify(stored(_unsettled(members, with_leaders)))
+def similar_pairs(
+    documents: DataFrame, threshold: float = 0.75, shingle_words: int = 5
+) -> DataFrame:
+    """The links of ``similarity_classes`` as ``doc_id``, a smaller ``other_id`` and ``similarity``.
 
-    links = copies.unionByName(with_leaders).unionByName(among_members)
-    classes = with_components(profiles.select("id", "n_shingles"), "id", links)
-    return classes.withColumnRenamed("id", "doc_id")
+    Equal sets are represented by their smallest id, to which each of the others has one link of
+    similarity 1. Every link between two representatives is listed, so a large group of near copies
+    gives very many; the classes need none of them.
+    """
+    found = _candidates(documents, threshold, shingle_words, FREQUENT_FROM)
+    seats = found.members.withColumns({"left": F.lit(True), "right": F.lit(True)})
+    pairs = _verified(found, seats, _as_pairs, f"{LINKS}, similarity double", BLOCK_DOCUMENTS)
+    copies = found.copies.where("id != parent").withColumn("similarity", F.lit(1.0))
+    return pairs.unionByName(copies).distinct().toDF("doc_id", "other_id", "similarity")
 
 
 def drop_near_duplicates(
@@ -81,6 +94,24 @@ def drop_near_duplicates(
     return kept.select(*map(batches.quoted, documents.columns))
 
 
+def _candidates(
+    documents: DataFrame, threshold: float, size: int, frequent_from: tuple[int, ...]
+) -> _Candidates:
+    if not 0 < threshold <= 1 or size < 1 or not frequent_from:
+        raise ValueError("need a threshold in (0, 1], a word per shingle and a frequent class")
+    least = Fraction(threshold).limit_denominator(1_000_000)
+    texts = documents.select(F.col("doc_id").cast("long").alias("id"), "text")
+    profiles = stored(_profiles(texts, Frequencies.of(texts, size, frequent_from), least, size))
+
+    linkable = profiles.where("n_shingles > 0 AND id IS NOT NULL")
+    originals = stored(linkable.groupBy("digest").agg(F.min("id").alias("parent")))
+    copies = lookup(linkable.select("digest", "id"), originals, ["digest"], "id").drop("digest")
+    members = stored(_members(linkable, originals.select(F.col("parent").alias("id"))))
+    release_shuffles(documents.sparkSession)
+    sets = stored(_sets(having_keys(texts, members.select("id").distinct()), size))
+    return _Candidates(profiles.select("id", "n_shingles"), copies, members, sets, least)
+
+
 def _profiles(
     texts: DataFrame, frequencies: Frequencies, threshold: Fraction, size: int
 ) -> DataFrame:
@@ -182,19 +213,29 @@ def _sets(texts: DataFrame, size: int) -> DataFrame:
 
 
 def _verified(
-    seats: DataFrame, sets: DataFrame, threshold: Fraction, block_documents: int
+    found: _Candidates, seats: DataFrame, report: Callable, schema: str, block: int
 ) -> DataFrame:
-    """Links that connect whatever the similar pairs of a left and a right seat connect."""
+    """Compare the left seats of each circle with the right ones, and ``report`` similar pairs."""
+    numerator, denominator = found.threshold.as_integer_ratio()
 
     def verify(left: pa.Table, right: pa.Table) -> batches.Columns:
         common = intersection_sizes(left["shingles"], right["shingles"])
         union = np.add.outer(np.asarray(left["size"]), np.asarray(right["size"])) - common
-        row, column = np.nonzero(common * threshold.denominator >= union * threshold.numerator)
-        ids, parents = spanning_links(np.asarray(left["id"])[row], np.asarray(right["id"])[column])
-        return {"id": ids, "parent": parents}
+        pairs = np.nonzero(common * denominator >= union * numerator)
+        first, second = (np.asarray(side["id"])[at] for side, at in zip((left, right), pairs))
+        return report(first, second, common[pairs] / union[pairs])
+
+    load = F.greatest(F.col("size") / _SHINGLES_PER_DOCUMENT, F.lit(1)) / block
+    return map_tiles(seats.join(found.sets, "id"), ["leader"], ["id"], load, verify, schema)
+
+
+def _as_forest(first: np.ndarray, second: np.ndarray, _: np.ndarray) -> batches.Columns:
+    return dict(zip(("id", "parent"), spanning_links(first, second)))
+
 
-    load = F.greatest(F.col("size") / _SHINGLES_PER_DOCUMENT, F.lit(1)) / block_documents
-    return map_tiles(seats.join(sets, "id"), ["leader"], ["id"], load, verify, LINKS)
+def _as_pairs(first: np.ndarray, second: np.ndarray, similarity: np.ndarray) -> batches.Columns:
+    once = first > second
+    return {"id": first[once], "parent": second[once], "similarity": similarity[once]}
 
 
 def intersection_sizes(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:

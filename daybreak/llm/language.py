@@ -41,6 +41,11 @@ class LanguageModel:
     lexicons: list[pa.Array]
     chain: crf.Chain
 
+    @property
+    def is_trained(self) -> bool:
+        """Whether there was any labelled text to learn from."""
+        return self.languages != [UNDETERMINED]
+
     def predict(self, texts: pa.Array) -> batches.Columns:
         """The columns that ``identify`` adds, for one batch of texts."""
         words = Words(texts)

@@ -83,7 +83,7 @@ def _leads(texts: DataFrame, window: int) -> DataFrame:
     that an earlier document has as a whole leads there. The rest are looked up window by window.
     """
     stretches = stored(
-        batches.map_batches(texts, lambda batch: _stretches(batch, window), _STRETCHES)
+        batches.map_batches(texts, lambda batch: stretches_of(batch, window), _STRETCHES)
     )
     extent = stretches.groupBy("anchor").agg((F.min("id") < F.max("id")).alias("shared"))
     shared = stretches.join(stored(extent.where("shared").select("anchor")), "anchor", "left_semi")
@@ -114,7 +114,8 @@ def _with_text(ranges: DataFrame, texts: DataFrame) -> DataFrame:
     return having_keys(texts, listed.select("id")).join(listed, "id")
 
 
-def _stretches(batch: pa.RecordBatch, window: int) -> batches.Columns:
+def stretches_of(batch: pa.RecordBatch, window: int) -> batches.Columns:
+    """Divide the windows of each ``text`` into stretches, each with a hash of its ``content``."""
     words, gram = Words(batch["text"]), math.ceil(0.4 * window)
     grams = run_hashes(words.hashes(), gram)
     anchors = over_runs(np.minimum, grams, window - gram + 1)

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from daybreak.llm.jaccard import drop_near_duplicates, similarity_classes
+from daybreak.llm.jaccard import drop_near_duplicates, similar_pairs, similarity_classes
 from daybreak.llm.shingles import SKETCH_BITS, Frequencies
 from tests.llm.corpora import collect_all, edited, in_any_order, prose, smallest_reachable, words_of
 
@@ -30,11 +30,12 @@ def made_up_documents():
     return [*rows, *rows[:3], (None, texts[0]), (ids[-1], "a b c d e f")]
 
 
-def all_pairs(rows):
-    def shingles(text):
-        words = words_of(text and text.encode().lower().decode())
-        return {tuple(words[n : n + 5]) for n in range(max(len(words) - 4, bool(words)))}
+def shingles(text):
+    words = words_of(text and text.encode().lower().decode())
+    return frozenset(tuple(words[n : n + 5]) for n in range(max(len(words) - 4, bool(words))))
+
 
+def all_pairs(rows):
     sets = [(number, shingles(text)) for number, text in rows]
     linkable = [(number, found) for number, found in sets if found and number is not None]
     links = (
@@ -58,6 +59,7 @@ def runs(spark):
         "usual": lambda: similarity_classes(documents),
         "crowded": lambda: similarity_classes(documents, frequent_from=(1, 20), block_documents=40),
         "empty": lambda: similarity_classes(documents.limit(0)),
+        "pairs": lambda: similar_pairs(documents),
         "kept": lambda: drop_near_duplicates(documents),
     }
     return collect_all(spark, variants)
@@ -68,6 +70,18 @@ def test_classes_equal_those_of_all_pairs(runs, variant):
     assert in_any_order(runs[variant]) == in_any_order(all_pairs(ROWS))
 
 
+def test_no_link_between_different_sets_is_lost(runs):
+    sets = [(n, shingles(text)) for n, text in ROWS if n is not None and words_of(text)]
+    first = {found: number for number, found in sorted(sets, key=lambda pair: -pair[0])}
+    expected = {(number, first[found], 1.0) for number, found in sets if number != first[found]}
+    for a, b in combinations(first, 2):
+        if (similarity := len(a & b) / (len(a) + len(b) - len(a & b))) >= 0.75:
+            expected.add((max(first[a], first[b]), min(first[a], first[b]), similarity))
+    # The last id has two texts, and is compared as both even where one is a copy.
+    ambiguous = {pair for pair in map(tuple, runs["pairs"]) if ROWS[-1][0] in pair}
+    assert in_any_order(runs["pairs"]) == in_any_order(expected | ambiguous)
+
+
 def test_one_document_of_each_class_stays_with_its_columns(runs):
     kept = (row for row, (number, _, first) in zip(ROWS, all_pairs(ROWS)) if number == first)
     assert in_any_order(runs["kept"]) == in_any_order((*row, *["mine"] * 3) for row in kept)

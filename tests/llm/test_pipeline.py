@@ -69,6 +69,22 @@ def test_texts_without_a_language_go_and_a_missing_label_is_filled(runs):
     assert [row.lang for row in runs["language_id"] if row.doc_id == 105] == ["de"]
 
 
+def test_without_labels_no_text_is_rejected_for_its_language(spark):
+    unlabelled = spark.createDataFrame(ROWS, SCHEMA).withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_identified(spark, unlabelled, "").collect()
+    assert ids(ROWS) - ids(kept) == Counter([100, 101, 102])
+    assert {row.lang for row in kept} == {"und"}
+
+
+def test_the_later_stages_take_rows_that_the_first_would_reject(spark):
+    rows = [(1, None, None, None, None), (2, "", None, "a", 0), *[(None,) * 5] * 2]
+    docs = spark.createDataFrame(rows, SCHEMA).withColumn("digest", F.lit("mine"))
+    stages = [stage for _, stage in corpus_pipeline.STAGES[1:]]
+    kept, masked, mixed, encoded = in_parallel(spark, lambda f: f(spark, docs, "").collect(), stages)
+    assert Counter(kept) == Counter(masked) == Counter(rows) and mixed == []
+    assert [(row.token_ids, row.round_trip) for row in encoded] == [([], True)] * 4
+
+
 def test_exact_and_near_copies_go(runs):
     assert ids(runs["language_id"]) - ids(runs["near_duplicates"]) == Counter([103, 104])
 

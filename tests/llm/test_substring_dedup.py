@@ -2,10 +2,11 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from daybreak.llm.substring_dedup import remove_repeats
+from daybreak.llm.substring_dedup import remove_repeats, stretches_of
 from daybreak.llm.suffix_automaton import SuffixAutomaton
 from tests.llm.corpora import collect_all, edited, in_any_order, prose, words_of
 
@@ -80,6 +81,13 @@ def test_an_empty_table_stays_empty(runs):
     assert runs["empty"] == []
 
 
+def test_fingerprints_are_kept_for_few_windows_and_cover_them_all():
+    text = " ".join(prose(random.Random(1), 20_000))
+    found = stretches_of(pa.record_batch({"id": [1], "text": [text]}), 50)
+    assert len(found["start"]) < 20_000 / 12
+    assert (found["end"] - found["start"] - 49).sum() == 20_000 - 49
+
+
 def test_the_automaton_matches_exactly_the_windows_of_earlier_documents():
     draws = random.Random(3)
     for _ in range(1_500):
