@@ -6,13 +6,16 @@ tables. All but the last return the columns of the documents.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybreak.llm import bpe, jaccard, language, mixing, pii, reports
 from daybreak.llm.pii_examples import labelled_table
 from daybreak.llm.vocabulary import Vocabulary
-from daybreak.scratch import stored
+from daybreak.scratch import release_shuffles, stored
+from daybreak.session import build_session
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 MIN_LANGUAGE_SHARE = 0.5
@@ -22,11 +25,12 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     """Keep the documents in which one learned language has at least half of the words.
 
     Texts that are null or have no letter go, and a null ``lang`` is filled in. If no document has a
-    label, no language is known and none stays.
+    label, no language can be learned, and every text with a letter stays as ``und``.
     """
     docs = docs.select(*DOCUMENT_COLUMNS)
-    identified = language.identify(docs, language.train(docs))
-    kept = identified.where(F.col("score") >= MIN_LANGUAGE_SHARE)
+    model = language.train(docs)
+    is_certain = F.col("score") >= (MIN_LANGUAGE_SHARE if model.is_trained else 0)
+    kept = language.identify(docs, model).where(is_certain & (F.size("lang_spans") > 0))
     return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*DOCUMENT_COLUMNS)
 
 
@@ -42,7 +46,11 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each source, null included, its weight. A document that is taken twice has two rows."""
+    """Give each source, null included, its weight in words.
+
+    A document that is taken twice has two rows. One without words is taken as often as its source
+    is taken whole.
+    """
     return mixing.mix(docs.select(*DOCUMENT_COLUMNS), **reports.MIX)
 
 
@@ -69,6 +77,21 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents``, handing results on through the shared folder."""
     docs = reports.read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    *earlier, last = (stage for _, stage in STAGES)
+    for stage in earlier:
         docs = stored(stage(spark, docs, sf_dir))
-    return docs
+        release_shuffles(spark)
+    return last(spark, docs, sf_dir)
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("source", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the token ids")
+    options = parser.parse_args()
+    run(build_session(), options.source).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
