@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from daybreak.session import build_session
 from daybreak.specs import specification
 
+# The tests run thousands of tiny queries, for which the JVM's quick compiler is the cheaper one.
+_SHORT_RUN_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 def sample_folder(scale: str) -> str:
     """The folder of sample tables at one scale."""
@@ -27,6 +30,7 @@ def start_session(scratch: Path) -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": _SHORT_RUN_OPTIONS,
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",
