@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybreak.llm import batches
-from daybreak.llm.components import LINKS, spanning_links, with_components
+from daybreak.llm.components import LINKS, smallest_reachable, spanning_links, with_components
 from daybreak.llm.shingles import FREQUENT_FROM, Frequencies, shingle_sets
 from daybreak.llm.tiles import map_tiles
 from daybreak.operators.joins import having_keys, hot_keys, lookup
@@ -62,7 +62,7 @@ def similarity_classes(
     """
     found = _candidates(documents, threshold, shingle_words, frequent_from)
     verify = partial(_verified, found, report=_as_forest, schema=LINKS, block=block_documents)
-    with_leaders = stored(verify(stored(_before_closest_leader(found.members))))
+    with_leaders = smallest_reachable(verify(stored(_before_closest_leader(found.members))))
     among_members = verify(stored(_unsettled(found.members, with_leaders)))
     links = found.copies.unionByName(with_leaders).unionByName(among_members)
     return with_components(found.sizes, "id", links).withColumnRenamed("id", "doc_id")
@@ -188,12 +188,11 @@ def _before_closest_leader(members: DataFrame) -> DataFrame:
     return seats.withColumns({"left": F.expr("id = leader"), "right": F.expr("id != leader")})
 
 
-def _unsettled(members: DataFrame, links: DataFrame) -> DataFrame:
-    """The seats of the circles that still hold several classes.
+def _unsettled(members: DataFrame, known: DataFrame) -> DataFrame:
+    """The seats of the circles that hold several classes by the links ``known`` so far.
 
     Whoever is outside the leader's class, or failing that the first class, is on the ``left``.
     """
-    known = links.groupBy("id").agg(F.min("parent").alias("parent"))
     labelled = members.join(known, "id", "left").withColumn("class", F.coalesce("parent", "id"))
     circles = labelled.groupBy("leader").agg(
         F.min_by("class", F.struct(F.expr("id != leader"), "class")).alias("main_class"),
