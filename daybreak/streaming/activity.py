@@ -9,48 +9,40 @@ from daybreak.functions.funnel import STAGE_COUNTS, stage_number, stage_steps
 from daybreak.functions.numbers import ratio_or_zero
 from daybreak.functions.rows import union_all
 from daybreak.functions.times import day_label, day_start, elapsed_days, elapsed_seconds
-from daybreak.operators.cleaning import attribute, dated_rows, first_per_key, usable_rows
+from daybreak.operators.cleaning import dated_rows, usable_rows
 from daybreak.schema import EVENTS, ORDERS, SESSIONS, SNAPSHOT_WINDOWS, ShopTable, struct_of
-from daybreak.scratch import cached
-from daybreak.sources import Source, read_table
-from daybreak.storage.merges import add_counts, keep_first, lowest_seq, roll_up
+from daybreak.sources import Source
+from daybreak.storage.merges import add_counts, keep_first, roll_up
+from daybreak.streaming.events import merge_attributed
 from daybreak.streaming.feeds import FILES_PER_BATCH, FeedJob
 
 
 class DailyActivity(FeedJob):
     """Funnel counts and exact distinct products per customer and UTC day.
 
-    An event is credited by the sessions that the job has learned of when the event arrives.
+    The sessions may be a static table. If more of them come, they claim their earlier events.
     """
 
-    feeds = (EVENTS,)
+    feeds = (SESSIONS, EVENTS)
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         super().__init__(spark, root)
         self.sessions = self.table("sessions", SESSIONS.clean_schema(), "session_id")
         day = {"day": "integer", "customer_id": "long"}
         counts = dict.fromkeys(["event_count", *STAGE_COUNTS, "unique_products"], "long")
-        event = EVENTS.clean_schema(["event_id", "seq", "event_type", "product_id"], **day)
-        self.events = self.table("events", event, "event_id")
+        columns = ["event_id", "seq", "session_id", "event_type", "product_id"]
+        event = EVENTS.clean_schema(columns, **day)
+        self.events = self.table("events", event, "event_id", found_by="session_id")
         self.products = self.table(
             "products", struct_of(**day, product_id="long", events="long"), *day, "product_id"
         )
         self.days = self.table("days", struct_of(**day, **counts), *day)
 
-    def learn_sessions(self, raw_sessions: DataFrame) -> None:
-        """Clean sessions into the stored table by which events are credited."""
-        keep_first(self.sessions, usable_rows(raw_sessions, SESSIONS))
-
     def project(self, raw: DataFrame, table: ShopTable) -> DataFrame:
         return dated_rows(raw, table)
 
     def absorb(self, batch: DataFrame, label: str) -> None:
-        with cached(first_per_key(batch, ["event_id"])) as firsts:
-            sessions = self.sessions.find(firsts.select("session_id").distinct())
-            # An event without a customer is stored too, as it still outranks its later copies.
-            owned = attribute(firsts, sessions, "left").select(*self.events.schema.names)
-            self.events.merge(owned, lowest_seq, label)
-
+        merge_attributed(self.sessions, self.events, batch, label)
         weight = F.col("weight")
         changes = self.events.changes(label).dropna(subset="customer_id")
         product_steps = changes.dropna(subset="product_id").withColumn("events", weight)
@@ -167,9 +159,7 @@ def stream_daily_activity(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Stream events into each customer's daily funnel counts, the online side of the features."""
-    job = DailyActivity(spark, output)
-    job.learn_sessions(read_table(spark, source, SESSIONS))
-    return job.catch_up(source, files_per_batch)
+    return DailyActivity(spark, output).catch_up(source, files_per_batch)
 
 
 def stream_session_durations(

@@ -9,7 +9,7 @@ from daybreak.operators.cleaning import attribute, first_per_key, usable_rows
 from daybreak.schema import ATTRIBUTED_EVENT_COLUMNS, EVENTS, SESSIONS, ShopTable
 from daybreak.scratch import cached
 from daybreak.sources import Source
-from daybreak.storage.keyed_table import ADDED
+from daybreak.storage.keyed_table import ADDED, KeyedTable
 from daybreak.storage.merges import keep_first, lowest_seq
 from daybreak.streaming.feeds import FILES_PER_BATCH, FeedJob, rows_from
 
@@ -52,20 +52,31 @@ class AttributedEvents(FeedJob):
         return usable_rows(raw, table).to(table.clean_schema())
 
     def absorb(self, batch: DataFrame, label: str) -> None:
-        sessions, events = (rows_from(batch, t).to(t.clean_schema()) for t in self.feeds)
-        keep_first(self.sessions, sessions, label)
-        changed = self.sessions.changes(label).where(F.col("weight") == ADDED).select("session_id")
-        # These were waiting for their session, or their session has just got a new first row.
-        claimed = self.events.find(changed).select(*events.columns)
-        with cached(first_per_key(events.unionByName(claimed), ["event_id"])) as affected:
-            owners = self.sessions.find(affected.select("session_id").distinct())
-            self.events.merge(attribute(affected, owners, "left"), lowest_seq, label)
+        merge_attributed(self.sessions, self.events, batch, label)
 
     def current(self) -> DataFrame:
         attributed = self.events.read().where(F.col("session_start").isNotNull())
         return attributed.select(*ATTRIBUTED_EVENT_COLUMNS)
 
 
+def merge_attributed(
+    sessions: KeyedTable, events: KeyedTable, batch: DataFrame, label: str
+) -> None:
+    """Merge a batch of both feeds, so that every stored event has its session's current customer.
+
+    An event without one is stored too, as it still outranks its later copies.
+    """
+    keep_first(sessions, rows_from(batch, SESSIONS), label)
+    changed = sessions.changes(label).where(F.col("weight") == ADDED).select("session_id")
+    own = [name for name in events.schema.names if name not in ("customer_id", "session_start")]
+    # These were waiting for their session, or their session has just got a new first row.
+    claimed = events.find(changed).select(*own)
+    arrived = rows_from(batch, EVENTS).select(*own)
+    with cached(first_per_key(arrived.union(claimed), ["event_id"])) as affected:
+        owners = sessions.find(affected.select("session_id").distinct())
+        events.merge(attribute(affected, owners, "left").to(events.schema), lowest_seq, label)
+
+
 def stream_clean_events(
     spark: SparkSession,
     source: Source,

@@ -89,16 +89,11 @@ def test_equally_named_files_are_all_taken_in_also_after_a_restart(spark, messy,
     source = tmp_path / "source"
 
     def run(name):
-        result = jobs()[name](spark, str(source), str(tmp_path / name))
-        # This job credits an event by the sessions known when it arrives, and more come later.
-        if name != "stream_daily_activity" or not (source / "shop_events.parquet/load=2").exists():
-            assert_matches_sql(result, name, source)
+        assert_matches_sql(jobs()[name](spark, str(source), str(tmp_path / name)), name, source)
 
     for loads in ([0, 1], [2, 3]):
         deliver_loads(messy, source, loads, of=4)
         in_parallel(spark, run, LAST_TABLES)
-    daily = DailyActivity(spark, str(tmp_path / "stream_daily_activity"))
-    assert daily.events.read().count() == jobs()["clean_events"](spark, messy).count()
 
 
 def test_an_event_waits_for_its_session_and_follows_its_first_row(spark, tmp_path):
@@ -119,11 +114,10 @@ def test_a_displaced_event_shortens_its_session(spark, tmp_path):
 
 
 def test_a_day_that_loses_its_only_event_disappears(spark, tmp_path):
-    job = DailyActivity(spark, str(tmp_path / "job"))
-    sessions = arrow_table(SESSIONS, extract(SESSIONS, (10, 5, "2025-01-01")))
-    job.learn_sessions(spark.createDataFrame(sessions))
-    feed = LiveFeed(job, tmp_path / "in")
-    feed.deliver(EVENTS, 5, (1, 10, datetime(2025, 1, 1), "page_view", 7))
+    feed = LiveFeed(DailyActivity(spark, str(tmp_path / "job")), tmp_path / "in")
+    assert feed.deliver(EVENTS, 5, (1, 10, datetime(2025, 1, 1), "page_view", 7)) == []
+    claimed = feed.deliver(SESSIONS, 1, (10, 5, datetime(2025, 1, 1)))
+    assert claimed == [(5, date(2025, 1, 1), 1, 1, 0, 0, 0, 1)]
     moved = feed.deliver(EVENTS, 4, (1, 10, datetime(2025, 1, 2), "checkout", None))
     assert moved == [(5, date(2025, 1, 2), 1, 0, 0, 1, 0, 0)]
 
