@@ -24,7 +24,13 @@ from pyspark.sql import functions as F
 
 from daybreak.llm import batches
 from daybreak.llm.components import LINKS, smallest_reachable, spanning_links, with_components
-from daybreak.llm.shingles import FREQUENT_FROM, Frequencies, shingle_sets
+from daybreak.llm.shingles import (
+    FREQUENT_FROM,
+    Frequencies,
+    parity_bits,
+    possible_pairs,
+    shingle_sets,
+)
 from daybreak.llm.tiles import map_tiles
 from daybreak.operators.joins import having_keys, hot_keys, lookup
 from daybreak.scratch import release_shuffles, stored
@@ -60,7 +66,7 @@ def similarity_classes(
     without words links with nothing. Rows that share an id share a component. Shingles are compared
     by 64-bit hashes. The last two parameters change the work done, never the result.
     """
-    found = _candidates(documents, threshold, shingle_words, frequent_from)
+    found = _candidates(documents, threshold, shingle_words, frequent_from, block_documents)
     verify = partial(_verified, found, report=_as_forest, schema=LINKS, block=block_documents)
     with_leaders = smallest_reachable(verify(stored(_before_closest_leader(found.members))))
     among_members = verify(stored(_unsettled(found.members, with_leaders)))
@@ -77,7 +83,7 @@ def similar_pairs(
     similarity 1. Every link between two representatives is listed, so a large group of near copies
     gives very many; the classes need none of them.
     """
-    found = _candidates(documents, threshold, shingle_words, FREQUENT_FROM)
+    found = _candidates(documents, threshold, shingle_words, FREQUENT_FROM, BLOCK_DOCUMENTS)
     seats = found.members.withColumns({"left": F.lit(True), "right": F.lit(True)})
     pairs = _verified(found, seats, _as_pairs, f"{LINKS}, similarity double", BLOCK_DOCUMENTS)
     copies = found.copies.where("id != parent").withColumn("similarity", F.lit(1.0))
@@ -95,7 +101,7 @@ def drop_near_duplicates(
 
 
 def _candidates(
-    documents: DataFrame, threshold: float, size: int, frequent_from: tuple[int, ...]
+    documents: DataFrame, threshold: float, size: int, frequent_from: tuple[int, ...], block: int
 ) -> _Candidates:
     if not 0 < threshold <= 1 or size < 1 or not frequent_from:
         raise ValueError("need a threshold in (0, 1], a word per shingle and a frequent class")
@@ -108,6 +114,7 @@ def _candidates(
     copies = lookup(linkable.select("digest", "id"), originals, ["digest"], "id").drop("digest")
     members = stored(_members(linkable, originals.select(F.col("parent").alias("id"))))
     release_shuffles(documents.sparkSession)
+    members = stored(_screened(members, linkable, least, block))
     sets = stored(_sets(having_keys(texts, members.select("id").distinct()), size))
     return _Candidates(profiles.select("id", "n_shingles"), copies, members, sets, least)
 
@@ -115,7 +122,7 @@ def _candidates(
 def _profiles(
     texts: DataFrame, frequencies: Frequencies, threshold: Fraction, size: int
 ) -> DataFrame:
-    """Each document's set size, a digest of its set, and its signatures."""
+    """Each document's set size, a digest and the parity bits of its set, and its signatures."""
     shared = texts.sparkSession.sparkContext.broadcast(frequencies)
 
     def profile(batch: pa.RecordBatch) -> batches.Columns:
@@ -132,6 +139,7 @@ def _profiles(
             "id": batch["id"],
             "n_shingles": [len(shingles) for shingles in sets],
             "digest": digests,
+            "parity": list(map(parity_bits, sets)),
             "n_singles": [len(prefix.singles) for prefix in prefixes],
             "required": [prefix.required for prefix in prefixes],
             "singles": batches.to_lists([prefix.singles.view(np.int64) for prefix in prefixes]),
@@ -139,14 +147,14 @@ def _profiles(
         }
 
     prefix = "n_singles long, required long, singles array<long>, combined array<long>"
-    return batches.map_batches(texts, profile, f"id long, n_shingles long, digest binary, {prefix}")
+    whole = "n_shingles long, digest binary, parity binary"
+    return batches.map_batches(texts, profile, f"id long, {whole}, {prefix}")
 
 
 def _members(profiles: DataFrame, originals: DataFrame) -> DataFrame:
     """Rows of ``leader``, ``id`` and how many of the leader's signatures it has ``shared``.
 
-    Left out are copies, documents that share too little with all others together to resemble any,
-    and whoever is then alone in a circle.
+    Copies are left out, as are documents that share too little with all others together.
     """
     # The counters bound how many documents have a rare shingle, so these groups are small.
     holders = Window.partitionBy("signature")
@@ -170,14 +178,40 @@ def _members(profiles: DataFrame, originals: DataFrame) -> DataFrame:
     )
     needs = profiles.groupBy("id").agg(F.min("required").alias("required"))
     # A document has no more seats than signatures.
-    plausible = stored(
+    return (
         seats.withColumn("singles", F.sum("singles").over(Window.partitionBy("id")))
         .join(needs.join(originals, "id", "left_semi"), "id")
         .where("singles >= required")
         .select("leader", "id", "shared")
     )
-    shared_circles = plausible.groupBy("leader").count().where("count > 1")
-    return lookup(plausible, shared_circles, ["leader"], "id", "left_semi")
+
+
+def _screened(
+    members: DataFrame, profiles: DataFrame, threshold: Fraction, block: int
+) -> DataFrame:
+    """Split each circle that fits a block into the parts that parity bits cannot tell apart.
+
+    Those bits are some twenty times smaller than the sets. Larger circles pass unchanged.
+    """
+
+    def split(circle: pa.Table) -> batches.Columns:
+        ids, leader = np.asarray(circle["id"]), circle["leader"][0].as_py()
+        sizes, parities = np.asarray(circle["n_shingles"]), circle["parity"].to_pylist()
+        below, roots = spanning_links(*ids[possible_pairs(sizes, parities, threshold)])
+        root_of = dict(zip([*below, *roots], [*roots, *roots]))
+        kept = (
+            (leader if root_of[n] == root_of.get(leader) else root_of[n], n, shared)
+            for n, shared in batches.rows(circle, "id", "shared")
+            if n in root_of
+        )
+        return batches.columns_of(kept, *names)
+
+    names, circles = members.columns, stored(members.groupBy("leader").count().where("count > 1"))
+    sized, fits = members.join(circles, "leader"), F.col("count") <= block
+    small = sized.where(fits).join(profiles.select("id", "n_shingles", "parity"), "id")
+    parts = batches.map_groups(small, ["leader"], split, "leader long, id long, shared long")
+    seats = parts.unionByName(sized.where(~fits).drop("count"))
+    return seats.groupBy("leader", "id").agg(F.sum("shared").alias("shared"))
 
 
 def _before_closest_leader(members: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import combinations
@@ -23,7 +23,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybreak.llm import batches
+from daybreak.llm import batches, vectors
 from daybreak.llm.words import Words, run_hashes, scramble
 
 SKETCH_BITS = 22
@@ -50,6 +50,35 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     return [np.concatenate([run[:1], run[1:][run[1:] != run[:-1]]]) for run in ordered]
 
 
+def parity_bits(shingles: np.ndarray) -> bytes:
+    """A set in two to four bits a shingle: each bit says whether an odd number hashes to it."""
+    bits = max(2 << len(shingles).bit_length(), 64)
+    return np.packbits(np.bincount((shingles % bits).view(np.int64), minlength=bits) & 1).tobytes()
+
+
+def possible_pairs(sizes: np.ndarray, parities: Sequence[bytes], threshold: Fraction) -> np.ndarray:
+    """The places of all pairs of sets that their sizes and parity bits allow to be similar.
+
+    Every bit in which two sets differ proves a shingle that only one of them has. A longer row of
+    bits is folded onto a shorter one.
+    """
+    rows = [np.frombuffer(bits, np.uint64) for bits in parities]
+    widths, (top, bottom) = np.array(list(map(len, rows))), threshold.as_integer_ratio()
+    found = []
+    for width in set(widths):
+        largest = sizes[widths == width].max() * bottom // top
+        near = np.flatnonzero((widths >= width) & (sizes <= largest))
+        folded = np.array([np.bitwise_xor.reduce(rows[n].reshape(-1, width)) for n in near])
+        own = np.flatnonzero(widths[near] == width)
+        for some in (own[strip] for strip in vectors.strips(len(own), folded.size)):
+            apart = np.bitwise_count(folded[some, None] ^ folded).sum(axis=2, dtype=np.int64)
+            both = np.add.outer(sizes[near[some]], sizes[near])
+            first, second = np.nonzero(apart * (bottom + top) <= both * (bottom - top))
+            found.append([near[some][first], near[second]])
+    pairs = np.hstack(found)
+    return pairs[:, pairs[0] != pairs[1]]
+
+
 class Signatures(NamedTuple):
     """A set's prefix. Any similar set has one of these, and ``required`` of the singles."""
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from daybreak.llm.jaccard import drop_near_duplicates, similar_pairs, similarity_classes
-from daybreak.llm.shingles import SKETCH_BITS, Frequencies
+from daybreak.llm.shingles import SKETCH_BITS, Frequencies, parity_bits, possible_pairs
 from tests.llm.corpora import collect_all, edited, in_any_order, prose, smallest_reachable, words_of
 
 
@@ -93,7 +93,7 @@ def test_an_empty_table_has_no_classes(runs):
 
 @pytest.mark.parametrize("rare_share", [0.02, 0.3, 1])
 @pytest.mark.parametrize("threshold", [Fraction(1, 3), Fraction(3, 4), Fraction(1)])
-def test_sets_right_at_the_threshold_share_enough_signatures(threshold, rare_share):
+def test_sets_right_at_the_threshold_pass_every_filter(threshold, rare_share):
     draws = np.random.default_rng(1)
     shares = [rare_share, 0.2 * (1 - rare_share), 0.8 * (1 - rare_share)]
     counters = draws.choice([1, 50, 9_000], 1 << SKETCH_BITS, p=shares)
@@ -104,9 +104,9 @@ def test_sets_right_at_the_threshold_share_enough_signatures(threshold, rare_sha
         union = union[np.argsort(counters[union >> (64 - SKETCH_BITS)], kind="stable")]
         apart = int(len(union) * (1 - threshold))
         cut = draws.integers(apart + 1)
-        first, second = (
-            frequencies.signatures(np.sort([*own, *union[apart:]]), threshold)
-            for own in (union[:cut], union[cut:apart])
-        )
+        sets = [np.sort([*own, *union[apart:]]) for own in (union[:cut], union[cut:apart])]
+        sizes, parities = np.array(list(map(len, sets))), list(map(parity_bits, sets))
+        assert possible_pairs(sizes, parities, threshold).size
+        first, second = (frequencies.signatures(shingles, threshold) for shingles in sets)
         assert {*first.singles, *first.combined} & {*second.singles, *second.combined}
         assert len({*first.singles} & {*second.singles}) >= max(first.required, second.required)
