@@ -21,7 +21,7 @@ from daybreak import files
 from daybreak.scratch import scratch_folder
 
 # The working arrays of a step are some tens of times the size of the text that it is given.
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 1 << 20
 
 Columns = Mapping[str, Sequence | np.ndarray | pa.Array]
 
@@ -42,6 +42,8 @@ def map_partitions(
         named = (batch.rename_columns(names) for batch in batches)
         for columns in step(part for batch in named for part in _small_parts(batch, batch_bytes)):
             yield _record_batch(columns, layout)
+        # The worker may now sit idle beside others for the rest of the application.
+        pa.default_memory_pool().release_unused()
 
     # Spark would take a dot in a column's name for access to a field.
     return frame.toDF(*(f"c{place}" for place in range(len(names)))).mapInArrow(run, schema)

@@ -156,19 +156,25 @@ class Codec:
 
 
 def encode(
-    documents: DataFrame, vocabulary: Vocabulary, text: str = "text", leaf_bytes: int = LEAF_BYTES
+    documents: DataFrame,
+    vocabulary: Vocabulary,
+    text: str = "text",
+    leaf_bytes: int = LEAF_BYTES,
+    and_decode: bool = False,
 ) -> DataFrame:
     """Replace the column ``text`` by ``token_ids``, the encoding of the whole text.
 
     Every row is encoded on its own, repeated ones too, and keeps its other columns; an earlier
     ``token_ids`` is replaced. A null or empty text has no tokens. Special strings become their ids,
     and none is added. Only texts longer than ``leaf_bytes`` are shuffled, and the result does not
-    depend on that length.
+    depend on that length. ``and_decode`` gives what a following ``decode`` would, in the same
+    Python worker, and so with half as many workers.
     """
     if leaf_bytes < 8:
         raise ValueError("leaf_bytes must be at least 8")
     codec = documents.sparkSession.sparkContext.broadcast(Codec(vocabulary))
-    others = [batches.quoted(name) for name in documents.drop(text, "token_ids").columns]
+    added = ["token_ids", "text"] if and_decode else ["token_ids"]
+    others = [batches.quoted(name) for name in documents.drop(text, *added).columns]
     packed = documents.select(
         F.coalesce(text, F.lit("")).alias("text"),
         F.struct(F.lit(0).alias("token_ids"), *others).alias("rest"),
@@ -190,6 +196,9 @@ def encode(
         ids = codec.value.encode(batch["text"].to_pylist())
         return batches.by_name(batch, token_ids=ids)
 
+    def finish(encoded: batches.Columns) -> batches.Columns:
+        return {**encoded, "text": codec.value.decode(encoded["token_ids"]) if and_decode else []}
+
     def join_trees(ordered: Iterator[pa.RecordBatch]) -> Iterator[batches.Columns]:
         # Each tree's leaves come last to first. Equal rows share a tree and each bring a leaf 0.
         current, leaves = None, {}
@@ -211,12 +220,10 @@ def encode(
         .repartition("tree")
         .sortWithinPartitions("tree", F.desc("leaf"))
     )
-    result = f"{rest}, token_ids array<int>"
-    return (
-        batches.map_batches(packed.where(~is_long), encode_each, result)
-        .unionByName(batches.map_partitions(gathered, join_trees, result))
-        .select(*(f"rest.{name}" for name in others), "token_ids")
-    )
+    result = f"{rest}, token_ids array<int>" + ", text string" * and_decode
+    whole = batches.map_batches(packed.where(~is_long), lambda b: finish(encode_each(b)), result)
+    joined = batches.map_partitions(gathered, lambda parts: map(finish, join_trees(parts)), result)
+    return whole.union(joined).select(*(f"rest.{name}" for name in others), *added)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids") -> DataFrame:

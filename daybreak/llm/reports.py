@@ -46,10 +46,9 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's token ids and of the text that they decode to."""
-    vocabulary = Vocabulary.load()
-    encoded = bpe.encode(read(spark, folder, "documents").select("doc_id", "text"), vocabulary)
+    documents = read(spark, folder, "documents").select("doc_id", "text")
     listed = F.array_join(F.col("token_ids").cast("array<string>"), ",")
-    return bpe.decode(encoded, vocabulary).select(
+    return bpe.encode(documents, Vocabulary.load(), and_decode=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(listed, 256).alias("ids_sha256"),
