@@ -59,10 +59,11 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     ``round_trip`` confirms that the ids decode to the text.
     """
-    vocabulary, digest = Vocabulary.load(), F.xxhash64(F.coalesce("text", F.lit("")))
-    encoded = bpe.encode(docs.select(*DOCUMENT_COLUMNS, digest.alias("digest")), vocabulary)
+    digest = F.xxhash64(F.coalesce("text", F.lit("")))
+    docs = docs.select(*DOCUMENT_COLUMNS, digest.alias("digest"))
+    encoded = bpe.encode(docs, Vocabulary.load(), and_decode=True)
     checks = {"n_tokens": F.size("token_ids").cast("long"), "round_trip": digest == F.col("digest")}
-    return bpe.decode(encoded, vocabulary).withColumns(checks).drop("text", "digest")
+    return encoded.withColumns(checks).drop("text", "digest")
 
 
 STAGES = [
