@@ -259,7 +259,8 @@ def _verified(
         return report(first, second, common[pairs] / union[pairs])
 
     load = F.greatest(F.col("size") / _SHINGLES_PER_DOCUMENT, F.lit(1)) / block
-    return map_tiles(seats.join(found.sets, "id"), ["leader"], ["id"], load, verify, schema)
+    seated = seats.join(found.sets, "id")
+    return map_tiles(seated, ["leader"], ["id"], load, verify, schema, least_fill=1 / 16)
 
 
 def _as_forest(first: np.ndarray, second: np.ndarray, _: np.ndarray) -> batches.Columns:

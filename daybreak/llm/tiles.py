@@ -20,6 +20,7 @@ def map_tiles(
     load: Column,
     step: Callable[[pa.Table, pa.Table], batches.Columns],
     schema: str,
+    least_fill: float = 1.0,
 ) -> DataFrame:
     """Call ``step(left, right)`` so that each left row meets each right row of its group once.
 
@@ -27,9 +28,14 @@ def map_tiles(
     side of a group is dealt into blocks by a hash of ``spread_by``, and each pair of blocks is a
     tile that any task can take. ``load`` is the share of a block that one row fills. ``by`` must
     not be null, and ``rows`` is read twice.
+
+    Opposite a small side, which is cheap to repeat, blocks are filled only as far as that side
+    would fill one, but at least to ``least_fill``.
     """
     sides = ("left", "right")
-    needed = (F.ceil(F.sum(F.when(F.col(side), load))).alias(f"{side}_blocks") for side in sides)
+    loads = [F.sum(F.when(F.col(side), load)) for side in sides]
+    fills = (F.least(F.greatest(other, F.lit(least_fill)), F.lit(1)) for other in reversed(loads))
+    needed = (F.ceil(n / fill).alias(f"{s}_blocks") for s, n, fill in zip(sides, loads, fills))
     divided = stored(rows.groupBy(*by).agg(*needed).where("left_blocks > 1 OR right_blocks > 1"))
 
     down, across = (F.greatest(f"{side}_blocks", F.lit(1)).cast("int") for side in sides)
