@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import cycle
 from typing import NamedTuple
 
 import numpy as np
@@ -110,7 +111,7 @@ def _forward(own: np.ndarray, first: np.ndarray, moves: np.ndarray) -> np.ndarra
     """What the tokens before each token say about its label, up to a factor.
 
     To keep a long text from being a long loop, the tokens are cut into lanes that advance side by
-    side. A lane is run again with the message that left the lane before it, until none changes.
+    side. The message that leaves a lane runs on through the next ones while it changes anything.
     """
     tokens, labels = own.shape
     padding = -tokens % _LANE_TOKENS
@@ -118,17 +119,20 @@ def _forward(own: np.ndarray, first: np.ndarray, moves: np.ndarray) -> np.ndarra
     own = np.ascontiguousarray(own.reshape(-1, _LANE_TOKENS, labels).transpose(1, 2, 0))
     first = np.pad(first, (0, padding), constant_values=True).reshape(-1, _LANE_TOKENS).T
 
-    messages = np.zeros_like(own)
-    message = np.ones(own.shape[1:])
-    while True:
-        for step in range(_LANE_TOKENS):
-            message[:, first[step]] = 1.0
-            if (np.abs(message - messages[step]) <= _SETTLED * message).all():
-                return messages.transpose(2, 0, 1).reshape(-1, labels)[:tokens]
-            messages[step] = message
-            message = moves.T @ (message * own[step])
-            message /= message.sum(axis=0)
-        message = np.roll(message, 1, axis=1)
+    messages, message = np.zeros_like(own), np.ones(own.shape[1:])
+    numbers, lanes = np.arange(own.shape[2]), slice(None)
+    for step in cycle(range(_LANE_TOKENS)):
+        message[:, first[step, lanes]] = 1.0
+        changes = (np.abs(message - messages[step][:, lanes]) > _SETTLED * message).any(axis=0)
+        if not changes.any():
+            return messages.transpose(2, 0, 1).reshape(-1, labels)[:tokens]
+        if not changes.all():
+            lanes, message = numbers[lanes][changes], message[:, changes]
+        messages[step][:, lanes] = message
+        message = moves.T @ (message * own[step][:, lanes])
+        message /= message.sum(axis=0)
+        if step == _LANE_TOKENS - 1:
+            lanes = (numbers[lanes] + 1) % len(numbers)
 
 
 def _viterbi(scores: np.ndarray, first: np.ndarray, moves: np.ndarray) -> np.ndarray:

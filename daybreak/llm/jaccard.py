@@ -3,9 +3,9 @@
 Documents that share a prefix signature (see ``shingles``) are candidates. They are never expanded
 to pairs, since a third of a corpus may be near copies of one page. Instead each signature elects a
 leader, and a leader's circle is every document that shares a signature led by it. Each candidate
-pair thus lies in some circle. Documents are first verified against one leader, which settles most
-circles. In the others, whoever is not yet connected with the leader is verified against all
-members.
+pair thus lies in some circle. Small circles are thinned out by parity bits. Documents are then
+verified against one leader each, which settles most circles. In the others, whoever is not yet
+connected with the leader is verified against all members.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
@@ -27,6 +26,7 @@ from daybreak.llm.components import LINKS, smallest_reachable, spanning_links, w
 from daybreak.llm.shingles import (
     FREQUENT_FROM,
     Frequencies,
+    intersection_sizes,
     parity_bits,
     possible_pairs,
     shingle_sets,
@@ -35,12 +35,10 @@ from daybreak.llm.tiles import map_tiles
 from daybreak.operators.joins import having_keys, hot_keys, lookup
 from daybreak.scratch import release_shuffles, stored
 
-# A block of documents that one task compares with another holds about this many of both at most.
+# One task compares two blocks of about so many documents. A long document counts as several.
 BLOCK_DOCUMENTS = 1_024
 _SHINGLES_PER_DOCUMENT = 1_024
 
-_SHINGLES_PER_PRODUCT = 2_048
-
 
 class _Candidates(NamedTuple):
     """All documents' set sizes, each copy's first id, the circles of those, and their sets."""
@@ -270,28 +268,3 @@ def _as_forest(first: np.ndarray, second: np.ndarray, _: np.ndarray) -> batches.
 def _as_pairs(first: np.ndarray, second: np.ndarray, similarity: np.ndarray) -> batches.Columns:
     once = first > second
     return {"id": first[once], "parent": second[once], "similarity": similarity[once]}
-
-
-def intersection_sizes(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
-    """How many elements each left set shares with each right set, by products of 0/1 matrices."""
-    (left_values, left_sizes), (right_values, right_sizes) = map(batches.from_lists, (left, right))
-    left_codes, distinct = pd.factorize(left_values)
-    sides = []
-    for codes, sizes in (
-        (left_codes, left_sizes),
-        (pd.Index(distinct).get_indexer(right_values), right_sizes),
-    ):
-        order = np.argsort(codes)
-        sides.append((codes[order], np.repeat(np.arange(len(sizes)), sizes)[order], len(sizes)))
-
-    def incidence(codes: np.ndarray, owners: np.ndarray, sets: int, start: int) -> np.ndarray:
-        end = min(start + _SHINGLES_PER_PRODUCT, len(distinct))
-        part = slice(*np.searchsorted(codes, [start, end]))
-        matrix = np.zeros((sets, end - start), np.float32)
-        matrix[owners[part], codes[part] - start] = 1
-        return matrix
-
-    common = np.zeros((len(left_sizes), len(right_sizes)))
-    for start in range(0, len(distinct), _SHINGLES_PER_PRODUCT):
-        common += incidence(*sides[0], start) @ incidence(*sides[1], start).T
-    return common.astype(np.int64)

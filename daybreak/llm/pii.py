@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybreak.llm import batches, crf
-from daybreak.llm.sampling import lowest_draws
 from daybreak.llm.words import Words, scramble, utf8_bytes
 
 PATTERN_KINDS = ("email", "ip", "card", "phone")
@@ -98,11 +97,11 @@ def train(labelled: DataFrame, sample_rows: int = 2_000, seed: int = 0) -> Tagge
     Rows without a text and spans with a null field are skipped; null ``spans`` means none. A tagger
     that saw no span finds none.
     """
-    rows = labelled.where(F.col("text").isNotNull())
-    draw = F.xxhash64("text", F.lit(seed))
+    rows = labelled.select("text", "spans").dropna(subset="text")
+    drawn = rows.orderBy(F.xxhash64("text", F.lit(seed)), "spans").limit(sample_rows)
     sample = [
         (text, [Span(s.kind, s.start, s.end) for s in spans or () if s and None not in tuple(s)])
-        for text, spans in lowest_draws(rows, F.struct("text", "spans"), draw, sample_rows)
+        for text, spans in drawn.collect()
     ]
     return fit(sample)
 

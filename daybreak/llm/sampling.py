@@ -15,8 +15,8 @@ def excerpt(text: Column | str, characters: int, draw: Column) -> Column:
 def lowest_draws(rows: DataFrame, value: Column, draw: Column, count: int) -> list:
     """The values of at most ``count`` rows with low random numbers, in that order.
 
-    Each of a fixed number of lots first keeps its lowest row. A plain top-k would instead have every
-    task send its own ``count`` rows to one place.
+    Each of a fixed number of lots first keeps its lowest row. A plain top-k would instead have
+    every task send its own ``count`` rows to one place.
     """
     drawn = rows.select(draw.alias("draw"), value.alias("value"))
     lots = drawn.groupBy(F.pmod("draw", F.lit(2 * count))).agg(

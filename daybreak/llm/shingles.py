@@ -17,6 +17,7 @@ from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
@@ -29,6 +30,7 @@ from daybreak.llm.words import Words, run_hashes, scramble
 SKETCH_BITS = 22
 _SKETCH_CHUNKS = 64
 _TASKS_PER_SUM = 256
+_SHINGLES_PER_PRODUCT = 2_048
 
 # Shingles that occur more often than the first count in pairs, and than the second in triples.
 FREQUENT_FROM = (32, 4_096)
@@ -50,6 +52,40 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     return [np.concatenate([run[:1], run[1:][run[1:] != run[:-1]]]) for run in ordered]
 
 
+def intersection_sizes(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
+    """How many shingles each left set shares with each right set.
+
+    A shingle that one set on each side has is counted directly, and the more common ones by
+    products of 0/1 matrices.
+    """
+    values, sizes = zip(*map(batches.from_lists, (left, right)))
+    numbers, distinct = pd.factorize(np.concatenate(values))
+    numbers = np.split(numbers, [len(values[0])])
+    owners = [np.repeat(np.arange(len(side)), side) for side in sizes]
+    pairs = np.multiply(*(np.bincount(side, minlength=len(distinct)) for side in numbers))
+
+    def holders(side: int, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The chosen shingles on one side, renumbered and in order, and the sets they are in."""
+        at = np.flatnonzero(chosen[numbers[side]])
+        at = at[np.argsort(numbers[side][at])]
+        return (np.cumsum(chosen) - 1)[numbers[side][at]], owners[side][at]
+
+    def matrices(side: int) -> Iterator[np.ndarray]:
+        (columns, sets), total = holders(side, pairs > 1), np.count_nonzero(pairs > 1)
+        for start in range(0, total, _SHINGLES_PER_PRODUCT):
+            end = min(start + _SHINGLES_PER_PRODUCT, total)
+            part = slice(*np.searchsorted(columns, [start, end]))
+            matrix = np.zeros((len(sizes[side]), end - start), np.float32)
+            matrix[sets[part], columns[part] - start] = 1
+            yield matrix
+
+    common = np.zeros((len(left), len(right)), np.int64)
+    np.add.at(common, (holders(0, pairs == 1)[1], holders(1, pairs == 1)[1]), 1)
+    for ours, theirs in zip(matrices(0), matrices(1)):
+        common += (ours @ theirs.T).astype(np.int64)
+    return common
+
+
 def parity_bits(shingles: np.ndarray) -> bytes:
     """A set in two to four bits a shingle: each bit says whether an odd number hashes to it."""
     bits = max(2 << len(shingles).bit_length(), 64)
