@@ -132,6 +132,8 @@ class RollingSnapshots:
         Rows that were taken in before change nothing.
         """
         label, day = date_label(run_date), day_number(run_date)
+        if previous is not None and not self._carried(previous).exists():
+            raise FileNotFoundError(f"{self._root} lacks the state of the run for {previous}")
         arrived = {t: dated_rows(require_integer_ids(raw, t), t) for t, raw in new_rows.items()}
         in_parallel(self.spark, lambda t: keep_first(self.state[t], arrived[t]), arrived)
 
@@ -160,7 +162,7 @@ class RollingSnapshots:
         if previous is None:
             candidates = [orders.read()]
         else:
-            carried = self._table(f"last_orders/{date_label(previous)}", ORDERS).read()
+            carried = self._carried(previous).read()
             touched = materialize(orders.find(arrived.select("order_id").distinct()))
             # Only a customer whose last order was displaced needs a search through all history.
             again = carried.join(touched, "order_id", "left_semi")
@@ -172,10 +174,13 @@ class RollingSnapshots:
                 orders.find(displaced.select("customer_id")),
             ]
         earlier = union_all(candidates).where(F.col("day") < day).dropna(subset="customer_id")
-        latest = self._table(f"last_orders/{run_date}", ORDERS)
+        latest = self._carried(run_date)
         latest.replace(first_per_key(earlier, ["customer_id"], [F.desc("order_time"), "order_id"]))
         return latest.read()
 
+    def _carried(self, run_date: RunDate) -> KeyedTable:
+        return self._table(f"last_orders/{date_label(run_date)}", ORDERS)
+
     def _table(self, name: str, rows_of: ShopTable, ranged: Sequence[str] = ()) -> KeyedTable:
         schema = rows_of.clean_schema(day="integer")
         return KeyedTable(self.spark, files.join(self._root, name), schema, [rows_of.key], ranged)

@@ -81,6 +81,10 @@ class KeyedTable:
         # Every row carries the version that added it, also when it is later listed as removed.
         self._file_schema = StructType([*schema, *struct_of(_version="long")])
 
+    def exists(self) -> bool:
+        """Whether anything was ever committed, even if it had no rows."""
+        return self._manifests.latest() is not None
+
     def read(self, **periods: range) -> DataFrame:
         """The current rows, or those whose ranged columns lie in ``periods``."""
         return self._net(self._live(), periods=periods).drop("_version")
@@ -196,8 +200,6 @@ class KeyedTable:
         periods: Mapping[str, range] | None = None,
     ) -> DataFrame:
         """The wanted rows of one weight that no row of the opposite weight cancels."""
-        if not folders:
-            return no_rows(self.spark, self._file_schema)
         periods = periods or {}
         scales = {scale for folder in folders for scale in folder.widths.items()}
         touched = {
@@ -208,6 +210,8 @@ class KeyedTable:
         if keys is not None and (keyed := [scale for scale in scales if scale[0] in keys.columns]):
             numbers = keys.agg(*(F.collect_set(_range_number(*scale)) for scale in keyed)).first()
             touched |= dict(zip(keyed, map(set, numbers)))
+        if not folders or not all(touched.values()):
+            return no_rows(self.spark, self._file_schema)
 
         rows, cancelled = (self._scan(folders, side, touched) for side in (weight, -weight))
         for name, period in periods.items():

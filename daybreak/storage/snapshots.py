@@ -180,7 +180,8 @@ class SnapshotStore:
     def archive(self, strict: bool = True) -> DataFrame:
         """All rows with ``folder_date``, the date they are stored under, whatever their label.
 
-        Unless ``strict``, CSV headers are not checked and a field that cannot be read is null.
+        Unless ``strict``, a lost folder has no rows, CSV headers are not checked, and a field that
+        cannot be read is null.
         """
         dates = self.dates()
         rows = self._load(list(map(self.location, dates)), self._id_type(dates), strict)
@@ -206,8 +207,10 @@ class SnapshotStore:
 
     def _load(self, folders: Sequence[str], id_type: str, strict: bool = True) -> DataFrame:
         """The rows in some dated folders, with their own label and where each comes from."""
-        if absent := [folder for folder in folders if not files.exists(self.spark, folder)]:
+        absent = [folder for folder in folders if not files.exists(self.spark, folder)]
+        if absent and strict:
             raise FileNotFoundError(f"no snapshot at {', '.join(absent)}")
+        folders = [folder for folder in folders if folder not in absent]
         columns = [*StructType.fromDDL(f"customer_id {id_type}"), *SNAPSHOT_SCHEMA[1:]]
         if not folders:
             return no_rows(self.spark, StructType([*columns, *_OWN_LABEL, *_ORIGIN]))
@@ -242,7 +245,8 @@ class VersionedStore(SnapshotStore):
         return receipt.location if receipt else super().location(run_date)
 
     def dates(self) -> list[str]:
-        return sorted({*super().dates(), *_dates_in(self.spark, files.join(self.root, "_history"))})
+        recorded = _dates_in(self.spark, files.join(self.root, "_history"))
+        return sorted({*super().dates(), *filter(self.versions, recorded)})
 
     def receipt(self, run_date: str) -> Receipt | None:
         return next(reversed(self.versions(run_date)), None)
@@ -292,5 +296,5 @@ def _exact_id(rows: DataFrame) -> Column:
     value = F.col("customer_id")
     if dict(rows.dtypes)["customer_id"] != "string":
         return value
-    refusal = F.raise_error("an id ends in white space or holds a line break; publish as Parquet")
-    return F.when(value.rlike(r"[\r\n]|[\x00-\x20]\z"), refusal).otherwise(value)
+    refusal = F.raise_error("an id is empty, ends in a space or breaks a line; use Parquet")
+    return F.when(value.rlike(r"[\r\n]|(\A|[\x00-\x20])\z"), refusal).otherwise(value)

@@ -148,6 +148,10 @@ def test_the_next_snapshot_needs_no_old_raw_row_and_can_be_repeated(spark, tmp_p
         snapshot = incremental.incremental_snapshot(spark, new, "2025-10-01", output)
         assert_matches_sql(snapshot, "feature_snapshot", everything)
 
+    (tmp_path / "output" / "state").rename(tmp_path / "elsewhere")
+    with pytest.raises(FileNotFoundError, match="state of the run for 2025-10-01"):
+        incremental.incremental_snapshot(spark, new, "2025-10-02", output)
+
 
 def test_a_daily_step_reads_no_state_of_untouched_old_days(spark, tmp_path, monkeypatch):
     times = [datetime(2025, 9, 30, 12) - timedelta(days=age) for age in range(299, -1, -1)]

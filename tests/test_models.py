@@ -51,6 +51,12 @@ def area_under_curve(values, bought):
     return np.mean(np.sign(gaps)) / 2 + 0.5
 
 
+def test_the_best_scored_customers_hold_more_than_their_share_of_buyers(spark, sample):
+    report = {row.top_pct: row for row in models.purchase_model_gains(spark, sample).collect()}
+    assert sorted(report) == list(range(1, 101))
+    assert report[10].lift > 1.5 and report[100].recall == report[100].lift == 1
+
+
 def test_coefficients_are_the_optimum(spark, sample):
     expected = dict(zip([*FEATURES, "intercept"], np.exp(solve(labelled(sample, TRAINING)))))
     found = dict(rows_of(models.purchase_model_coefficients(spark, sample)))

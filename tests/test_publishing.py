@@ -146,6 +146,9 @@ def test_versions_need_no_rename_and_roll_back_one_by_one(spark, store, worked,
     live.publish(snapshot(spark, OCTOBER, 8))
     assert rows_of(live.read(), "customer_id") == [(8,), (9,)]
     assert rows_of(audits.audit_snapshot_store(spark, store.root), "status") == [("ok",)] * 2
+    Path(live.location(OCTOBER)).rename(f"{store.root}-elsewhere")
+    audit = audits.audit_snapshot_store(spark, store.root)
+    assert rows_of(audit, "run_date", "status") == [(SEPTEMBER, "ok"), (OCTOBER, "not_found")]
 
     for customers in ([1, 2, 3, 5], [7]):
         restored = publishing.roll_back_snapshot(spark, store.root, OCTOBER)
