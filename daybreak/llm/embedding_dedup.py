@@ -26,7 +26,6 @@ from daybreak.operators.joins import lookup
 from daybreak.scratch import stored
 
 MAX_PIVOTS = 2_048
-BLOCK_VECTORS = 4_096
 
 # A label with n distinct vectors gets the square root of n / this many cells.
 _CELL_SCALE = 48
@@ -39,7 +38,7 @@ def near_duplicates(
     key: str = "vec_id",
     vector: str = "embedding",
     within: str | None = "label",
-    block_vectors: int = BLOCK_VECTORS,
+    block_values: int = vectors.BLOCK_VALUES,
 ) -> DataFrame:
     """Link the rows with equal ``within`` whose cosine is at least ``threshold``, and group them.
 
@@ -74,7 +73,7 @@ def near_duplicates(
             placed,
             by=["label", "cell"],
             spread_by=["digest"],
-            load=F.lit(1 / block_vectors),
+            load=F.lit(width / block_values),
             step=partial(_join_tile, threshold=threshold, width=width),
             schema=f"digest string, n_links long, {LINKS}",
         )

@@ -26,8 +26,10 @@ from daybreak.scratch import stored
 
 MAX_PIVOTS = 2_048
 MAX_SUMMARY_VECTORS = 16_384
-GROUP_QUERIES = 512
-BLOCK_VECTORS = 8_192
+
+# By default a group has so many times the square root of all queries. Larger groups mean fewer
+# copies of a candidate, and smaller ones fewer comparisons.
+_GROUP_SCALE = 16
 
 _ROUNDING_ANGLE = 1e-6
 _LONG = np.iinfo(np.int64)
@@ -58,8 +60,8 @@ def top_k(
     k: int,
     key: str = "vec_id",
     vector: str = "embedding",
-    group_queries: int = GROUP_QUERIES,
-    block_vectors: int = BLOCK_VECTORS,
+    group_queries: int | None = None,
+    block_values: int = vectors.BLOCK_VALUES,
 ) -> DataFrame:
     """Each query's ``k`` candidates of another id with the highest inner product, or all if fewer.
 
@@ -77,7 +79,7 @@ def top_k(
         sent,
         by=["group"],
         spread_by=["id"],
-        load=F.lit(1 / block_vectors),
+        load=F.lit(width / block_values),
         step=partial(_solve_tile, k=k, width=width),
         schema="query_id long, id long, score long",
     )
@@ -88,7 +90,7 @@ def top_k(
 
 
 def replicated(
-    queries: DataFrame, candidates: DataFrame, k: int, group_queries: int
+    queries: DataFrame, candidates: DataFrame, k: int, group_queries: int | None
 ) -> tuple[DataFrame, int]:
     """Rows of ``id`` and ``vector`` by ``group``, queries ``left``, and the longest's length."""
     sides = queries.selectExpr("*", "true AS `left`").union(candidates.selectExpr("*", "false"))
@@ -147,7 +149,7 @@ def _choose_pivots(queries: DataFrame, count: int, width: int) -> np.ndarray:
     return pivots[order]
 
 
-def _summarise(placed: DataFrame, pivots: np.ndarray, k: int, group_queries: int) -> Bounds:
+def _summarise(placed: DataFrame, pivots: np.ndarray, k: int, group_queries: int | None) -> Bounds:
     sizes, radii = np.zeros(len(pivots), int), np.zeros(len(pivots))
     extents = placed.where("left").groupBy("cell").agg(F.count("*"), F.max("angle"))
     for cell, size, radius in extents.collect():
@@ -168,6 +170,7 @@ def _summarise(placed: DataFrame, pivots: np.ndarray, k: int, group_queries: int
             sure_scores[cells] = np.partition(least_scores, -k - 1, axis=0)[-k - 1]
         sure_scores -= _ROUNDING_ANGLE * np.abs(sure_scores)
     sure_scores[sizes == 0] = np.inf
+    group_queries = group_queries or _GROUP_SCALE * math.isqrt(sizes.sum() + 1)
     groups = np.unique((np.cumsum(sizes) - sizes) // group_queries, return_inverse=True)[1]
     return Bounds(pivots, radii, sure_scores, groups)
 

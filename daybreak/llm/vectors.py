@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from daybreak.llm.batches import from_lists
 
+# One task compares two blocks of vectors with about so many components in all.
+BLOCK_VALUES = 1 << 20
+
 _STRIP_CELLS = 1 << 19
 
 

@@ -44,10 +44,10 @@ def runs(spark):
     few = spark.createDataFrame(huge, "vec_id long, embedding array<long>")
     variants = {
         "range": lambda: near_duplicates(table),
-        "range in tiles": lambda: near_duplicates(table, block_vectors=70),
+        "range in tiles": lambda: near_duplicates(table, block_values=210),
         "range of nothing": lambda: near_duplicates(table.limit(0)),
         "top": lambda: search.top_k(whole, whole, 5),
-        "top in tiles": lambda: search.top_k(whole, whole, 5, group_queries=40, block_vectors=30),
+        "top in tiles": lambda: search.top_k(whole, whole, 5, group_queries=40, block_values=90),
         "top of few": lambda: search.top_k(few.where("vec_id = 1"), few, 5),
         "top of nothing": lambda: search.top_k(whole.limit(0), whole.limit(0), 5),
     }
