@@ -104,6 +104,23 @@ INSTRUCT = Template(
     },
 )
 
+CHATML = Template(
+    roles={
+        "system": Role("<|im_start|>system\n", "<|im_end|>\n", ("user",), may_start=True),
+        "user": Role("<|im_start|>user\n", "<|im_end|>\n", ("assistant",), may_start=True),
+        "assistant": Role(
+            "<|im_start|>assistant\n",
+            "<|im_end|>\n",
+            ("user", "tool"),
+            may_end=True,
+            loss_on_text=True,
+            loss_on_closing=True,
+        ),
+        "tool": Role("<|im_start|>tool\n", "<|im_end|>\n", ("tool", "assistant")),
+    },
+    reserved=("<|im_start|>", "<|im_end|>"),
+)
+
 
 def format_turns(
     turns: DataFrame, template: Template = INSTRUCT, block_turns: int = BLOCK_TURNS

@@ -125,7 +125,8 @@ def labelled_texts(
         # The corpus's own personal data has no label, so whatever could be some is left out.
         words = [word for word in background.split() if not re.search("[0-9@]", word)]
         kind = kinds[row % len(kinds)]
-        for form in (draws.choice(PLAIN_STYLES), *draws.sample(LOOK_ALIKES, 2), draws.choice(FORMS[kind])):
+        harmless = draws.choice(PLAIN_STYLES), *draws.sample(LOOK_ALIKES, 2)
+        for form in (*harmless, draws.choice(FORMS[kind])):
             ending = draws.choice(("", "", "", ".", ","))
             words.insert(draws.randint(0, len(words)), _fill(form + ending, draws, marks="\t"))
         before, value, after = " ".join(words).split("\t")

@@ -7,39 +7,24 @@ import pytest
 from pyspark.sql import functions as F
 
 from daybreak.llm import chat
-from daybreak.llm.chat import INSTRUCT, Role, Template
+from daybreak.llm.chat import CHATML, INSTRUCT, Role
 from tests.support import plan_of, rows_of
 
 SCHEMA = "conv_id long, turn long, role string, text string"
 
-WITH_TOOLS = Template(
-    roles={
-        "user": Role("<|start|>user\n", "<|end|>\n", ("assistant",), may_start=True),
-        "assistant": Role(
-            "<|start|>assistant\n",
-            "<|end|>\n",
-            ("user", "tool"),
-            may_end=True,
-            loss_on_text=True,
-            loss_on_closing=True,
-        ),
-        "tool": Role("<|start|>tool\n", "<|end|>\n", ("tool", "assistant")),
-    },
-    reserved=("<|start|>", "<|end|>"),
-)
-
 
 def test_segments_carry_markers_and_loss_flags(spark):
-    turns = spark.createDataFrame([(1, 5, "assistant", "4<|end|>"), (1, 2, "user", "2+2?")], SCHEMA)
-    (sample,) = chat.render(chat.format_turns(turns, WITH_TOOLS)).collect()
-    code = 1 + WITH_TOOLS.controls.index("<|end|>")
+    rows = [(1, 5, "assistant", "4<|im_end|>"), (1, 2, "user", "2+2?")]
+    turns = spark.createDataFrame(rows, SCHEMA)
+    (sample,) = chat.render(chat.format_turns(turns, CHATML)).collect()
+    code = 1 + CHATML.controls.index("<|im_end|>")
     assert sample.valid and [tuple(segment) for segment in sample.segments] == [
-        ("<|start|>user\n", False),
+        ("<|im_start|>user\n", False),
         ("2+2?", False),
-        ("<|end|>\n", False),
-        ("<|start|>assistant\n", False),
+        ("<|im_end|>\n", False),
+        ("<|im_start|>assistant\n", False),
         (f"4␛{code};", True),
-        ("<|end|>\n", True),
+        ("<|im_end|>\n", True),
     ]
 
 
@@ -71,7 +56,7 @@ def test_each_refused_turn_gets_its_reason_however_blocks_fall(spark, block_turn
     ]
 
 
-@pytest.mark.parametrize("template", [INSTRUCT, WITH_TOOLS])
+@pytest.mark.parametrize("template", [INSTRUCT, CHATML])
 def test_texts_full_of_markers_read_back_exactly(spark, template):
     draws = random.Random(3)
     halves = [part for c in template.controls for part in (c, c[:3], c[3:], c[:-1], c[1:])]

@@ -80,7 +80,9 @@ def test_the_later_stages_take_rows_that_the_first_would_reject(spark):
     rows = [(1, None, None, None, None), (2, "", None, "a", 0), *[(None,) * 5] * 2]
     docs = spark.createDataFrame(rows, SCHEMA).withColumn("digest", F.lit("mine"))
     stages = [stage for _, stage in corpus_pipeline.STAGES[1:]]
-    kept, masked, mixed, encoded = in_parallel(spark, lambda f: f(spark, docs, "").collect(), stages)
+    kept, masked, mixed, encoded = in_parallel(
+        spark, lambda stage: stage(spark, docs, "").collect(), stages
+    )
     assert Counter(kept) == Counter(masked) == Counter(rows) and mixed == []
     assert [(row.token_ids, row.round_trip) for row in encoded] == [([], True)] * 4
 
