@@ -110,14 +110,14 @@ def test_a_file_without_bytes_in_a_real_folder_is_seen_by_every_check(spark, tmp
 
 
 def test_the_receipts_of_a_real_store_tell_an_emptied_file_from_a_lost_one(spark, worked, tmp_path):
-    def verdict():
+    def findings():
         report = exports.verify_saved_snapshots(spark, f"published:{tmp_path}")
         return rows_of(report, "rows_found", "status")
 
     publish_snapshot(spark, worked, output=str(tmp_path))
-    assert verdict() == [(4, "ok")]
+    assert findings() == [(4, "ok")]
     (path,) = tmp_path.glob("run_date=*/*.csv")
     path.write_bytes(b"")
-    assert verdict() == [(0, "empty_object")]
+    assert findings() == [(0, "empty_object")]
     path.unlink()
-    assert verdict() == [(None, "not_found")]
+    assert findings() == [(None, "not_found")]
