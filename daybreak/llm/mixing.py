@@ -88,12 +88,12 @@ def mix(
 ) -> DataFrame:
     """The documents, with all their columns, each as often as ``plan_mix`` decides."""
     plan = plan_mix(documents, weights, share, max_epochs, size, seed).where("copies > 0")
-    wanted = plan.groupBy(F.struct("doc_id", "draw").alias("key")).agg(F.sum("copies").alias("n"))
-    rows = documents.select(
-        F.struct("doc_id", _draw(documents, seed).alias("draw")).alias("key"),
-        F.struct(*map(batches.quoted, documents.columns)).alias("row"),
-    )
-    chosen = rows.dropDuplicates(["key"]).join(wanted, "key")
+    # Plain non-null keys let the two steps below share one shuffle of the texts.
+    id_hash = F.xxhash64("doc_id").alias("id_hash")
+    wanted = plan.groupBy(id_hash, "draw").agg(F.sum("copies").alias("n"))
+    whole = F.struct(*map(batches.quoted, documents.columns)).alias("row")
+    rows = documents.select(id_hash, _draw(documents, seed).alias("draw"), whole)
+    chosen = rows.dropDuplicates(["id_hash", "draw"]).join(wanted, ["id_hash", "draw"])
     return chosen.select("row", F.explode(F.sequence(F.lit(1), "n"))).select("row.*")
 
 

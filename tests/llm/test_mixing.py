@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from daybreak.llm.mixing import fit_budget, mix, plan_mix
 from tests.llm.corpora import collect_all, in_any_order
+from tests.support import plan_of
 
 # Sizes: B 1,000, a 30,000, b 0, é 6,000 and null 3,000 words.
 LENGTHS = {
@@ -73,6 +74,16 @@ def test_the_mix_holds_each_document_as_often_as_planned(runs):
     assert runs["empty"] == []
 
 
+def test_the_texts_of_a_mix_are_shuffled_once(spark, sample):
+    mixed = mix(spark.read.parquet(f"{sample}/documents.parquet"), {"src0": 1})
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        above_the_documents = plan_of(mixed).split("FileScan")[0]
+        assert above_the_documents.count("Exchange") == 1
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_no_choice_of_documents_is_nearer_to_a_budget():
     draws = random.Random(10)
     for _ in range(300):
