@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from daybreak.llm import batches
 from daybreak.llm.words import WORD_PATTERN
+from daybreak.operators.joins import MAX_BROADCAST_KEYS, hot_keys, lookup
 from daybreak.operators.running import running_totals
 from daybreak.scratch import stored
 
@@ -24,6 +25,11 @@ Weights = Mapping[str | None, float] | Sequence[float]
 # How much of a budget the knapsack decides: the first if that fits exactly, at most the last.
 _KNAPSACK_RESERVES = (1 << 12, 1 << 15, 1 << 18)
 
+# One task writes so many copies of a row at a time.
+_COPIES_PER_BLOCK = 4_096
+
+_LENGTH_CLASS = ["pool", "size"]
+
 
 def plan_mix(
     documents: DataFrame,
@@ -48,34 +54,9 @@ def plan_mix(
     ``size``, ``source_size``, ``target``, ``copies`` and ``draw``, a seeded hash of the whole row.
     The same rows and seed give the same plan under any partitioning. No text is shuffled.
     """
-    if share < 0 or max_epochs < 1:
-        raise ValueError("share cannot be negative, and max_epochs must be at least 1")
-    length = F.regexp_count("text", F.lit(WORD_PATTERN)) if size is None else size
-    sized = stored(
-        documents.select(
-            "doc_id",
-            "source",
-            # Never null, and in the order of the sources with null last.
-            F.coalesce(F.concat(F.lit("0"), "source"), F.lit("1")).alias("pool"),
-            F.greatest(length, F.lit(0)).cast("long").alias("size"),
-            _draw(documents, seed).alias("draw"),
-        )
-    )
-    lengths = stored(sized.groupBy("pool", "size").count())
-    totals = lengths.groupBy("pool").agg(F.sum(F.col("size") * F.col("count")).alias("source_size"))
-    quotas = batches.map_groups(
-        lengths.join(_targets(totals, weights, share, max_epochs), "pool"),
-        ["pool"],
-        _quotas,
-        "pool string, size long, source_size long, target double, epochs long, extra long",
-    )
-    ranked = running_totals(
-        sized.withColumn("one", F.lit(1)), ["pool", "size"], ["draw", "doc_id"], ["one"]
-    )
-    copies = F.col("epochs") + (F.col("running_one") <= F.col("extra")).cast("long")
-    return ranked.join(stored(quotas), ["pool", "size"]).select(
-        "doc_id", "source", "size", "source_size", "target", copies.alias("copies"), "draw"
-    )
+    plan = _planned(documents, weights, share, max_epochs, size, seed)
+    copies = (F.col("epochs") + F.col("is_drawn").cast("long")).alias("copies")
+    return plan.select("doc_id", "source", "size", "source_size", "target", copies, "draw")
 
 
 def mix(
@@ -85,16 +66,28 @@ def mix(
     max_epochs: int = 1,
     size: Column | None = None,
     seed: int = 0,
+    broadcast_limit: int = MAX_BROADCAST_KEYS,
 ) -> DataFrame:
-    """The documents, with all their columns, each as often as ``plan_mix`` decides."""
-    plan = plan_mix(documents, weights, share, max_epochs, size, seed).where("copies > 0")
-    # Plain non-null keys let the two steps below share one shuffle of the texts.
-    id_hash = F.xxhash64("doc_id").alias("id_hash")
-    wanted = plan.groupBy(id_hash, "draw").agg(F.sum("copies").alias("n"))
+    """The documents, with all their columns, each as often as ``plan_mix`` decides.
+
+    The plan is reduced to one cut-off draw for each source and length. Up to ``broadcast_limit`` of
+    those are broadcast, so that the texts stay where they are; more are joined with salted keys.
+    """
+    plan = _planned(documents, weights, share, max_epochs, size, seed)
+    cutoffs = stored(_cutoffs(plan))
+    classes, divided = cutoffs.agg(F.count("*"), F.count_if(F.col("tied") > 0)).first()
     whole = F.struct(*map(batches.quoted, documents.columns)).alias("row")
-    rows = documents.select(id_hash, _draw(documents, seed).alias("draw"), whole)
-    chosen = rows.dropDuplicates(["id_hash", "draw"]).join(wanted, ["id_hash", "draw"])
-    return chosen.select("row", F.explode(F.sequence(F.lit(1), "n"))).select("row.*")
+    rows = documents.select("doc_id", *_measures(documents, size, seed), whole)
+    if classes <= broadcast_limit:
+        judged = rows.join(F.broadcast(cutoffs), _LENGTH_CLASS)
+    else:
+        hot = stored(hot_keys(plan, _LENGTH_CLASS))
+        judged = lookup(rows, cutoffs, _LENGTH_CLASS, F.spark_partition_id(), hot=hot)
+
+    is_drawn = F.col("cutoff").isNull() | (_lot() < F.col("cutoff"))
+    copies = F.col("epochs").cast("int") + is_drawn.cast("int")
+    mixed = judged.select("row", F.explode(F.array_repeat(F.lit(0), copies))).select("row")
+    return (mixed.union(_tied_copies(judged)) if divided else mixed).select("row.*")
 
 
 def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
@@ -111,6 +104,75 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarr
     return taken
 
 
+def _planned(
+    documents: DataFrame,
+    weights: Weights,
+    share: float,
+    max_epochs: int,
+    size: Column | None,
+    seed: int,
+) -> DataFrame:
+    """Each row's measures, its source's whole ``epochs``, and whether it ``is_drawn`` once more."""
+    if share < 0 or max_epochs < 1:
+        raise ValueError("share cannot be negative, and max_epochs must be at least 1")
+    # Equal rows are interchangeable. Numbering them lets many tasks share a large group of them.
+    serial = F.monotonically_increasing_id().alias("serial")
+    sized = stored(documents.select("doc_id", "source", *_measures(documents, size, seed), serial))
+    lengths = stored(sized.groupBy(*_LENGTH_CLASS).count())
+    totals = lengths.groupBy("pool").agg(F.sum(F.col("size") * F.col("count")).alias("source_size"))
+    quotas = batches.map_groups(
+        lengths.join(_targets(totals, weights, share, max_epochs), "pool"),
+        ["pool"],
+        _quotas,
+        "pool string, size long, source_size long, target double, epochs long, extra long",
+    )
+    ranked = running_totals(
+        sized.withColumn("one", F.lit(1)), _LENGTH_CLASS, ["draw", "doc_id", "serial"], ["one"]
+    )
+    is_drawn = F.col("running_one") <= F.col("extra")
+    return ranked.join(stored(quotas), _LENGTH_CLASS).withColumn("is_drawn", is_drawn)
+
+
+def _measures(documents: DataFrame, size: Column | None, seed: int) -> list[Column]:
+    length = F.regexp_count("text", F.lit(WORD_PATTERN)) if size is None else size
+    return [
+        # Never null, and in the order of the sources with null last.
+        F.coalesce(F.concat(F.lit("0"), "source"), F.lit("1")).alias("pool"),
+        F.greatest(length, F.lit(0)).cast("long").alias("size"),
+        _draw(documents, seed).alias("draw"),
+    ]
+
+
+def _lot() -> Column:
+    """A row's place in the drawing, which only equal rows share."""
+    return F.struct("draw", "doc_id")
+
+
+def _cutoffs(plan: DataFrame) -> DataFrame:
+    """For each source and length: its ``epochs``, and ``cutoff``, the first lot that is not drawn.
+
+    A quota may end within a group of equal rows. Then ``tied`` of them are drawn after all.
+    """
+    lots = plan.groupBy(*_LENGTH_CLASS, "epochs", _lot().alias("lot")).agg(
+        F.count_if("is_drawn").alias("drawn"), F.bool_and("is_drawn").alias("is_whole")
+    )
+    passed_over = F.struct(F.col("lot").alias("cutoff"), F.col("drawn").alias("tied"))
+    first = F.min(F.when(~F.col("is_whole"), passed_over)).alias("first")
+    by = [*_LENGTH_CLASS, "epochs"]
+    return lots.groupBy(*by).agg(first).select(*by, "first.*")
+
+
+def _tied_copies(judged: DataFrame) -> DataFrame:
+    """Each ``row`` that lies on a cut-off, ``tied`` times."""
+    on_cutoff = judged.where((F.col("tied") > 0) & (_lot() == F.col("cutoff")))
+    starts = F.explode(F.sequence(F.lit(1), "tied", F.lit(_COPIES_PER_BLOCK))).alias("start")
+    blocks = on_cutoff.dropDuplicates(_LENGTH_CLASS).select("row", "draw", "tied", starts)
+    copies = F.sequence("start", F.least(F.col("start") + _COPIES_PER_BLOCK - 1, "tied"))
+    # Adaptive execution would gather the blocks in one task, as they are small before they grow.
+    tasks = judged.sparkSession.sparkContext.defaultParallelism
+    return blocks.repartition(tasks, "draw", "start").select("row", F.explode(copies)).select("row")
+
+
 def _in_proportion(lengths: np.ndarray, counts: np.ndarray, budget: int, total: int) -> np.ndarray:
     """Longest first; what rounding down leaves of one length's share passes to the next."""
     taken, credit = np.zeros_like(counts), 0

@@ -37,6 +37,7 @@ def runs(spark):
         "plan": lambda: plan_mix(documents, **settings),
         "dealt anew": lambda: plan_mix(documents.repartition(3), **settings),
         "mixed": lambda: mix(documents, **settings),
+        "joined": lambda: mix(documents, **settings, broadcast_limit=0),
         "named": lambda: plan_mix(documents, {"a": 1, None: 3}, 0.25, size=F.col("size"), seed=1),
         "empty": lambda: mix(documents.limit(0), **settings),
     }
@@ -71,15 +72,22 @@ def test_the_mix_holds_each_document_as_often_as_planned(runs):
         for _ in range(row.copies)
     )
     assert in_any_order(runs["mixed"]) == in_any_order(planned)
+    assert in_any_order(runs["joined"]) == in_any_order(runs["mixed"])
     assert runs["empty"] == []
 
 
-def test_the_texts_of_a_mix_are_shuffled_once(spark, sample):
+def test_a_quota_that_ends_among_equal_rows_is_met_by_several_tasks(spark):
+    equal = spark.range(60_000).selectExpr("NULL::long AS doc_id", "'a' AS source", "'x' AS text")
+    mixed = mix(equal, {"a": 1}, share=0.5)
+    per_task = [count for _, count in mixed.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 30_000 and len(per_task) > 1
+
+
+def test_the_texts_of_a_mix_are_not_shuffled(spark, sample):
     mixed = mix(spark.read.parquet(f"{sample}/documents.parquet"), {"src0": 1})
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        above_the_documents = plan_of(mixed).split("FileScan")[0]
-        assert above_the_documents.count("Exchange") == 1
+        assert "Exchange" not in plan_of(mixed).replace("BroadcastExchange", "")
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
