@@ -22,6 +22,7 @@ from daybreak.functions.times import day_label, day_number, utc_day
 from daybreak.schema import FEATURES, SNAPSHOT_KEY, struct_of
 from daybreak.scratch import materialize
 from daybreak.session import in_parallel
+from daybreak.storage.outputs import replace_table
 
 HORIZON_DAYS = 7
 
@@ -62,7 +63,7 @@ class PurchaseModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model as a small Parquet table, replacing an earlier one."""
-        self.terms(spark).write.mode("overwrite").parquet(path)
+        replace_table(self.terms(spark), path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> PurchaseModel:

@@ -13,6 +13,7 @@ from daybreak.operators import comparison, exports, sketches, statistics, valida
 from daybreak.schema import CUSTOMERS, EXPORT_FILES, SNAPSHOT_ARCHIVE, SNAPSHOT_RERUN
 from daybreak.scratch import materialize, scratch_folder
 from daybreak.sources import Source, open_published, read_table
+from daybreak.storage.outputs import replace_table
 
 
 def validate_snapshots(
@@ -82,13 +83,8 @@ def quarantine_snapshot_rows(
     status = F.when(F.col("failed_checks") == "", "accepted").otherwise("quarantined")
     sorted_out = checked.withColumn("status", status)
     path = files.join(output or scratch_folder(spark, "quarantine"), "rows")
-    sorted_out.hint("rebalance", "status", "folder_date").write.save(
-        path,
-        format="parquet",
-        mode="overwrite",
-        partitionBy=["status", "folder_date"],
-        partitionOverwriteMode="static",
-    )
+    partitions = ["status", "folder_date"]
+    replace_table(sorted_out.hint("rebalance", *partitions), path, partitions)
     stored = spark.read.schema(sorted_out.schema).parquet(path)
     return stored.where(F.col("status") == "quarantined").select(*checked.columns)
 

@@ -11,6 +11,7 @@ from daybreak.operators import exports
 from daybreak.schema import EXPORT_FILES, EXPORT_RECEIPTS
 from daybreak.scratch import materialize, scratch_folder, stored
 from daybreak.sources import Source, read_table
+from daybreak.storage.outputs import replace_table, replacing_partitions
 from daybreak.storage.snapshots import SnapshotStore
 
 
@@ -33,7 +34,7 @@ def read_snapshot_csv(
     """
     parsed = stored(exports.parse_exports(_exports(spark, source, run_date)))
     quarantine = files.join(output or scratch_folder(spark, "exports"), "refused")
-    exports.refusals(parsed).write.mode("overwrite").parquet(quarantine)
+    replace_table(exports.refusals(parsed), quarantine)
     return exports.accepted_rows(parsed)
 
 
@@ -55,18 +56,20 @@ def compact_exports(spark: SparkSession, source: Source, output: str | None = No
     """Turn the many small CSV exports into one Parquet snapshot per date, without repeated rows.
 
     Rows are filed under the date in their object key; the date written in the line is kept as
-    ``exported_run_date``. Returns what became of each date's files and lines.
+    ``exported_run_date``. The new files are read back and counted before they replace any. Returns
+    what became of each date's files and lines.
     """
     parsed = exports.parse_exports(_exports(spark, source))
     outcomes = materialize(exports.distinct_outcomes(parsed))
-    store = SnapshotStore(spark, output or scratch_folder(spark, "compacted"))
-    store.write(exports.rows_by_folder(outcomes), few_files=True)
-
     exported = {folder for (folder,) in outcomes.select("folder").distinct().collect()}
-    written = store.read(exported.intersection(store.dates()))
-    report = materialize(exports.compaction_report(outcomes, written))
-    if wrong := sorted(r.run_date for r in report.collect() if r.rows_written != r.rows_expected):
-        raise QualityError(f"the stored rows do not match the exports of {', '.join(wrong)}")
+    with replacing_partitions(spark, output or scratch_folder(spark, "compacted")) as root:
+        store = SnapshotStore(spark, root)
+        store.write(exports.rows_by_folder(outcomes), few_files=True)
+        written = store.read(exported.intersection(store.dates()))
+        report = materialize(exports.compaction_report(outcomes, written))
+        wrong = sorted(r.run_date for r in report.collect() if r.rows_written != r.rows_expected)
+        if wrong:
+            raise QualityError(f"the stored rows do not match the exports of {', '.join(wrong)}")
     return report.drop("rows_expected")
 
 

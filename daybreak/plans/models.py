@@ -22,6 +22,7 @@ from daybreak.plans.features import build_snapshots, feature_snapshot
 from daybreak.schema import ORDERS
 from daybreak.scratch import scratch_folder
 from daybreak.sources import Source, read_tables
+from daybreak.storage.outputs import replacing_partitions
 
 log = logging.getLogger(__name__)
 
@@ -67,8 +68,8 @@ def purchase_model_scores(
     score = PurchaseModel.load(spark, model_path).score()
     scores = later.select("customer_id", "run_date", score.alias("score"), "bought")
     scores_path = files.join(root, "scores")
-    writer = scores.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.parquet(scores_path, partitionBy="run_date")
+    with replacing_partitions(spark, scores_path) as folder:
+        scores.write.parquet(folder, partitionBy="run_date")
     stored = spark.read.schema(scores.schema).parquet(scores_path)
     return stored.where(F.col("run_date") == date_label(run_date)).select(*scores.columns)
 

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructField, StructType, TimestampNTZType, Timesta
 from daybreak import files
 from daybreak.errors import SourceError
 from daybreak.schema import Table
+from daybreak.storage.outputs import replace_table
 
 # By default a stream ignores a new file whose time stamp is a week older than the newest one.
 _FOREVER = "36500d"
@@ -50,7 +51,7 @@ class Folder:
 
     def save(self, table: Table, rows: DataFrame) -> None:
         """Write a table, replacing its earlier content."""
-        rows.write.mode("overwrite").parquet(self.location(table))
+        replace_table(rows, self.location(table))
 
     def _schema(self, spark: SparkSession, table: Table) -> StructType:
         location = self.location(table)

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import json
 import logging
-import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
@@ -23,6 +22,7 @@ from daybreak.errors import QualityError
 from daybreak.functions.rows import no_rows
 from daybreak.schema import SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA, struct_of
 from daybreak.storage.journal import Journal, read_json
+from daybreak.storage.outputs import new_version, put_in_place, replacing_partitions
 
 log = logging.getLogger(__name__)
 
@@ -115,7 +115,7 @@ class SnapshotStore:
         id_type = snapshots.rows.schema["customer_id"].dataType.simpleString()
         if self._id_type(set(self.dates()) - set(snapshots.run_dates), id_type) != id_type:
             raise QualityError(f"the other dates in {self.root} do not have {id_type} ids")
-        version = SnapshotStore(self.spark, self._new_version(), self.file_format)
+        version = SnapshotStore(self.spark, new_version(self.root), self.file_format)
         version.write(snapshots.rows, few_files=len(snapshots.run_dates) > 1)
         return [
             Receipt(run_date, snapshots.customers, version.location(run_date), attempt, id_type)
@@ -158,18 +158,16 @@ class SnapshotStore:
             rows = rows.withColumnRenamed("run_date", "run_date ")
             rows = rows.withColumn("run_date", F.col("run_date "))
             rows = rows.withColumn("customer_id", _exact_id(rows))
-        is_new = not files.exists(self.spark, self.root)
-        rows.write.save(
-            self.root,
-            format=self.file_format,
-            mode="errorifexists" if is_new else "overwrite",
-            partitionBy="run_date",
-            partitionOverwriteMode="dynamic",
-            header=True,
-            escape='"',
-            ignoreLeadingWhiteSpace=False,
-            ignoreTrailingWhiteSpace=True,
-        )
+        with replacing_partitions(self.spark, self.root) as folder:
+            rows.write.save(
+                folder,
+                format=self.file_format,
+                partitionBy="run_date",
+                header=True,
+                escape='"',
+                ignoreLeadingWhiteSpace=False,
+                ignoreTrailingWhiteSpace=True,
+            )
 
     def read(self, run_dates: Iterable[str] | None = None) -> DataFrame:
         """The rows of the given dates, by default all. An absent date is a FileNotFoundError."""
@@ -194,14 +192,9 @@ class SnapshotStore:
         receipt = replace(verified, location=self.location(verified.run_date))
         path = files.join(verified.location, _RECEIPT_NAME)
         files.write_text(self.spark, path, json.dumps(asdict(receipt)))
-        if files.exists(self.spark, receipt.location):
-            files.move(self.spark, receipt.location, _dated(self._new_version(), receipt.run_date))
-        files.move(self.spark, verified.location, receipt.location)
+        put_in_place(self.spark, verified.location, self.root)
         return receipt
 
-    def _new_version(self) -> str:
-        return files.join(self.root, "_versions", uuid.uuid4().hex)
-
     def _id_type(self, run_dates: Iterable[str], otherwise: str = "bigint") -> str:
         return next((r.id_type for r in map(self.receipt, run_dates) if r), otherwise)
 

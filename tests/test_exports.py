@@ -58,7 +58,9 @@ def test_compacting_again_leaves_one_file_per_date_with_the_same_rows(spark, tmp
             ("2023-07-01", 2, 2, 3, 1, 2, 2.0),
             ("2023-08-01", 1, 0, 0, 0, 1, 1.0),
         ]
-        assert sorted(path.parent.name for path in output.rglob("*.parquet")) == [JULY, AUGUST]
+        assert sorted(path.parent.name for path in output.glob("*/*.parquet")) == [JULY, AUGUST]
+    replaced = (output / "_versions").rglob("*.parquet")
+    assert sorted(path.parent.name for path in replaced) == [JULY, AUGUST]
     august = spark.read.parquet(str(output / AUGUST))
     assert rows_of(august, "customer_id", "exported_run_date") == [(5, "mislabelled")]
     audit = audits.feature_consistency_audit(spark, f"published:{output}")
