@@ -32,7 +32,7 @@ from daybreak.llm.shingles import (
     shingle_sets,
 )
 from daybreak.llm.tiles import map_tiles
-from daybreak.operators.joins import having_keys, hot_keys, lookup
+from daybreak.operators.joins import MAX_BROADCAST_KEYS, having_keys, hot_keys, lookup
 from daybreak.scratch import release_shuffles, stored
 
 # One task compares two blocks of about so many documents. A long document counts as several.
@@ -91,11 +91,30 @@ def similar_pairs(
 def drop_near_duplicates(
     documents: DataFrame, threshold: float = 0.75, shingle_words: int = 5
 ) -> DataFrame:
-    """Keep, with all their columns, the rows whose id is the smallest of its class or null."""
-    classes = similarity_classes(documents, threshold, shingle_words)
-    dropped = stored(classes.where("doc_id != component_id").select("doc_id"))
-    kept = documents.join(dropped, "doc_id", "left_anti")
-    return kept.select(*map(batches.quoted, documents.columns))
+    """Keep, with all their columns, the rows whose id is the smallest of its class or null.
+
+    Of rows with the same id and the same text one stays, the same one under any partitioning.
+    """
+    classes = similarity_classes(documents, threshold, shingle_words).dropna(subset="doc_id")
+    counted = classes.groupBy("doc_id", "component_id").count()
+    surplus = stored(counted.where("doc_id != component_id OR count > 1").drop("count"))
+    repeated = surplus.where("doc_id = component_id").select("doc_id")
+    total, repeats = surplus.agg(F.count("*"), F.expr("count_if(doc_id = component_id)")).first()
+
+    ids = surplus.select("doc_id")
+    ids = F.broadcast(ids) if total <= MAX_BROADCAST_KEYS else ids
+    kept = documents.join(ids, "doc_id", "left_anti")
+    kept = kept.select(*map(batches.quoted, documents.columns))
+    return kept.union(_once_per_text(documents, repeated)) if repeats else kept
+
+
+def _once_per_text(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """One row for each text that one of the ids has."""
+    whole = F.struct(*map(batches.quoted, documents.columns)).alias("row")
+    rows = documents.select("doc_id", whole)
+    chosen = F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row")
+    versions = having_keys(rows, ids, F.spark_partition_id())
+    return versions.groupBy("doc_id", F.sha2("row.text", 256)).agg(chosen).select("row.*")
 
 
 def _candidates(

@@ -27,7 +27,8 @@ def made_up_documents():
     texts += [None, None, "", " \n", "same words", "Same  WORDS "]
     ids = draws.sample(range(-500, 10**12), len(texts))
     rows = list(zip(ids, texts))
-    return [*rows, *rows[:3], (None, texts[0]), (ids[-1], "a b c d e f")]
+    loaded_again = [(-501, "a row like no other")] * 3 + [(-501, None)] * 2
+    return [*rows, *rows[:3], *loaded_again, (None, texts[0]), (ids[-1], "a b c d e f")]
 
 
 def shingles(text):
@@ -82,9 +83,10 @@ def test_no_link_between_different_sets_is_lost(runs):
     assert in_any_order(runs["pairs"]) == in_any_order(expected | ambiguous)
 
 
-def test_one_document_of_each_class_stays_with_its_columns(runs):
-    kept = (row for row, (number, _, first) in zip(ROWS, all_pairs(ROWS)) if number == first)
-    assert in_any_order(runs["kept"]) == in_any_order((*row, *["mine"] * 3) for row in kept)
+def test_one_document_of_each_class_stays_once_with_its_columns(runs):
+    kept = [row for row, (number, _, first) in zip(ROWS, all_pairs(ROWS)) if number == first]
+    assert len(set(kept)) < len(kept)
+    assert in_any_order(runs["kept"]) == in_any_order((*row, *["mine"] * 3) for row in set(kept))
 
 
 def test_an_empty_table_has_no_classes(runs):

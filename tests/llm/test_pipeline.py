@@ -87,8 +87,8 @@ def test_the_later_stages_take_rows_that_the_first_would_reject(spark):
     assert [(row.token_ids, row.round_trip) for row in encoded] == [([], True)] * 4
 
 
-def test_exact_and_near_copies_go(runs):
-    assert ids(runs["language_id"]) - ids(runs["near_duplicates"]) == Counter([103, 104])
+def test_repeated_rows_and_exact_and_near_copies_go(runs):
+    assert ids(runs["language_id"]) - ids(runs["near_duplicates"]) == Counter([3, 103, 104])
 
 
 def test_only_the_document_with_personal_data_changes(runs):
