@@ -200,7 +200,7 @@ def encode(
         return {**encoded, "text": codec.value.decode(encoded["token_ids"]) if and_decode else []}
 
     def join_trees(ordered: Iterator[pa.RecordBatch]) -> Iterator[batches.Columns]:
-        # Each tree's leaves come last to first. Equal rows share a tree and each bring a leaf 0.
+        # Each tree's leaves come last to first. Equal rows that share a tree each bring a leaf 0.
         current, leaves = None, {}
         for batch in ordered:
             for row, (tree, number) in enumerate(batches.rows(batch, "tree", "leaf")):
@@ -212,8 +212,9 @@ def encode(
                     yield {"rest": batch["rest"].take([row]), "token_ids": batches.to_lists([ids])}
 
     is_long = F.octet_length("text") > leaf_bytes
-    tree = F.unhex(F.sha2(F.concat(F.col("rest").cast("string"), F.sha2("text", 256)), 256))
-    long = packed.where(is_long).withColumn("tree", tree)
+    # With the partition in its name, a tree holds no more equal rows than one task has read.
+    origin = [F.spark_partition_id(), F.col("rest").cast("string"), F.sha2("text", 256)]
+    long = packed.where(is_long).withColumn("tree", F.unhex(F.sha2(F.concat_ws(" ", *origin), 256)))
     spread = batches.map_batches(long, cut, f"{leaf}, text string").repartition("tree", "leaf")
     gathered = (
         batches.map_batches(spread, encode_each, f"{leaf}, token_ids array<int>")
