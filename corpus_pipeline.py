@@ -35,7 +35,10 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near copies. Rows without an id or words stay."""
+    """Keep the smallest id of each group of near copies, and a repeated id and text once.
+
+    Rows without an id all stay, and texts without words are no copies of each other.
+    """
     return jaccard.drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
 
 
