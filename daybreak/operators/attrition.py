@@ -35,7 +35,8 @@ def rejections(raw: Tables, run_date: RunDate) -> Tables:
     rejected = {}
     for table, screened in screen(raw, run_date).items():
         rows = raw[table].select("seq", row_time(raw[table], table).isNull().alias("is_invalid"))
-        firsts = screened.select("seq", "reason", F.lit(True).alias("is_first"))
+        # Spark judges these few columns by their compressed size, and would broadcast millions.
+        firsts = screened.select("seq", "reason", F.lit(True).alias("is_first")).hint("merge")
         reason = (
             F.when(F.col("is_invalid"), "invalid_time")
             .when(F.col("is_first").isNull(), "duplicate")
@@ -49,7 +50,8 @@ def rejections(raw: Tables, run_date: RunDate) -> Tables:
 def rejected_rows(raw: DataFrame, reasons: DataFrame) -> DataFrame:
     """The whole raw rows of some stored ``rejections``, picked out before any of them is moved."""
     chosen = having_keys(raw, reasons.select("seq"))
-    return chosen.join(reasons, "seq").select(*raw.columns, "reason")
+    # The stored reasons compress so well that Spark would broadcast millions of them.
+    return chosen.join(reasons.hint("merge"), "seq").select(*raw.columns, "reason")
 
 
 def stage_counts(raw: Tables, screened_tables: Tables, prepared: Tables) -> DataFrame:

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from daybreak.functions.rows import all_of
 
@@ -24,6 +25,10 @@ MAX_HOT_KEYS = 10_000
 # The most keys that having_keys broadcasts: some tens of megabytes.
 MAX_BROADCAST_KEYS = 1_000_000
 
+# The bits of a key filter: 50 MB if all its pages are in use. A prime, so that evenly spaced ids do
+# not share bits.
+KEY_FILTER_BITS = 399_999_959
+
 
 def hot_keys(rows: DataFrame, on: Sequence[str], rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame:
     """The keys that ``lookup`` should split, and into how many parts.
@@ -81,7 +86,7 @@ def having_keys(
 
     The keys are measured at once. Their range is pushed into the scan, which lets Parquet skip the
     files and pages outside it. If they are few enough they are then broadcast, and otherwise the
-    rows in that range are shuffled.
+    rows that pass ``near_keys`` are shuffled.
 
     Args:
         keys: distinct, with an id or a day number in the first column, and cheap to read again.
@@ -93,6 +98,40 @@ def having_keys(
     near = rows.where(all_of(F.col(name).between(*ends) for name, ends in zip(on, ranges)))
     if count <= broadcast_limit:
         return near.join(F.broadcast(keys), on, "left_semi").select(*rows.columns)
+    # Stored ids can compress to a byte each, so Spark would take millions for a small table.
+    near, keys = near_keys(near, keys), keys.hint("merge")
     if spread_by is None:
         return near.join(keys, on, "left_semi").select(*rows.columns)
     return lookup(near, keys, on, spread_by, "left_semi").select(*rows.columns)
+
+
+def flag_keys(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
+    """Add a ``flag`` that is true for all rows with one of the keys, and perhaps for some others.
+
+    No row is moved, however many keys there are: the values of their first column are broadcast as
+    a bitmap of bounded size. Ids are mistaken for each other only if a multiple of that size apart.
+    """
+    name = keys.columns[0]
+    is_integer = isinstance(rows.schema[name].dataType, IntegralType)
+    place = F.pmod(F.col(name) if is_integer else F.xxhash64(name), F.lit(KEY_FILTER_BITS))
+    word = F.shiftright(place, 6).cast("long")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
+    # Pages of 64 words, since a row for each word would take several times the space of its bits.
+    words = F.map_from_entries(F.collect_list(F.struct(F.col("_word") % 64, "_bits")))
+    bitmap = (
+        keys.where(word.isNotNull())
+        .groupBy(word.alias("_word"))
+        .agg(F.bit_or(bit).alias("_bits"))
+        .groupBy(F.shiftright("_word", 6).alias("_page"))
+        .agg(words.alias("_words"))
+        .selectExpr("_page", "transform(sequence(0L, 63L), n -> _words[n]) AS _words")
+    )
+    bits = F.get("_words", (word % 64).cast("int"))
+    is_set = F.zeroifnull(bits.bitwiseAND(bit)) != 0
+    marked = rows.join(F.broadcast(bitmap), F.shiftright(word, 6) == F.col("_page"), "left")
+    return marked.select(*rows.columns, is_set.alias(flag))
+
+
+def near_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that ``flag_keys`` flags: all those with one of the keys, and perhaps others."""
+    return flag_keys(rows, keys, "_is_near").where("_is_near").drop("_is_near")
