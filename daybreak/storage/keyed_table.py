@@ -25,7 +25,8 @@ from pyspark.sql.types import StructType
 
 from daybreak import files
 from daybreak.functions.rows import no_rows, one_row_each, record, union_all
-from daybreak.operators.joins import having_keys
+from daybreak.operators.joins import flag_keys, having_keys, near_keys
+from daybreak.operators.tasks import tasks_for
 from daybreak.schema import struct_of
 from daybreak.scratch import cached
 from daybreak.storage.journal import Journal
@@ -41,10 +42,17 @@ _NARROWEST_RANGE_BITS = 3
 _RANGE_NUMBERS = 4_093
 _REMEMBERED_LABELS = 100
 
+# Up to so many keys of several columns are broadcast whole, rather than by their first column.
+_MAX_WHOLE_KEYS = 100_000
+
 # Takes the stored and the incoming values of a key as structs, the first being null for a new key,
 # and gives the struct to store, or null for no row.
 Resolver = Callable[[Column, Column], Column]
 
+# An aggregate that makes one struct of the incoming values of a key. It must skip null structs, and
+# gives null to leave the key as it is.
+Combiner = Callable[[Column], Column]
+
 
 class _Folder(NamedTuple):
     """A range of a column holds the values that agree but for the last ``widths[column]`` bits."""
@@ -93,6 +101,10 @@ class KeyedTable:
         """The current rows that match one of some distinct values of any of their columns."""
         return self._net(self._live(), keys=keys).drop("_version")
 
+    def near(self, keys: DataFrame) -> DataFrame:
+        """Like ``find``, but cheaper: the keys may repeat, and some other rows may come along."""
+        return self._net(self._live(), keys=keys, exact=False).drop("_version")
+
     def has(self, label: str) -> bool:
         """Whether one of the latest hundred labelled merges had this label."""
         return label in self._manifest()["labels"]
@@ -106,6 +118,17 @@ class KeyedTable:
 
     def merge(self, rows: DataFrame, resolve: Resolver, label: str = "") -> None:
         """Merge rows, at most one per key. If the table ``has`` the label, nothing happens."""
+        with cached(rows):
+            self.merge_all(rows, lambda new: F.first(new, ignorenulls=True), resolve, label)
+
+    def merge_all(
+        self, rows: DataFrame, combine: Combiner, resolve: Resolver, label: str = ""
+    ) -> None:
+        """Like ``merge``, for rows that may repeat their keys and are cheap to read again.
+
+        One shuffle, by ranges of the key, brings repeats together, sets them beside their stored
+        row and orders them for writing.
+        """
         if not re.fullmatch(r"[\w.-]*", label, re.ASCII):
             raise ValueError(f"label {label!r} may hold only letters, digits, '_', '.' and '-'")
         if self.has(label):
@@ -117,24 +140,26 @@ class KeyedTable:
         # Structs are matched by position, so the table's own columns go in the table's order.
         own = [name for name in self.values if name in rows.columns]
         given = F.struct(*own, *(name for name in rows.columns if name not in self.schema.names))
-        live, old, new = self._live(), F.col("_old"), F.col("_new")
+        live, old, new = self._live(), F.col("_stored._old"), F.col("_new")
         effects = (
-            record(weight=F.lit(REMOVED), _version=F.col("_version"), _row=old),
+            record(weight=F.lit(REMOVED), _version=F.col("_stored._version"), _row=old),
             record(weight=F.lit(ADDED), _version=self._next_version(), _row=new),
         )
-        with cached(rows.select(*self.key, given.alias("_new"))) as incoming:
-            widths = self._widths(incoming.select(*self.key, "_new.*"))
-            stored = self._net(live, keys=incoming.select(*self.key))
-            stored = stored.select(*self.key, "_version", F.struct(*self.values).alias("_old"))
-            changes = (
-                incoming.join(stored, self.key, "left")
-                .withColumn("_new", resolve(old, new))
-                .where(~new.eqNullSafe(old))
-                .select(*self.key, one_row_each(effects))
-                .where("_row IS NOT NULL")
-                .select(*self.key, "_row.*", "_version", "weight")
-            )
-            self._commit(live, changes, widths, label)
+        count, widths = self._measure(rows)
+        history = self._history(live, rows.select(*self.key), count)
+        changes = (
+            union_all([rows.select(*self.key, given.alias("_new")), history])
+            .repartitionByRange(tasks_for(self.spark, count), *self.key)
+            .groupBy(*self.key)
+            .agg(combine(new).alias("_new"), F.max_by("_stored", "_step").alias("_stored"))
+            .where(new.isNotNull())
+            .withColumn("_new", resolve(old, new))
+            .where(~new.eqNullSafe(old))
+            .select(*self.key, one_row_each(effects))
+            .where("_row IS NOT NULL")
+            .select(*self.key, "_row.*", "_version", "weight")
+        )
+        self._commit(live, changes, widths, label, is_ranged=True)
 
     def replace(self, rows: DataFrame) -> None:
         """Make these the table's only rows, so that reading it is a plain scan."""
@@ -165,42 +190,89 @@ class KeyedTable:
         self._commit(live[:start], rows, self._widths(self._scan(live[start:], ADDED, {})))
 
     def _widths(self, rows: DataFrame) -> dict[str, int]:
-        """Widths that give a range about ``ROWS_PER_RANGE`` rows, whatever the gaps between ids."""
-        if not self._ranged:
-            return {}
+        return self._measure(rows)[1] if self._ranged else {}
+
+    def _measure(self, rows: DataFrame) -> tuple[int, dict[str, int]]:
+        """The count, and widths that give a range about ``ROWS_PER_RANGE`` rows despite gaps."""
         bulk = (F.percentile_approx(name, [0.1, 0.9], 100) for name in self._ranged)
         count, *spans = rows.agg(F.count("*"), *bulk).first()
         wanted = ((span[1] - span[0]) * ROWS_PER_RANGE // count if span else 0 for span in spans)
         bits = (min(max(width.bit_length(), _NARROWEST_RANGE_BITS), 63) for width in wanted)
-        return dict(zip(self._ranged, bits))
+        return count, dict(zip(self._ranged, bits))
 
     def _commit(
-        self, kept: list[_Folder], rows: DataFrame, widths: dict[str, int], label: str = ""
+        self,
+        kept: list[_Folder],
+        rows: DataFrame,
+        widths: dict[str, int],
+        label: str = "",
+        is_ranged: bool = False,
     ) -> None:
+        """Write a folder. ``is_ranged`` says that each task holds neighbouring keys already."""
         name = f"{len(self._manifests) + 1:010d}-{uuid.uuid4().hex}-{label}"
         path = files.join(self.root, name)
         part = ["weight", *starmap(_range_number, widths.items())]
-        (
-            rows.withColumn("part", F.concat_ws("_", *part))
-            .to(StructType([*self._file_schema, *struct_of(part="string")]))
-            .hint("rebalance", "part")
-            .sortWithinPartitions("part", *self.key)
-            .write.parquet(path, partitionBy="part")
-        )
+        layout = StructType([*self._file_schema, *struct_of(part="string")])
+        rows = rows.withColumn("part", F.concat_ws("_", *part)).to(layout)
+        if not is_ranged:
+            rows = rows.hint("rebalance", "part")
+        ordered = rows.sortWithinPartitions("part", *self.key)
+        ordered.write.parquet(path, partitionBy="part", compression="zstd")
         parts = [n for n in files.list_names(self.spark, path) if n.startswith("part=")]
         labels = [*self._manifest()["labels"], *filter(None, [label])][-_REMEMBERED_LABELS:]
         folders = [*kept, _Folder(name, label, widths, parts)]
         self._manifests.append({"folders": folders, "labels": labels})
 
+    def _history(self, folders: Sequence[_Folder], keys: DataFrame, count: int) -> DataFrame:
+        """What happened to these keys and perhaps others. A key's highest ``_step`` is its state.
+
+        ``_stored`` is the row that a step added, with its version, and null for a removal.
+        """
+        touched = self._touched(folders, keys, {})
+        rows = self._weighted(lambda weight: self._scan(folders, weight, touched))
+        if len(self.key) > 1 and count <= _MAX_WHOLE_KEYS:
+            rows = rows.join(F.broadcast(keys), self.key, "left_semi")
+        else:
+            rows = near_keys(rows, keys)
+        version, is_added = F.col("_version"), F.col("weight") == ADDED
+        stored = F.when(is_added, record(_version=version, _old=F.struct(*self.values)))
+        step = 2 * version + (~is_added).cast("long")
+        return rows.select(*self.key, stored.alias("_stored"), step.alias("_step"))
+
     def _net(
         self,
         folders: Sequence[_Folder],
         weight: int = ADDED,
         keys: DataFrame | None = None,
         periods: Mapping[str, range] | None = None,
+        exact: bool = True,
     ) -> DataFrame:
         """The wanted rows of one weight that no row of the opposite weight cancels."""
         periods = periods or {}
+        touched = self._touched(folders, keys, periods)
+        if not folders or not all(touched.values()):
+            return no_rows(self.spark, self._file_schema)
+
+        rows, cancelled = (self._scan(folders, side, touched) for side in (weight, -weight))
+        for name, period in periods.items():
+            rows = rows.where(F.col(name).between(period.start, period.stop - 1))
+        if keys is not None and exact:
+            spread_by = None if keys.columns == self.key else F.struct(*self.key)
+            rows = having_keys(rows, keys, spread_by)
+        elif keys is not None:
+            rows = near_keys(rows, keys)
+        if cancelled.inputFiles():
+            # Only the rows that may be cancelled are shuffled to find out.
+            flagged = flag_keys(rows, cancelled.select(*self.key), "_is_near")
+            doubtful, on = flagged.where("_is_near"), [*self.key, "_version"]
+            left = doubtful.join(cancelled.hint("merge"), on, "left_anti")
+            rows = union_all([flagged.where("NOT _is_near"), left])
+        return rows.select(*self._file_schema.names)
+
+    def _touched(
+        self, folders: Sequence[_Folder], keys: DataFrame | None, periods: Mapping[str, range]
+    ) -> dict[tuple[str, int], set[int]]:
+        """For each column and width in use, the ranges that the keys or periods fall in."""
         scales = {scale for folder in folders for scale in folder.widths.items()}
         touched = {
             (name, bits): {(value >> bits) % _RANGE_NUMBERS for value in periods[name]}
@@ -210,17 +282,7 @@ class KeyedTable:
         if keys is not None and (keyed := [scale for scale in scales if scale[0] in keys.columns]):
             numbers = keys.agg(*(F.collect_set(_range_number(*scale)) for scale in keyed)).first()
             touched |= dict(zip(keyed, map(set, numbers)))
-        if not folders or not all(touched.values()):
-            return no_rows(self.spark, self._file_schema)
-
-        rows, cancelled = (self._scan(folders, side, touched) for side in (weight, -weight))
-        for name, period in periods.items():
-            rows = rows.where(F.col(name).between(period.start, period.stop - 1))
-        if keys is not None:
-            spread_by = None if keys.columns == self.key else F.struct(*self.key)
-            rows = having_keys(rows, keys, spread_by)
-        left = rows.join(cancelled, [*self.key, "_version"], "left_anti")
-        return left.select(*self._file_schema.names)
+        return touched
 
     def _scan(
         self, folders: Sequence[_Folder], weight: int, touched: Mapping[tuple[str, int], set[int]]

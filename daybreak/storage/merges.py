@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybreak.functions.rows import any_of, record, union_all
-from daybreak.operators.cleaning import first_per_key
 from daybreak.storage.keyed_table import ADDED, REMOVED, KeyedTable
 
 # How the results of an aggregate over two sets of rows combine into its result over both.
@@ -21,8 +20,12 @@ _COMBINERS: dict[str, Callable[[Column, Column], Column]] = {
 
 def keep_first(table: KeyedTable, rows: DataFrame, label: str = "") -> None:
     """Keep the row with the lowest ``seq`` of each key, whichever merge brings it."""
-    firsts = first_per_key(rows.select(*table.schema.names), table.key)
-    table.merge(firsts, lowest_seq, label)
+    table.merge_all(rows.select(*table.schema.names), first_row, lowest_seq, label)
+
+
+def first_row(rows: Column) -> Column:
+    """The aggregate that picks, of the structs that are not null, the one with the lowest seq."""
+    return F.min_by(rows, F.when(rows.isNotNull(), F.struct(rows["seq"])))
 
 
 def lowest_seq(old: Column, new: Column) -> Column:

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybreak.operators.cleaning import attribute, first_per_key, usable_rows
+from daybreak.functions.rows import union_all
+from daybreak.operators.cleaning import attribute, usable_rows
+from daybreak.operators.joins import near_keys
 from daybreak.schema import ATTRIBUTED_EVENT_COLUMNS, EVENTS, SESSIONS, ShopTable
 from daybreak.scratch import cached
 from daybreak.sources import Source
-from daybreak.storage.keyed_table import ADDED, KeyedTable
-from daybreak.storage.merges import keep_first, lowest_seq
+from daybreak.storage.keyed_table import ADDED, REMOVED, KeyedTable
+from daybreak.storage.merges import first_row, keep_first
 from daybreak.streaming.feeds import FILES_PER_BATCH, FeedJob, rows_from
 
 
@@ -36,27 +41,40 @@ class CleanEvents(FeedJob):
 class AttributedEvents(FeedJob):
     """Clean events with the customer of their session, whichever of the two arrives first.
 
-    An event that is still waiting for its session is stored with a null ``session_start``.
+    All events are kept in ``clean``, and enter ``events`` once their session is there. So waiting
+    costs nothing: an event is joined and written as often whichever of the two comes first.
     """
 
     feeds = (SESSIONS, EVENTS)
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         super().__init__(spark, root)
-        owner = {"customer_id": "long", "session_start": "timestamp"}
         self.sessions = self.table("sessions", SESSIONS.clean_schema(), "session_id")
-        event = EVENTS.clean_schema(**owner)
-        self.events = self.table("events", event, "event_id", found_by="session_id")
+        self.clean = self.table("clean", EVENTS.clean_schema(), "event_id", found_by="session_id")
+        self.events = self.table("events", EVENTS.clean_schema(customer_id="long"), "event_id")
+        if self.events.exists() and not self.clean.exists():
+            raise FileNotFoundError(f"{self.root} lacks its clean events; start in a new folder")
 
     def project(self, raw: DataFrame, table: ShopTable) -> DataFrame:
         return usable_rows(raw, table).to(table.clean_schema())
 
     def absorb(self, batch: DataFrame, label: str) -> None:
-        merge_attributed(self.sessions, self.events, batch, label)
+        claimed = _claimed(self.sessions, self.clean, batch, label)
+        keep_first(self.clean, rows_from(batch, EVENTS), label)
+        changes = self.clean.changes(label)
+        added, removed = (changes.where(F.col("weight") == side) for side in (ADDED, REMOVED))
+        known = self.sessions.near(added.select("session_id")).select("session_id")
+        # A row that displaces another must withdraw that one, even if it has no session itself.
+        due = [claimed, near_keys(added, known), near_keys(added, removed.select("event_id"))]
+        with _attributed(union_all(due).drop("weight"), self.sessions) as attributed:
+            self.events.merge_all(attributed, first_row, self._if_attributed, label)
 
     def current(self) -> DataFrame:
-        attributed = self.events.read().where(F.col("session_start").isNotNull())
-        return attributed.select(*ATTRIBUTED_EVENT_COLUMNS)
+        return self.events.read().select(*ATTRIBUTED_EVENT_COLUMNS)
+
+    @staticmethod
+    def _if_attributed(old: Column, new: Column) -> Column:
+        return F.when(new["has_session"], new.dropFields("has_session"))
 
 
 def merge_attributed(
@@ -66,15 +84,30 @@ def merge_attributed(
 
     An event without one is stored too, as it still outranks its later copies.
     """
+    own = [name for name in events.schema.names if name != "customer_id"]
+    due = union_all([_claimed(sessions, events, batch, label), rows_from(batch, EVENTS)])
+    with _attributed(due.select(*own), sessions) as attributed:
+        keep_first(events, attributed.to(events.schema), label)
+
+
+def _claimed(sessions: KeyedTable, events: KeyedTable, batch: DataFrame, label: str) -> DataFrame:
+    """Merge a batch's sessions, and give the stored events of those that are new or changed.
+
+    Some others may come along. They get the customer that they have, and are not written again.
+    """
     keep_first(sessions, rows_from(batch, SESSIONS), label)
-    changed = sessions.changes(label).where(F.col("weight") == ADDED).select("session_id")
-    own = [name for name in events.schema.names if name not in ("customer_id", "session_start")]
-    # These were waiting for their session, or their session has just got a new first row.
-    claimed = events.find(changed).select(*own)
-    arrived = rows_from(batch, EVENTS).select(*own)
-    with cached(first_per_key(arrived.union(claimed), ["event_id"])) as affected:
-        owners = sessions.find(affected.select("session_id").distinct())
-        events.merge(attribute(affected, owners, "left").to(events.schema), lowest_seq, label)
+    return events.near(sessions.changes(label).where(F.col("weight") == ADDED).select("session_id"))
+
+
+@contextmanager
+def _attributed(events: DataFrame, sessions: KeyedTable) -> Iterator[DataFrame]:
+    """The events with ``customer_id`` and ``has_session``, cheap to read again during a block."""
+    with cached(events):
+        owners = sessions.near(events.select("session_id")).hint("merge")
+        has_session = F.col("session_start").isNotNull().alias("has_session")
+        joined = attribute(events, owners, "left")
+        with cached(joined.select(*events.columns, "customer_id", has_session)) as attributed:
+            yield attributed
 
 
 def stream_clean_events(

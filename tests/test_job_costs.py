@@ -1,14 +1,22 @@
 """Jobs bound what they broadcast, how often they shuffle a row, and what one task holds."""
 
+import re
+from datetime import datetime
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from daybreak.functions.rows import constant_rows
 from daybreak.operators import attrition
 from daybreak.operators.joins import KEY_FILTER_BITS, having_keys
-from daybreak.schema import CUSTOMERS
+from daybreak.schema import CUSTOMERS, EVENTS, SESSIONS, struct_of
 from daybreak.scratch import stored
 from daybreak.sources import read_tables
-from tests.support import plan_of, rows_of
+from daybreak.storage.keyed_table import KeyedTable
+from daybreak.storage.merges import keep_first
+from daybreak.streaming.events import AttributedEvents, stream_attribute_events
+from tests.support import assert_matches_sql, plan_of, rows_of
+from tests.test_streaming import LiveFeed
 
 
 def test_rejections_are_not_broadcast_however_well_they_compress(spark, messy):
@@ -27,3 +35,49 @@ def test_many_keys_are_found_exactly_even_if_they_share_a_filter_bit(spark, kind
     ids = [*wanted, KEY_FILTER_BITS, KEY_FILTER_BITS - 1, 62, None]
     rows, keys = (constant_rows(spark, zip(some), f"id {kind}") for some in (ids, wanted))
     assert rows_of(having_keys(rows, keys, broadcast_limit=0)) == rows_of(keys)
+
+
+def shuffles(plan):
+    """The columns and the number of tasks of each shuffle by key, but for those of key filters."""
+    found = re.findall(r"Exchange (?:hash|range)partitioning\((?!_)(.*), (\d+)\)", plan)
+    return [(",".join(re.findall(r"(\w+)#", keys)), int(count)) for keys, count in found]
+
+
+@pytest.fixture
+def merges(monkeypatch):
+    """For each write to a keyed table, the keys of the shuffles that lead to it."""
+    seen, parquet = [], DataFrameWriter.parquet
+
+    def write(writer, path, **options):
+        if options.get("partitionBy") == "part":
+            own = plan_of(writer._df).partition("InMemoryRelation")[0]
+            seen.append([keys for keys, _ in shuffles(own)])
+        parquet(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write)
+    return seen
+
+
+def test_attributed_events_are_merged_in_one_shuffle(spark, messy, merges):
+    assert_matches_sql(stream_attribute_events(spark, messy), "stream_attribute_events", messy)
+    assert merges == [["session_id"], ["event_id"], ["event_id"]]
+
+
+def test_an_event_that_waited_for_its_session_is_not_rewritten(spark, tmp_path):
+    root, time = tmp_path / "job", datetime(2025, 1, 1)
+    feed = LiveFeed(AttributedEvents(spark, str(root)), tmp_path / "in")
+    assert feed.deliver(EVENTS, 1, (1, 10, time, "page_view", 7)) == []
+    assert feed.deliver(SESSIONS, 1, (10, 5, time)) == [(1, 10, 5, time, "page_view", 7)]
+    assert not list(root.glob("*/*/part=-1*"))
+
+    (root / "clean").rename(tmp_path / "elsewhere")
+    with pytest.raises(FileNotFoundError, match="lacks its clean events"):
+        AttributedEvents(spark, str(root))
+
+
+def test_a_merge_leaves_alone_the_keys_that_share_a_filter_bit_with_its_own(spark, tmp_path):
+    schema, twin = struct_of(id="long", seq="long"), 1 + KEY_FILTER_BITS
+    table = KeyedTable(spark, str(tmp_path), schema, ["id"])
+    for rows in ([(1, 9), (twin, 8)], [(1, 7), (1, 5)], [(1, 6)]):
+        keep_first(table, constant_rows(spark, rows, schema))
+    assert rows_of(table.read()) == [(1, 5), (twin, 8)]
