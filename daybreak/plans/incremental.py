@@ -39,7 +39,7 @@ from daybreak.scratch import materialize, scratch_folder
 from daybreak.session import in_parallel
 from daybreak.sources import Source, read_table, read_tables, require_integer_ids
 from daybreak.storage.keyed_table import KeyedTable
-from daybreak.storage.merges import keep_first, lowest_seq
+from daybreak.storage.merges import first_row, keep_first, lowest_seq
 from daybreak.storage.snapshots import SnapshotStore, ValidSnapshots
 
 _KEPT_FROM_FIRST_ROW = ("seq", "session_id", "event_time", "event_type", "product_id")
@@ -72,17 +72,20 @@ class EventTable:
     def merge(self, raw_events: DataFrame) -> None:
         """Merge one load of raw events. After a stop, merge the same load again."""
         rows = usable_rows(require_integer_ids(raw_events, EVENTS), EVENTS)
-        arrivals = rows.groupBy(*self._seen.key).agg(F.max("loaded_at").alias("loaded_at"))
-        self._seen.merge(arrivals, F.greatest)
-
-        narrow = rows.select("event_id", *_KEPT_FROM_FIRST_ROW)
-        firsts = materialize(first_per_key(narrow, ["event_id"]))
-        totals = (
-            self._seen.find(firsts.select("event_id"))
-            .groupBy("event_id")
-            .agg(F.count("*").alias("deliveries"), F.max("loaded_at").alias("last_loaded_at"))
+        self._seen.merge_all(rows.select(*self._seen.schema.names), F.max, F.greatest)
+
+        deliveries = self._seen.near(rows.select("event_id")).selectExpr(
+            "event_id", "1L AS deliveries", "loaded_at AS last_loaded_at"
         )
-        self.table.merge(firsts.join(totals, "event_id"), self._combined)
+        both = union_all([rows.select("event_id", *_KEPT_FROM_FIRST_ROW), deliveries])
+        self.table.merge_all(both, self._first_with_totals, self._combined)
+
+    @staticmethod
+    def _first_with_totals(rows: Column) -> Column:
+        """An event's first row in the load, if any, with the totals of all its deliveries."""
+        first = first_row(F.when(rows["deliveries"].isNull(), rows))
+        counted = first.withField("deliveries", F.sum(rows["deliveries"]))
+        return counted.withField("last_loaded_at", F.max(rows["last_loaded_at"]))
 
     @staticmethod
     def _combined(old: Column, new: Column) -> Column:

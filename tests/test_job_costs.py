@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 from daybreak.functions.rows import constant_rows
 from daybreak.operators import attrition
 from daybreak.operators.joins import KEY_FILTER_BITS, having_keys
+from daybreak.plans import incremental
 from daybreak.schema import CUSTOMERS, EVENTS, SESSIONS, struct_of
 from daybreak.scratch import stored
 from daybreak.sources import read_tables
@@ -81,3 +82,9 @@ def test_a_merge_leaves_alone_the_keys_that_share_a_filter_bit_with_its_own(spar
     for rows in ([(1, 9), (twin, 8)], [(1, 7), (1, 5)], [(1, 6)]):
         keep_first(table, constant_rows(spark, rows, schema))
     assert rows_of(table.read()) == [(1, 5), (twin, 8)]
+
+
+def test_a_load_of_events_is_shuffled_once_for_each_stored_table(spark, messy, merges):
+    merged = incremental.merge_event_loads(spark, messy, ["2025-09-01..", "..2025-09-15"])
+    assert_matches_sql(merged, "merge_event_loads", messy)
+    assert merges == [["event_id,seq"], ["event_id"]] * 2
