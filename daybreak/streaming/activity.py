@@ -24,6 +24,7 @@ class DailyActivity(FeedJob):
     """
 
     feeds = (SESSIONS, EVENTS)
+    static = (SESSIONS,)
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         super().__init__(spark, root)

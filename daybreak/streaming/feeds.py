@@ -25,6 +25,7 @@ from daybreak.sources import Folder, Source, conform, load_table, open_source, r
 from daybreak.storage.keyed_table import KeyedTable
 
 FILES_PER_BATCH = 1_000
+_ALL_FILES = 2**31 - 1
 
 
 def read_feed(
@@ -51,6 +52,8 @@ class FeedJob(ABC):
     """A streaming job. Its checkpoint and tables lie under one root and must be kept together."""
 
     feeds: Sequence[ShopTable]
+    # Feeds that ``catch_up`` takes in whole with its first batch, so that no row waits for them.
+    static: Sequence[ShopTable] = ()
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
@@ -94,7 +97,8 @@ class FeedJob(ABC):
         streams = {}
         for table in self.feeds:
             load_table(self.spark, folder, table)
-            streams[table] = conform(folder.stream(self.spark, table, files_per_batch), table)
+            at_once = _ALL_FILES if table in self.static else files_per_batch
+            streams[table] = conform(folder.stream(self.spark, table, at_once), table)
         self.start(streams).awaitTermination()
         return self.current()
 

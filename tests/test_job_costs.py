@@ -3,6 +3,7 @@
 import re
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -15,7 +16,9 @@ from daybreak.scratch import stored
 from daybreak.sources import read_tables
 from daybreak.storage.keyed_table import KeyedTable
 from daybreak.storage.merges import keep_first
+from daybreak.streaming.activity import stream_daily_activity
 from daybreak.streaming.events import AttributedEvents, stream_attribute_events
+from tests.shops import arrow_table, extract
 from tests.support import assert_matches_sql, plan_of, rows_of
 from tests.test_streaming import LiveFeed
 
@@ -88,3 +91,18 @@ def test_a_load_of_events_is_shuffled_once_for_each_stored_table(spark, messy, m
     merged = incremental.merge_event_loads(spark, messy, ["2025-09-01..", "..2025-09-15"])
     assert_matches_sql(merged, "merge_event_loads", messy)
     assert merges == [["event_id,seq"], ["event_id"]] * 2
+
+
+def test_no_event_is_rewritten_for_a_session_of_the_static_table(spark, tmp_path):
+    time = datetime(2025, 1, 1)
+    contents = {
+        SESSIONS: [[row] for row in extract(SESSIONS, (10, 5, time), (11, 5, time))],
+        EVENTS: [extract(EVENTS, (1, 10, time, "page_view", 7), (2, 11, time, "page_view", 7))],
+    }
+    for table, parts in contents.items():
+        (folder := tmp_path / f"{table.name}.parquet").mkdir()
+        for number, rows in enumerate(parts):
+            pq.write_table(arrow_table(table, rows), folder / f"{number}.parquet")
+    days = stream_daily_activity(spark, str(tmp_path), str(tmp_path / "job"), 1)
+    assert rows_of(days) == [(5, time.date(), 2, 2, 0, 0, 0, 1)]
+    assert not list(tmp_path.glob("job/events/*/part=-1*"))
