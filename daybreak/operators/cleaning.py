@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from daybreak.functions.numbers import dollar_amount
 from daybreak.functions.times import RunDate, cutoff, day_start, utc_day, utc_time
 from daybreak.operators.joins import hot_keys, lookup
+from daybreak.operators.tasks import dealt
 from daybreak.schema import ACTIVITY_TABLES, EVENTS, SESSIONS, ShopTable, Tables
 
 
@@ -92,6 +93,7 @@ def prepare(
     *,
     assume_unique: bool = False,
     detail_from: int | None = None,
+    event_count: int | None = None,
 ) -> Tables:
     """Clean the given tables, attribute the events and drop activity from ``run_date`` on.
 
@@ -102,13 +104,15 @@ def prepare(
             Time filters then reach the scan.
         detail_from: the number of the first day whose events are needed one by one. Earlier ones
             only tell how long a session is, so each session keeps just its first and last time.
+        event_count: the number of raw events, by which to size the tasks of that step. Give it if
+            many events are needed one by one. A session then keeps two earlier times for each day.
     """
     tidy = usable_rows if assume_unique else clean
     tables = {table: tidy(rows, table) for table, rows in raw.items()}
     if EVENTS in tables:
         events, counted = tables[EVENTS], raw[EVENTS]
         if detail_from is not None:
-            events = _with_outlined_past(events, detail_from, run_date)
+            events = _with_outlined_past(events, detail_from, run_date, event_count)
             counted = counted.where(row_time(counted, EVENTS) >= day_start(detail_from))
         tables[EVENTS] = attribute(events, tables[SESSIONS], hot=hot_keys(counted, ["session_id"]))
     if run_date is None:
@@ -127,7 +131,9 @@ def forbid_future(rows: DataFrame, table: ShopTable, run_date: RunDate) -> DataF
     return rows.where(F.assert_true(~is_future(table, run_date), message).isNull())
 
 
-def _with_outlined_past(events: DataFrame, first_day: int, run_date: RunDate | None) -> DataFrame:
+def _with_outlined_past(
+    events: DataFrame, first_day: int, run_date: RunDate | None, size: int | None
+) -> DataFrame:
     """Replace each session's events before a day by two without id, type or product."""
     if run_date is not None:
         events = events.where(~is_future(EVENTS, run_date))
@@ -135,8 +141,12 @@ def _with_outlined_past(events: DataFrame, first_day: int, run_date: RunDate | N
     detail = F.when(time >= day_start(first_day), F.struct("event_id", "event_type", "product_id"))
     details = [detail[name].alias(name) for name in ("event_id", "event_type", "product_id")]
     ends = F.array_distinct(F.array(F.min(time), F.max(time)))
+    # Rows that are dealt out are not combined beforehand, so a long session is split by days.
+    period = detail.isNull() if size is None else utc_day("event_time")
+    rows = events.select("session_id", period.alias("period"), *details, time)
     return (
-        events.groupBy("session_id", detail.isNull(), *details)
+        dealt(rows, size, "session_id", "period")
+        .groupBy(*rows.columns[:-1])
         .agg(ends.alias("ends"))
         .withColumn("event_time", F.explode("ends"))
         .select(*EVENTS.required)

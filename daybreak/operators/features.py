@@ -8,13 +8,13 @@ one date or many and any window lengths, so training and inference cannot drift
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybreak.functions.funnel import conversions
+from daybreak.functions.funnel import STAGE_COUNTS, conversions, stage_steps
 from daybreak.functions.rows import any_of, one_row_each, record, union_all
 from daybreak.functions.times import (
     MICROS_PER_SECOND,
@@ -27,13 +27,18 @@ from daybreak.functions.times import (
     utc_day,
 )
 from daybreak.operators.cleaning import forbid_future
+from daybreak.operators.tasks import dealt
 from daybreak.operators.windows import TrailingWindows
 from daybreak.schema import (
     ACTIVITY_TABLES,
     CUSTOMERS,
+    EVENTS,
     FEATURES,
     FUNNEL_STAGES,
     NEVER_BOUGHT,
+    ORDERS,
+    SESSIONS,
+    ShopTable,
     Tables,
 )
 
@@ -72,14 +77,18 @@ class Block(NamedTuple):
 
 
 def snapshots(
-    prepared: Tables, run_dates: Iterable[RunDate], columns: Sequence[str] = FEATURES
+    prepared: Tables,
+    run_dates: Iterable[RunDate],
+    columns: Sequence[str] = FEATURES,
+    sizes: Mapping[ShopTable, int] | None = None,
 ) -> DataFrame:
     """The features, by default all, of every customer on every run date, as one lazy plan.
 
     ``prepared`` must be cut at the latest run date; computing the result fails if it is not.
+    ``sizes`` are as for ``TrailingWindows``.
     """
     needs_lengths = "avg_session_duration_sec_30d" in columns
-    features = all_features(prepared, TrailingWindows(run_dates), needs_lengths)
+    features = all_features(prepared, TrailingWindows(run_dates, sizes=sizes), needs_lengths)
     return features.select("customer_id", day_label("run_day").alias("run_date"), *columns)
 
 
@@ -113,7 +122,8 @@ def all_features(prepared: Tables, windows: TrailingWindows, lengths: bool = Tru
 
 def assemble(customers: DataFrame, windows: TrailingWindows, *blocks: Block) -> DataFrame:
     """One row per clean customer and run day, active or not. A measure of nothing is 0."""
-    everyone = windows.for_every_date(customers.selectExpr("customer_id", "true AS is_customer"))
+    known = customers.selectExpr("customer_id", "true AS is_customer")
+    everyone = windows.for_every_date(known, windows.sizes.get(CUSTOMERS, 0))
     measures = (
         F.expr(f"coalesce({aggregate}, 0) AS {name}")
         for block in blocks
@@ -144,7 +154,10 @@ def event_block(
     roles = (F.expr(f"struct({time} AS dated_by, {_EVENT_ROLES[time]})") for time in times)
     relevant = events.where(any_of(map(windows.cover, times)))
     in_roles = relevant.select("customer_id", "event_time", one_row_each(roles))
-    counts = stage_counts(windows)
+    in_roles = in_roles.withColumns({"last_time": F.col("event_time"), **stage_steps(F.lit(1))})
+    if len(windows.run_days) > 1:
+        in_roles = _daily_totals(in_roles, windows)
+    counts = windows.measures(**{name: f"sum({name}) {{in_window}}" for name in STAGE_COUNTS})
     rows = (
         windows.assign(in_roles, "dated_by")
         .where(F.col("event_time") < day_start(F.col("run_day")))
@@ -152,7 +165,7 @@ def event_block(
         .agg(
             # A product is in a window exactly when its latest event is.
             F.min("age").alias("age"),
-            elapsed_micros(F.min("event_time"), F.max("event_time")).alias("micros"),
+            elapsed_micros(F.min("event_time"), F.max("last_time")).alias("micros"),
             *(F.expr(f"{count} AS {name}") for name, count in counts.items()),
         )
     )
@@ -171,7 +184,8 @@ def event_block(
 
 def session_block(sessions: DataFrame, windows: TrailingWindows) -> Block:
     """Count the sessions that started in each window."""
-    rows = windows.assign(sessions.select("customer_id", "session_id", "start_time"), "start_time")
+    starts = sessions.select("customer_id", "session_id", "start_time")
+    rows = windows.assign(windows.spread(starts, SESSIONS, "session_id"), "start_time")
     return Block(rows, windows.measures(sessions_cnt="count(session_id) {in_window}"))
 
 
@@ -190,9 +204,10 @@ def order_block(orders: DataFrame, windows: TrailingWindows) -> Block:
         history = Window.partitionBy("customer_id").orderBy(day)
         next_day = F.lead(day, default=windows.run_days[-1]).over(history)
         served = F.filter(F.lit(windows.run_days), lambda d: d.between(day + 1, F.col("until")))
+        daily = orders.groupBy("customer_id", day).agg(*totals, F.max(latest).alias("order_time"))
+        repeats = windows.sizes[ORDERS] * len(windows.run_days) if windows.sizes else None
         dated = (
-            orders.groupBy("customer_id", day)
-            .agg(*totals, F.max(latest).alias("order_time"))
+            dealt(daily, repeats, "customer_id")
             .withColumn("until", F.greatest(next_day, day.cast("long") + windows.lengths[-1]))
             .withColumn("run_day", F.explode(served))
         )
@@ -251,3 +266,24 @@ def session_lengths(sessions: DataFrame, events: DataFrame) -> DataFrame:
         elapsed_seconds(F.min("event_time"), F.max("event_time")).alias("duration_sec"),
     )
     return sessions.join(spans, "session_id", "left").fillna(0, ["event_count", "duration_sec"])
+
+
+def _daily_totals(in_roles: DataFrame, windows: TrailingWindows) -> DataFrame:
+    """One row a day for each product or session of a customer, with all its days in one task.
+
+    So the rows are shuffled before they are repeated for the run dates, and a session that never
+    ends brings only one row a day to its task.
+    """
+    group = ["customer_id", "product_id", "timed_session"]
+    days = {"day": utc_day("event_time"), "dated_day": utc_day("dated_by")}
+    counted = windows.within(in_roles, "dated_by").withColumns(days)
+    daily = (
+        dealt(counted, windows.sizes.get(EVENTS), *group, "day")
+        .groupBy(*group, *days)
+        .agg(
+            *(F.min(name).alias(name) for name in ("dated_by", "event_time")),
+            F.max("last_time").alias("last_time"),
+            *(F.sum(name).alias(name) for name in STAGE_COUNTS),
+        )
+    )
+    return windows.spread(daily, EVENTS, *group)

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from bisect import bisect_left
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybreak.functions.rows import labels
 from daybreak.functions.times import RunDate, date_labels, day_number, day_start, utc_day
-from daybreak.schema import SNAPSHOT_WINDOWS
+from daybreak.operators.tasks import dealt, tasks_for
+from daybreak.schema import SNAPSHOT_WINDOWS, ShopTable
 
 # A long backfill is published in passes of so many dates, so that a stop loses little work.
 DATES_PER_PASS = 32
@@ -25,11 +27,18 @@ class TrailingWindows:
 
     Rows are tied to a run date by ``run_day``, its day number. Their ``age`` is 1 on the day before
     it, 2 on the day before that and so on, so a window of N days holds the ages up to N.
+
+    ``sizes`` are the tables' row counts. With them, the tasks that repeat rows for several dates
+    grow in number with the tables and not in memory. They never affect a result.
     """
 
     def __init__(
-        self, run_dates: Iterable[RunDate], lengths: Iterable[int] = SNAPSHOT_WINDOWS
+        self,
+        run_dates: Iterable[RunDate],
+        lengths: Iterable[int] = SNAPSHOT_WINDOWS,
+        sizes: Mapping[ShopTable, int] | None = None,
     ) -> None:
+        self.sizes = sizes or {}
         self.run_dates = date_labels(run_dates)
         self.run_days = [day_number(run_date) for run_date in self.run_dates]
         self.lengths = sorted(set(lengths))
@@ -43,25 +52,33 @@ class TrailingWindows:
         """Whether a time lies between the start of the first window and the end of the last."""
         return in_window(time, self.run_days[-1], self.run_days[-1] - self.first_day)
 
+    def within(self, rows: DataFrame, time: str) -> DataFrame:
+        """The rows that count for some run date, each of them once."""
+        calendar = self._calendar(rows.sparkSession)
+        return rows.join(calendar, utc_day(time) == F.col("_day"), "left_semi")
+
+    def spread(self, rows: DataFrame, table: ShopTable, *by: str) -> DataFrame:
+        """Deal a table's rows out to enough tasks for the repeats that ``assign`` will make."""
+        days, length = self.run_days, self.lengths[-1]
+        overlap = max(bisect_left(days, day + length) - place for place, day in enumerate(days))
+        return dealt(rows, self.sizes[table] * overlap if self.sizes else None, *by)
+
     def assign(self, rows: DataFrame, time: str) -> DataFrame:
         """Repeat each row, with ``run_day`` and ``age``, for every run date that it counts for."""
         rows = rows.where(self.cover(time)).withColumn("_day", utc_day(time))
         if len(self.run_days) == 1:
             dated = self.for_every_date(rows)
         else:
-            days = F.sequence(F.col("run_day") - self.lengths[-1], F.col("run_day") - 1)
-            dates = labels(rows.sparkSession, run_day=self.run_days)
-            calendar = dates.select("run_day", F.explode(days).alias("_day"))
-            is_small = len(self.run_days) * self.lengths[-1] <= _MAX_BROADCAST_CALENDAR
-            dated = rows.join(F.broadcast(calendar) if is_small else calendar.hint("merge"), "_day")
+            dated = rows.join(self._calendar(rows.sparkSession), "_day")
         return dated.withColumn("age", F.col("run_day") - F.col("_day")).drop("_day")
 
-    def for_every_date(self, rows: DataFrame) -> DataFrame:
-        """Repeat each row with the ``run_day`` of every run date."""
+    def for_every_date(self, rows: DataFrame, size: int = 0) -> DataFrame:
+        """Repeat each row, of about ``size`` in all, with the ``run_day`` of every run date."""
         if len(self.run_days) == 1:
             return rows.withColumn("run_day", F.lit(self.run_days[0]))
         # Adaptive execution sizes a task by its input and knows nothing of this growth.
         tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = max(tasks, tasks_for(rows.sparkSession, size * len(self.run_days)))
         return rows.repartition(tasks).withColumn("run_day", F.explode(F.lit(self.run_days)))
 
     def measures(self, **templates: str) -> dict[str, str]:
@@ -72,6 +89,14 @@ class TrailingWindows:
             for days in self.lengths
         }
 
+    def _calendar(self, spark: SparkSession) -> DataFrame:
+        """Each ``run_day`` with every ``_day`` of its longest window."""
+        days = F.sequence(F.col("run_day") - self.lengths[-1], F.col("run_day") - 1)
+        dates = labels(spark, run_day=self.run_days)
+        calendar = dates.select("run_day", F.explode(days).alias("_day"))
+        is_small = len(self.run_days) * self.lengths[-1] <= _MAX_BROADCAST_CALENDAR
+        return F.broadcast(calendar) if is_small else calendar.hint("merge")
+
 
 def in_window(time: str, run_day: int, length: int) -> Column:
     """Whether a time lies in the ``length`` days before a run day begins."""

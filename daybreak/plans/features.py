@@ -51,11 +51,20 @@ def plan_snapshots(
     columns: Sequence[str] = FEATURES,
     assume_unique: bool = False,
 ) -> DataFrame:
-    """The snapshots of any number of dates from the raw tables, lazy and unchecked."""
+    """The snapshots of any number of dates from the raw tables, lazy and unchecked.
+
+    For several dates the tables' rows are counted at once, to size the tasks that repeat them.
+    """
     windows = TrailingWindows(run_dates)
-    latest = windows.run_dates[-1]
-    prepared = prepare(raw, latest, assume_unique=assume_unique, detail_from=windows.first_day)
-    return features.snapshots(prepared, windows.run_dates, columns)
+    sizes = {table: rows.count() for table, rows in raw.items() if len(windows.run_dates) > 1}
+    prepared = prepare(
+        raw,
+        windows.run_dates[-1],
+        assume_unique=assume_unique,
+        detail_from=windows.first_day,
+        event_count=sizes.get(EVENTS),
+    )
+    return features.snapshots(prepared, windows.run_dates, columns, sizes)
 
 
 def build_snapshots(

@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from daybreak.functions.rows import constant_rows
-from daybreak.operators import attrition
+from daybreak.operators import attrition, tasks
 from daybreak.operators.joins import KEY_FILTER_BITS, having_keys
-from daybreak.plans import incremental
+from daybreak.plans import features, incremental
 from daybreak.schema import CUSTOMERS, EVENTS, SESSIONS, struct_of
 from daybreak.scratch import stored
 from daybreak.sources import read_tables
@@ -106,3 +106,22 @@ def test_no_event_is_rewritten_for_a_session_of_the_static_table(spark, tmp_path
     days = stream_daily_activity(spark, str(tmp_path), str(tmp_path / "job"), 1)
     assert rows_of(days) == [(5, time.date(), 2, 2, 0, 0, 0, 1)]
     assert not list(tmp_path.glob("job/events/*/part=-1*"))
+
+
+@pytest.fixture
+def small_tasks(monkeypatch):
+    monkeypatch.setattr(tasks, "ROWS_PER_TASK", 50)
+
+
+def capacity(frame, keys):
+    """The rows that the tasks of a frame's only shuffle by these keys are meant to hold."""
+    (count,) = (count for found, count in shuffles(plan_of(frame)) if found == keys)
+    return count * tasks.ROWS_PER_TASK
+
+
+def test_events_are_shuffled_before_they_are_repeated_for_weekly_dates(spark, messy, small_tasks):
+    raw = read_tables(spark, messy)
+    weekly = features.plan_snapshots(raw, ["2025-09-17", "2025-09-24", "2025-10-01"])
+    assert capacity(weekly, "customer_id,product_id,timed_session") >= 3 * raw[EVENTS].count()
+    assert not any("run_day,product_id" in keys for keys, _ in shuffles(plan_of(weekly)))
+    assert_matches_sql(weekly.where("run_date = '2025-10-01'"), "feature_snapshot", messy)
