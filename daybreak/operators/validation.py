@@ -12,6 +12,7 @@ from daybreak.functions.numbers import finite, ratio_or_zero
 from daybreak.functions.rows import all_of, any_of, record, report_rows
 from daybreak.operators.cleaning import usable_rows
 from daybreak.operators.joins import lookup
+from daybreak.operators.tasks import dealt
 from daybreak.schema import (
     CUSTOMERS,
     FEATURES,
@@ -100,12 +101,17 @@ def require_valid(snapshots: DataFrame, run_dates: Collection[str], customers: i
     )
 
 
-def condition_by_date(archive: DataFrame) -> DataFrame:
-    """For each folder's ``run_date``: its rows, their page views, and whether one is faulty."""
-    per_key = archive.groupBy("folder_date", *SNAPSHOT_KEY).agg(
+def condition_by_date(archive: DataFrame, size: int | None = None) -> DataFrame:
+    """For each folder's ``run_date``: its rows, their page views, and whether one is faulty.
+
+    With the rough number of rows as ``size``, tasks grow in number with it and not in memory.
+    """
+    key, is_faulty = ["folder_date", *SNAPSHOT_KEY], any_of(row_faults(archive).values())
+    marked = archive.select(*key, "page_view_cnt_30d", is_faulty.alias("is_faulty"))
+    per_key = dealt(marked, size, *key).groupBy(*key).agg(
         F.count("*").alias("copies"),
         F.sum("page_view_cnt_30d").alias("views"),
-        F.bool_or(any_of(row_faults(archive).values())).alias("is_faulty"),
+        F.bool_or("is_faulty").alias("is_faulty"),
     )
     return per_key.groupBy(F.col("folder_date").cast("string").alias("run_date")).agg(
         F.sum("copies").alias("rows_found"),

@@ -61,8 +61,9 @@ def audit_snapshot_store(spark: SparkSession, source: Source, strict: bool = Fal
         .when(F.col("is_broken") | F.col("run_date").isin(misaligned), "invalid")
         .otherwise("ok")
     )
+    found = validation.condition_by_date(store.archive(strict=False), sum(claims.values()) or None)
     report = (
-        listing.join(validation.condition_by_date(store.archive(strict=False)), "run_date", "left")
+        listing.join(found, "run_date", "left")
         .withColumns(totals)
         .select("run_date", status.alias("status"), "claimed_rows", *totals)
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrameWriter
 from daybreak.functions.rows import constant_rows
 from daybreak.operators import attrition, tasks
 from daybreak.operators.joins import KEY_FILTER_BITS, having_keys
-from daybreak.plans import features, incremental
+from daybreak.plans import audits, features, incremental, publishing
 from daybreak.schema import CUSTOMERS, EVENTS, SESSIONS, struct_of
 from daybreak.scratch import stored
 from daybreak.sources import read_tables
@@ -125,3 +125,24 @@ def test_events_are_shuffled_before_they_are_repeated_for_weekly_dates(spark, me
     assert capacity(weekly, "customer_id,product_id,timed_session") >= 3 * raw[EVENTS].count()
     assert not any("run_day,product_id" in keys for keys, _ in shuffles(plan_of(weekly)))
     assert_matches_sql(weekly.where("run_date = '2025-10-01'"), "feature_snapshot", messy)
+
+
+def results_of(monkeypatch, module, name):
+    """A list that gathers whatever a function returns from now on."""
+    results, function = [], getattr(module, name)
+    monkeypatch.setattr(module, name, lambda *a: results.append(function(*a)) or results[-1])
+    return results
+
+
+@pytest.fixture
+def store(spark, messy, tmp_path):
+    store = publishing.open_store(spark, str(tmp_path / "store"))
+    publishing.publish_dates(read_tables(spark, messy), ["2025-09-01"], store)
+    return store
+
+
+def test_an_audit_has_tasks_for_all_the_rows_of_its_store(spark, store, monkeypatch):
+    monkeypatch.setattr(tasks, "ROWS_PER_TASK", 1)
+    report = audits.audit_snapshot_store(spark, store.root)
+    assert capacity(report, "folder_date,customer_id,run_date") == store.read().count()
+    assert rows_of(report, "status") == [("ok",)]
