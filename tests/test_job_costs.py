@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from daybreak.functions.rows import constant_rows
-from daybreak.operators import attrition, tasks
+from daybreak.operators import attrition, tasks, validation
 from daybreak.operators.joins import KEY_FILTER_BITS, having_keys
 from daybreak.plans import audits, features, incremental, publishing
 from daybreak.schema import CUSTOMERS, EVENTS, SESSIONS, struct_of
@@ -146,3 +146,10 @@ def test_an_audit_has_tasks_for_all_the_rows_of_its_store(spark, store, monkeypa
     report = audits.audit_snapshot_store(spark, store.root)
     assert capacity(report, "folder_date,customer_id,run_date") == store.read().count()
     assert rows_of(report, "status") == [("ok",)]
+
+
+def test_validation_has_tasks_for_every_customer_and_date(store, monkeypatch):
+    monkeypatch.setattr(tasks, "ROWS_PER_TASK", 1)
+    reports, rows = results_of(monkeypatch, validation, "check_snapshots"), store.read()
+    validation.require_valid(rows, store.dates(), rows.count())
+    assert capacity(reports[0].select("*"), "run_date,customer_id") == rows.count()
