@@ -153,3 +153,11 @@ def test_validation_has_tasks_for_every_customer_and_date(store, monkeypatch):
     reports, rows = results_of(monkeypatch, validation, "check_snapshots"), store.read()
     validation.require_valid(rows, store.dates(), rows.count())
     assert capacity(reports[0].select("*"), "run_date,customer_id") == rows.count()
+
+
+def test_a_refresh_has_tasks_for_both_builds(spark, messy, store, monkeypatch):
+    monkeypatch.setattr(tasks, "ROWS_PER_TASK", 2)
+    changes = results_of(monkeypatch, publishing, "changed_customers")
+    report = publishing.refresh_stale_snapshots(spark, messy, store.root)
+    assert capacity(*changes, "customer_id,run_date") == 2 * store.read().count()
+    assert rows_of(report, "changed_customers") == [(0,)]
