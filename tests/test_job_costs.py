@@ -161,3 +161,13 @@ def test_a_refresh_has_tasks_for_both_builds(spark, messy, store, monkeypatch):
     report = publishing.refresh_stale_snapshots(spark, messy, store.root)
     assert capacity(*changes, "customer_id,run_date") == 2 * store.read().count()
     assert rows_of(report, "changed_customers") == [(0,)]
+
+
+def test_a_resumed_backfill_has_tasks_for_its_missing_dates(
+    spark, messy, store, small_tasks, monkeypatch
+):
+    raw, plans = read_tables(spark, messy), results_of(monkeypatch, features, "plan_snapshots")
+    publishing.publish_missing(raw, ["2025-09-01", "2025-09-30", "2025-10-01"], store)
+    built = plans[0].select("*")
+    assert capacity(built, "customer_id,product_id,timed_session") >= 2 * raw[EVENTS].count()
+    assert_matches_sql(store.read(["2025-10-01"]), "feature_snapshot", messy)
