@@ -17,7 +17,7 @@ from daybreak.sources import read_tables
 from daybreak.storage.keyed_table import KeyedTable
 from daybreak.storage.merges import keep_first
 from daybreak.streaming.activity import stream_daily_activity
-from daybreak.streaming.events import AttributedEvents, stream_attribute_events
+from daybreak.streaming.events import AttributedEvents, stream_attribute_events, stream_clean_events
 from tests.shops import arrow_table, extract
 from tests.support import assert_matches_sql, plan_of, rows_of
 from tests.test_streaming import LiveFeed
@@ -171,3 +171,8 @@ def test_a_resumed_backfill_has_tasks_for_its_missing_dates(
     built = plans[0].select("*")
     assert capacity(built, "customer_id,product_id,timed_session") >= 2 * raw[EVENTS].count()
     assert_matches_sql(store.read(["2025-10-01"]), "feature_snapshot", messy)
+
+
+def test_a_batch_of_whole_events_is_cleaned_and_stored_in_one_shuffle(spark, messy, merges):
+    assert_matches_sql(stream_clean_events(spark, messy), "stream_clean_events", messy)
+    assert merges == [["event_id"]]
