@@ -12,6 +12,7 @@ from daybreak.functions.rows import one_row_each, union_all
 from daybreak.functions.times import MICROS_PER_DAY, day_label, day_number, elapsed_days, utc_day
 from daybreak.operators.joins import lookup
 from daybreak.operators.running import running_totals
+from daybreak.operators.tasks import dealt
 from daybreak.schema import (
     CUSTOMERS,
     EVENTS,
@@ -27,7 +28,10 @@ _BEGINNING_OF_TIME = -(2**63)
 
 
 def daily_features(
-    customers: DataFrame, events: DataFrame, lengths: Sequence[int] = SNAPSHOT_WINDOWS
+    customers: DataFrame,
+    events: DataFrame,
+    lengths: Sequence[int] = SNAPSHOT_WINDOWS,
+    size: int | None = None,
 ) -> DataFrame:
     """Funnel counts and distinct products for every date on which a customer has a recent event.
 
@@ -36,6 +40,8 @@ def daily_features(
     values, which hold until the next change. A product enters and leaves a window only across a
     gap longer than that window. Each window function here sees a few rows per calendar day at
     most, however busy the customer is.
+
+    With the rough number of events as ``size``, tasks grow in number with it and not in memory.
     """
     day, product_days = F.col("day"), Window.partitionBy("customer_id", "product_id").orderBy("day")
     gaps = {
@@ -43,8 +49,11 @@ def daily_features(
         "leaving": F.lead(day).over(product_days) - day,
     }
     per_day = (
-        events.groupBy("customer_id", "product_id", utc_day("event_time").alias("day"))
+        events.withColumn("day", utc_day("event_time"))
+        .transform(dealt, size, "customer_id", "product_id", "day")
+        .groupBy("customer_id", "product_id", "day")
         .agg(*(F.sum(step).alias(name) for name, step in stage_steps(F.lit(1)).items()))
+        .transform(dealt, size, "customer_id", "product_id")
         .withColumns(gaps)
         .groupBy("customer_id", "day")
         .agg(
@@ -55,7 +64,9 @@ def daily_features(
                 for n in lengths
             ),
         )
-        .join(customers, "customer_id", "left_semi")
+        .transform(dealt, size, "customer_id")
+        # Spark would move a semi join ahead of that shuffle, into tasks that it sizes itself.
+        .join(customers.select("customer_id").distinct().hint("merge"), "customer_id")
     )
 
     def change(offset: int, sign: int, gap: str, affected: Sequence[int]) -> Column:

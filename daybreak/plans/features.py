@@ -179,9 +179,10 @@ def approx_unique_products(
 
 def daily_feature_history(spark: SparkSession, source: Source) -> DataFrame:
     """The event features of each customer on every date with an event in the 30 days before it."""
-    prepared = prepare(read_tables(spark, source, [CUSTOMERS, SESSIONS, EVENTS]))
+    raw = read_tables(spark, source, [CUSTOMERS, SESSIONS, EVENTS])
+    prepared = prepare(raw)
     measures = ["page_view_cnt", "add_to_cart_cnt", "purchase_cnt", "unique_products"]
-    daily = history.daily_features(prepared[CUSTOMERS], prepared[EVENTS])
+    daily = history.daily_features(prepared[CUSTOMERS], prepared[EVENTS], size=raw[EVENTS].count())
     return daily.select("customer_id", "run_date", *window_columns(measures))
 
 

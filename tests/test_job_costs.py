@@ -176,3 +176,10 @@ def test_a_resumed_backfill_has_tasks_for_its_missing_dates(
 def test_a_batch_of_whole_events_is_cleaned_and_stored_in_one_shuffle(spark, messy, merges):
     assert_matches_sql(stream_clean_events(spark, messy), "stream_clean_events", messy)
     assert merges == [["event_id"]]
+
+
+def test_the_daily_history_has_tasks_for_all_its_events(spark, messy, small_tasks):
+    daily, events = features.daily_feature_history(spark, messy), read_tables(spark, messy)[EVENTS]
+    for keys in ("customer_id,product_id,day", "customer_id,product_id"):
+        assert capacity(daily, keys) >= events.count()
+    assert_matches_sql(daily, "daily_feature_history", messy)
