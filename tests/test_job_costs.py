@@ -183,3 +183,11 @@ def test_the_daily_history_has_tasks_for_all_its_events(spark, messy, small_task
     for keys in ("customer_id,product_id,day", "customer_id,product_id"):
         assert capacity(daily, keys) >= events.count()
     assert_matches_sql(daily, "daily_feature_history", messy)
+
+
+def test_the_snapshots_for_orders_have_tasks_for_all_their_events(spark, messy, small_tasks):
+    found = features.snapshot_lookup_for_orders(spark, messy)
+    events = read_tables(spark, messy)[EVENTS].count()
+    for keys in ("session_id,period", "customer_id,product_id,timed_session"):
+        assert capacity(found, keys) >= events
+    assert_matches_sql(found, "snapshot_lookup_for_orders", messy)
