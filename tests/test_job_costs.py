@@ -191,3 +191,8 @@ def test_the_snapshots_for_orders_have_tasks_for_all_their_events(spark, messy,
     for keys in ("session_id,period", "customer_id,product_id,timed_session"):
         assert capacity(found, keys) >= events
     assert_matches_sql(found, "snapshot_lookup_for_orders", messy)
+
+
+def test_a_rolling_snapshot_shuffles_each_table_once_into_its_state(spark, messy, merges):
+    assert_matches_sql(incremental.incremental_snapshot(spark, messy), "feature_snapshot", messy)
+    assert sorted(merges[:4]) == [["customer_id"], ["event_id"], ["order_id"], ["session_id"]]
