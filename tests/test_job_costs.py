@@ -6,9 +6,10 @@ from datetime import datetime
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from daybreak.functions.rows import constant_rows
-from daybreak.operators import attrition, tasks, validation
+from daybreak.operators import attrition, cleaning, tasks, validation
 from daybreak.operators.joins import KEY_FILTER_BITS, having_keys
 from daybreak.plans import audits, features, incremental, publishing
 from daybreak.schema import CUSTOMERS, EVENTS, SESSIONS, struct_of
@@ -196,3 +197,42 @@ def test_the_snapshots_for_orders_have_tasks_for_all_their_events(spark, messy,
 def test_a_rolling_snapshot_shuffles_each_table_once_into_its_state(spark, messy, merges):
     assert_matches_sql(incremental.incremental_snapshot(spark, messy), "feature_snapshot", messy)
     assert sorted(merges[:4]) == [["customer_id"], ["event_id"], ["order_id"], ["session_id"]]
+
+
+@pytest.fixture
+def large_tables(spark, monkeypatch):
+    """Makes more than 40 rows too many for the tasks that Spark would choose."""
+    monkeypatch.setattr(tasks, "ROWS_PER_TASK", 40)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+
+
+def chosen_capacities(frame, keys):
+    """Like ``capacity``, for each shuffle by these keys whose tasks are not left to Spark."""
+    chosen = (line for line in plan_of(frame).splitlines() if "REPARTITION_BY_NUM" in line)
+    return [n * tasks.ROWS_PER_TASK for found, n in shuffles("\n".join(chosen)) if found == keys]
+
+
+def test_a_large_backfill_cleans_joins_totals_and_writes_in_small_tasks(
+    spark, messy, tmp_path, large_tables, monkeypatch
+):
+    raw, plans = read_tables(spark, messy), results_of(monkeypatch, features, "plan_snapshots")
+    store = publishing.open_store(spark, str(tmp_path))
+    receipts = publishing.publish_missing(raw, ["2025-09-30", "2025-10-01"], store)
+    held = {
+        "event_id": raw[EVENTS].count(),
+        "session_id,_salt": raw[EVENTS].count(),
+        "customer_id,run_day": store.read().count(),
+    }
+    for keys, rows in held.items():
+        assert min(chosen_capacities(plans[0].select("*"), keys), default=0) >= rows
+    assert max(n for r in receipts for n in r.file_rows.values()) <= tasks.ROWS_PER_TASK
+    assert_matches_sql(store.read(["2025-10-01"]), "feature_snapshot", messy)
+
+
+def test_much_repeated_ids_of_a_large_table_collapse_before_the_shuffle(spark, monkeypatch):
+    ids = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 1000 END AS event_id"
+    raw = spark.range(150_000).selectExpr("-id AS seq", ids, "timestamp_seconds(id) AS event_time")
+    dealt_out = results_of(monkeypatch, cleaning, "dealt")
+    size = (spark.sparkContext.defaultParallelism + 1) * tasks.ROWS_PER_TASK
+    assert rows_of(cleaning.clean(raw, EVENTS, size)) == rows_of(cleaning.clean(raw, EVENTS))
+    assert dealt_out[0].groupBy("event_id").count().agg(F.max("count")).first()[0] == 50
