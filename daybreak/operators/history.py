@@ -148,12 +148,13 @@ def features_at_session_starts(prepared: Tables) -> DataFrame:
 
 
 def with_preceding_snapshot(
-    orders: DataFrame, snapshots: DataFrame, run_dates: Sequence[str]
+    orders: DataFrame, snapshots: DataFrame, run_dates: Sequence[str], size: int | None = None
 ) -> DataFrame:
     """Give each order its customer's row in the newest snapshot dated no later than the order.
 
     All snapshots have the same customers, so the order's time alone picks the date and an equality
     join does the rest. Without such a row, ``run_date`` and ``snapshot_age_days`` are null too.
+    With the rough number of rows of both as ``size``, tasks grow in number and not in memory.
     """
     day = utc_day("order_time")
     run_days = F.lit(list(map(day_number, run_dates))).cast("array<int>")
@@ -161,7 +162,7 @@ def with_preceding_snapshot(
     dated = orders.withColumn("wanted_date", day_label(newest))
     found = snapshots.withColumn("wanted_date", F.col("run_date"))
     return (
-        lookup(dated, found, ["customer_id", "wanted_date"], "order_id", "left")
+        lookup(dated, found, ["customer_id", "wanted_date"], "order_id", "left", size=size)
         .withColumn("snapshot_age_days", (day - F.unix_date(F.to_date("run_date"))).cast("long"))
         .drop("wanted_date")
     )

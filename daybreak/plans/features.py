@@ -207,8 +207,10 @@ def snapshot_lookup_for_orders(
     snapshots = no_rows(spark, SNAPSHOT_SCHEMA)
     if run_dates:
         snapshots = plan_snapshots(raw, run_dates, columns)
-    orders = clean(raw[ORDERS], ORDERS)
-    return history.with_preceding_snapshot(orders, snapshots, run_dates).select(
+    order_count = raw[ORDERS].count()
+    orders = clean(raw[ORDERS], ORDERS, order_count)
+    size = order_count + raw[CUSTOMERS].count() * len(run_dates)
+    return history.with_preceding_snapshot(orders, snapshots, run_dates, size).select(
         "order_id", "customer_id", "order_time", "run_date", "snapshot_age_days", *columns
     )
 

@@ -12,7 +12,7 @@ from daybreak.functions.rows import constant_rows
 from daybreak.operators import attrition, cleaning, tasks, validation
 from daybreak.operators.joins import KEY_FILTER_BITS, having_keys
 from daybreak.plans import audits, features, incremental, publishing
-from daybreak.schema import CUSTOMERS, EVENTS, SESSIONS, struct_of
+from daybreak.schema import CUSTOMERS, EVENTS, ORDERS, SESSIONS, struct_of
 from daybreak.scratch import stored
 from daybreak.sources import read_tables
 from daybreak.storage.keyed_table import KeyedTable
@@ -236,3 +236,12 @@ def test_much_repeated_ids_of_a_large_table_collapse_before_the_shuffle(spark, m
     size = (spark.sparkContext.defaultParallelism + 1) * tasks.ROWS_PER_TASK
     assert rows_of(cleaning.clean(raw, EVENTS, size)) == rows_of(cleaning.clean(raw, EVENTS))
     assert dealt_out[0].groupBy("event_id").count().agg(F.max("count")).first()[0] == 50
+
+
+def test_orders_meet_many_snapshots_in_small_tasks(spark, messy, large_tables, monkeypatch):
+    requested = results_of(monkeypatch, features, "requested_dates")
+    found, raw = features.snapshot_lookup_for_orders(spark, messy), read_tables(spark, messy)
+    rows = raw[ORDERS].count() + raw[CUSTOMERS].count() * len(*requested)
+    orders, snapshots = chosen_capacities(found, "customer_id,wanted_date,_salt")
+    assert orders == snapshots >= rows
+    assert_matches_sql(found, "snapshot_lookup_for_orders", messy)
