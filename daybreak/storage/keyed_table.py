@@ -164,7 +164,8 @@ class KeyedTable:
     def replace(self, rows: DataFrame) -> None:
         """Make these the table's only rows, so that reading it is a plain scan."""
         added = rows.withColumns({"_version": self._next_version(), "weight": F.lit(ADDED)})
-        self._commit([], added, self._widths(rows))
+        # Without ranges there is a single partition, so there is nothing for a shuffle to gather.
+        self._commit([], added, self._widths(rows), is_ranged=not self._ranged)
 
     def unused_folders(self) -> list[str]:
         """Folders that the manifest does not name, for a retention job to expire.

@@ -245,3 +245,8 @@ def test_orders_meet_many_snapshots_in_small_tasks(spark, messy, large_tables, m
     orders, snapshots = chosen_capacities(found, "customer_id,wanted_date,_salt")
     assert orders == snapshots >= rows
     assert_matches_sql(found, "snapshot_lookup_for_orders", messy)
+
+
+def test_the_last_orders_are_stored_without_a_second_shuffle(spark, messy, merges):
+    assert_matches_sql(incremental.incremental_snapshot(spark, messy), "feature_snapshot", messy)
+    assert merges[4:] == [["customer_id"]]
