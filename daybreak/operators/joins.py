@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from daybreak.functions.rows import all_of
+from daybreak.functions.rows import all_of, union_all
 from daybreak.operators.tasks import dealt_if_large
 
 ROWS_PER_SPLIT = 5_000
@@ -30,6 +30,9 @@ MAX_BROADCAST_KEYS = 1_000_000
 # not share bits.
 KEY_FILTER_BITS = 399_999_959
 
+# Ids that agree but for so many last bits are a block, which is about as long as a key filter.
+_BLOCK_BITS = KEY_FILTER_BITS.bit_length()
+
 
 def hot_keys(rows: DataFrame, on: Sequence[str], rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame:
     """The keys that ``lookup`` should split, and into how many parts.
@@ -113,13 +116,12 @@ def flag_keys(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
     """Add a ``flag`` that is true for all rows with one of the keys, and perhaps for some others.
 
     No row is moved, however many keys there are: the values of their first column are broadcast as
-    a bitmap of bounded size. Ids are mistaken for each other only if a multiple of that size apart.
+    a bitmap of bounded size. The ids of a block stay neighbours in it, so they fill few pages. Each
+    block starts at a hashed place, or series of ids a round distance apart would share their bits.
     """
-    name = keys.columns[0]
-    is_integer = isinstance(rows.schema[name].dataType, IntegralType)
-    place = F.pmod(F.col(name) if is_integer else F.xxhash64(name), F.lit(KEY_FILTER_BITS))
-    word = F.shiftright(place, 6).cast("long")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
+    number, size = _as_number(rows, keys.columns[0]), F.lit(KEY_FILTER_BITS)
+    start = F.pmod(F.xxhash64(F.shiftright(number, _BLOCK_BITS)), size)
+    word, bit = _word_and_bit((start + F.pmod(number, size)) % size)
     # Pages of 64 words, since a row for each word would take several times the space of its bits.
     words = F.map_from_entries(F.collect_list(F.struct(F.col("_word") % 64, "_bits")))
     bitmap = (
@@ -139,3 +141,36 @@ def flag_keys(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
 def near_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that ``flag_keys`` flags: all those with one of the keys, and perhaps others."""
     return flag_keys(rows, keys, "_is_near").where("_is_near").drop("_is_near")
+
+
+def near_shared_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Like ``near_keys``, for very many keys of which the rows may have only a few.
+
+    Every key in a bitmap lets more of the other rows through, so this one gets only the keys that
+    both sides have. Finding those shuffles no row, only ids, up to 64 neighbours in one word.
+    """
+    number = _as_number(rows, keys.columns[0]).alias("_id")
+    rows, wanted = rows.select("*", number), keys.select(number)
+    word, bit = _word_and_bit(F.col("_id"))
+    sides = {"_held": near_keys(rows, wanted), "_wanted": wanted}
+    shared = (
+        union_all(ids.select(word.alias("_word"), bit.alias(side)) for side, ids in sides.items())
+        .groupBy("_word")
+        .agg(F.bit_or("_held").bitwiseAND(F.bit_or("_wanted")).alias("_bits"))
+        .where("_bits != 0")
+        .selectExpr("_word", "explode(filter(sequence(0, 63), n -> getbit(_bits, n) = 1)) AS _bit")
+        .selectExpr("shiftleft(_word, 6) + _bit AS _id")
+    )
+    return near_keys(rows, shared).drop("_id")
+
+
+def _as_number(rows: DataFrame, name: str) -> Column:
+    """A column as 64-bit integers: its own values if it has such, and otherwise their hashes."""
+    is_integer = isinstance(rows.schema[name].dataType, IntegralType)
+    return F.col(name).cast("long") if is_integer else F.xxhash64(name)
+
+
+def _word_and_bit(place: Column) -> tuple[Column, Column]:
+    """The number of the 64-bit word that holds a place of a bitmap, and the place's mask in it."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(63).cast("int"))
+    return F.shiftright(place, 6), bit

@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from daybreak import files
 from daybreak.functions.rows import no_rows, one_row_each, record, union_all
-from daybreak.operators.joins import flag_keys, having_keys, near_keys
+from daybreak.operators.joins import flag_keys, having_keys, near_keys, near_shared_keys
 from daybreak.operators.tasks import tasks_for
 from daybreak.schema import struct_of
 from daybreak.scratch import cached
@@ -45,6 +45,9 @@ _REMEMBERED_LABELS = 100
 # Up to so many keys of several columns are broadcast whole, rather than by their first column.
 _MAX_WHOLE_KEYS = 100_000
 
+# A bitmap of so many keys lets about one other row in 400 through. More are first matched by id.
+_MAX_UNMATCHED_KEYS = 1_000_000
+
 # Takes the stored and the incoming values of a key as structs, the first being null for a new key,
 # and gives the struct to store, or null for no row.
 Resolver = Callable[[Column, Column], Column]
@@ -233,8 +236,10 @@ class KeyedTable:
         rows = self._weighted(lambda weight: self._scan(folders, weight, touched))
         if len(self.key) > 1 and count <= _MAX_WHOLE_KEYS:
             rows = rows.join(F.broadcast(keys), self.key, "left_semi")
-        else:
+        elif count <= _MAX_UNMATCHED_KEYS:
             rows = near_keys(rows, keys)
+        else:
+            rows = near_shared_keys(rows, keys)
         version, is_added = F.col("_version"), F.col("weight") == ADDED
         stored = F.when(is_added, record(_version=version, _old=F.struct(*self.values)))
         step = 2 * version + (~is_added).cast("long")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from daybreak.functions.rows import constant_rows
-from daybreak.operators import attrition, cleaning, tasks, validation
+from daybreak.operators import attrition, cleaning, joins, tasks, validation
 from daybreak.operators.joins import KEY_FILTER_BITS, having_keys
 from daybreak.plans import audits, features, incremental, publishing
 from daybreak.schema import CUSTOMERS, EVENTS, ORDERS, SESSIONS, struct_of
@@ -179,6 +179,55 @@ def test_a_batch_of_whole_events_is_cleaned_and_stored_in_one_shuffle(spark, mes
     assert merges == [["event_id"]]
 
 
+@pytest.fixture
+def merged_rows(spark, monkeypatch):
+    """For each merge, the number of incoming and stored rows that it shuffles."""
+    counts, frame = [], type(spark.range(0))
+    by_range = frame.repartitionByRange
+
+    def shuffle(rows, *ranges):
+        counts.append(rows.count())
+        return by_range(rows, *ranges)
+
+    monkeypatch.setattr(frame, "repartitionByRange", shuffle)
+    return counts
+
+
+def test_a_batch_moves_no_stored_event_of_another_series_of_ids(spark, tmp_path, merged_rows):
+    (folder := tmp_path / f"{EVENTS.name}.parquet").mkdir()
+    ids = [series * 10**10 + n for n in range(3_000) for series in (1, 2, 3)]
+    rows = extract(EVENTS, *((n, 10, datetime(2025, 1, 1), "page_view", 7) for n in ids))
+    for n in range(0, len(rows), 3_000):
+        pq.write_table(arrow_table(EVENTS, rows[n : n + 3_000]), folder / f"{n}.parquet")
+    events = stream_clean_events(spark, str(tmp_path), files_per_batch=1)
+    assert_matches_sql(events, "stream_clean_events", tmp_path)
+    assert merged_rows == [3_000] * 3
+
+
+def test_a_large_merge_moves_only_the_stored_rows_whose_keys_recur(spark, tmp_path, merged_rows):
+    table = KeyedTable(spark, str(tmp_path), struct_of(id="long", seq="long"), ["id"])
+    keep_first(table, spark.range(1_000).selectExpr("id", "5L AS seq"))
+    twins = spark.range(1_100_000).selectExpr(f"id + {KEY_FILTER_BITS} AS id", "1L AS seq")
+    keep_first(table, twins.union(constant_rows(spark, [(0, 4), (1, 6)], table.schema)))
+    assert merged_rows == [1_000, 1_100_004]
+    assert rows_of(table.read().where("id < 3")) == [(0, 4), (1, 5), (2, 5)]
+    assert table.read().count() == 1_101_000
+
+
+@pytest.mark.parametrize("kind", ["long", "string"])
+def test_no_row_of_a_shared_key_is_missed(spark, kind):
+    shared = [-(2**63), -65, -64, -1, 0, 63, 63, 64, 2**63 - 1]
+    sides = ([*shared, 5, 62, None], [*shared, 0, 61, 5 + KEY_FILTER_BITS], shared)
+    rows, keys, expected = (constant_rows(spark, zip(ids), f"id {kind}") for ids in sides)
+    assert rows_of(joins.near_shared_keys(rows, keys)) == rows_of(expected)
+
+
+def test_keys_find_their_rows_in_a_wider_integer_type(spark):
+    rows, keys = spark.range(-5, 5), constant_rows(spark, [(-3,), (2,), (None,)], "id int")
+    for near in (joins.near_keys, joins.near_shared_keys):
+        assert rows_of(near(rows, keys)) == [(-3,), (2,)]
+
+
 def test_the_daily_history_has_tasks_for_all_its_events(spark, messy, small_tasks):
     daily, events = features.daily_feature_history(spark, messy), read_tables(spark, messy)[EVENTS]
     for keys in ("customer_id,product_id,day", "customer_id,product_id"):
